@@ -21,8 +21,7 @@ _PLAIN_NUMBER_PATTERN = "0." + "#" * 340
 
 def empty_as_null(text: ColumnOrName) -> Column:
     """The text, or null if it is empty."""
-    text = as_column(text)
-    return F.when(text != "", text)
+    return F.nullif(text, F.lit(""))
 
 
 def token_as_null(text: ColumnOrName, tokens: Iterable[str] = NULL_TOKENS) -> Column:
@@ -33,7 +32,7 @@ def token_as_null(text: ColumnOrName, tokens: Iterable[str] = NULL_TOKENS) -> Co
 
 def bounded_text(value: ColumnOrName, width: int = TEXT_WIDTH) -> Column:
     """Any plain value as text that fits a column of that width; empty text becomes null."""
-    return empty_as_null(as_column(value).cast("string").substr(1, width))
+    return empty_as_null(as_column(value).cast("string")).substr(1, width)
 
 
 def contains_any(text: ColumnOrName, words: Iterable[str]) -> Column:

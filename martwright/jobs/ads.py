@@ -5,9 +5,8 @@ from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from martwright.functions.times import instant, within
+from martwright.functions.times import instant
 from martwright.jobs.dimensions import update_dimension
 from martwright.jobs.parallel import run_together
 from martwright.jobs.warehouse import Warehouse
@@ -26,7 +25,7 @@ class AdPlatform:
     warehouse: Warehouse
     input_name: str
     is_valid: Callable[[], Column]
-    conform: Callable[[DataFrame, Mappings], DataFrame]
+    conform: Callable[[DataFrame, Mappings, date | None], DataFrame]
     to_bronze: Callable[[DataFrame], DataFrame]
     key: tuple[str, ...]
     day_column: str
@@ -40,7 +39,7 @@ class AdPlatform:
 
     def land(self, reports: DataFrame, mappings: Mappings, since: date | None = None) -> None:
         """Land valid reports on the days from ``since`` on, replacing those days' files; quarantine the invalid."""
-        conformed = self.conform(reports, mappings).where(within(F.col(self.day_column).try_cast("date"), since))
+        conformed = self.conform(reports, mappings, since)
         run_together(
             self.warehouse.spark,
             lambda: write_json_days(conformed, self.landing_path, self.day_column),
@@ -59,7 +58,7 @@ class AdPlatform:
         staged = self.staging.rebuild(landed)
 
         def with_batch(stored: DataFrame) -> DataFrame:
-            return ad_reports.latest_pulls(stored.unionByName(self.to_bronze(staged)), self.key)
+            return ad_reports.latest_pulls(stored.unionByName(self.to_bronze(staged)), self.key).distinct()
 
         self.bronze.rewrite(self.bronze.partitions_of(staged), with_batch)
 

@@ -18,7 +18,7 @@ from martwright.sources.schemas import (
     names,
     text_columns,
 )
-from martwright.sources.tables import Partitioning, Table, by_day
+from martwright.sources.tables import Partitioning, Table, by_day, by_month
 
 _FEED_REPORT = (*FEED_PLAIN_COLUMNS, *FEED_VIDEO_COLUMNS, "media_source")
 _VIDEO_ADS = f"""
@@ -48,6 +48,7 @@ _ORDER = """
     order_original_currency string, order_payment_method string, order_platform string, product_name string,
     product_type string, user_id string, subscription_id string, product_renewal_number int
 """
+_BOOKED_ORDER = f"{_ORDER}, load_number int"
 _USER = """
     user_id bigint, user_name string, email string, gender string, country string, birth_day date,
     birth_place string, relationship_status string, utc_timezone string, phone_number string, fingerprint bigint
@@ -73,7 +74,7 @@ _INSERTED = "insertion_time timestamp_ntz"
 # Active versions share one folder, so a run never rewrites the history closed on earlier days.
 _BY_CLOSING_DAY = by_day("valid_to", "valid_to_day")
 _BY_ARRIVAL_DAY = by_day("event_created_at", "arrival_day")
-_BY_LOAD = Partitioning("load", "int", "load_number")
+_BY_ORDER_MONTH = by_month("order_created_at", "order_month")
 
 
 class Warehouse:
@@ -112,10 +113,10 @@ class Warehouse:
         )
 
         self.fact_subscription_order = table(
-            "gold/fact_subscription_order", f"{_ORDER}, load_number int", _BY_LOAD, "order_created_at"
+            "gold/fact_subscription_order", _BOOKED_ORDER, _BY_ORDER_MONTH, "order_created_at"
         )
         self.fact_marketing_order = table(
-            "gold/fact_marketing_order", f"channel string, {_ORDER}, load_number int", _BY_LOAD, "order_created_at"
+            "gold/fact_marketing_order", f"channel string, {_BOOKED_ORDER}", _BY_ORDER_MONTH, "order_created_at"
         )
 
         self.current_users = table("silver/users", _USER)
@@ -158,8 +159,7 @@ class Warehouse:
     def bronze_reports(self, layout: ReportLayout) -> Table:
         """Every version of the orders in a payment report."""
         ddl = f"fingerprint bigint, {text_columns(layout.fields)}, {_PULLED}"
-        by_pull_day = by_day("pulled_at", "pull_day")
-        return self.table(f"bronze/{layout.report_type}_report", ddl, by_pull_day, layout.sort_field)
+        return self.table(f"bronze/{layout.report_type}_report", ddl, None, layout.sort_field)
 
     def staged_extract(self, layout: ExtractLayout) -> Table:
         """One load's rows of a product table, as text."""
@@ -169,7 +169,7 @@ class Warehouse:
         """Every version of the rows of a product table."""
         content = columns(layout.columns, updated_at="timestamp_ntz")
         ddl = f"fingerprint bigint, {content}, first_extracted_at timestamp_ntz"
-        return self.table(f"bronze/{layout.table}", ddl, by_day("updated_at", "update_day"))
+        return self.table(f"bronze/{layout.table}", ddl, by_month("updated_at", "update_month"))
 
     def quarantined(self, source: str) -> Table:
         """The rows of a source that were set aside, as JSON, with why and how many copies came."""

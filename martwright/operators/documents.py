@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from martwright.operators.evaluation import with_costly_columns
+
 _END_MARK = "end of document"
 
 
@@ -16,11 +18,7 @@ def parse_objects(rows: DataFrame, **types: str) -> DataFrame:
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     framed = rows.withColumns({name: _parse_framed(name) for name in types})
-    objects = F.struct(*(_unframe(name, data_type).alias(name) for name, data_type in types.items()))
-    others = [name for name in rows.columns if name not in types]
-    # Catalyst copies a projected expression into every filter that uses it, but never a generated
-    # one. Emitting the objects from a one-row generator has each text parsed once.
-    return framed.select(*others, F.inline(F.array(objects)))
+    return with_costly_columns(framed, {name: _unframe(name, data_type) for name, data_type in types.items()})
 
 
 def _parse_framed(name: str) -> Column:

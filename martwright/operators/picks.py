@@ -6,12 +6,15 @@ A filter on a row's rank makes Spark keep only each key's best rows in every inp
 the shuffle (``WindowGroupLimit``), so a hot key sends a few rows per task rather than all it has.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import ColumnOrName
+from martwright.functions.columns import ColumnOrName, as_column
+from martwright.operators.joins import join_on
+
+Order = Sequence[ColumnOrName]
 
 
 def descending(value: ColumnOrName) -> Column:
@@ -19,28 +22,36 @@ def descending(value: ColumnOrName) -> Column:
     return F.desc_nulls_last(value)
 
 
-def _ranking(keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> WindowSpec:
-    terms = [F.asc_nulls_last(term) if isinstance(term, str) else term for term in order]
-    return Window.partitionBy(*keys).orderBy(*terms)
-
-
-def top_per_key(
-    rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName], count: int, rank: str
-) -> DataFrame:
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count: int, rank: str) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in the column named ``rank``."""
-    return rows.withColumn(rank, F.row_number().over(_ranking(keys, order))).where(F.col(rank) <= count)
+    terms = [F.asc_nulls_last(term) if isinstance(term, str) else term for term in order]
+    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*terms)))
+    return ranked.where(F.col(rank) <= count)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The first row of each key. Give an order without ties, so that a retried task picks alike."""
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def tied_for_first(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> DataFrame:
-    """All distinct rows that share the first place of their key.
+def earliest_rows(rows: DataFrame, keys: Sequence[str], time: ColumnOrName) -> DataFrame:
+    """All rows, copies included, that have their key's least ``time``. Reads ``rows`` twice."""
+    return _rows_at(F.min, rows, keys, as_column(time))
+
+
+def latest_rows(rows: DataFrame, keys: Sequence[str], time: ColumnOrName) -> DataFrame:
+    """All rows, copies included, that have their key's greatest ``time``. Reads ``rows`` twice."""
+    return _rows_at(F.max, rows, keys, as_column(time))
+
+
+def _rows_at(extreme: Callable[[Column], Column], rows: DataFrame, keys: Sequence[str], time: Column) -> DataFrame:
+    """Ranking would send all tied rows of a key to one task, whereas a join can split them.
 
-    Copies tie with each other, so they are merged before ranking; otherwise every copy of a
-    much-repeated row would travel to one task.
+    The other side of the join holds only the keys that have more than one time.
     """
-    ranked = rows.distinct().withColumn("_rank", F.rank().over(_ranking(keys, order)))
-    return ranked.where(F.col("_rank") == 1).drop("_rank")
+    contested = (
+        rows.groupBy(*keys)
+        .agg(F.when(F.min(time) < F.max(time), extreme(time)).alias("_kept_time"))
+        .where(F.col("_kept_time").isNotNull())
+    )
+    return join_on(rows, contested, keys, "left_anti", where=time != F.col("_kept_time"))

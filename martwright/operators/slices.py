@@ -1,4 +1,4 @@
-"""Cutting periods into the pieces that extracts request."""
+"""Expanding periods and ranges into one row per slice, day or number."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from martwright.functions.columns import ColumnOrName, as_column
 from martwright.functions.times import add_seconds, seconds_between
 
+_CHUNK = 10_000
+
 
 def time_slices(periods: DataFrame, start: str, end: str, seconds: Column | int) -> DataFrame:
     """One row per consecutive half-open slice of each period, as ``slice_start`` and ``slice_end``.
@@ -27,3 +29,10 @@ def each_day(periods: DataFrame, first: ColumnOrName, last: ColumnOrName, name:
     """One row per day of each period, both ends included, in the column ``name``."""
     days = F.when(as_column(first) <= as_column(last), F.sequence(first, last))
     return periods.withColumn(name, F.explode(days))
+
+
+def each_number(ranges: DataFrame, first: ColumnOrName, last: ColumnOrName, name: str) -> DataFrame:
+    """One row per whole number of each range, both ends included. A long range is never held as one list."""
+    starts = F.sequence(first, last, F.lit(_CHUNK))
+    numbers = F.sequence("_start", F.least(F.col("_start") + _CHUNK - 1, last))
+    return ranges.withColumn("_start", F.explode(starts)).withColumn(name, F.explode(numbers)).drop("_start")

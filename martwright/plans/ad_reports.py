@@ -1,17 +1,21 @@
 """From the two ad platforms' raw reports to their bronze spend rows."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.keys import row_hash
 from martwright.functions.parsing import read_day, read_double, read_time, read_truncated, read_whole
 from martwright.functions.times import day_of, midnight
-from martwright.operators.picks import descending, tied_for_first
+from martwright.operators.evaluation import with_costly_columns
+from martwright.operators.picks import latest_rows
 from martwright.plans.lookups import Mappings, meaning_or
 from martwright.sources.schemas import FEED_PLAIN_COLUMNS, FEED_VIDEO_COLUMNS
 
-FEED_KEY = ("ad_id", "campaign_id", "date_stop", "country")
-VIDEO_KEY = ("ad_id", "campaign_id", "ad_spend_time", "country_code")
+# The day comes first because ids share long prefixes, which makes them slow to sort by.
+FEED_KEY = ("date_stop", "ad_id", "campaign_id", "country")
+VIDEO_KEY = ("ad_spend_time", "ad_id", "campaign_id", "country_code")
 
 # The media source labels of accounts that no mapping names otherwise.
 FEED_SOURCE = "Facebook_ads"
@@ -20,16 +24,22 @@ VIDEO_SOURCE = "TikTok"
 VIDEO_SPECIAL_SOURCE = "TikTok_ads"
 
 
+def _reported_since(reports: DataFrame, day_text: str, since: date | None) -> DataFrame:
+    """Readable days sort like their text, and a test on the raw text reaches the Parquet statistics."""
+    return reports if since is None else reports.where(F.col(day_text) >= since.isoformat())
+
+
 def is_valid_feed_report() -> Column:
     """Whether a raw feed report names a readable day."""
     return read_day("date_stop").isNotNull()
 
 
-def conform_feed_reports(reports: DataFrame, mappings: Mappings) -> DataFrame:
-    """The valid feed reports, with one value per video column and a media source. Text is unchanged."""
+def conform_feed_reports(reports: DataFrame, mappings: Mappings, since: date | None = None) -> DataFrame:
+    """The valid feed reports on the days from ``since`` on, with one value per video column and a media source."""
+    valid = _reported_since(reports, "date_stop", since).where(is_valid_feed_report())
     is_landing_page = F.lower("account_name").contains("landing")
     by_name = F.when(is_landing_page, FEED_LANDING_PAGE_SOURCE).otherwise(FEED_SOURCE)
-    return mappings.with_entry(reports.where(is_valid_feed_report()), "feed_account", "account_id", "account").select(
+    return mappings.with_entry(valid, "feed_account", "account_id", "account").select(
         *FEED_PLAIN_COLUMNS,
         *(F.get(name, 0)["value"].alias(name) for name in FEED_VIDEO_COLUMNS),
         meaning_or("account", by_name).alias("media_source"),
@@ -54,10 +64,12 @@ def is_valid_video_report() -> Column:
     return F.least(*(value.isNotNull() for value in _typed_video_fields().values()))
 
 
-def conform_video_reports(reports: DataFrame, mappings: Mappings) -> DataFrame:
-    """The valid video reports, flat and typed, with a media source."""
-    valid = mappings.with_entry(reports.where(is_valid_video_report()), "video_special", "advertiser_id", "special")
-    return valid.select(
+def conform_video_reports(reports: DataFrame, mappings: Mappings, since: date | None = None) -> DataFrame:
+    """The valid video reports on the days from ``since`` on, flat and typed, with a media source."""
+    typed = _typed_video_fields()
+    recent = _reported_since(reports, "dimensions.stat_time_day", since)
+    valid = with_costly_columns(recent, typed).dropna(subset=list(typed))
+    return mappings.with_entry(valid, "video_special", "advertiser_id", "special").select(
         "advertiser_id",
         "advertiser_name",
         "metrics.campaign_id",
@@ -67,7 +79,7 @@ def conform_video_reports(reports: DataFrame, mappings: Mappings) -> DataFrame:
         "dimensions.ad_id",
         "metrics.ad_name",
         "dimensions.country_code",
-        *(value.alias(name) for name, value in _typed_video_fields().items()),
+        *typed,
         F.when(F.col("special").isNotNull(), VIDEO_SPECIAL_SOURCE).otherwise(VIDEO_SOURCE).alias("media_source"),
         "pulled_at",
     )
@@ -89,5 +101,5 @@ def _with_hashes(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
 
 
 def latest_pulls(spend: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """For each ad, day and country the distinct rows of its latest pull, which restates the day's totals."""
-    return tied_for_first(spend, key, [descending("pulled_at")])
+    """For each ad, day and country the rows of its latest pull, which restates the day's totals. Copies stay."""
+    return latest_rows(spend, key, "pulled_at")

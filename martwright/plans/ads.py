@@ -6,13 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.keys import key_text, key_text_hash, row_hash
-from martwright.functions.money import AMOUNT_TOTAL
 from martwright.functions.parsing import read_decimal, read_whole
 from martwright.functions.text import contains_any, plain_digits, token_as_null
 from martwright.functions.times import day_of, midnight, within
 from martwright.operators.joins import join_on, union_all
 from martwright.operators.picks import descending, first_per_key
-from martwright.plans.ad_reports import FEED_KEY
 from martwright.plans.campaigns import with_campaign_attributes
 from martwright.plans.lookups import Mappings, meaning_or
 from martwright.sources.schemas import names
@@ -28,7 +26,7 @@ AD_COLUMNS = names("""
     manager budget_optimisation campaign_goal
 """)
 AD_KEY = ("ad_id", "campaign_id")
-SPEND_KEY = (*AD_KEY, "ad_spend_time", "country_iso_code")
+SPEND_KEY = ("ad_spend_time", *AD_KEY, "country_iso_code")
 
 # Words in a lower-cased ad name that mark a video creative.
 VIDEO_WORDS = (".mp4", ".mov", "video")
@@ -100,7 +98,7 @@ def _classify_ads(ads: DataFrame, mappings: Mappings) -> DataFrame:
 
 
 def ad_spend(log: DataFrame) -> DataFrame:
-    """Typed spend, one row per ad, day and country.
+    """Typed spend, one row per ad, day and country. Copies of a log row count once.
 
     Rows that name only a campaign are summed first. Where a key still has several rows, as when it is
     billed in two currencies, the greatest spend stays; the spend reconciliation shows what that drops.
@@ -113,25 +111,27 @@ def ad_spend(log: DataFrame) -> DataFrame:
         "video_time_2s_qty": read_whole("video_watched_2s", "int"),
         "video_time_avg_qty": read_decimal("avg_play_time"),
     }
-    typed = log.select(
-        *(token_as_null(name).alias(name) for name in AD_KEY),
+    ad_id, campaign_id = token_as_null("ad_id"), token_as_null("campaign_id")
+    typed = [
+        ad_id.alias("ad_id"),
+        campaign_id.alias("campaign_id"),
         midnight(day_of("event_time")).alias("ad_spend_time"),
         token_as_null("country_code").alias("country_iso_code"),
         F.col("currency").alias("currency_iso_code"),
         "media_source",
         *(value.alias(name) for name, value in measures.items()),
-    ).where(F.col("campaign_id").isNotNull())
-
-    of_ads = typed.where(F.col("ad_id").isNotNull()).withColumn("spend_amt", F.col("spend_amt").cast(AMOUNT_TOTAL))
+    ]
+    of_ads = log.where(campaign_id.isNotNull() & ad_id.isNotNull()).select(*typed)
     of_campaigns = (
-        typed.where(F.col("ad_id").isNull())
+        log.where(ad_id.isNull() & campaign_id.isNotNull())
+        .distinct()
+        .select(*typed)
         .groupBy(*SPEND_KEY, "media_source", "currency_iso_code")
         .agg(*(F.sum(name).alias(name) for name in ("impression_qty", "click_qty", "spend_amt")))
     )
     order = [descending("spend_amt"), "media_source", "currency_iso_code", *measures]
-    return first_per_key(union_all(of_ads, of_campaigns), SPEND_KEY, order).select(
-        row_hash(*SPEND_KEY).alias("ad_spend_sk"), ad_surrogate_key(), "*"
-    )
+    kept = first_per_key(union_all(of_ads, of_campaigns), SPEND_KEY, order)
+    return kept.select(row_hash(*SPEND_KEY).alias("ad_spend_sk"), ad_surrogate_key(), "*")
 
 
 def text_keys(feed_reports: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ def text_keys(feed_reports: DataFrame) -> DataFrame:
         .agg((F.count("*") > 1).alias("is_ambiguous"))
         .where("is_ambiguous")
     )
-    keys = feed_reports.select(*FEED_KEY).distinct().select("*", text)
+    keys = feed_reports.select(*AD_KEY, "date_stop", "country").distinct().select("*", text)
     return (
         join_on(keys, ambiguous, ["ad_key_text"], "left")
         .fillna(False, ["is_ambiguous"])

@@ -44,19 +44,23 @@ class Marts:
 
     def cost_log(self, since: date | None = None) -> DataFrame:
         """Both platforms' latest figures for the reported days from ``since`` on."""
-        feed = ad_reports.conform_feed_reports(self.inputs.read("feed_ad_reports"), self.mappings)
-        video = ad_reports.conform_video_reports(self.inputs.read("video_ad_reports"), self.mappings)
-        feed = ad_reports.latest_pulls(ad_reports.feed_spend(feed), ad_reports.FEED_KEY)
-        video = ad_reports.latest_pulls(ad_reports.video_spend(video), ad_reports.VIDEO_KEY)
-        return ads.cost_log(feed, video, since, since)
+        return self._cost_log_with_copies(since).distinct()
 
     def unique_ads(self, since: date | None = None) -> DataFrame:
         """The latest description of every ad."""
-        return ads.unique_ads(self.cost_log(since), self.mappings)
+        return ads.unique_ads(self._cost_log_with_copies(since), self.mappings)
 
     def ad_spend(self, since: date | None = None) -> DataFrame:
         """One spend row per ad, day and country."""
-        return ads.ad_spend(self.cost_log(since))
+        return ads.ad_spend(self._cost_log_with_copies(since))
+
+    def _cost_log_with_copies(self, since: date | None) -> DataFrame:
+        feed = ad_reports.conform_feed_reports(self.inputs.read("feed_ad_reports"), self.mappings, since)
+        video = ad_reports.conform_video_reports(self.inputs.read("video_ad_reports"), self.mappings, since)
+        return ads.cost_log(
+            ad_reports.latest_pulls(ad_reports.feed_spend(feed), ad_reports.FEED_KEY),
+            ad_reports.latest_pulls(ad_reports.video_spend(video), ad_reports.VIDEO_KEY),
+        )
 
     def order_states(
         self, channels: Sequence[str] = orders.CHANNELS, since: Mapping[str, date | None] | None = None
@@ -101,16 +105,17 @@ class Marts:
             versions(contacts.where(F.col("kind") == "email"), self.settings.emails),
         )
 
-    def classified_touches(self, each_delivery: bool = False) -> DataFrame:
-        """Classified touches.
+    def classified_touches(self, since: date | None = None, keep_copies: bool = False) -> DataFrame:
+        """The classified touches from a day on.
 
-        Deliveries that differ only in fields that classification ignores give one row, so those
-        fields are never read. Ask for ``each_delivery`` to keep them apart, as counting touches needs.
+        A reader that picks or sketches touches and doesn't count them can ``keep_copies``. That saves
+        a shuffle, and reading the payload fields that only tell copies apart.
         """
-        kept = (*touches.CLASSIFIED_SOURCES, "fingerprint") if each_delivery else touches.CLASSIFIED_SOURCES
-        log = touches.first_day_deliveries(touches.flatten_touches(self.inputs.read("touch_events")).select(*kept))
-        return touches.classify_touches(log, self.mappings, self.id_map)
+        log = touches.first_day_deliveries(touches.flatten_touches(self.inputs.read("touch_events")))
+        if not keep_copies:
+            log = log.select("fingerprint", *touches.CLASSIFIED_SOURCES).distinct()
+        return touches.classify_touches(log, self.mappings, self.id_map, since)
 
     def visits(self) -> DataFrame:
         """One row per visit, as in the visit fact."""
-        return touches.visits(self.classified_touches())
+        return touches.visits(self.classified_touches(keep_copies=True))

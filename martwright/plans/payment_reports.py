@@ -9,7 +9,7 @@ from martwright.functions.parsing import read_time
 from martwright.functions.text import empty_as_null
 from martwright.functions.times import MINUTE, period_start
 from martwright.operators.documents import parse_objects
-from martwright.operators.picks import tied_for_first
+from martwright.operators.picks import earliest_rows
 from martwright.settings import ReportLayout
 from martwright.sources.schemas import text_columns
 
@@ -95,4 +95,4 @@ def first_reported(records: DataFrame, layout: ReportLayout) -> DataFrame:
     versions = records.where(F.col("problem").isNull()).select(
         row_hash(*layout.versioned).alias("fingerprint"), *layout.fields, "pulled_at"
     )
-    return tied_for_first(versions, version_key(layout), ["pulled_at"])
+    return earliest_rows(versions, version_key(layout), "pulled_at").distinct()

@@ -9,7 +9,7 @@ from martwright.functions.keys import row_hash
 from martwright.functions.parsing import read_epoch
 from martwright.functions.text import bounded_text, empty_as_null, label_by_words
 from martwright.functions.times import day_of, within
-from martwright.operators.picks import first_per_key, tied_for_first
+from martwright.operators.picks import earliest_rows, first_per_key
 from martwright.plans.ads import ad_surrogate_key
 from martwright.plans.lookups import Mappings, meaning_or, with_member
 from martwright.sources.schemas import TOUCH_FIELDS, names
@@ -47,8 +47,8 @@ def flatten_touches(events: DataFrame) -> DataFrame:
 
 
 def first_day_deliveries(touches: DataFrame) -> DataFrame:
-    """For each event id, the distinct rows that arrived on the first day it did."""
-    return tied_for_first(touches, ["event_id"], [day_of("event_created_at")])
+    """For each event id, the rows that arrived on the first day it did. Copies stay."""
+    return earliest_rows(touches, ["event_id"], day_of("event_created_at"))
 
 
 def with_is_paid(rows: DataFrame, mappings: Mappings) -> DataFrame:

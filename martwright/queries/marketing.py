@@ -14,6 +14,10 @@ from martwright.sources.inputs import Inputs
 from martwright.sources.scratch import materialize
 
 
+def _first_visits(marts: Marts) -> DataFrame:
+    return acquisition.first_visits(marts.classified_touches(keep_copies=True))
+
+
 def last_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Credit each approved order to the buyer's last visit within the 30 days before it."""
     marts = Marts.of(spark, folder)
@@ -29,7 +33,7 @@ def multi_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
 def user_acquisition(spark: SparkSession, folder: str) -> DataFrame:
     """Record how each user was first acquired, when they first paid and what they have brought in since."""
     marts = Marts.of(spark, folder)
-    return acquisition.user_acquisition(acquisition.first_visits(marts.classified_touches()), marts.marketing_orders())
+    return acquisition.user_acquisition(_first_visits(marts), marts.marketing_orders())
 
 
 def funnel_conversion(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +44,7 @@ def funnel_conversion(spark: SparkSession, folder: str) -> DataFrame:
 def cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Trace cumulative net revenue per acquired user, by acquisition week and source."""
     marts = Marts.of(spark, folder)
-    return acquisition.cohort_revenue(acquisition.first_visits(marts.classified_touches()), marts.marketing_orders())
+    return acquisition.cohort_revenue(_first_visits(marts), marts.marketing_orders())
 
 
 def conversion_paths(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +71,7 @@ def campaign_payback(spark: SparkSession, folder: str) -> DataFrame:
     """Compute each campaign's cost per buyer and the day its users had paid its spend back."""
     marts = Marts.of(spark, folder)
     costs = campaigns.with_spend_usd(marts.ad_spend(), marts.rates)
-    return campaigns.payback(costs, acquisition.first_visits(marts.classified_touches()), marts.marketing_orders())
+    return campaigns.payback(costs, _first_visits(marts), marts.marketing_orders())
 
 
 def spend_by_ad_version(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,14 +122,14 @@ def approx_campaign_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_rolling_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate daily, 7-day and 28-day active users per source, from stored daily sketches."""
-    daily = reach.daily_audiences(Marts.of(spark, folder).classified_touches(each_delivery=True))
+    daily = reach.daily_audiences(Marts.of(spark, folder).classified_touches())
     return reach.rolling_reach(new_warehouse(spark).daily_audiences.rebuild(daily))
 
 
 def approx_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate how many users each two paid traffic sources have in common."""
     marts = Marts.of(spark, folder)
-    return reach.audience_overlap(marts.classified_touches(), marts.mappings)
+    return reach.audience_overlap(marts.classified_touches(keep_copies=True), marts.mappings)
 
 
 def approx_heavy_ips(spark: SparkSession, folder: str) -> DataFrame:

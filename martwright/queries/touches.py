@@ -44,14 +44,13 @@ def bronze_touch_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def classified_touches(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the touches with their resolved user, event name, funnel, source and platform."""
-    classified = Marts.of(spark, folder).classified_touches(each_delivery=True)
-    return new_warehouse(spark).classified_touches.rebuild(classified)
+    return new_warehouse(spark).classified_touches.rebuild(Marts.of(spark, folder).classified_touches())
 
 
 def fact_user_log(spark: SparkSession, folder: str) -> DataFrame:
     """Append each user's unseen visits to the visit fact, in two loads by time of arrival."""
     warehouse = new_warehouse(spark)
-    classified = warehouse.classified_touches.rebuild(Marts.of(spark, folder).classified_touches())
+    classified = warehouse.classified_touches.rebuild(Marts.of(spark, folder).classified_touches(keep_copies=True))
     for run in runs(spark, folder, 2):
         arrived = within("event_created_at", run.previous_time, run.marts.inputs.cutoff)
         load_visit_fact(warehouse, classified.where(arrived), run.time)

@@ -16,6 +16,7 @@ from martwright.plans.ad_reports import is_valid_feed_report, is_valid_video_rep
 from martwright.plans.payment_reports import INCOMPLETE_ORDER
 from martwright.settings import ReportLayout
 from martwright.sources.inputs import arrival_time
+from martwright.sources.scratch import materialize
 
 # The JSON column without which a row of these inputs is of no use.
 _MAIN_DOCUMENTS = {"gateway_events": "order_json", "subscription_events": "invoices_json", "payment_reports": "payload"}
@@ -100,14 +101,17 @@ def schema_drift(reports: DataFrame) -> DataFrame:
 
 def day_coverage(feed_reports: DataFrame) -> DataFrame:
     """Every account on every reported day, showing gaps and days that weren't pulled again after they ended."""
-    dated = feed_reports.withColumn("report_date", read_day("date_stop")).dropna(subset="report_date")
-    reported = dated.groupBy("account_id", "report_date").agg(
-        F.count_distinct("campaign_id").alias("campaigns"),
-        F.count_distinct("pulled_at").alias("pulls"),
-        F.max("pulled_at").alias("last_pulled_at"),
+    reported = materialize(
+        feed_reports.groupBy("account_id", read_day("date_stop").alias("report_date"))
+        .agg(
+            F.count_distinct("campaign_id").alias("campaigns"),
+            F.count_distinct("pulled_at").alias("pulls"),
+            F.max("pulled_at").alias("last_pulled_at"),
+        )
+        .dropna(subset="report_date")
     )
-    period = dated.agg(F.struct(F.min("report_date").alias("first"), F.max("report_date").alias("last"))).scalar()
-    accounts = dated.select("account_id").distinct().withColumn("period", period)
+    period = reported.agg(F.struct(F.min("report_date").alias("first"), F.max("report_date").alias("last"))).scalar()
+    accounts = reported.select("account_id").distinct().withColumn("period", period)
     expected = each_day(accounts, "period.first", "period.last", "report_date").drop("period")
     return (
         expected.join(reported, ["account_id", "report_date"], "left")

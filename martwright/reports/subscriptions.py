@@ -9,7 +9,7 @@ from martwright.functions.times import day_of, seconds_between, week_of
 from martwright.operators.documents import parse_objects
 from martwright.operators.joins import join_on
 from martwright.operators.picks import descending, first_per_key
-from martwright.operators.slices import each_day
+from martwright.operators.slices import each_day, each_number
 from martwright.plans.order_events import INVOICE_STATUSES
 from martwright.plans.orders import is_approved
 from martwright.sources.scratch import materialize
@@ -35,7 +35,7 @@ def retention(subscription_orders: DataFrame) -> DataFrame:
             "next_shorter": F.lead("paid", default=0).over(longest_first),
         }
     )
-    return steps.withColumn("number", F.explode(F.sequence(F.col("next_shorter") + 1, "paid"))).select(
+    return each_number(steps, F.col("next_shorter") + 1, "paid", "number").select(
         "cohort_week",
         "product_name",
         F.col("number").cast("int").alias("payment_number"),

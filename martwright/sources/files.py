@@ -18,6 +18,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's files and subfolders; none if it is missing."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    if not file_system.exists(hadoop_path):
+        return []
+    return [entry.getPath().getName() for entry in file_system.listStatus(hadoop_path)]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a short text file, such as a marker of progress."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -1,7 +1,7 @@
 """Stored tables: plain, optionally partitioned Parquet folders that any reader can use."""
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -20,18 +20,22 @@ class Partitioning:
     """A folder column and the SQL expression that derives it from a row, never as null."""
 
     name: str
-    data_type: str
     expression: str
 
 
 def by_day(column: str, name: str) -> Partitioning:
-    """One folder per day of a column; rows without one share the folder of 1970-01-01."""
-    return Partitioning(name, "date", f"coalesce(CAST({column} AS date), DATE '1970-01-01')")
+    """One folder per day of a column that is never null."""
+    return Partitioning(name, f"CAST({column} AS date)")
+
+
+def by_month(column: str, name: str) -> Partitioning:
+    """One folder per month of a column, and one for the rows in which it is null."""
+    return Partitioning(name, f"coalesce(left(CAST(CAST({column} AS date) AS string), 7), 'unknown')")
 
 
 def by_hash(column: str, buckets: int) -> Partitioning:
     """A fixed number of folders, for tables that are updated by a key without a day in it."""
-    return Partitioning("key_bucket", "int", f"pmod(hash({column}, 'bucket'), {buckets})")
+    return Partitioning("key_bucket", f"pmod(xxhash64({column}), {buckets})")
 
 
 @dataclass(frozen=True)
@@ -56,17 +60,21 @@ class Table:
         """Whether anything was ever written."""
         return files.exists(self.spark, self.path)
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """All stored rows, or those of the named partitions."""
+    def partitions(self) -> set[str]:
+        """The partitions that have a folder."""
+        prefix = f"{self.partitioning.name}="
+        return {name.removeprefix(prefix) for name in files.names_in(self.spark, self.path) if name.startswith(prefix)}
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """All stored rows, or those of some partitions. Other partitions' files are not even listed."""
         if partitions is None:
-            return self._scan(F.lit(True))
-        values = ", ".join(f"CAST('{value}' AS {self.partitioning.data_type})" for value in sorted(partitions))
-        return self._scan(F.expr(f"{self.partitioning.name} IN ({values})" if values else "false"))
+            return self._scan([self.path] if self.exists() else [])
+        return self._scan([self._folder(name) for name in sorted(self.partitions().intersection(partitions))])
 
     def read_days(self, first_day: date | None, last_day: date | None = None) -> DataFrame:
         """The rows of a range of day partitions, both ends included; a missing end is open."""
-        bounds = f"DATE '{first_day or date.min}' AND DATE '{last_day or date.max}'"
-        return self._scan(F.expr(f"{self.partitioning.name} BETWEEN {bounds}"))
+        first, last = str(first_day or date.min), str(last_day or date.max)
+        return self._scan([self._folder(day) for day in sorted(self.partitions()) if first <= day <= last])
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows belong in; at most one per calendar day or hash bucket."""
@@ -118,12 +126,14 @@ class Table:
         partition without rows, since Spark only overwrites partitions for which it gets some.
         """
         self.recover()
+        if not partitions:
+            return
         rows = change(self.read(partitions))
         if not self.exists():
             self.append(rows)
             return
         rows.select(*self.columns).write.mode("overwrite").parquet(self._journal_path)
-        emptied = set(partitions) - self.partitions_of(self._journal()) if may_empty else ()
+        emptied = set(partitions) - self.partitions_of(self._scan([self._journal_path])) if may_empty else ()
         files.write_note(self.spark, self._pending_path, json.dumps({"emptied": sorted(emptied)}))
         self.recover()
 
@@ -132,11 +142,9 @@ class Table:
         pending = files.read_note(self.spark, self._pending_path)
         if not pending:
             return
-        self.overwrite_partitions(self._journal())
+        self.overwrite_partitions(self._scan([self._journal_path]))
         for partition in json.loads(pending)["emptied"]:
-            folder = f"{self.path}/{self.partitioning.name}={partition}"
-            if files.exists(self.spark, folder):
-                self._no_rows().write.mode("overwrite").parquet(folder)
+            self._scan([]).write.mode("overwrite").parquet(self._folder(partition))
         files.write_note(self.spark, self._pending_path)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
@@ -151,20 +159,15 @@ class Table:
     def _pending_path(self) -> str:
         return f"{self.path}/_journal/pending"
 
-    def _scan(self, partition_filter: Column) -> DataFrame:
-        if not self.exists():
-            return self._no_rows()
-        if self.partitioning is None:
-            return self.spark.read.schema(self.ddl).parquet(self.path)
-        name, data_type = self.partitioning.name, self.partitioning.data_type
-        rows = self.spark.read.schema(f"{self.ddl}, {name} {data_type}").parquet(self.path)
-        return rows.where(partition_filter).drop(name)
-
-    def _journal(self) -> DataFrame:
-        return self.spark.read.schema(self.ddl).parquet(self._journal_path)
+    def _folder(self, partition: str) -> str:
+        return f"{self.path}/{self.partitioning.name}={partition}"
 
-    def _no_rows(self) -> DataFrame:
-        return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{self.ddl}>>))").limit(0)
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        rows = self.spark.read.schema(self.ddl).parquet(*paths)
+        if not paths:
+            # Saying outright that there are no rows lets Catalyst remove joins with them.
+            return rows.limit(0)
+        return rows.drop(self.partitioning.name) if self.partitioning else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*self.columns)

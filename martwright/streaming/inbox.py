@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from martwright.jobs.parallel import run_together
 from martwright.jobs.warehouse import Warehouse
 from martwright.operators.joins import union_all
+from martwright.sources import files
 from martwright.sources.inputs import Inputs, arrival_time
 from martwright.sources.schemas import INPUT_SCHEMAS
 
@@ -26,6 +27,7 @@ class Inbox:
 
     def stream(self, name: str) -> DataFrame:
         """An input as a stream, under its declared schema."""
+        files.make_folder(self.spark, f"{self.folder}/{name}")
         return self.spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(f"{self.folder}/{name}")
 
     def deliver(self, name: str, rows: DataFrame) -> None:
@@ -66,10 +68,11 @@ def replay(
     from their saved progress for the next.
     """
     inbox = Inbox(history.spark, warehouse.path("inbox"))
+    streams = define(inbox, warehouse)
     for since, before in pairwise([None, *_period_ends(history, names, batches), None]):
         deliveries = (partial(inbox.deliver, name, history.before(before).read(name, since)) for name in names)
         run_together(history.spark, *deliveries)
-        catch_up(define(inbox, warehouse))
+        catch_up(streams)
 
 
 def _period_ends(history: Inputs, names: Sequence[str], batches: int) -> list[datetime]:

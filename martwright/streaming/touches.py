@@ -12,7 +12,7 @@ from martwright.jobs.warehouse import Warehouse
 from martwright.operators.picks import first_per_key
 from martwright.plans.lookups import Mappings
 from martwright.plans.touches import classify_touches, flatten_touches
-from martwright.sources.tables import Table, by_day
+from martwright.sources.tables import Table
 from martwright.streaming.inbox import Inbox, batch_sink
 
 _EVENT = """
@@ -23,7 +23,7 @@ _EVENT = """
 
 def live_events(warehouse: Warehouse) -> Table:
     """The first delivery of every event."""
-    return warehouse.table("live/touch_events", _EVENT, by_day("event_created_at", "arrival_day"), "event_time")
+    return warehouse.table("live/touch_events", _EVENT, None, "event_created_at")
 
 
 def stream_events(inbox: Inbox, warehouse: Warehouse) -> list[DataStreamWriter]:

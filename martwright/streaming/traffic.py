@@ -117,7 +117,8 @@ def stream_sessions(inbox: Inbox, warehouse: Warehouse) -> list[DataStreamWriter
             return numbered.groupBy("web_id", "session_number").agg(start, end, *_touches_after(batch_id))
 
         table.recover()
-        table.rewrite(table.partitions_of(table.read_days(reach.date())), merged, may_empty=True)
+        days = {day for day in table.partitions() if day >= str(reach.date())} | table.partitions_of(spans)
+        table.rewrite(days, merged, may_empty=True)
 
     visits = _new_visits(inbox.stream("touch_events"), "web_id", empty_as_null("event_data.user_id"))
     return [batch_sink(visits, warehouse, "browser_sessions", apply).outputMode("update")]
