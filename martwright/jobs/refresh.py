@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from martwright.jobs import ads, orders, payment_reports, rates, touches, users
 from martwright.jobs.parallel import run_together
+from martwright.jobs.stored_marts import StoredMarts
 from martwright.jobs.warehouse import Warehouse
 from martwright.operators.joins import union_all
-from martwright.plans.ads import ad_spend, cost_log, unique_ads
-from martwright.plans.marts import Marts
+from martwright.plans.ads import ad_spend, unique_ads
 from martwright.plans.touches import classify_touches
 from martwright.settings import Lookback, ReportLayout, Settings
 from martwright.sources import files
@@ -81,7 +81,7 @@ class _Run:
         self.inputs = inputs
         self.warehouse = warehouse
         self.run_time = run_time
-        self.marts = Marts(inputs, warehouse.settings)
+        self.marts = StoredMarts(inputs, warehouse)
         self.lookbacks = warehouse.settings.lookbacks
 
     def jobs(self) -> dict[str, dict[str, Callable[[], object]]]:
@@ -148,9 +148,7 @@ class _Run:
         touches.load_touch_log(self.warehouse, self.inputs.read("touch_events", self._since(self.lookbacks.touch_log)))
 
     def _rebuild_cost_log(self) -> None:
-        since = self._since(self.lookbacks.ads)
-        feed, video = self.warehouse.bronze_feed_ad_spend, self.warehouse.bronze_video_ad_spend
-        self.warehouse.cost_log.rebuild(cost_log(feed.read_days(since), video.read_days(since)))
+        self.warehouse.cost_log.rebuild(self.marts.cost_log(self._since(self.lookbacks.ads)))
 
     def _load_ad_dimension(self) -> None:
         described = self.warehouse.unique_ads.rebuild(unique_ads(self.warehouse.cost_log.read(), self.marts.mappings))

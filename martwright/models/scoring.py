@@ -5,12 +5,12 @@ case's outcome can reach its own or any other score.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.money import CENTS, sum_or_zero
@@ -61,11 +61,17 @@ def with_chance(
     return scored.select(*cases.columns, vector_to_array("probability")[1].alias(name))
 
 
-def purchase_propensity(users: DataFrame, learn_before: date, score_from: date) -> DataFrame:
+def _settled_by(start: str, horizon_seconds: int, day: date) -> Column:
+    """Whether a case's horizon had ended, and its outcome was known, when the day began."""
+    return within(start, before=day - timedelta(seconds=horizon_seconds))
+
+
+def purchase_propensity(users: DataFrame, score_from: date) -> DataFrame:
     """The chance that a newly acquired user buys within a week, judged by their first visit alone."""
     labelled = users.withColumn("bought", bought_within_a_week())
     cases = materialize(labelled.select("user_id", "acquired_at", "bought", *ENTRY_COLUMNS))
-    later, earlier = cases.where(within("acquired_at", score_from)), cases.where(within("acquired_at", None, learn_before))
+    later = cases.where(within("acquired_at", score_from))
+    earlier = cases.where(_settled_by("acquired_at", WEEK, score_from))
     return with_chance(later, earlier, ENTRY_COLUMNS, "bought", "score").drop(*ENTRY_COLUMNS)
 
 
@@ -75,7 +81,7 @@ def refund_risk(orders: DataFrame, score_from: date) -> DataFrame:
     banded = with_refunds(orders).withColumn("price_band", F.floor(F.log2("order_converted_amt")).cast("string"))
     cases = materialize(banded.select("channel", "order_id", "order_created_at", "refunded", *features))
     later = cases.where(within("order_created_at", score_from))
-    earlier = cases.where(within("order_created_at", None, score_from))
+    earlier = cases.where(within("order_created_at", before=score_from))
     return with_chance(later, earlier, features, "refunded", "risk").drop("order_created_at", *features)
 
 
@@ -96,7 +102,7 @@ def early_values(orders: DataFrame) -> DataFrame:
     )
 
 
-def value_forecast(orders: DataFrame, learn_before: date, score_from: date) -> DataFrame:
+def value_forecast(orders: DataFrame, score_from: date) -> DataFrame:
     """What a buyer will pay in their first two weeks, judged by their first order.
 
     Renewals repeat the first price, so the model is each product's typical multiple of that price, or
@@ -107,7 +113,7 @@ def value_forecast(orders: DataFrame, learn_before: date, score_from: date) -> D
     unit = F.when(F.col("is_free"), 1.0).otherwise(F.col("first_usd").cast("double"))
     offer = ["product_name", "is_free"]
     typical = (
-        buyers.where(within("first_order_at", None, learn_before))
+        buyers.where(_settled_by("first_order_at", VALUE_HORIZON_SECONDS, score_from))
         .groupBy(*offer)
         .agg(F.percentile_approx(F.col("actual_usd") / unit, 0.5).alias("multiple"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.jobs.ads import load_ad_dimension, load_spend_fact
 from martwright.jobs.parallel import run_together
+from martwright.jobs.stored_marts import open_marts
 from martwright.plans import ads
 from martwright.plans.marts import Marts
 from martwright.queries.backfill import new_warehouse, runs
@@ -18,58 +19,58 @@ def _first_visits(marts: Marts) -> DataFrame:
     return acquisition.first_visits(marts.classified_touches(keep_copies=True))
 
 
-def last_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
+def last_touch_attribution(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Credit each approved order to the buyer's last visit within the 30 days before it."""
-    marts = Marts.of(spark, folder)
+    marts = open_marts(spark, folder, warehouse)
     return attribution.last_touch(marts.marketing_orders(), marts.visits())
 
 
-def multi_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
+def multi_touch_attribution(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Share each order's revenue among all visits that led to it, by linear, time-decay and position rules."""
-    marts = Marts.of(spark, folder)
+    marts = open_marts(spark, folder, warehouse)
     return attribution.multi_touch(marts.marketing_orders(), marts.visits())
 
 
-def user_acquisition(spark: SparkSession, folder: str) -> DataFrame:
+def user_acquisition(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Record how each user was first acquired, when they first paid and what they have brought in since."""
-    marts = Marts.of(spark, folder)
+    marts = open_marts(spark, folder, warehouse)
     return acquisition.user_acquisition(_first_visits(marts), marts.marketing_orders())
 
 
-def funnel_conversion(spark: SparkSession, folder: str) -> DataFrame:
+def funnel_conversion(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Count users through visit, registration, first and repeat purchase, by entry funnel and platform."""
-    return acquisition.funnel_conversion(user_acquisition(spark, folder), Inputs(spark, folder).read("user_extracts"))
+    return acquisition.funnel_conversion(user_acquisition(spark, folder, warehouse), Inputs(spark, folder).read("user_extracts"))
 
 
-def cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_revenue(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Trace cumulative net revenue per acquired user, by acquisition week and source."""
-    marts = Marts.of(spark, folder)
+    marts = open_marts(spark, folder, warehouse)
     return acquisition.cohort_revenue(_first_visits(marts), marts.marketing_orders())
 
 
-def conversion_paths(spark: SparkSession, folder: str) -> DataFrame:
+def conversion_paths(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Count the closing sequences of traffic sources, and how often each ends in a purchase."""
-    marts = Marts.of(spark, folder)
+    marts = open_marts(spark, folder, warehouse)
     return journeys.closing_paths(journeys.journey_steps(marts.visits(), marts.marketing_orders()))
 
 
-def unmatched_touch_ads(spark: SparkSession, folder: str) -> DataFrame:
+def unmatched_touch_ads(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Find the ad and campaign ids on visits that no ad report knows, which would lose attribution."""
-    marts = Marts.of(spark, folder)
+    marts = open_marts(spark, folder, warehouse)
     return campaigns.unmatched_ads(marts.visits(), marts.unique_ads())
 
 
-def campaign_daily_roas(spark: SparkSession, folder: str) -> DataFrame:
+def campaign_daily_roas(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Put each campaign's daily spend, traffic and attributed revenue side by side, with the return on spend."""
-    marts = Marts.of(spark, folder)
+    marts = open_marts(spark, folder, warehouse)
     visits = materialize(marts.visits().drop("user_agent"))
     attributed = attribution.last_touch(marts.marketing_orders(), visits)
     return campaigns.daily_return(campaigns.with_spend_usd(marts.ad_spend(), marts.rates), visits, attributed)
 
 
-def campaign_payback(spark: SparkSession, folder: str) -> DataFrame:
+def campaign_payback(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Compute each campaign's cost per buyer and the day its users had paid its spend back."""
-    marts = Marts.of(spark, folder)
+    marts = open_marts(spark, folder, warehouse)
     costs = campaigns.with_spend_usd(marts.ad_spend(), marts.rates)
     return campaigns.payback(costs, _first_visits(marts), marts.marketing_orders())
 
@@ -87,21 +88,21 @@ def spend_by_ad_version(spark: SparkSession, folder: str) -> DataFrame:
     return spend.spend_by_ad_version(warehouse.fact_ad_spend.read(), warehouse.dim_ad.read())
 
 
-def top_ads_per_country(spark: SparkSession, folder: str) -> DataFrame:
+def top_ads_per_country(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """List the five most clicked ads of each week and country."""
-    marts = Marts.of(spark, folder)
+    marts = open_marts(spark, folder, warehouse)
     log = materialize(marts.cost_log())
     return spend.top_ads(ads.ad_spend(log), ads.unique_ads(log, marts.mappings))
 
 
-def campaign_spend_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+def campaign_spend_anomalies(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Flag the days on which a campaign's spend jumps or collapses against its previous week."""
-    return spend.spend_anomalies(Marts.of(spark, folder).ad_spend())
+    return spend.spend_anomalies(open_marts(spark, folder, warehouse).ad_spend())
 
 
-def ad_spend_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def ad_spend_reconciliation(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Account for the spend that is in the cost log but doesn't reach the spend fact."""
-    log = materialize(Marts.of(spark, folder).cost_log())
+    log = materialize(open_marts(spark, folder, warehouse).cost_log())
     return spend.reconcile_spend(log, ads.ad_spend(log))
 
 
@@ -110,9 +111,9 @@ def ad_spend_restatements(spark: SparkSession, folder: str) -> DataFrame:
     return spend.restatements(Inputs(spark, folder).read("feed_ad_reports"))
 
 
-def approx_click_cost_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_click_cost_quantiles(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Estimate the median and upper quantiles of cost per click by country and currency."""
-    return spend.click_cost_quantiles(Marts.of(spark, folder).ad_spend())
+    return spend.click_cost_quantiles(open_marts(spark, folder, warehouse).ad_spend())
 
 
 def approx_campaign_reach(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,15 +121,15 @@ def approx_campaign_reach(spark: SparkSession, folder: str) -> DataFrame:
     return reach.campaign_reach(Inputs(spark, folder).read("touch_events"))
 
 
-def approx_rolling_reach(spark: SparkSession, folder: str) -> DataFrame:
+def approx_rolling_reach(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Estimate daily, 7-day and 28-day active users per source, from stored daily sketches."""
-    daily = reach.daily_audiences(Marts.of(spark, folder).classified_touches())
+    daily = reach.daily_audiences(open_marts(spark, folder, warehouse).classified_touches())
     return reach.rolling_reach(new_warehouse(spark).daily_audiences.rebuild(daily))
 
 
-def approx_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
+def approx_audience_overlap(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Estimate how many users each two paid traffic sources have in common."""
-    marts = Marts.of(spark, folder)
+    marts = open_marts(spark, folder, warehouse)
     return reach.audience_overlap(marts.classified_touches(keep_copies=True), marts.mappings)
 
 

@@ -6,48 +6,50 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.models import ad_performance, markov, scoring
 from martwright.models.media_mix import media_mix
-from martwright.plans.marts import Marts
+from martwright.jobs.stored_marts import open_marts
 from martwright.queries import marketing
 from martwright.reports.campaigns import with_spend_usd
 from martwright.reports.journeys import journey_steps
 
 
-def markov_attribution(spark: SparkSession, folder: str) -> DataFrame:
+def markov_attribution(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Credit conversions to sources by how much the chance of converting falls when each one is removed."""
-    marts = Marts.of(spark, folder)
+    marts = open_marts(spark, folder, warehouse)
     return markov.markov_attribution(journey_steps(marts.visits(), marts.marketing_orders()))
 
 
 def purchase_propensity(
-    spark: SparkSession, folder: str, learn_before: date = date(2025, 3, 25), score_from: date = date(2025, 4, 1)
+    spark: SparkSession, folder: str, warehouse: str | None = None, score_from: date = date(2025, 4, 1)
 ) -> DataFrame:
     """Learn from first visits which new users buy within a week, and score later users."""
-    return scoring.purchase_propensity(marketing.user_acquisition(spark, folder), learn_before, score_from)
+    return scoring.purchase_propensity(marketing.user_acquisition(spark, folder, warehouse), score_from)
 
 
-def refund_risk(spark: SparkSession, folder: str, score_from: date = date(2025, 4, 8)) -> DataFrame:
+def refund_risk(
+    spark: SparkSession, folder: str, warehouse: str | None = None, score_from: date = date(2025, 4, 8)
+) -> DataFrame:
     """Learn which approved orders get refunded, and score later orders."""
-    return scoring.refund_risk(Marts.of(spark, folder).marketing_orders(), score_from)
+    return scoring.refund_risk(open_marts(spark, folder, warehouse).marketing_orders(), score_from)
 
 
 def customer_value_forecast(
-    spark: SparkSession, folder: str, learn_before: date = date(2025, 3, 18), score_from: date = date(2025, 4, 1)
+    spark: SparkSession, folder: str, warehouse: str | None = None, score_from: date = date(2025, 4, 1)
 ) -> DataFrame:
     """Predict from a buyer's first order what they will pay in their first two weeks."""
-    return scoring.value_forecast(Marts.of(spark, folder).marketing_orders(), learn_before, score_from)
+    return scoring.value_forecast(open_marts(spark, folder, warehouse).marketing_orders(), score_from)
 
 
-def ad_segments(spark: SparkSession, folder: str) -> DataFrame:
+def ad_segments(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Cluster ads into four segments by click rate and price of impressions."""
-    return ad_performance.ad_segments(Marts.of(spark, folder).ad_spend())
+    return ad_performance.ad_segments(open_marts(spark, folder, warehouse).ad_spend())
 
 
-def spend_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+def spend_elasticity(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Fit how each campaign's clicks respond to its daily spend, to find diminishing returns."""
-    return ad_performance.spend_elasticity(Marts.of(spark, folder).ad_spend())
+    return ad_performance.spend_elasticity(open_marts(spark, folder, warehouse).ad_spend())
 
 
-def media_mix_model(spark: SparkSession, folder: str) -> DataFrame:
+def media_mix_model(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Estimate each ad source's incremental revenue, with carry-over and saturation, and propose a budget split."""
-    marts = Marts.of(spark, folder)
+    marts = open_marts(spark, folder, warehouse)
     return media_mix(with_spend_usd(marts.ad_spend(), marts.rates), marts.marketing_orders())

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.jobs.stored_marts import open_marts
 from martwright.plans.marts import Marts
 from martwright.plans.order_events import subscription_lines
 from martwright.plans.orders import GATEWAY_CHANNELS, WEB_CHANNELS, fill_from_subscriptions
@@ -20,20 +21,20 @@ def order_channel_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return payments.channel_conflicts(fill_from_subscriptions(Marts.of(spark, folder).channel_orders(WEB_CHANNELS)))
 
 
-def fx_revaluation(spark: SparkSession, folder: str) -> DataFrame:
+def fx_revaluation(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Revalue foreign orders at the rate in force on their day, and show the gap to the booked dollars."""
-    marts = Marts.of(spark, folder)
+    marts = open_marts(spark, folder, warehouse)
     return payments.revaluation(marts.marketing_orders(WEB_CHANNELS), marts.rates)
 
 
-def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_cube(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Report gross, refunded and net revenue with every subtotal over week, channel, product type and country."""
-    return payments.revenue_cube(Marts.of(spark, folder).marketing_orders())
+    return payments.revenue_cube(open_marts(spark, folder, warehouse).marketing_orders())
 
 
-def refund_rates(spark: SparkSession, folder: str) -> DataFrame:
+def refund_rates(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Measure how often and how soon orders are refunded, by product, payment method and country."""
-    return payments.refund_rates(Marts.of(spark, folder).marketing_orders())
+    return payments.refund_rates(open_marts(spark, folder, warehouse).marketing_orders())
 
 
 def subscription_retention(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 WITH activity AS (
     SELECT campaign_id, ad_spend_time::DATE AS activity_date, impression_qty, click_qty,
            CASE WHEN currency_iso_code = 'USD' THEN round(spend_amt, 2)::DECIMAL(18,2)
-                ELSE round(spend_amt / coalesce(d.rate, l.rate), 2)::DECIMAL(18,2) END AS spend
+                ELSE (spend_amt / coalesce(d.rate, l.rate))::VARCHAR::DECIMAL(18,2) END AS spend
     FROM ad_spend_enriched
     LEFT JOIN current_rates d ON d.rate_currency = currency_iso_code AND d.rate_date = ad_spend_time
     LEFT JOIN current_rates l ON l.rate_currency = currency_iso_code AND l.is_latest

@@ -6,7 +6,8 @@ WITH amounts AS (
 )
 SELECT a.*,
        CASE WHEN order_original_currency = 'USD' THEN round(order_original_amt, 2)::DOUBLE
-            ELSE round(order_original_amt / coalesce(d.rate, l.rate), 2) END AS order_converted_amt,
+            ELSE (order_original_amt / coalesce(d.rate, l.rate))::VARCHAR::DECIMAL(18,2)::DOUBLE
+       END AS order_converted_amt,
        'USD' AS order_converted_currency
 FROM amounts a
 LEFT JOIN current_rates d ON d.rate_currency = order_original_currency AND d.rate_date = order_created_at

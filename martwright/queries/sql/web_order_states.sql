@@ -22,7 +22,8 @@ WITH picked AS (
 SELECT channel, order_id, order_status, order_created_at, order_country,
        CASE WHEN abs(amount) < 100000000 THEN (amount * 0.01)::DECIMAL(18,10) END AS order_original_amt,
        CASE WHEN currency = 'USD' THEN round(order_original_amt, 2)::DOUBLE
-            ELSE round(order_original_amt / coalesce(d.rate, l.rate), 2) END AS order_converted_amt,
+            ELSE (order_original_amt / coalesce(d.rate, l.rate))::VARCHAR::DECIMAL(18,2)::DOUBLE
+       END AS order_converted_amt,
        'USD' AS order_converted_currency, currency AS order_original_currency, method AS order_payment_method,
        project AS order_platform, product AS product_name, meaning AS product_type,
        CASE WHEN channel <> 'subscription' THEN coalesce(member, user_id)

@@ -26,8 +26,7 @@ def stream_touch_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_fact_user_log(spark: SparkSession, folder: str) -> DataFrame:
     """Carry visit events from raw files through bronze and classification into the visit fact."""
-    marts = Marts.of(spark, folder)
-    define = partial(touches.stream_visit_fact, mappings=marts.mappings, id_map=marts.id_map)
+    define = partial(touches.stream_visit_fact, lookups=Marts.of(spark, folder))
     return _replayed(spark, folder, define, "touch_events").fact_user_log.read()
 
 
@@ -43,8 +42,7 @@ def stream_user_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_marketing_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a live order table from three webhook streams, correcting rows as better events arrive."""
-    marts = Marts.of(spark, folder)
-    define = partial(orders.stream_orders, mappings=marts.mappings, rates=marts.rates)
+    define = partial(orders.stream_orders, lookups=Marts.of(spark, folder))
     warehouse = _replayed(spark, folder, define, "gateway_events", "subscription_events", "store_events")
     return orders.live_orders(warehouse).read()
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.functions.times import within
 from martwright.jobs.touches import archive_events, archived_events, load_touch_log, load_visit_fact, stage_events
+from martwright.jobs.stored_marts import open_marts
 from martwright.plans.marts import Marts
 from martwright.plans.touches import non_paid_sources
 from martwright.queries.backfill import AS_OF_DAY, new_warehouse, runs
@@ -63,6 +64,6 @@ def dim_non_paid_source(spark: SparkSession, folder: str) -> DataFrame:
     return new_warehouse(spark).dim_non_paid_source.rebuild(non_paid_sources(marts.visits(), marts.mappings))
 
 
-def touch_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def touch_sessions(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Group each user's visits into sessions, with the source that opened each."""
-    return sessions(Marts.of(spark, folder).visits())
+    return sessions(open_marts(spark, folder, warehouse).visits())

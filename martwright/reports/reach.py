@@ -90,7 +90,8 @@ def heavy_addresses(events: DataFrame, share: float = 0.0015, tracked: int = 20_
     )
     # No more than 1 / share addresses can hold that share; twice as many leaves room for miscounts.
     candidates = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {int(2 / share)})"
-    merged = partial.agg(F.sum("rows").alias("total_rows"), F.expr(candidates).alias("candidates"))
+    # Spark fails to combine no sketches at all; with a constant key it isn't asked to.
+    merged = partial.groupBy(F.lit("all")).agg(F.sum("rows").alias("total_rows"), F.expr(candidates).alias("candidates"))
     return merged.select(F.inline("candidates").alias("ip", "approx_rows"), "total_rows").where(
         F.col("approx_rows") > share * F.col("total_rows")
     )

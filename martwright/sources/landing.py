@@ -11,7 +11,7 @@ CSV_ROWS_PER_FILE = 50_000
 _JSON_OPTIONS = {"lineSep": "\n\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
 # Quotes are escaped by doubling. Naming the line separator keeps carriage returns inside values.
-_CSV_OPTIONS = {"header": False, "encoding": "UTF-8", "quote": '"', "escape": '"', "lineSep": "\n"}
+_CSV_OPTIONS = {"encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
 _DAY_FOLDERS = ("year", "month", "day")
 

@@ -64,14 +64,18 @@ def replay(
 ) -> None:
     """Backfill streams from the stored history of the named inputs, in order of arrival.
 
-    History is delivered in periods of equal length. The streams stop after each period and resume
-    from their saved progress for the next.
+    History is delivered in periods of equal length, and rows whose arrival is unreadable with the last.
+    The streams stop after each period and resume from their saved progress for the next.
     """
     inbox = Inbox(history.spark, warehouse.path("inbox"))
+
+    def deliver(name: str, since: datetime | None, before: datetime | None) -> None:
+        arrival = arrival_time(name)
+        inbox.deliver(name, history.before(before).read(name).where(within(arrival, since) | arrival.isNull()))
+
     streams = define(inbox, warehouse)
-    for since, before in pairwise([None, *_period_ends(history, names, batches), None]):
-        deliveries = (partial(inbox.deliver, name, history.before(before).read(name, since)) for name in names)
-        run_together(history.spark, *deliveries)
+    for period in pairwise([None, *_period_ends(history, names, batches), None]):
+        run_together(history.spark, *(partial(deliver, name, *period) for name in names))
         catch_up(streams)
 
 

@@ -14,10 +14,9 @@ from martwright.operators.documents import parse_objects
 from martwright.operators.joins import join_on, union_all
 from martwright.operators.merges import unseen
 from martwright.plans import order_events
-from martwright.plans.lookups import Mappings
+from martwright.plans.marts import Marts
 from martwright.plans.order_events import APPROVED, REFUNDED
 from martwright.plans.orders import by_precedence, is_approved, is_refunded, order_states, with_order_dollars
-from martwright.plans.rates import Rates
 from martwright.sources.schemas import columns
 from martwright.sources.tables import Table, by_day, by_hash
 from martwright.streaming.inbox import Inbox, batch_sink
@@ -47,7 +46,7 @@ def live_orders(warehouse: Warehouse) -> Table:
     return warehouse.table("live/orders", _ORDER, by_hash("order_id", warehouse.settings.key_buckets))
 
 
-def stream_orders(inbox: Inbox, warehouse: Warehouse, mappings: Mappings, rates: Rates) -> list[DataStreamWriter]:
+def stream_orders(inbox: Inbox, warehouse: Warehouse, lookups: Marts) -> list[DataStreamWriter]:
     """Keep the live order table, correcting a row when a stronger channel or a better event arrives.
 
     The state is each channel's best candidate per order. Choosing the best of old and new gives the
@@ -62,15 +61,15 @@ def stream_orders(inbox: Inbox, warehouse: Warehouse, mappings: Mappings, rates:
         buckets = best.upsert(
             staging.rebuild(batch), lambda stored, new: order_events.best_candidates(stored.unionByName(new))
         )
-        states = by_precedence(order_states(best.read(buckets), mappings))
-        orders.overwrite_partitions(with_order_dollars(states, rates))
+        states = by_precedence(order_states(best.read(buckets), lookups.mappings))
+        orders.overwrite_partitions(with_order_dollars(states, lookups.rates))
 
     gateway = inbox.stream("gateway_events")
     candidates = union_all(
         order_events.card_candidates(gateway),
         order_events.apm_candidates(gateway),
         order_events.subscription_candidates(inbox.stream("subscription_events")),
-        order_events.store_candidates(inbox.stream("store_events"), mappings),
+        order_events.store_candidates(inbox.stream("store_events"), lookups.mappings),
     )
     return [batch_sink(candidates, warehouse, "orders", apply)]
 

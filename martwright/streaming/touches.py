@@ -10,7 +10,7 @@ from martwright.jobs.parallel import run_together
 from martwright.jobs.touches import load_touch_log, load_visit_fact, quarantine_unidentified
 from martwright.jobs.warehouse import Warehouse
 from martwright.operators.picks import first_per_key
-from martwright.plans.lookups import Mappings
+from martwright.plans.marts import Marts
 from martwright.plans.touches import classify_touches, flatten_touches
 from martwright.sources.tables import Table
 from martwright.streaming.inbox import Inbox, batch_sink
@@ -44,9 +44,7 @@ def stream_events(inbox: Inbox, warehouse: Warehouse) -> list[DataStreamWriter]:
     return [batch_sink(inbox.stream("touch_events"), warehouse, "touch_events", apply)]
 
 
-def stream_visit_fact(
-    inbox: Inbox, warehouse: Warehouse, mappings: Mappings, id_map: DataFrame
-) -> list[DataStreamWriter]:
+def stream_visit_fact(inbox: Inbox, warehouse: Warehouse, lookups: Marts) -> list[DataStreamWriter]:
     """Run the bronze load and the visit fact load on every batch, in place of their scheduled runs.
 
     A batch's last arrival serves as its load time, so a replayed batch stamps its rows alike.
@@ -59,7 +57,8 @@ def stream_visit_fact(
         load_touch_log(warehouse, events)
         # Reading the batch back from bronze also finds what an earlier attempt stored before it stopped.
         admitted = warehouse.bronze_touch_log.read_days(first_arrival.date())
-        classified = classify_touches(admitted.where(within("event_created_at", first_arrival)), mappings, id_map)
+        admitted = admitted.where(within("event_created_at", first_arrival))
+        classified = classify_touches(admitted, lookups.mappings, lookups.id_map)
         load_visit_fact(warehouse, warehouse.classified_touches.rebuild(classified), last_arrival)
 
     return [batch_sink(inbox.stream("touch_events"), warehouse, "fact_user_log", apply)]

@@ -9,6 +9,14 @@ from martwright.session import build_session
 pytest.register_assert_rewrite("tests.support")
 
 
+def pytest_addoption(parser):
+    parser.addoption(
+        "--inputs",
+        default="awkward,sf0.01",
+        help="inputs to check every query on: folders under TEST_DATA_DIR, 'empty', or 'awkward' with an optional seed",
+    )
+
+
 @pytest.fixture(scope="session")
 def spark():
     # A zone with daylight saving shows up any result that depends on the session's time zone.

@@ -34,11 +34,12 @@ def check_result(name: str, actual: Rows, folder: str) -> None:
     for column, key in {**_OPEN_COLUMNS, **_MORE_OPEN_COLUMNS.get(name, {})}.items():
         if actual and column in actual[0]:
             _check_and_remove_hash(actual, column, key)
-    for row in actual:
+    expected = expected_rows(name, folder)
+    for row in actual + expected:
         for column in JSON_COLUMNS.get(name, ()):
             if row[column] and row[column][0] in "[{":
                 row[column] = canonical_json(json.loads(row[column]))
-    assert_same_rows(actual, expected_rows(name, folder))
+    assert_same_rows(actual, expected)
 
 
 def _check_and_remove_hash(rows: Rows, column: str, key: tuple[str, ...] | None) -> None:
