@@ -11,7 +11,8 @@ from martwright.jobs.parallel import run_together
 from martwright.jobs.warehouse import Warehouse
 from martwright.operators.joins import union_all
 from martwright.plans.marts import Marts
-from martwright.plans.orders import CHANNELS, GATEWAY_CHANNELS, ORDER_KEY, by_precedence, fill_from_subscriptions
+from martwright.plans.order_events import CHANNELS, GATEWAY_CHANNELS
+from martwright.plans.orders import ORDER_KEY, by_precedence, fill_from_subscriptions
 from martwright.settings import Lookbacks
 
 
@@ -59,4 +60,4 @@ def load_order_facts(
     )
     silver = (warehouse.channel_orders(channel).read().withColumn("channel", F.lit(channel)) for channel in CHANNELS)
     batch = by_precedence(union_all(*silver)).withColumn("load_number", F.lit(load_number))
-    warehouse.fact_marketing_order.append_sightings(batch, ORDER_KEY, "load_number", "channel")
+    warehouse.fact_marketing_order.append_sightings(batch, ORDER_KEY, "load_number", ["channel"])

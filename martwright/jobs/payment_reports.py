@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.keys import row_hash
 from martwright.jobs.parallel import run_together
 from martwright.jobs.warehouse import Warehouse
 from martwright.plans.payment_reports import first_reported, report_records, version_key
@@ -32,10 +31,9 @@ def load_reports(warehouse: Warehouse, records: DataFrame, layout: ReportLayout)
     staged = warehouse.staged_reports(layout).rebuild(records)
     bronze = warehouse.bronze_reports(layout)
     batch = first_reported(staged, layout)
-    identity = row_hash("fingerprint", *layout.unversioned)
     unusable = staged.where(F.col("problem").isNotNull())
     run_together(
         warehouse.spark,
-        lambda: bronze.append_sightings(batch, version_key(layout), "pulled_at", identity),
+        lambda: bronze.append_sightings(batch, version_key(layout), "pulled_at", layout.unversioned),
         lambda: warehouse.quarantine(f"{layout.report_type}_report", unusable, F.col("problem")),
     )

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from martwright.jobs.warehouse import Warehouse
 from martwright.operators.joins import join_on
-from martwright.plans import ads, orders, touches
+from martwright.plans import ads, touches
 from martwright.plans.marts import Marts
+from martwright.plans.order_events import CHANNELS
 from martwright.plans.rates import Rates
 from martwright.sources.inputs import Inputs
 
@@ -44,7 +45,7 @@ class StoredMarts(Marts):
         sources = self.warehouse.dim_ad.read().where("is_active").select(*ads.AD_KEY, "media_source")
         return join_on(self.warehouse.fact_ad_spend.read_days(since), sources, ads.AD_KEY, "left")
 
-    def marketing_orders(self, channels: Sequence[str] = orders.CHANNELS) -> DataFrame:
+    def marketing_orders(self, channels: Sequence[str] = CHANNELS) -> DataFrame:
         """The order fact."""
         return self.warehouse.fact_marketing_order.read().where(F.col("channel").isin(*channels))
 

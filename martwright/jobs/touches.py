@@ -38,7 +38,7 @@ def load_touch_log(warehouse: Warehouse, events: DataFrame) -> None:
     run_together(
         warehouse.spark,
         lambda: warehouse.bronze_touch_log.append_sightings(
-            batch, ["event_id"], day_of("event_created_at"), "fingerprint"
+            batch, ["event_id"], day_of("event_created_at"), ["fingerprint"], near=events
         ),
         lambda: quarantine_unidentified(warehouse, events),
     )

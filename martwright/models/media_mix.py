@@ -126,7 +126,8 @@ def _products(carried: DataFrame, revenue: DataFrame, sources: Sequence[str]) ->
         return F.avg(F.when(~F.col("is_held_out"), F.col(name))).over(Window.partitionBy(*shape, "country"))
 
     names = [*columns, "revenue"]
-    centred = panel.withColumns({name: ratio(F.col(name) - baseline(name), F.sqrt(baseline("revenue"))) for name in names})
+    noise = F.sqrt(baseline("revenue"))
+    centred = panel.withColumns({name: ratio(F.col(name) - baseline(name), noise) for name in names})
     sums = (F.expr(f"sum({left} * {right})") for left, right in combinations_with_replacement(names, 2))
     products = {}
     for *key, upper in centred.dropna().groupBy(*shape, "is_held_out").agg(F.array(*sums).alias("upper")).collect():

@@ -14,21 +14,12 @@ def unseen(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     return join_on(batch, stored.select(*keys), keys, "left_anti")
 
 
-def unseen_sightings(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], seen_at: ColumnOrName, identity: ColumnOrName
+def without_other_sightings(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], seen_at: ColumnOrName
 ) -> DataFrame:
-    """The rows to add to a table that keeps every distinct row of each key's first sighting.
-
-    A stored key shuts out its other sightings, but not rows of the same sighting (equal ``seen_at``)
-    with another ``identity``. So a sighting that was split over two loads, or stored only in part
-    by a load that stopped, is completed by the next load.
-    """
-    seen_at, identity = as_column(seen_at), as_column(identity)
+    """The batch rows whose key is not stored, or was first stored with the same ``seen_at``."""
     first_sightings = stored.groupBy(*keys).agg(F.min(seen_at).alias("_first_seen_at"))
-    admitted = join_on(batch, first_sightings, keys, "left_anti", where=seen_at != F.col("_first_seen_at"))
-    return unseen(
-        stored.withColumn("_identity", identity), admitted.withColumn("_identity", identity), [*keys, "_identity"]
-    ).drop("_identity")
+    return join_on(batch, first_sightings, keys, "left_anti", where=as_column(seen_at) != F.col("_first_seen_at"))
 
 
 def replace_by_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

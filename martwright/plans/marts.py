@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martwright.operators.joins import union_all
 from martwright.plans import ad_reports, ads, order_events, orders, touches, users
 from martwright.plans.lookups import Mappings
+from martwright.plans.order_events import CHANNELS
 from martwright.plans.rates import Rates, cross_rates
 from martwright.settings import ExtractLayout, Settings
 from martwright.sources.inputs import Inputs
@@ -63,19 +64,19 @@ class Marts:
         )
 
     def order_states(
-        self, channels: Sequence[str] = orders.CHANNELS, since: Mapping[str, date | None] | None = None
+        self, channels: Sequence[str] = CHANNELS, since: Mapping[str, date | None] | None = None
     ) -> DataFrame:
         """The channels' order states, from the events that arrived on or after each one's start day."""
         candidates = (self._order_candidates(channel, (since or {}).get(channel)) for channel in channels)
         return orders.order_states(union_all(*candidates), self.mappings)
 
     def channel_orders(
-        self, channels: Sequence[str] = orders.CHANNELS, since: Mapping[str, date | None] | None = None
+        self, channels: Sequence[str] = CHANNELS, since: Mapping[str, date | None] | None = None
     ) -> DataFrame:
         """The channels' orders as each one reports them."""
         return orders.resolve_orders(self.order_states(channels, since), self.mappings, self.id_map, self.rates)
 
-    def marketing_orders(self, channels: Sequence[str] = orders.CHANNELS) -> DataFrame:
+    def marketing_orders(self, channels: Sequence[str] = CHANNELS) -> DataFrame:
         """Every payment and refund once."""
         return orders.by_precedence(orders.fill_from_subscriptions(self.channel_orders(channels)))
 

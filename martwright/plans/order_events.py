@@ -14,9 +14,13 @@ from martwright.functions.parsing import read_decimal, read_epoch_millis, read_e
 from martwright.functions.text import empty_as_null, label_by_value
 from martwright.functions.times import epoch_seconds
 from martwright.operators.documents import parse_objects
-from martwright.operators.picks import first_per_key
 from martwright.plans.lookups import Mappings
 
+# The channels that can report the same payment, the most trusted first.
+WEB_CHANNELS = ("card", "apm", "subscription")
+GATEWAY_CHANNELS = ("card", "apm")
+CHANNELS = (*WEB_CHANNELS, "store")
+
 APPROVED = "approved"
 REFUNDED = "refunded"
 
@@ -30,7 +34,12 @@ CARD_REFUND_OPERATIONS = ("void", "refund")
 STORE_TRANSACTION_TYPES = {APPROVED: ("income",), REFUNDED: ("outcome",)}
 STORE_PLATFORMS = ("ios", "android")
 
-CANDIDATE_TYPES = {
+# A store transaction has one contest whatever its status, because a later purchase event reverses a refund.
+CONTESTS = (*(f"{channel} {status}" for channel in WEB_CHANNELS for status in (APPROVED, REFUNDED)), "store")
+# The winner is the candidate that is least in these columns, nulls last.
+CANDIDATE_ORDER = ("rank", "tie_rank", "event_id", "invoice_id", "order_key")
+
+_CANDIDATE_TYPES = {
     "channel": "string",
     "order_id": "string",
     "order_status": "string",
@@ -71,7 +80,7 @@ def _candidates(rows: DataFrame, channel: str, **columns: Column) -> DataFrame:
     present = set(rows.columns)
     layout = (
         name if name in present else f"CAST(NULL AS {data_type}) AS {name}"
-        for name, data_type in CANDIDATE_TYPES.items()
+        for name, data_type in _CANDIDATE_TYPES.items()
     )
     return rows.selectExpr(*layout).where(F.col("order_status").isNotNull())
 
@@ -193,14 +202,9 @@ def store_candidates(events: DataFrame, mappings: Mappings) -> DataFrame:
     )
 
 
-def best_candidates(candidates: DataFrame) -> DataFrame:
-    """The candidate that counts per channel, order and status.
-
-    A store transaction has one whatever its status, because a later purchase event reverses a refund.
-    """
-    status_slot = F.when(F.col("channel") != "store", F.col("order_status"))
-    order = ["rank", "tie_rank", "event_id", "invoice_id", "order_key"]
-    return first_per_key(candidates.withColumn("_slot", status_slot), ["channel", "order_id", "_slot"], order)
+def contest() -> Column:
+    """Which of its order's ``CONTESTS`` a candidate takes part in; one candidate wins each."""
+    return F.concat_ws(" ", "channel", F.when(F.col("channel") != "store", F.col("order_status")))
 
 
 def gateway_amounts(events: DataFrame) -> DataFrame:

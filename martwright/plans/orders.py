@@ -12,7 +12,7 @@ from martwright.functions.times import add_seconds
 from martwright.operators.joins import join_on
 from martwright.operators.picks import first_per_key
 from martwright.plans.lookups import Mappings, with_member
-from martwright.plans.order_events import APPROVED, REFUNDED, best_candidates
+from martwright.plans.order_events import APPROVED, CANDIDATE_ORDER, GATEWAY_CHANNELS, REFUNDED, WEB_CHANNELS, contest
 from martwright.plans.rates import Rates
 from martwright.sources.schemas import names
 
@@ -23,11 +23,6 @@ ORDER_COLUMNS = names("""
     order_platform product_name product_type user_id subscription_id product_renewal_number
 """)
 
-# The channels that can report the same payment, the most trusted first.
-WEB_CHANNELS = ("card", "apm", "subscription")
-GATEWAY_CHANNELS = ("card", "apm")
-CHANNELS = (*WEB_CHANNELS, "store")
-
 _FILLED_FROM_SUBSCRIPTION = ("product_name", "product_type", "user_id")
 
 
@@ -56,17 +51,17 @@ def order_states(candidates: DataFrame, mappings: Mappings) -> DataFrame:
 
     Of several card countries the least counts. A store refund also implies the purchase a second before.
     """
-    listed = best_candidates(candidates).withColumn("alpha3", F.explode_outer("alpha3_countries"))
-    located = first_per_key(
-        mappings.with_meaning(listed, "country", "alpha3", "alpha2"), ["channel", "order_id", "_slot"], ["alpha2"]
-    )
+    key = ["order_id", "contest"]
+    winners = first_per_key(candidates.withColumn("contest", contest()), key, CANDIDATE_ORDER)
+    listed = winners.withColumn("alpha3", F.explode_outer("alpha3_countries"))
+    located = first_per_key(mappings.with_meaning(listed, "country", "alpha3", "alpha2"), key, ["alpha2"])
     is_store_refund = (F.col("channel") == "store") & is_refunded()
     statuses = F.when(is_store_refund, F.lit([APPROVED, REFUNDED])).otherwise(F.array("order_status"))
     return (
         located.withColumn("order_status", F.explode(statuses))
         .withColumn("order_created_at", add_seconds("order_created_at", is_store_refund.cast("int")))
         .withColumn("order_country", F.coalesce("order_country", "alpha2"))
-        .drop("alpha3_countries", "alpha3", "alpha2", "_slot")
+        .drop("alpha3_countries", "alpha3", "alpha2", "contest")
     )
 
 

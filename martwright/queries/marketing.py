@@ -39,7 +39,8 @@ def user_acquisition(spark: SparkSession, folder: str, warehouse: str | None = N
 
 def funnel_conversion(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Count users through visit, registration, first and repeat purchase, by entry funnel and platform."""
-    return acquisition.funnel_conversion(user_acquisition(spark, folder, warehouse), Inputs(spark, folder).read("user_extracts"))
+    users = user_acquisition(spark, folder, warehouse)
+    return acquisition.funnel_conversion(users, Inputs(spark, folder).read("user_extracts"))
 
 
 def cohort_revenue(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.jobs.stored_marts import open_marts
 from martwright.plans.marts import Marts
-from martwright.plans.order_events import subscription_lines
-from martwright.plans.orders import GATEWAY_CHANNELS, WEB_CHANNELS, fill_from_subscriptions
+from martwright.plans.order_events import GATEWAY_CHANNELS, WEB_CHANNELS, subscription_lines
+from martwright.plans.orders import fill_from_subscriptions
 from martwright.reports import payments, subscriptions
 from martwright.sources.inputs import Inputs
 

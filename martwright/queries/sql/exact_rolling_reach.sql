@@ -1,4 +1,6 @@
-WITH active AS (SELECT media_source, event_time::DATE AS active_on, user_id FROM classified_touches WHERE user_id IS NOT NULL)
+WITH active AS (
+    SELECT media_source, event_time::DATE AS active_on, user_id FROM classified_touches WHERE user_id IS NOT NULL
+)
 SELECT media_source, activity_date, touches,
        count(DISTINCT user_id) FILTER (active_on = activity_date) AS users_1d,
        count(DISTINCT user_id) FILTER (active_on > activity_date - 7) AS users_7d,

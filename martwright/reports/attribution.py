@@ -54,7 +54,8 @@ def last_touch(orders: DataFrame, visits: DataFrame, window_seconds: int = WINDO
     """Each approved order with the last visit eligible for it, or as unattributed."""
     purchases = _purchases(orders)
     closing = purchases.withColumns({"second": epoch_seconds("order_created_at"), "phase": F.lit(_CLOSES)})
-    swept = _sweep(union_all(closing, _buyer_visits(visits, purchases)), ["user_id"], before={"last": greatest("visit")})
+    timeline = union_all(closing, _buyer_visits(visits, purchases))
+    swept = _sweep(timeline, ["user_id"], before={"last": greatest("visit")})
     touch = F.when(seconds_between("last.event_time", "order_created_at") <= window_seconds, F.col("last"))
     return swept.where(F.col("phase") == _CLOSES).select(
         *_ORDER,

@@ -65,7 +65,8 @@ def payback(spend: DataFrame, acquired: DataFrame, orders: DataFrame) -> DataFra
         )
     )
     audience = users.groupBy("campaign_id").agg(F.count("*").alias("acquired_users"))
-    buyers = counted.dropna(subset="purchased_at").groupBy("campaign_id").agg(F.count_distinct("user_id").alias("buyers"))
+    purchases = counted.dropna(subset="purchased_at")
+    buyers = purchases.groupBy("campaign_id").agg(F.count_distinct("user_id").alias("buyers"))
     return (
         returns.join(audience, "campaign_id", "left")
         .join(buyers, "campaign_id", "left")

@@ -48,7 +48,8 @@ def journey_steps(visits: DataFrame, orders: DataFrame) -> DataFrame:
     ``visit`` sorts a user's steps and holds the ``media_source``. ``previous_source`` is null on the
     first step, and ``converted`` tells whether the user bought.
     """
-    ordered = materialize(visits.dropna(subset="user_id").select("user_id", visit_in_order("media_source").alias("visit")))
+    known = visits.dropna(subset="user_id")
+    ordered = materialize(known.select("user_id", visit_in_order("media_source").alias("visit")))
     acquired = ordered.groupBy("user_id").agg(F.min("visit.event_time").alias("acquired_at"))
     buyers = counted_orders(acquired, orders).groupBy("user_id").agg(F.min("purchased_at").alias("purchased_at"))
 
@@ -60,7 +61,8 @@ def journey_steps(visits: DataFrame, orders: DataFrame) -> DataFrame:
     return (
         join_on(changes, buyers, ["user_id"], "left")
         .where(~converted | (F.col("visit.event_time") <= F.col("purchased_at")))
-        .select("user_id", "visit", F.col("previous.media_source").alias("previous_source"), converted.alias("converted"))
+        .withColumns({"previous_source": F.col("previous.media_source"), "converted": converted})
+        .select("user_id", "visit", "previous_source", "converted")
     )
 
 

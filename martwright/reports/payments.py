@@ -12,17 +12,8 @@ from martwright.operators.documents import parse_objects
 from martwright.operators.joins import join_on
 from martwright.operators.picks import descending, first_per_key
 from martwright.operators.sequences import median_of_counts
-from martwright.plans.order_events import APPROVED, INVOICE_STATUSES, REFUNDED
-from martwright.plans.orders import (
-    GATEWAY_CHANNELS,
-    ORDER_KEY,
-    WEB_CHANNELS,
-    by_precedence,
-    is_approved,
-    is_refunded,
-    usd_or_zero,
-    with_refunds,
-)
+from martwright.plans.order_events import APPROVED, GATEWAY_CHANNELS, INVOICE_STATUSES, REFUNDED, WEB_CHANNELS
+from martwright.plans.orders import ORDER_KEY, by_precedence, is_approved, is_refunded, usd_or_zero, with_refunds
 from martwright.plans.rates import RATE_COLUMNS, Rates, dollars_at
 from martwright.sources.scratch import materialize
 

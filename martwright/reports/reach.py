@@ -63,7 +63,8 @@ def audience_overlap(touches: DataFrame, mappings: Mappings) -> DataFrame:
     Users are never paired. Only the sketches are, of which there is one per entry of the paid list at most.
     """
     paid = with_is_paid(touches.dropna(subset="user_id"), mappings).where("is_paid")
-    audiences = materialize(paid.groupBy("media_source").agg(F.theta_sketch_agg("user_id", _OVERLAP_BITS).alias("users")))
+    sketch = F.theta_sketch_agg("user_id", _OVERLAP_BITS)
+    audiences = materialize(paid.groupBy("media_source").agg(sketch.alias("users")))
     pairs = (
         audiences.toDF("source_a", "users_a")
         .withColumn("sources", audiences.agg(F.collect_list("media_source")).scalar())
@@ -72,8 +73,8 @@ def audience_overlap(touches: DataFrame, mappings: Mappings) -> DataFrame:
         .join(audiences.toDF("source_b", "users_b"), "source_b")
     )
     either = F.theta_sketch_estimate(F.theta_union("users_a", "users_b", _OVERLAP_BITS))
-    both = F.theta_sketch_estimate(F.theta_intersection("users_a", "users_b"))
-    return pairs.select("source_a", "source_b", either.alias("approx_union"), F.least(both, either).alias("approx_shared"))
+    both = F.least(F.theta_sketch_estimate(F.theta_intersection("users_a", "users_b")), either)
+    return pairs.select("source_a", "source_b", either.alias("approx_union"), both.alias("approx_shared"))
 
 
 def heavy_addresses(events: DataFrame, share: float = 0.0015, tracked: int = 20_000, shards: int = 256) -> DataFrame:
@@ -91,7 +92,9 @@ def heavy_addresses(events: DataFrame, share: float = 0.0015, tracked: int = 20_
     # No more than 1 / share addresses can hold that share; twice as many leaves room for miscounts.
     candidates = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {int(2 / share)})"
     # Spark fails to combine no sketches at all; with a constant key it isn't asked to.
-    merged = partial.groupBy(F.lit("all")).agg(F.sum("rows").alias("total_rows"), F.expr(candidates).alias("candidates"))
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.sum("rows").alias("total_rows"), F.expr(candidates).alias("candidates")
+    )
     return merged.select(F.inline("candidates").alias("ip", "approx_rows"), "total_rows").where(
         F.col("approx_rows") > share * F.col("total_rows")
     )

@@ -1,4 +1,4 @@
-"""What a deployment may change without changing code: look-backs, column lists and table layout."""
+"""What a deployment may change without changing code: look-backs, column lists and the staff domain."""
 
 import json
 from dataclasses import dataclass, is_dataclass, replace
@@ -75,8 +75,6 @@ class Settings:
 
     lookbacks: Lookbacks = Lookbacks()
     staff_domain: str = "staff.example"
-    # Folders of the live tables that streams update by id. Fixed once such a table holds rows.
-    key_buckets: int = 16
 
     users: ExtractLayout = ExtractLayout("users", USER_COLUMNS)
     phones: ExtractLayout = ExtractLayout("phones", CONTACT_COLUMNS)

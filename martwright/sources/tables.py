@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.functions.columns import ColumnOrName
-from martwright.operators.merges import unseen, unseen_sightings
+from martwright.operators.merges import unseen, without_other_sightings
 from martwright.sources import files
 
 
@@ -33,11 +33,6 @@ def by_month(column: str, name: str) -> Partitioning:
     return Partitioning(name, f"coalesce(left(CAST(CAST({column} AS date) AS string), 7), 'unknown')")
 
 
-def by_hash(column: str, buckets: int) -> Partitioning:
-    """A fixed number of folders, for tables that are updated by a key without a day in it."""
-    return Partitioning("key_bucket", f"pmod(xxhash64({column}), {buckets})")
-
-
 @dataclass(frozen=True)
 class Table:
     """A table with a declared schema and one writer at a time. A missing folder is an empty table.
@@ -96,15 +91,24 @@ class Table:
         Where equal keys always share a partition, pass the staged rows behind the batch as ``near``,
         and only their partitions are searched.
         """
-        if self.exists():
-            batch = unseen(self.read(None if near is None else self.partitions_of(near)), batch, keys)
-        self.append(batch)
+        self.append(unseen(self._read_near(near), batch, keys) if self.exists() else batch)
 
     def append_sightings(
-        self, batch: DataFrame, keys: Sequence[str], seen_at: ColumnOrName, identity: ColumnOrName
+        self,
+        batch: DataFrame,
+        keys: Sequence[str],
+        seen_at: ColumnOrName,
+        told_apart_by: Sequence[str],
+        near: DataFrame | None = None,
     ) -> None:
-        """Add the batch rows that belong to their key's first sighting and are not stored yet."""
-        self.append(unseen_sightings(self.read(), batch, keys, seen_at, identity) if self.exists() else batch)
+        """Add to a table that keeps all distinct rows of each key's first sighting.
+
+        A stored key shuts out its other sightings, but not further rows of the same one. So a sighting
+        that was split over two loads, or stored only in part before a stop, gets completed.
+        """
+        if self.exists():
+            batch = without_other_sightings(self.read(), batch, keys, seen_at)
+        self.append_unseen(batch, [*keys, *told_apart_by], near)
 
     def upsert(self, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> set[str]:
         """Replace the batch's partitions by ``merge(stored, batch)``, and tell which these are.
@@ -159,6 +163,9 @@ class Table:
     def _pending_path(self) -> str:
         return f"{self.path}/_journal/pending"
 
+    def _read_near(self, rows: DataFrame | None) -> DataFrame:
+        return self.read(None if rows is None else self.partitions_of(rows))
+
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.partitioning.name}={partition}"
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from martwright.functions.times import within
 from martwright.jobs.parallel import run_together
 from martwright.jobs.warehouse import Warehouse
 from martwright.operators.joins import union_all
@@ -38,8 +39,9 @@ class Inbox:
 def batch_sink(
     stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A stream that hands each batch and its number to ``apply``, and saves its progress in the warehouse."""
-    return stream.writeStream.foreachBatch(apply).option("checkpointLocation", warehouse.path(f"progress/{name}"))
+    """Hand each batch's new or changed rows, and its number, to ``apply``. Progress is saved in the warehouse."""
+    progress = warehouse.path(f"progress/{name}")
+    return stream.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", progress)
 
 
 def catch_up(streams: Sequence[DataStreamWriter]) -> None:

@@ -15,10 +15,10 @@ from martwright.operators.joins import join_on, union_all
 from martwright.operators.merges import unseen
 from martwright.plans import order_events
 from martwright.plans.marts import Marts
-from martwright.plans.order_events import APPROVED, REFUNDED
+from martwright.plans.order_events import APPROVED, CANDIDATE_ORDER, CONTESTS, REFUNDED, contest
 from martwright.plans.orders import by_precedence, is_approved, is_refunded, order_states, with_order_dollars
-from martwright.sources.schemas import columns
-from martwright.sources.tables import Table, by_day, by_hash
+from martwright.sources.keyed_tables import KeyedTable
+from martwright.sources.tables import Table, by_day
 from martwright.streaming.inbox import Inbox, batch_sink
 
 MATCH_SECONDS = WEEK
@@ -41,28 +41,30 @@ _MATCH = """
 """
 
 
-def live_orders(warehouse: Warehouse) -> Table:
+def live_orders(warehouse: Warehouse) -> KeyedTable:
     """Every payment and refund once, as the best event so far describes it."""
-    return warehouse.table("live/orders", _ORDER, by_hash("order_id", warehouse.settings.key_buckets))
+    return KeyedTable(warehouse.spark, warehouse.path("live/orders"), _ORDER, "order_id")
+
+
+def _winners_so_far(candidates: DataFrame) -> DataFrame:
+    """For each order, the winner of each of its contests."""
+    standing = F.struct(*(term for name in CANDIDATE_ORDER for term in (F.isnull(name), F.col(name))))
+    entry = F.struct(standing.alias("standing"), F.struct(*candidates.columns).alias("candidate"))
+    winners = (F.min(F.when(contest() == name, entry))["candidate"] for name in CONTESTS)
+    orders = candidates.groupBy("order_id").agg(F.array(*winners).alias("winners"))
+    return orders.select(F.inline(F.array_compact("winners")))
 
 
 def stream_orders(inbox: Inbox, warehouse: Warehouse, lookups: Marts) -> list[DataStreamWriter]:
     """Keep the live order table, correcting a row when a stronger channel or a better event arrives.
 
-    The state is each channel's best candidate per order. Choosing the best of old and new gives the
-    same in any order of arrival, so no event is too late.
+    Spark's state holds each order's few winning candidates. The best of old and new is the same in any
+    order of arrival, so no event is too late, and a batch handles only the orders that it names.
     """
-    orders = live_orders(warehouse)
-    layout = columns(order_events.CANDIDATE_TYPES, **order_events.CANDIDATE_TYPES)
-    best = warehouse.table("live/order_candidates", layout, orders.partitioning)
-    staging = warehouse.table("staging/order_candidates", layout)
 
-    def apply(batch: DataFrame, _: int) -> None:
-        buckets = best.upsert(
-            staging.rebuild(batch), lambda stored, new: order_events.best_candidates(stored.unionByName(new))
-        )
-        states = by_precedence(order_states(best.read(buckets), lookups.mappings))
-        orders.overwrite_partitions(with_order_dollars(states, lookups.rates))
+    def apply(winners: DataFrame, batch_id: int) -> None:
+        states = by_precedence(order_states(winners, lookups.mappings))
+        live_orders(warehouse).upsert(with_order_dollars(states, lookups.rates), batch_id)
 
     gateway = inbox.stream("gateway_events")
     candidates = union_all(
@@ -71,7 +73,7 @@ def stream_orders(inbox: Inbox, warehouse: Warehouse, lookups: Marts) -> list[Da
         order_events.subscription_candidates(inbox.stream("subscription_events")),
         order_events.store_candidates(inbox.stream("store_events"), lookups.mappings),
     )
-    return [batch_sink(candidates, warehouse, "orders", apply)]
+    return [batch_sink(_winners_so_far(candidates), warehouse, "orders", apply)]
 
 
 def refund_matches(warehouse: Warehouse) -> Table:

@@ -13,7 +13,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from martwright.functions.money import sum_or_zero
 from martwright.functions.parsing import read_epoch
 from martwright.functions.text import empty_as_null
-from martwright.functions.times import HOUR, add_seconds, epoch_seconds, from_epoch_seconds, period_number, period_start, seconds_between
+from martwright.functions.times import (
+    HOUR,
+    add_seconds,
+    epoch_seconds,
+    from_epoch_seconds,
+    period_number,
+    period_start,
+    seconds_between,
+)
 from martwright.jobs.warehouse import Warehouse
 from martwright.operators.joins import union_all
 from martwright.operators.sessions import SESSION_GAP_SECONDS, number_sessions
@@ -88,7 +96,7 @@ def stream_hourly_touches(inbox: Inbox, warehouse: Warehouse) -> list[DataStream
     events = inbox.stream("touch_events")
     source = F.coalesce(empty_as_null("event_data.media_source"), F.lit(ORGANIC))
     return [
-        batch_sink(_new_visits(events, "media_source", source), warehouse, "hourly_touches", apply).outputMode("update"),
+        batch_sink(_new_visits(events, "media_source", source), warehouse, "hourly_touches", apply),
         batch_sink(events.where(~_is_timely()), warehouse, "hourly_touches_set_aside", set_aside),
     ]
 
@@ -121,4 +129,4 @@ def stream_sessions(inbox: Inbox, warehouse: Warehouse) -> list[DataStreamWriter
         table.rewrite(days, merged, may_empty=True)
 
     visits = _new_visits(inbox.stream("touch_events"), "web_id", empty_as_null("event_data.user_id"))
-    return [batch_sink(visits, warehouse, "browser_sessions", apply).outputMode("update")]
+    return [batch_sink(visits, warehouse, "browser_sessions", apply)]

@@ -10,19 +10,20 @@ from martwright.operators.joins import join_on
 from martwright.operators.picks import descending, first_per_key
 from martwright.operators.sequences import fold_along, greatest, least
 from martwright.operators.versions import OPEN_END
+from martwright.sources.keyed_tables import KeyedTable
 from martwright.sources.schemas import text_columns
-from martwright.sources.tables import Table, by_hash
 from martwright.streaming.inbox import Inbox, batch_sink
 
 TRACKED = ("name", "gender", "init_country", "relationship", "utc")
 
-_UPDATE = f"user_id bigint, updated_at timestamp_ntz, extracted_at timestamp_ntz, {text_columns(TRACKED)}"
-_VERSION = f"user_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, is_active boolean, {text_columns(TRACKED)}"
+_ATTRIBUTES = text_columns(TRACKED)
+_UPDATE = f"user_id bigint, updated_at timestamp_ntz, extracted_at timestamp_ntz, {_ATTRIBUTES}"
+_VERSION = f"user_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, is_active boolean, {_ATTRIBUTES}"
 
 
-def user_history(warehouse: Warehouse) -> Table:
+def user_history(warehouse: Warehouse) -> KeyedTable:
     """One row per stretch of time in which a user's tracked attributes stayed the same."""
-    return warehouse.table("live/user_history", _VERSION, by_hash("user_id", warehouse.settings.key_buckets), "user_id")
+    return KeyedTable(warehouse.spark, warehouse.path("live/user_history"), _VERSION, "user_id")
 
 
 def history_of(updates: DataFrame) -> DataFrame:
@@ -48,18 +49,14 @@ def stream_user_history(inbox: Inbox, warehouse: Warehouse) -> list[DataStreamWr
     The log is needed because a late row can make a change out of an update that had changed nothing.
     Logging a replayed batch twice does no harm, as one row counts per user and time.
     """
-    history = user_history(warehouse)
-    log = warehouse.table("live/user_updates", _UPDATE, history.partitioning, "user_id")
+    log = warehouse.table("live/user_updates", _UPDATE, None, "user_id")
     staging = warehouse.table("staging/user_updates", _UPDATE)
 
-    def apply(batch: DataFrame, _: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         log.append(batch)
-        buckets, users = log.partitions_of(batch), batch.select("user_id").distinct()
-        logged = join_on(log.read(buckets), users, ["user_id"], "left_semi")
+        logged = join_on(log.read(), batch.select("user_id").distinct(), ["user_id"], "left_semi")
         updates = staging.rebuild(first_per_key(logged, ["user_id", "updated_at"], [descending("extracted_at")]))
-        history.rewrite(
-            buckets, lambda stored: join_on(stored, users, ["user_id"], "left_anti").unionByName(history_of(updates))
-        )
+        user_history(warehouse).upsert(history_of(updates), batch_id)
 
     updates = inbox.stream("user_extracts").dropna(subset="updated_at").withColumnRenamed("id", "user_id")
     return [batch_sink(updates.select(*log.columns), warehouse, "user_history", apply)]

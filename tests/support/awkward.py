@@ -9,7 +9,8 @@ from tests.support.inputs import at, epoch
 from tests.support.rows import Rows
 
 _TEXTS = (None, "", " ", "NULL", "none", "Unknown", "NaN", " nan", 'a,"b"\\', "x\r\n\ny", "ÉTÉ 🌙", "🌙" * 600)
-_NUMBERS = (None, "", "-", " 1", "1\n", "+1", "1e3", "1.", ".5", "007", "-3", "1.5", "2147483648", "99999999.99999999995")
+_TOO_LARGE = ("2147483648", "99999999.99999999995")
+_NUMBERS = (None, "", "-", " 1", "1\n", "+1", "1e3", "1.", ".5", "007", "-3", "1.5", *_TOO_LARGE)
 _TIMES = (None, "", "2025-03-09", "2025-03-09T02:30:00", "2025-02-30 00:00:00", "2025-03-09 02:30:00\n")
 _DOCUMENTS = (None, "", "null", "[]", "[{}]", "{}", "7", "timeout", "{'status':'approved'}")
 _DAYS = "03-01 03-05 03-06 03-09 03-20 03-21 03-27 03-31 04-01 04-08 04-11 04-15 04-23 04-27 04-30 05-02".split()
@@ -216,10 +217,10 @@ class AwkwardInputs:
         def country():
             return self._word("USA", "usa", "DEU", "ATA")
 
-        history = {
-            self._id("t", 4): self._object(operation="pay", card=self._object(country=country()), **self._order_fields())
-            for _ in range(self.random.randrange(4))
-        }
+        def transaction():
+            return self._object(operation="pay", card=self._object(country=country()), **self._order_fields())
+
+        history = {self._id("t", 4): transaction() for _ in range(self.random.randrange(4))}
         return {
             "event_id": self._id("g", 10**4),
             "event_created_at": self._time(),
@@ -294,9 +295,12 @@ class AwkwardInputs:
         }
         if report_type == "subscription":
             fields.update(tags=[{"a": 1}], note=None, customer=self._object(id=1), invoices=self._invoices())
-        pulled_at = at(self._one("04-01 10:00", "04-09 00:29", "04-11", "04-12 23:59"))
-        merchant = self._one("north", "south")
-        return {"merchant": merchant, "report_type": report_type, "payload": self._document(**fields), "pulled_at": pulled_at}
+        return {
+            "pulled_at": at(self._one("04-01 10:00", "04-09 00:29", "04-11", "04-12 23:59")),
+            "merchant": self._one("north", "south"),
+            "report_type": report_type,
+            "payload": self._document(**fields),
+        }
 
     def _quote(self) -> dict:
         day = self._one("05.03.2025", "06.03.2025", "27.03.2025", "11.04.2025", "23.04.2025")

@@ -240,7 +240,8 @@ def removal_effects(journeys: Rows) -> Rows:
         return np.linalg.solve(np.eye(len(onward)) - onward, chances[:, -2])[0]
 
     converted = sum(row["converted"] for row in journeys)
-    effects = {each: 1 - conversion_chance([place[each]]) / conversion_chance([]) if converted else 0 for each in sources}
+    whole = conversion_chance([])
+    effects = {each: 1 - conversion_chance([place[each]]) / whole if converted else 0 for each in sources}
     return [
         {
             "media_source": source,

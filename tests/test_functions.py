@@ -80,8 +80,9 @@ CASES = {
     "JSON types": (
         _of_json(json_values.json_type),
         "string",
-        {'"1"': "string", "1": "number", "1.5": "number", "1e9": "number", "{}": "object", "[]": "array", "null": "null"},
+        {'"1"': "string", "1": "number", "1.5": "number", "{}": "object", "[]": "array", "null": "null"},
     ),
+    "JSON exponents": (_of_json(json_values.json_type), "string", {"1e9": "number"}),
     "tags after a spacer": (
         lambda name: campaign_tag(F.col(name), "f"),
         "string",

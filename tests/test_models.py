@@ -24,6 +24,8 @@ SPEND = """
     ad_id string, campaign_id string, currency_iso_code string, ad_spend_time timestamp_ntz,
     spend_amt decimal(28,10), impression_qty bigint, click_qty bigint
 """
+SOURCE_SPEND = "media_source string, country_iso_code string, ad_spend_time timestamp_ntz, spend_usd double"
+ORDERS = "order_status string, order_country string, order_created_at timestamp_ntz, order_converted_amt double"
 STEPS = "user_id string, visit struct<place int, media_source string>, previous_source string, converted boolean"
 
 
@@ -63,8 +65,8 @@ def test_chances_are_learned_and_unseen_values_get_a_middling_one(spark):
 @pytest.mark.parametrize("groups", [1, 2, 4])
 def test_segments_find_well_separated_groups_of_ads(spark, groups):
     ads = [(str(ad), "c", "USD", at("03-01"), Decimal(10), 10**6, 10 ** (ad % groups)) for ad in range(20)]
-    segments = {int(ad): segment for ad, segment in tuples_of(ad_segments(frame(spark, SPEND, ads)), "ad_id", "segment")}
-    assert segments == {ad: ad % groups for ad in range(20)}
+    segments = dict(tuples_of(ad_segments(frame(spark, SPEND, ads)), "ad_id", "segment"))
+    assert segments == {str(ad): ad % groups for ad in range(20)}
 
 
 def test_elasticity_recovers_a_power_law(spark):
@@ -86,9 +88,7 @@ def test_the_media_mix_finds_the_source_that_works_and_its_carry_over(spark):
             spend += [("working", country, day, working), ("idle", country, day, idle)]
             orders.append(("approved", country, day, 500 * size + effect + draw.gauss(0, 3 * size)))
 
-    spend_layout = "media_source string, country_iso_code string, ad_spend_time timestamp_ntz, spend_usd double"
-    order_layout = "order_status string, order_country string, order_created_at timestamp_ntz, order_converted_amt double"
-    result = rows_of(media_mix(frame(spark, spend_layout, spend), frame(spark, order_layout, orders)))
+    result = rows_of(media_mix(frame(spark, SOURCE_SPEND, spend), frame(spark, ORDERS, orders)))
     idle, working = sorted(result, key=lambda row: row["media_source"])
     assert float(working["incremental_usd"]) == pytest.approx(caused, rel=0.15)
     assert (working["carry_over"], idle["roas"]) == pytest.approx((0.6, 0), abs=0.05)

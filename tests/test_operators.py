@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.documents import parse_objects, serialize_nested
 from martwright.operators.graphs import connected_components, find_roots
-from martwright.operators.merges import replace_by_key, unseen, unseen_sightings
+from martwright.operators.merges import replace_by_key, unseen
 from martwright.operators.picks import descending, earliest_rows, first_per_key, latest_rows
 from martwright.operators.sequences import fold_along, greatest, least, median_of_counts, total
 from martwright.operators.sessions import number_sessions
@@ -29,7 +29,8 @@ def test_first_per_key_puts_nulls_last_and_groups_null_keys(spark):
 
 
 def test_earliest_and_latest_rows_keep_all_ties(spark):
-    rows = frame(spark, "key string, time int, value string", [(None, 1, "x"), (None, 1, "y"), (None, 2, "z"), ("a", 5, "w")])
+    values = [(None, 1, "x"), (None, 1, "y"), (None, 2, "z"), ("a", 5, "w")]
+    rows = frame(spark, "key string, time int, value string", values)
     assert tuples_of(earliest_rows(rows, ["key"], "time"), "value") == [("w",), ("x",), ("y",)]
     assert tuples_of(latest_rows(rows, ["key"], "time"), "value") == [("w",), ("z",)]
 
@@ -43,13 +44,6 @@ def test_merges_match_null_keys(spark):
     assert tuples_of(replace_by_key(replaced, batch, ["key"])) == tuples_of(replaced)
 
 
-def test_a_partly_stored_sighting_is_completed_but_later_ones_stay_out(spark):
-    layout = "key string, day int, content string"
-    stored = frame(spark, layout, [("a", 1, "x")])
-    batch = frame(spark, layout, [("a", 1, "x"), ("a", 1, "y"), ("a", 2, "z"), ("b", 2, "x")])
-    assert tuples_of(unseen_sightings(stored, batch, ["key"], "day", "content")) == [("a", 1, "y"), ("b", 2, "x")]
-
-
 @few_examples
 @given(st.dictionaries(st.tuples(st.integers(0, 2), st.integers(-20, 20)), st.none() | st.integers(-9, 9), min_size=15))
 def test_folds_equal_a_walk_along_each_key(spark, values):
@@ -60,7 +54,8 @@ def test_folds_equal_a_walk_along_each_key(spark, values):
     for key, time in sorted(values):
         known = {when: value for (whose, when), value in values.items() if whose == key and value is not None}
         before, after = [known[t] for t in known if t < time], [known[t] for t in known if t > time]
-        expected.append((key, time, sum(before) if before else None, max(before, default=None), min(after, default=None)))
+        so_far = sum(before) if before else None
+        expected.append((key, time, so_far, max(before, default=None), min(after, default=None)))
     assert tuples_of(folded, "key", "time", "sum", "max", "min") == expected
 
 

@@ -38,7 +38,9 @@ def skewed(spark):
 
 
 def _largest_task_share(rows) -> float:
-    sizes = [size for _, size in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    """Skew is judged in bytes, so the time is read too: a column of nothing but the hot key compresses away."""
+    tasks = rows.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("*"), F.max("time"))
+    sizes = [size for _, size, _ in tasks.collect()]
     return max(sizes) / sum(sizes)
 
 

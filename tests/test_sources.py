@@ -7,11 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from martwright.operators.merges import replace_by_key
 from martwright.settings import Lookback, Settings
 from martwright.sources import landing
 from martwright.sources.files import fits_broadcast
+from martwright.sources.keyed_tables import KeyedTable
 from martwright.sources.scratch import materialize, scratch_folder
 from martwright.sources.tables import Table, by_day
 from tests.support.faults import stop_while_overwriting
@@ -63,6 +65,24 @@ def test_the_next_writer_finishes_an_interrupted_upsert(spark, table):
     assert tuples_of(table.read(), "key", "value") == [("a", 1), ("b", 5), ("c", 2), ("d", 5)]
 
 
+def test_a_partly_stored_sighting_is_completed_but_later_ones_stay_out(spark, table):
+    batch = frame(spark, LAYOUT, [(FIRST, "a", 1), (FIRST, "a", 2), (THIRD, "b", 3), (THIRD, "d", 4)])
+    table.append_sightings(batch, ["key"], "dated", ["value"], near=batch)
+    assert tuples_of(table.read(), "key", "value") == [("a", 1), ("a", 2), ("b", 9), ("c", 2), ("d", 4)]
+
+
+def test_a_keyed_table_keeps_each_keys_newest_rows_in_a_fixed_number_of_folders(spark, tmp_path):
+    layout, expected = "key string, value int", {}
+    keyed = KeyedTable(spark, str(tmp_path / "keyed"), layout, "key", recent_batches=2)
+    for batch_id, batch in enumerate([{"a": [1, 2], None: [1]}, {"a": [3]}, {}, {"b": [4]}, {"a": [5, 6]}]):
+        rows = frame(spark, layout, [(key, value) for key, values in batch.items() for value in values])
+        keyed.upsert(rows, batch_id)
+        keyed.upsert(rows, batch_id)
+        expected.update(batch)
+        assert dict(keyed.read().groupBy("key").agg(F.sort_array(F.collect_list("value"))).collect()) == expected
+    assert len(list((tmp_path / "keyed").glob("part=*"))) == 3
+
+
 def test_a_rewrite_can_empty_a_partition(table):
     table.rewrite([str(FIRST), str(SECOND)], lambda stored: stored.where("key = 'c'"), may_empty=True)
     assert tuples_of(table.read()) == [(SECOND, "c", 2)]
@@ -83,7 +103,8 @@ def test_landing_a_day_again_replaces_only_that_day(spark, tmp_path):
 def test_json_records_may_span_lines(spark, tmp_path):
     records = [{"key": "a", "value": 1, "unknown": {"b": 2}}, {"key": "b"}]
     (tmp_path / "records.json").write_text("\n\n".join(json.dumps(record, indent=2) for record in records))
-    assert tuples_of(landing.read_json_records(spark, str(tmp_path), "key string, value int")) == [("a", 1), ("b", None)]
+    read = landing.read_json_records(spark, str(tmp_path), "key string, value int")
+    assert tuples_of(read) == [("a", 1), ("b", None)]
 
 
 _csv_text = st.none() | st.text(' ,"\\\r\n\t#é🌙\ufeff\x00', max_size=6)

@@ -64,7 +64,8 @@ def test_an_older_pull_never_replaces_a_newer_and_emptied_groups_disappear(wareh
     for pulled, currency in (("03-02", "EUR"), ("03-03", "USD"), ("03-01", "GBP")):
         figures = {"date_stop": "2025-03-01", "spend": "2", "account_currency": currency, "pulled_at": at(pulled)}
         feed(feed_ad_reports=[figures])
-    assert tuples_of(spend.campaign_spend(warehouse).read(), "account_currency", "live_rows", "spend") == [("USD", 1, 2)]
+    totals = spend.campaign_spend(warehouse).read()
+    assert tuples_of(totals, "account_currency", "live_rows", "spend") == [("USD", 1, 2)]
 
 
 def test_late_extracts_split_and_merge_versions(warehouse):
@@ -90,7 +91,8 @@ def test_live_orders_are_corrected_by_stronger_channels_and_later_events(spark,
     def stored() -> list[tuple]:
         return tuples_of(orders.live_orders(warehouse).read(), "channel", "order_status")
 
-    feed(subscription_events=[subscription_event("s", "03-05", "web")], store_events=[store_event("a1", "03-05", "app", "outcome")])
+    refund = store_event("a1", "03-05", "app", "outcome")
+    feed(subscription_events=[subscription_event("s", "03-05", "web")], store_events=[refund])
     assert stored() == [("store", "approved"), ("store", "refunded"), ("subscription", "approved")]
     feed(gateway_events=[card_event("g", "03-01", "web")], store_events=[store_event("a2", "03-06", "app", "income")])
     assert stored() == [("card", "approved"), ("store", "approved")]
