@@ -68,6 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=[*_STREAMS, *_STREAMS_WITH_LOOKUPS])
     command.add_argument("--inbox", required=True, help="the folder in which files arrive, in a subfolder per input")
     command.add_argument("--inputs", help="the folder of raw inputs, for the streams that need its lookups")
+    command.add_argument("--partitions", type=int, help="partitions of the stream's state; by default one per core")
     command.set_defaults(run=_stream)
 
     command = commands.add_parser("query", help="run a ready-made query")
@@ -106,11 +107,12 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     inbox, warehouse = Inbox(spark, options.inbox), Warehouse(spark, options.warehouse, options.settings)
     if options.name in _STREAMS:
-        catch_up(_STREAMS[options.name](inbox, warehouse))
+        streams = _STREAMS[options.name](inbox, warehouse)
     elif options.inputs:
-        catch_up(_STREAMS_WITH_LOOKUPS[options.name](inbox, warehouse, Marts.of(spark, options.inputs)))
+        streams = _STREAMS_WITH_LOOKUPS[options.name](inbox, warehouse, Marts.of(spark, options.inputs))
     else:
         raise SystemExit(f"The stream {options.name} needs --inputs for its lookups")
+    catch_up(spark, streams, options.partitions)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -1,12 +1,14 @@
 """A media mix model: what each ad source adds to revenue, without tracking any user.
 
-A country's daily revenue is its own baseline plus, for each source, a multiple of the source's
-*pressure* there: spend carried over from earlier days, then saturated. The form follows Jin and
-others, "Bayesian methods for media mix modeling with carryover and shape effects" (2017), fitted
-here by non-negative ridge regression. Spark reduces the data to one small matrix of products per
-candidate shape, and the shape that best predicts the last days from the earlier ones is kept.
+A country's daily revenue is its own baseline, a growth trend shared by all countries, and for each
+source a multiple of the source's *pressure* there: spend carried over from earlier days, then
+saturated. The form follows Jin and others, "Bayesian methods for media mix modeling with carryover
+and shape effects" (2017), fitted here by penalised least squares. Spark reduces the data to one small
+matrix of products per candidate shape, and the candidate that best predicts the last days from the
+earlier ones is kept.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement, product
@@ -28,17 +30,18 @@ OTHER_SOURCES = "other sources"
 CARRY_OVERS = (0.0, 0.3, 0.6, 0.8)
 # The spend, in multiples of a typical day's, at which a dollar has half its unsaturated effect.
 HALF_SATURATIONS = (1.0, 3.0, 10.0)
+# How strongly the sources' returns are drawn toward their common mean, which steadies small sources.
+POOLINGS = (0.001, 0.03, 1.0)
 # The budgets that may be proposed, as multiples of the present ones; the data says little beyond them.
 BUDGET_LEVELS = tuple(step / 20 for step in range(10, 41))
 
 _CARRY_DAYS = 14
 _HELD_OUT_SHARE = 0.2
-_RIDGE = 0.01
 
 
 @dataclass(frozen=True)
 class Fit:
-    """A fitted shape, each source's revenue per dollar of pressure, and the gain over the baselines alone."""
+    """A fitted shape, each source's revenue per dollar of pressure, and how much of the error spend explains."""
 
     carry_over: float
     half_saturation: float
@@ -105,7 +108,7 @@ def _pressure(carried: Column, half_saturation: Column | float) -> Column:
 
 
 def _products(carried: DataFrame, revenue: DataFrame, sources: Sequence[str]) -> dict[tuple, np.ndarray]:
-    """For each shape and part of the period, the summed products of the pressures and, last, the revenue.
+    """For each shape and part of the period, the summed products of the pressures, the trend and the revenue.
 
     Values are taken relative to their country's mean on the training days, which removes the baselines.
     Noise grows with a country's revenue, so its days weigh less accordingly.
@@ -125,9 +128,10 @@ def _products(carried: DataFrame, revenue: DataFrame, sources: Sequence[str]) ->
     def baseline(name: str) -> Column:
         return F.avg(F.when(~F.col("is_held_out"), F.col(name))).over(Window.partitionBy(*shape, "country"))
 
-    names = [*columns, "revenue"]
+    names = [*columns, "trend", "revenue"]
     noise = F.sqrt(baseline("revenue"))
-    centred = panel.withColumns({name: ratio(F.col(name) - baseline(name), noise) for name in names})
+    growing = panel.withColumn("trend", F.unix_date("day") * baseline("revenue"))
+    centred = growing.withColumns({name: ratio(F.col(name) - baseline(name), noise) for name in names})
     sums = (F.expr(f"sum({left} * {right})") for left, right in combinations_with_replacement(names, 2))
     products = {}
     for *key, upper in centred.dropna().groupBy(*shape, "is_held_out").agg(F.array(*sums).alias("upper")).collect():
@@ -138,30 +142,36 @@ def _products(carried: DataFrame, revenue: DataFrame, sources: Sequence[str]) ->
 
 
 def _fit(carried: DataFrame, revenue: DataFrame, sources: Sequence[str]) -> Fit:
-    products = _products(carried, revenue, sources)
+    products = defaultdict(lambda: np.zeros((len(sources) + 2, len(sources) + 2)), _products(carried, revenue, sources))
 
-    def part(shape: tuple[float, float], is_held_out: bool) -> np.ndarray:
-        return products.get((*shape, is_held_out), np.zeros((len(sources) + 1, len(sources) + 1)))
+    def parts(carry_over: float, half_saturation: float) -> list[np.ndarray]:
+        return [products[carry_over, half_saturation, is_held_out] for is_held_out in (False, True)]
+
+    error, *shape, pooling = min(
+        (_held_out_error(*parts(*shape), pooling), *shape, pooling)
+        for *shape, pooling in product(CARRY_OVERS, HALF_SATURATIONS, POOLINGS)
+    )
+    error_without_spend = _held_out_error(*(part[-2:, -2:] for part in parts(*shape)), pooling)
+    returns = _coefficients(sum(parts(*shape)), pooling)
+    r_squared = 1 - error / error_without_spend if error_without_spend else None
+    return Fit(*shape, dict(zip(sources, returns.tolist())), r_squared)
 
-    def held_out_error(shape: tuple[float, float]) -> float:
-        residual = np.append(-_non_negative_ridge(part(shape, False)), 1)
-        return float(residual @ part(shape, True) @ residual)
 
-    best = min(product(CARRY_OVERS, HALF_SATURATIONS), key=held_out_error)
-    baseline_error = float(part(best, True)[-1, -1])
-    returns = _non_negative_ridge(part(best, False) + part(best, True))
-    r_squared = 1 - held_out_error(best) / baseline_error if baseline_error else None
-    return Fit(*best, dict(zip(sources, returns.tolist())), r_squared)
+def _held_out_error(training: np.ndarray, held_out: np.ndarray, pooling: float) -> float:
+    residual = np.append(-_coefficients(training, pooling), 1)
+    return float(residual @ held_out @ residual)
 
 
-def _non_negative_ridge(products: np.ndarray, sweeps: int = 200) -> np.ndarray:
-    """Least squares with no negative coefficient, by coordinate descent on the summed products."""
-    gram, moments = products[:-1, :-1], products[:-1, -1]
-    gram = gram + _RIDGE * gram.diagonal().mean() * np.eye(len(gram))
+def _coefficients(products: np.ndarray, pooling: float, sweeps: int = 200) -> np.ndarray:
+    """The sources' returns, none below zero, and then the trend; by coordinate descent on the summed products."""
+    gram, moments = products[:-1, :-1].copy(), products[:-1, -1]
+    sources = len(gram) - 1
+    if sources:
+        gram[:-1, :-1] += pooling * gram.diagonal()[:-1].mean() * (np.eye(sources) - 1 / sources)
     coefficients = np.zeros(len(gram))
     for _, index in product(range(sweeps), np.flatnonzero(gram.diagonal())):
-        step = (moments[index] - gram[index] @ coefficients) / gram[index, index]
-        coefficients[index] = max(coefficients[index] + step, 0.0)
+        best = coefficients[index] + (moments[index] - gram[index] @ coefficients) / gram[index, index]
+        coefficients[index] = max(best, 0.0) if index < sources else best
     return coefficients
 
 

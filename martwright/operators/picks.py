@@ -34,24 +34,21 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def earliest_rows(rows: DataFrame, keys: Sequence[str], time: ColumnOrName) -> DataFrame:
-    """All rows, copies included, that have their key's least ``time``. Reads ``rows`` twice."""
-    return _rows_at(F.min, rows, keys, as_column(time))
-
+def latest_rows(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """All rows, copies included, that have their key's greatest ``time``; for data that is mostly restated.
 
-def latest_rows(rows: DataFrame, keys: Sequence[str], time: ColumnOrName) -> DataFrame:
-    """All rows, copies included, that have their key's greatest ``time``. Reads ``rows`` twice."""
-    return _rows_at(F.max, rows, keys, as_column(time))
+    Ranking would send all tied rows of a key to one task, whereas a join can split them. The join's other
+    side has a row per key, which Spark underestimates from compressed files, so it is never broadcast.
+    """
+    latest = rows.groupBy(*keys).agg(F.max(time).alias(time))
+    return join_on(rows, latest.hint("merge"), [time, *keys], "left_semi")
 
 
-def _rows_at(extreme: Callable[[Column], Column], rows: DataFrame, keys: Sequence[str], time: Column) -> DataFrame:
-    """Ranking would send all tied rows of a key to one task, whereas a join can split them.
+def earliest_rows(rows: DataFrame, keys: Sequence[str], time: ColumnOrName) -> DataFrame:
+    """All rows, copies included, that have their key's least ``time``; for data that is seldom sent again.
 
-    The other side of the join holds only the keys that have more than one time.
+    Only the few keys that have more than one time take part in the join.
     """
-    contested = (
-        rows.groupBy(*keys)
-        .agg(F.when(F.min(time) < F.max(time), extreme(time)).alias("_kept_time"))
-        .where(F.col("_kept_time").isNotNull())
-    )
-    return join_on(rows, contested, keys, "left_anti", where=time != F.col("_kept_time"))
+    time = as_column(time)
+    resent = rows.groupBy(*keys).agg(F.when(F.min(time) < F.max(time), F.min(time)).alias("_first_time"))
+    return join_on(rows, resent.dropna(subset="_first_time"), keys, "left_anti", where=time > F.col("_first_time"))

@@ -13,7 +13,6 @@ from martwright.operators.picks import latest_rows
 from martwright.plans.lookups import Mappings, meaning_or
 from martwright.sources.schemas import FEED_PLAIN_COLUMNS, FEED_VIDEO_COLUMNS
 
-# The day comes first because ids share long prefixes, which makes them slow to sort by.
 FEED_KEY = ("date_stop", "ad_id", "campaign_id", "country")
 VIDEO_KEY = ("ad_spend_time", "ad_id", "campaign_id", "country_code")
 

@@ -2,19 +2,40 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.jobs.audit import audit
 from martwright.jobs.refresh import refresh, row_counts
+from martwright.jobs.stored_marts import open_marts
+from martwright.jobs.warehouse import Warehouse
+from martwright.plans.ads import ad_spend
+from martwright.queries.ads import fact_ad_spend
 from martwright.queries.backfill import RUN_TIMES
 from martwright.reports import feeds
+from martwright.reports.spend import stale_spend
 from martwright.settings import Lookbacks, Settings
 from martwright.sources.inputs import Inputs
 from martwright.sources.scratch import scratch_folder
 
+_ALL_HISTORY = Settings(lookbacks=Lookbacks.unlimited())
+
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Fill a whole warehouse in one run that stops before the gold layer and resumes, and count its rows."""
-    root, settings = scratch_folder(spark, "warehouse"), Settings(lookbacks=Lookbacks.unlimited())
-    refresh(spark, folder, root, RUN_TIMES[-1], settings, last_layer="silver")
-    return row_counts(refresh(spark, folder, root, RUN_TIMES[-1], settings))
+    root = scratch_folder(spark, "warehouse")
+    refresh(spark, folder, root, RUN_TIMES[-1], _ALL_HISTORY, last_layer="silver")
+    return row_counts(refresh(spark, folder, root, RUN_TIMES[-1], _ALL_HISTORY))
+
+
+def warehouse_audit(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Check keys, versions and links of the gold tables, of the named warehouse or else of a freshly filled one."""
+    if warehouse:
+        return audit(Warehouse(spark, warehouse))
+    return audit(refresh(spark, folder, scratch_folder(spark, "warehouse"), RUN_TIMES[-1], _ALL_HISTORY))
+
+
+def stale_fact_spend(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Show the spend that platforms restated too late for the look-back, so that the spend fact lacks it."""
+    fact = Warehouse(spark, warehouse).fact_ad_spend.read() if warehouse else fact_ad_spend(spark, folder)
+    return stale_spend(fact, ad_spend(open_marts(spark, folder, warehouse).cost_log()))
 
 
 def source_quality_report(spark: SparkSession, folder: str) -> DataFrame:

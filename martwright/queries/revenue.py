@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.jobs.stored_marts import open_marts
 from martwright.plans.marts import Marts
-from martwright.plans.order_events import GATEWAY_CHANNELS, WEB_CHANNELS, subscription_lines
+from martwright.plans.order_events import GATEWAY_CHANNELS, WEB_CHANNELS, card_transactions, subscription_lines
 from martwright.plans.orders import fill_from_subscriptions
 from martwright.reports import payments, subscriptions
 from martwright.sources.inputs import Inputs
@@ -50,3 +50,14 @@ def subscription_status_daily(spark: SparkSession, folder: str) -> DataFrame:
 def payment_retry_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """Follow invoices whose first charge failed, and show whether and when a retry recovered them."""
     return subscriptions.retry_recovery(subscription_lines(Inputs(spark, folder).read("subscription_events")))
+
+
+def card_approval_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure the share of card authorisations that succeed, by week and the card's country."""
+    marts = Marts.of(spark, folder)
+    return payments.approval_rates(card_transactions(marts.inputs.read("gateway_events"), marts.mappings))
+
+
+def repeated_charges(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Find users who were charged the same price for the same product twice within a day."""
+    return payments.repeated_charges(open_marts(spark, folder, warehouse).marketing_orders())

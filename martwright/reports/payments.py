@@ -7,11 +7,11 @@ from martwright.functions.json_values import json_whole
 from martwright.functions.money import CENTS, cents, from_minor_units, sum_or_zero
 from martwright.functions.parsing import read_time
 from martwright.functions.text import empty_as_null, label_by_value
-from martwright.functions.times import HOUR, seconds_between, week_of
+from martwright.functions.times import DAY, HOUR, period_number, seconds_between, week_of
 from martwright.operators.documents import parse_objects
 from martwright.operators.joins import join_on
 from martwright.operators.picks import descending, first_per_key
-from martwright.operators.sequences import median_of_counts
+from martwright.operators.sequences import fold_along, greatest, median_of_counts
 from martwright.plans.order_events import APPROVED, GATEWAY_CHANNELS, INVOICE_STATUSES, REFUNDED, WEB_CHANNELS
 from martwright.plans.orders import ORDER_KEY, by_precedence, is_approved, is_refunded, usd_or_zero, with_refunds
 from martwright.plans.rates import RATE_COLUMNS, Rates, dollars_at
@@ -139,3 +139,32 @@ def refund_rates(orders: DataFrame) -> DataFrame:
     )
     medians = median_of_counts(waits, group, "wait", "orders", HOUR)
     return join_on(totals, medians.withColumnRenamed("median", "median_wait_seconds"), group, "left")
+
+
+def approval_rates(transactions: DataFrame) -> DataFrame:
+    """The share of card authorisations that succeed, by week and the card's country."""
+    succeeded = F.count_if(F.col("status") == "success")
+    return (
+        transactions.where(F.col("operation") == "auth")
+        .groupBy(week_of("first_seen_at").alias("attempt_week"), "country_code")
+        .agg(F.count("*").alias("attempts"), succeeded.alias("approvals"))
+        .withColumn("approval_rate", F.col("approvals") / F.col("attempts"))
+    )
+
+
+def repeated_charges(orders: DataFrame, within_seconds: int = DAY) -> DataFrame:
+    """The paid orders that closely follow one of the same user, product and price, and may be double charges."""
+    same_purchase = F.struct("user_id", "product_name", "order_original_amt", "order_original_currency")
+    charges = materialize(
+        orders.where(is_approved() & (F.col("order_original_amt") > 0))
+        .dropna(subset=["user_id", "order_id", "order_created_at"])
+        .select(same_purchase.alias("purchase"), F.struct("order_created_at", "order_id", "channel").alias("charge"))
+    )
+    hour = period_number("charge.order_created_at", HOUR)
+    paired = fold_along(charges, ["purchase"], ["charge"], hour, before={"previous": greatest("charge")})
+    return paired.select(
+        "charge.*",
+        "purchase.*",
+        F.col("previous.order_id").alias("previous_order_id"),
+        seconds_between("previous.order_created_at", "charge.order_created_at").alias("seconds_after"),
+    ).where(F.col("seconds_after") <= within_seconds)

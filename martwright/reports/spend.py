@@ -7,7 +7,7 @@ from martwright.functions.money import AMOUNT_TOTAL, ratio, sum_or_zero
 from martwright.functions.parsing import read_day, read_decimal
 from martwright.functions.text import token_as_null
 from martwright.functions.times import day_of, week_of
-from martwright.operators.joins import join_on
+from martwright.operators.joins import join_on, union_all
 from martwright.operators.picks import descending, top_per_key
 from martwright.operators.versions import join_version_at
 from martwright.plans.ads import AD_KEY
@@ -135,3 +135,17 @@ def click_cost_quantiles(spend: DataFrame, accuracy: int = 2000) -> DataFrame:
         .groupBy("country_iso_code", "currency_iso_code")
         .agg(F.count("*").alias("value_count"), *(estimates[index].alias(name) for index, name in enumerate(quantiles)))
     )
+
+
+def stale_spend(fact_ad_spend: DataFrame, latest: DataFrame) -> DataFrame:
+    """The days and currencies on which the fact lags the latest figures, as it does behind its look-back."""
+    both = union_all(
+        fact_ad_spend.select(_SPEND_DAY, "currency_iso_code", F.col("spend_amt").alias("fact_spend")),
+        latest.select(_SPEND_DAY, "currency_iso_code", F.col("spend_amt").alias("latest_spend")),
+    )
+    return (
+        both.groupBy(day_of(_SPEND_DAY).alias("spend_date"), "currency_iso_code")
+        .agg(*(sum_or_zero(name, AMOUNT_TOTAL).alias(name) for name in ("fact_spend", "latest_spend")))
+        .withColumn("missed_spend", (F.col("latest_spend") - F.col("fact_spend")).cast(AMOUNT_TOTAL))
+        .where(F.col("missed_spend") != 0)
+    )

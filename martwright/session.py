@@ -1,22 +1,49 @@
 """A Spark session set up for the warehouse."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Results don't depend on these; they keep hot keys from stalling joins and plans quick to build.
+# No result depends on these.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Split the partitions of hot keys in joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Broadcast a side by its measured size, never by an estimate from compressed files.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    # Keep generated methods short enough for the JVM to compile, and reuse them from load to load.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Without ``master``, the one that spark-submit names is used."""
     builder = SparkSession.builder.appName("martwright").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change some of a session's settings for the length of a block."""
+    with _SETTINGS_LOCK:
+        earlier = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, str(value))
+            yield
+        finally:
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

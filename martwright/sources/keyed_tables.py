@@ -21,7 +21,8 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, ddl: str, key: str, recent_batches: int = 24):
         folder = f"if(revision % 2 = 1, 'base', CAST(revision DIV 2 % {recent_batches} AS string))"
-        self._revisions = Table(spark, path, f"{ddl}, revision bigint", Partitioning("part", folder), [key])
+        partitioning = Partitioning("part", folder, one_per_write=True)
+        self._revisions = Table(spark, path, f"{ddl}, revision bigint", partitioning, [key])
         self._key = key
         self._recent_batches = recent_batches
 

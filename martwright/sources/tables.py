@@ -17,10 +17,14 @@ from martwright.sources import files
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A folder column and the SQL expression that derives it from a row, never as null."""
+    """A folder column and the SQL expression that derives it from a row, never as null.
+
+    Unless each write goes to a single folder, rows are regrouped by folder before they are written.
+    """
 
     name: str
     expression: str
+    one_per_write: bool = False
 
 
 def by_day(column: str, name: str) -> Partitioning:
@@ -181,6 +185,8 @@ class Table:
         if self.partitioning is None:
             return (rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows).write
         name = self.partitioning.name
-        # Rebalancing gathers small partitions into few files and splits a large one over many tasks.
-        gathered = rows.withColumn(name, F.expr(self.partitioning.expression)).hint("rebalance", name)
-        return gathered.sortWithinPartitions(name, *self.sort_by).write.partitionBy(name)
+        rows = rows.withColumn(name, F.expr(self.partitioning.expression))
+        if not self.partitioning.one_per_write:
+            # Rebalancing gathers small partitions into few files and splits a large one over many tasks.
+            rows = rows.hint("rebalance", name)
+        return rows.sortWithinPartitions(name, *self.sort_by).write.partitionBy(name)

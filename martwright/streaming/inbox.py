@@ -14,6 +14,7 @@ from martwright.functions.times import within
 from martwright.jobs.parallel import run_together
 from martwright.jobs.warehouse import Warehouse
 from martwright.operators.joins import union_all
+from martwright.session import session_settings
 from martwright.sources import files
 from martwright.sources.inputs import Inputs, arrival_time
 from martwright.sources.schemas import INPUT_SCHEMAS
@@ -44,12 +45,22 @@ def batch_sink(
     return stream.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", progress)
 
 
-def catch_up(streams: Sequence[DataStreamWriter]) -> None:
-    """Resume the streams from their saved progress, process everything that has arrived, and stop them."""
+def catch_up(spark: SparkSession, streams: Sequence[DataStreamWriter], partitions: int | None = None) -> None:
+    """Resume the streams from their saved progress, process everything that has arrived, and stop them.
+
+    Every partition of a stream's state writes files in every batch, and their number is fixed at the
+    first start. So it is ``partitions``, by default one per core, and not the session's number, which
+    suits large batch jobs. No stream here has output that waits for an empty batch.
+    """
+    settings = {
+        "spark.sql.shuffle.partitions": partitions or spark.sparkContext.defaultParallelism,
+        "spark.sql.streaming.noDataMicroBatches.enabled": False,
+    }
     running = []
     try:
-        for stream in streams:
-            running.append(stream.trigger(availableNow=True).start())
+        with session_settings(spark, settings):
+            for stream in streams:
+                running.append(stream.trigger(availableNow=True).start())
         for query in running:
             query.awaitTermination()
     finally:
@@ -78,7 +89,7 @@ def replay(
     streams = define(inbox, warehouse)
     for period in pairwise([None, *_period_ends(history, names, batches), None]):
         run_together(history.spark, *(partial(deliver, name, *period) for name in names))
-        catch_up(streams)
+        catch_up(history.spark, streams)
 
 
 def _period_ends(history: Inputs, names: Sequence[str], batches: int) -> list[datetime]:

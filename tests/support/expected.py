@@ -150,6 +150,11 @@ def _spend_by_ad_version(folder: str) -> Rows:
     return run_sql("spend_by_ad_version", folder, dim_ad=ads, fact_ad_spend=spend).to_pylist()
 
 
+def _stale_fact_spend(folder: str) -> Rows:
+    spend = _like(_fact_ad_spend(folder), "ad_spend_enriched", folder)
+    return run_sql("stale_fact_spend", folder, fact_ad_spend=spend).to_pylist()
+
+
 def _text(value) -> str | None:
     return (value if value is None or isinstance(value, str) else canonical_json(value)) or None
 
@@ -270,7 +275,25 @@ def _row_counts(folder: str) -> Rows:
     ]
 
 
+def _clean_audit(folder: str) -> Rows:
+    rules = {
+        "fact_ad_spend": ["one row per key", "known to dim_ad"],
+        "fact_subscription_order": ["one row per key", "known to fact_marketing_order"],
+        "fact_marketing_order": ["one row per key"],
+        "fact_user_log": ["one row per key"],
+        "dim_ad": ["seamless versions", "one ad per ad_sk"],
+        "dim_user": ["seamless versions"],
+    }
+    return [
+        {"table_name": table["table_name"], "rule": rule, "checked_rows": table["row_count"], "violations": 0}
+        for table in _row_counts(folder)
+        for rule in rules.get(table["table_name"], [])
+    ]
+
+
 _WORKED_OUT = {
+    "warehouse_audit": _clean_audit,
+    "stale_fact_spend": _stale_fact_spend,
     "warehouse_refresh": _row_counts,
     "dim_ad": _dim_ad,
     "dim_user": _dim_user,

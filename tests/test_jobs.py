@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from martwright.jobs import ads, orders, payment_reports, rates, touches, users
+from martwright.jobs.audit import audit
 from martwright.operators.versions import OPEN_END
 from martwright.plans.lookups import Mappings
 from martwright.plans.marts import Marts
@@ -150,3 +151,16 @@ def test_the_touch_log_is_the_same_however_arrivals_are_grouped(spark, warehouse
         touches.load_touch_log(warehouse, frame(spark, "touch_events", events[start:end]))
     assert tuples_of(warehouse.bronze_touch_log.read(), "quiz") == [("first",), ("late",), ("same day",)]
     assert warehouse.quarantined("touch_events").read().count() == 1
+
+
+def test_the_audit_finds_repeated_keys_orphans_and_overlapping_versions(spark, warehouse):
+    spend = {"ad_sk": 7, "campaign_id": "c", "ad_spend_time": at("03-01")}
+    warehouse.fact_ad_spend.append(frame(spark, warehouse.fact_ad_spend.ddl, [spend, spend]))
+    active = {"user_id": 1, "valid_to": OPEN_END, "is_active": True}
+    versions = [{**active, "valid_from": at(start)} for start in ("03-01", "03-02")]
+    warehouse.dim_user.append(frame(spark, warehouse.dim_user.ddl, versions))
+    assert tuples_of(audit(warehouse).where("violations > 0")) == [
+        ("dim_user", "seamless versions", 2, 1),
+        ("fact_ad_spend", "known to dim_ad", 2, 2),
+        ("fact_ad_spend", "one row per key", 2, 1),
+    ]

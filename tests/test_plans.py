@@ -10,7 +10,8 @@ from martwright.operators.picks import first_per_key, latest_rows
 from martwright.operators.sequences import fold_along, total
 from martwright.plans.lookups import with_member
 from martwright.plans.marts import Marts
-from tests.support.plans import plan_of, session_settings
+from martwright.session import session_settings
+from tests.support.plans import plan_of
 
 VIEWS = ("unique_ads", "ad_spend", "marketing_orders", "assembled_users", "visits")
 

@@ -17,7 +17,7 @@ def _feeder(warehouse, define, *lookups):
     def feed(**inputs: list[dict]) -> None:
         for name, rows in inputs.items():
             inbox.deliver(name, frame(warehouse.spark, name, rows))
-        catch_up(streams)
+        catch_up(warehouse.spark, streams, partitions=2)
 
     return feed
 
