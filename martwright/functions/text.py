@@ -1,6 +1,6 @@
 """Cleaning, classifying and formatting of text."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -24,10 +24,11 @@ def empty_as_null(text: ColumnOrName) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def token_as_null(text: ColumnOrName, tokens: Iterable[str] = NULL_TOKENS) -> Column:
+def token_as_null(text: ColumnOrName, tokens: Sequence[str] = NULL_TOKENS) -> Column:
     """The text, or null if it is one of the tokens in any letter case. Empty text stays."""
     text = as_column(text)
-    return F.when(~F.lower(text).isin(*tokens), text)
+    is_too_long = F.length(text) > max(map(len, tokens))
+    return F.when(is_too_long | ~F.lower(text).isin(*tokens), text)
 
 
 def bounded_text(value: ColumnOrName, width: int = TEXT_WIDTH) -> Column:

@@ -34,7 +34,7 @@ def quarantine_unidentified(warehouse: Warehouse, events: DataFrame, source: str
 
 def load_touch_log(warehouse: Warehouse, events: DataFrame) -> None:
     """Append to bronze the rows of each event id's first day that it lacks. Loads may overlap freely."""
-    batch = touches.first_day_deliveries(touches.flatten_touches(events)).distinct()
+    batch = touches.first_day_deliveries(touches.flatten_touches(events).distinct())
     run_together(
         warehouse.spark,
         lambda: warehouse.bronze_touch_log.append_sightings(

@@ -6,7 +6,7 @@ A filter on a row's rank makes Spark keep only each key's best rows in every inp
 the shuffle (``WindowGroupLimit``), so a hot key sends a few rows per task rather than all it has.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +25,9 @@ def descending(value: ColumnOrName) -> Column:
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count: int, rank: str) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in the column named ``rank``."""
     terms = [F.asc_nulls_last(term) if isinstance(term, str) else term for term in order]
-    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*terms)))
+    # Spark sorts fastest by the first eight bytes of the first column, which say little about a wide key.
+    group = [F.xxhash64(*keys), *keys] if len(keys) > 2 else keys
+    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*terms)))
     return ranked.where(F.col(rank) <= count)
 
 

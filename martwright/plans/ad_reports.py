@@ -100,5 +100,5 @@ def _with_hashes(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
 
 
 def latest_pulls(spend: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """For each ad, day and country the rows of its latest pull, which restates the day's totals. Copies stay."""
-    return latest_rows(spend, key, "pulled_at")
+    """For each ad, day and country the distinct rows of its latest pull, which restates the day's totals."""
+    return latest_rows(spend.distinct(), key, "pulled_at")

@@ -1,16 +1,22 @@
-"""The ad mart: one cost log for all platforms, and from it the ads and their daily spend."""
+"""The ad mart: one cost log for all platforms, and from it the ads and their daily spend.
 
+Ads and spend can also be made from a *pull log*, which still holds copies and superseded pulls.
+"""
+
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.columns import ColumnOrName
 from martwright.functions.keys import key_text, key_text_hash, row_hash
 from martwright.functions.parsing import read_decimal, read_whole
 from martwright.functions.text import contains_any, plain_digits, token_as_null
 from martwright.functions.times import day_of, midnight, within
 from martwright.operators.joins import join_on, union_all
-from martwright.operators.picks import descending, first_per_key
+from martwright.operators.picks import Order, descending, first_per_key
+from martwright.plans.ad_reports import latest_pulls
 from martwright.plans.campaigns import with_campaign_attributes
 from martwright.plans.lookups import Mappings, meaning_or
 from martwright.sources.schemas import names
@@ -32,6 +38,8 @@ SPEND_KEY = ("ad_spend_time", *AD_KEY, "country_iso_code")
 VIDEO_WORDS = (".mp4", ".mov", "video")
 DEFAULT_UNIT = "web_app"
 
+# What a pull restates. Each platform spells its days differently, so the two never share such a key.
+_REPORT_KEY = ("event_time", "ad_id", "campaign_id", "country_code")
 _SHARES = (25, 50, 75, 100)
 _FEED_RENAMES = {
     "date_stop": "event_time",
@@ -53,33 +61,51 @@ def cost_log(
     feed: DataFrame, video: DataFrame, feed_since: date | None = None, video_since: date | None = None
 ) -> DataFrame:
     """Both platforms' bronze spend, from each one's start day on, in one layout of text columns."""
-    feed = feed.where(within("date_stop", feed_since)).withColumnsRenamed(_FEED_RENAMES)
-    video = video.where(within("ad_spend_time", video_since)).withColumnsRenamed(_VIDEO_RENAMES)
-    return _as_cost_log(feed).union(_as_cost_log(video.withColumn("spend", plain_digits("spend"))))
+    feed, video = feed.where(within("date_stop", feed_since)), video.where(within("ad_spend_time", video_since))
+    return pull_log(feed, video).drop("pulled_at")
+
 
+def pull_log(feed: DataFrame, video: DataFrame) -> DataFrame:
+    """Both platforms' spend rows in the cost log's layout, with their ``pulled_at``."""
+    video = video.withColumnsRenamed(_VIDEO_RENAMES).withColumn("spend", plain_digits("spend"))
+    return _as_log(feed.withColumnsRenamed(_FEED_RENAMES)).union(_as_log(video))
 
-def _as_cost_log(rows: DataFrame) -> DataFrame:
+
+def _as_log(rows: DataFrame) -> DataFrame:
     present = set(rows.columns)
-    return rows.selectExpr(
-        *(f"CAST({name if name in present else 'NULL'} AS string) AS {name}" for name in COST_LOG_COLUMNS)
-    )
+    texts = (f"CAST({name if name in present else 'NULL'} AS string) AS {name}" for name in COST_LOG_COLUMNS)
+    return rows.selectExpr(*texts, "pulled_at")
+
+
+def settled(log: DataFrame) -> DataFrame:
+    """The cost log that a log of either kind amounts to."""
+    return latest_pulls(log, _REPORT_KEY).drop("pulled_at") if "pulled_at" in log.columns else log
+
+
+def _contenders(log: DataFrame, columns: Sequence[ColumnOrName], order: Order) -> DataFrame:
+    """The given columns of those settled rows that can come first in an order.
+
+    Of a pull log that is one row per report, and picking it costs half as much as settling the log.
+    """
+    if "pulled_at" not in log.columns:
+        return log.select(*columns)
+    report = {f"reported_{name}": F.col(name) for name in _REPORT_KEY}
+    pulls = log.withColumns(report).select(*columns, *report, "pulled_at")
+    return first_per_key(pulls, list(report), [descending("pulled_at"), *order]).drop(*report, "pulled_at")
 
 
 def unique_ads(log: DataFrame, mappings: Mappings) -> DataFrame:
     """The latest cleaned and classified description of every ad, and of every campaign reported without ads."""
     described_by = names("ad_name adset_id adset_name campaign_name advertiser_id advertiser_name")
     rarely_filled = names("ad_short_name app_name platform")
-    has_ad = F.col("ad_id").isNotNull()
-    cleaned = (
-        log.select(
-            *(token_as_null(name).alias(name) for name in (*AD_KEY, *described_by, *rarely_filled)),
-            "media_source",
-            day_of("event_time").alias("event_time"),
-        )
-        .withColumns({name: F.when(has_ad, F.col(name)) for name in ("adset_id", "adset_name")})
-        .where(has_ad | F.col("campaign_id").isNotNull())
-    )
-    latest = first_per_key(cleaned, AD_KEY, [descending("event_time"), *described_by, "media_source", *rarely_filled])
+    cleaned = {name: token_as_null(name) for name in (*AD_KEY, *described_by, *rarely_filled)}
+    has_ad = cleaned["ad_id"].isNotNull()
+    cleaned |= {name: F.when(has_ad, cleaned[name]) for name in ("adset_id", "adset_name")}
+    cleaned["event_time"] = day_of("event_time")
+    columns = ["media_source", *(value.alias(name) for name, value in cleaned.items())]
+    order = [descending("event_time"), *described_by, "media_source", *rarely_filled]
+    identified = log.where(has_ad | cleaned["campaign_id"].isNotNull())
+    latest = first_per_key(_contenders(identified, columns, order), AD_KEY, order)
     return _classify_ads(latest, mappings).select(
         ad_surrogate_key(), *AD_COLUMNS, row_hash(*AD_COLUMNS).alias("fingerprint"), "event_time"
     )
@@ -98,7 +124,7 @@ def _classify_ads(ads: DataFrame, mappings: Mappings) -> DataFrame:
 
 
 def ad_spend(log: DataFrame) -> DataFrame:
-    """Typed spend, one row per ad, day and country. Copies of a log row count once.
+    """Typed spend, one row per ad, day and country.
 
     Rows that name only a campaign are summed first. Where a key still has several rows, as when it is
     billed in two currencies, the greatest spend stays; the spend reconciliation shows what that drops.
@@ -121,15 +147,14 @@ def ad_spend(log: DataFrame) -> DataFrame:
         "media_source",
         *(value.alias(name) for name, value in measures.items()),
     ]
-    of_ads = log.where(campaign_id.isNotNull() & ad_id.isNotNull()).select(*typed)
+    order = [descending("spend_amt"), "media_source", "currency_iso_code", *measures]
+    of_ads = _contenders(log.where(campaign_id.isNotNull() & ad_id.isNotNull()), typed, order)
     of_campaigns = (
-        log.where(ad_id.isNull() & campaign_id.isNotNull())
-        .distinct()
+        settled(log.where(ad_id.isNull() & campaign_id.isNotNull()))
         .select(*typed)
         .groupBy(*SPEND_KEY, "media_source", "currency_iso_code")
         .agg(*(F.sum(name).alias(name) for name in ("impression_qty", "click_qty", "spend_amt")))
     )
-    order = [descending("spend_amt"), "media_source", "currency_iso_code", *measures]
     kept = first_per_key(union_all(of_ads, of_campaigns), SPEND_KEY, order)
     return kept.select(row_hash(*SPEND_KEY).alias("ad_spend_sk"), ad_surrogate_key(), "*")
 

@@ -45,23 +45,20 @@ class Marts:
 
     def cost_log(self, since: date | None = None) -> DataFrame:
         """Both platforms' latest figures for the reported days from ``since`` on."""
-        return self._cost_log_with_copies(since).distinct()
+        return ads.settled(self._all_pulls(since))
 
     def unique_ads(self, since: date | None = None) -> DataFrame:
         """The latest description of every ad."""
-        return ads.unique_ads(self._cost_log_with_copies(since), self.mappings)
+        return ads.unique_ads(self._all_pulls(since), self.mappings)
 
     def ad_spend(self, since: date | None = None) -> DataFrame:
         """One spend row per ad, day and country."""
-        return ads.ad_spend(self._cost_log_with_copies(since))
+        return ads.ad_spend(self._all_pulls(since))
 
-    def _cost_log_with_copies(self, since: date | None) -> DataFrame:
+    def _all_pulls(self, since: date | None) -> DataFrame:
         feed = ad_reports.conform_feed_reports(self.inputs.read("feed_ad_reports"), self.mappings, since)
         video = ad_reports.conform_video_reports(self.inputs.read("video_ad_reports"), self.mappings, since)
-        return ads.cost_log(
-            ad_reports.latest_pulls(ad_reports.feed_spend(feed), ad_reports.FEED_KEY),
-            ad_reports.latest_pulls(ad_reports.video_spend(video), ad_reports.VIDEO_KEY),
-        )
+        return ads.pull_log(ad_reports.feed_spend(feed), ad_reports.video_spend(video))
 
     def order_states(
         self, channels: Sequence[str] = CHANNELS, since: Mapping[str, date | None] | None = None
@@ -112,10 +109,10 @@ class Marts:
         A reader that picks or sketches touches and doesn't count them can ``keep_copies``. That saves
         a shuffle, and reading the payload fields that only tell copies apart.
         """
-        log = touches.first_day_deliveries(touches.flatten_touches(self.inputs.read("touch_events")))
+        rows = touches.flatten_touches(self.inputs.read("touch_events"))
         if not keep_copies:
-            log = log.select("fingerprint", *touches.CLASSIFIED_SOURCES).distinct()
-        return touches.classify_touches(log, self.mappings, self.id_map, since)
+            rows = rows.select("fingerprint", *touches.CLASSIFIED_SOURCES).distinct()
+        return touches.classify_touches(touches.first_day_deliveries(rows), self.mappings, self.id_map, since)
 
     def visits(self) -> DataFrame:
         """One row per visit, as in the visit fact."""

@@ -95,4 +95,4 @@ def first_reported(records: DataFrame, layout: ReportLayout) -> DataFrame:
     versions = records.where(F.col("problem").isNull()).select(
         row_hash(*layout.versioned).alias("fingerprint"), *layout.fields, "pulled_at"
     )
-    return earliest_rows(versions, version_key(layout), "pulled_at").distinct()
+    return earliest_rows(versions.distinct(), version_key(layout), "pulled_at")
