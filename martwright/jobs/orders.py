@@ -1,6 +1,5 @@
 """Loading the two order facts."""
 
-from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
@@ -10,23 +9,20 @@ from pyspark.sql import functions as F
 from martwright.jobs.parallel import run_together
 from martwright.jobs.warehouse import Warehouse
 from martwright.operators.joins import union_all
-from martwright.plans.marts import Marts
+from martwright.plans.marts import Marts, StartDays
 from martwright.plans.order_events import CHANNELS, GATEWAY_CHANNELS
 from martwright.plans.orders import ORDER_KEY, by_precedence, fill_from_subscriptions
 from martwright.settings import Lookbacks
+from martwright.sources.inputs import Inputs
 
 
-def start_days(lookbacks: Lookbacks, as_of: date) -> dict[str, date | None]:
-    """The first arrival day that a run on ``as_of`` reads, for each channel."""
+def start_days(lookbacks: Lookbacks, as_of: date | None) -> StartDays:
+    """The first arrival day to read for each channel."""
     return {channel: getattr(lookbacks, f"{channel}_orders").first_day(as_of) for channel in CHANNELS}
 
 
 def rebuild_channel(
-    warehouse: Warehouse,
-    marts: Marts,
-    channel: str,
-    since: Mapping[str, date | None] | None = None,
-    subscriptions: DataFrame | None = None,
+    warehouse: Warehouse, marts: Marts, channel: str, since: StartDays = None, subscriptions: DataFrame | None = None
 ) -> DataFrame:
     """Rebuild a channel's silver table. Gateway orders take what they lack from ``subscriptions``."""
     orders = marts.channel_orders([channel], since)
@@ -35,22 +31,21 @@ def rebuild_channel(
     return warehouse.channel_orders(channel).rebuild(orders)
 
 
-def load_subscription_fact(
-    warehouse: Warehouse, marts: Marts, load_number: int, since: Mapping[str, date | None] | None = None
-) -> None:
+def load_subscription_fact(warehouse: Warehouse, marts: Marts, load_number: int, since: StartDays = None) -> None:
     """Rebuild the silver subscription orders and append the unseen ones to their fact."""
     orders = rebuild_channel(warehouse, marts, "subscription", since)
     warehouse.fact_subscription_order.append_unseen(orders.withColumn("load_number", F.lit(load_number)), ORDER_KEY)
 
 
 def load_order_facts(
-    warehouse: Warehouse, marts: Marts, load_number: int, since: Mapping[str, date | None] | None = None
+    warehouse: Warehouse, input_folder: str, load_number: int, cutoff: date | None = None, since: StartDays = None
 ) -> None:
-    """Run the whole order job over the events that ``marts`` sees; its inputs carry the cut-off.
+    """Run the whole order job over the events and quotes that arrived before the cut-off.
 
     Stored rows are bookings and never change, whatever arrives later. Rerun a stopped load under the
     same number: an order stored by that load under one channel doesn't hide its row from another.
     """
+    marts = Marts(Inputs(warehouse.spark, input_folder, cutoff))
     load_subscription_fact(warehouse, marts, load_number, since)
     subscriptions = warehouse.fact_subscription_order.read()
     others = [channel for channel in CHANNELS if channel != "subscription"]

@@ -23,6 +23,8 @@ logger = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "silver", "gold")
 
+_LAST_COMPLETE_RUN = "runs/last_complete"
+
 
 class JobFailed(RuntimeError):
     """A job of a refresh failed. Starting the same run again resumes with it."""
@@ -45,11 +47,16 @@ def refresh(
     A run is named by its time. Each job leaves a mark when it is done, so starting a stopped or
     failed run again skips the finished jobs. The jobs of one layer don't read from each other and run
     side by side.
+
+    Look-backs count from the last complete run, so the first run loads all history and one after an
+    outage catches up.
     """
     run = _Run(Inputs(spark, input_folder), Warehouse(spark, warehouse_folder, settings), run_time)
     jobs = run.jobs()
     for layer in LAYERS[: LAYERS.index(last_layer) + 1]:
         run_together(spark, *(partial(run.run_once, name, job) for name, job in jobs[layer].items()))
+    if last_layer == LAYERS[-1]:
+        run.mark_complete()
     return run.warehouse
 
 
@@ -83,6 +90,8 @@ class _Run:
         self.run_time = run_time
         self.marts = StoredMarts(inputs, warehouse)
         self.lookbacks = warehouse.settings.lookbacks
+        noted = files.read_note(warehouse.spark, warehouse.path(_LAST_COMPLETE_RUN))
+        self.previous_time = datetime.fromisoformat(noted) if noted else None
 
     def jobs(self) -> dict[str, dict[str, Callable[[], object]]]:
         warehouse = self.warehouse
@@ -123,8 +132,12 @@ class _Run:
         files.write_note(self.warehouse.spark, mark)
         logger.info("Job %s finished", name)
 
+    def mark_complete(self) -> None:
+        latest = max(self.run_time, self.previous_time or self.run_time)
+        files.write_note(self.warehouse.spark, self.warehouse.path(_LAST_COMPLETE_RUN), latest.isoformat())
+
     def _since(self, lookback: Lookback) -> date | None:
-        return lookback.first_day(self.run_time.date())
+        return lookback.first_day(self.previous_time)
 
     def _load_ad_reports(self, platform: ads.AdPlatform) -> None:
         since = self._since(self.lookbacks.ads)
@@ -148,7 +161,8 @@ class _Run:
         touches.load_touch_log(self.warehouse, self.inputs.read("touch_events", self._since(self.lookbacks.touch_log)))
 
     def _rebuild_cost_log(self) -> None:
-        self.warehouse.cost_log.rebuild(self.marts.cost_log(self._since(self.lookbacks.ads)))
+        since = self._since(self.lookbacks.ads)
+        self.warehouse.cost_log.rebuild(self.marts.cost_log(since, since))
 
     def _load_ad_dimension(self) -> None:
         described = self.warehouse.unique_ads.rebuild(unique_ads(self.warehouse.cost_log.read(), self.marts.mappings))
@@ -168,5 +182,5 @@ class _Run:
     def _load_order_facts(self) -> None:
         # The run's minute since 1970 rises from run to run and is the same when a run is resumed.
         load_number = (self.run_time - datetime(1970, 1, 1)) // timedelta(minutes=1)
-        since = orders.start_days(self.lookbacks, self.run_time.date())
-        orders.load_order_facts(self.warehouse, self.marts, load_number, since)
+        since = orders.start_days(self.lookbacks, self.previous_time)
+        orders.load_order_facts(self.warehouse, self.inputs.folder, load_number, since=since)

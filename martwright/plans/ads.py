@@ -4,7 +4,6 @@ Ads and spend can also be made from a *pull log*, which still holds copies and s
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from martwright.functions.columns import ColumnOrName
 from martwright.functions.keys import key_text, key_text_hash, row_hash
 from martwright.functions.parsing import read_decimal, read_whole
 from martwright.functions.text import contains_any, plain_digits, token_as_null
-from martwright.functions.times import day_of, midnight, within
+from martwright.functions.times import day_of, midnight
 from martwright.operators.joins import join_on, union_all
 from martwright.operators.picks import Order, descending, first_per_key
 from martwright.plans.ad_reports import latest_pulls
@@ -57,11 +56,8 @@ def ad_surrogate_key() -> Column:
     return row_hash(*AD_KEY).alias("ad_sk")
 
 
-def cost_log(
-    feed: DataFrame, video: DataFrame, feed_since: date | None = None, video_since: date | None = None
-) -> DataFrame:
-    """Both platforms' bronze spend, from each one's start day on, in one layout of text columns."""
-    feed, video = feed.where(within("date_stop", feed_since)), video.where(within("ad_spend_time", video_since))
+def cost_log(feed: DataFrame, video: DataFrame) -> DataFrame:
+    """Both platforms' bronze spend in one layout of text columns."""
     return pull_log(feed, video).drop("pulled_at")
 
 

@@ -15,6 +15,9 @@ from martwright.plans.rates import Rates, cross_rates
 from martwright.settings import ExtractLayout, Settings
 from martwright.sources.inputs import Inputs
 
+# The first arrival day to read for each order channel; None stands for all days.
+StartDays = Mapping[str, date | None] | None
+
 
 class Marts:
     """What each table would hold after loading all of the inputs at once, with nothing stored on the way."""
@@ -43,33 +46,29 @@ class Marts:
         """The dollar rates."""
         return Rates(cross_rates(self.inputs.read("fx_quotes")))
 
-    def cost_log(self, since: date | None = None) -> DataFrame:
-        """Both platforms' latest figures for the reported days from ``since`` on."""
-        return ads.settled(self._all_pulls(since))
+    def cost_log(self, feed_since: date | None = None, video_since: date | None = None) -> DataFrame:
+        """Both platforms' latest figures, each from its own first reported day on."""
+        return ads.settled(self._all_pulls(feed_since, video_since))
 
     def unique_ads(self, since: date | None = None) -> DataFrame:
-        """The latest description of every ad."""
-        return ads.unique_ads(self._all_pulls(since), self.mappings)
+        """The latest description of every ad reported from a day on."""
+        return ads.unique_ads(self._all_pulls(since, since), self.mappings)
 
     def ad_spend(self, since: date | None = None) -> DataFrame:
-        """One spend row per ad, day and country."""
-        return ads.ad_spend(self._all_pulls(since))
+        """One spend row per ad, day and country, from a day on."""
+        return ads.ad_spend(self._all_pulls(since, since))
 
-    def _all_pulls(self, since: date | None) -> DataFrame:
-        feed = ad_reports.conform_feed_reports(self.inputs.read("feed_ad_reports"), self.mappings, since)
-        video = ad_reports.conform_video_reports(self.inputs.read("video_ad_reports"), self.mappings, since)
+    def _all_pulls(self, feed_since: date | None, video_since: date | None) -> DataFrame:
+        feed = ad_reports.conform_feed_reports(self.inputs.read("feed_ad_reports"), self.mappings, feed_since)
+        video = ad_reports.conform_video_reports(self.inputs.read("video_ad_reports"), self.mappings, video_since)
         return ads.pull_log(ad_reports.feed_spend(feed), ad_reports.video_spend(video))
 
-    def order_states(
-        self, channels: Sequence[str] = CHANNELS, since: Mapping[str, date | None] | None = None
-    ) -> DataFrame:
+    def order_states(self, channels: Sequence[str] = CHANNELS, since: StartDays = None) -> DataFrame:
         """The channels' order states, from the events that arrived on or after each one's start day."""
         candidates = (self._order_candidates(channel, (since or {}).get(channel)) for channel in channels)
         return orders.order_states(union_all(*candidates), self.mappings)
 
-    def channel_orders(
-        self, channels: Sequence[str] = CHANNELS, since: Mapping[str, date | None] | None = None
-    ) -> DataFrame:
+    def channel_orders(self, channels: Sequence[str] = CHANNELS, since: StartDays = None) -> DataFrame:
         """The channels' orders as each one reports them."""
         return orders.resolve_orders(self.order_states(channels, since), self.mappings, self.id_map, self.rates)
 

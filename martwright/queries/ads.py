@@ -1,6 +1,7 @@
 """Ad reports, the ad dimension and the spend fact."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +25,7 @@ def _loaded(spark: SparkSession, folder: str, platform_of: Callable[[Warehouse],
     platform = _landed(spark, folder, platform_of)
     landed = platform.landed()
     for run in runs(spark, folder, 2):
-        platform.load(landed.where(within("pulled_at", run.previous_time, run.marts.inputs.cutoff)))
+        platform.load(landed.where(within("pulled_at", run.previous_time, run.cutoff)))
     return platform.bronze.read().drop("pulled_at")
 
 
@@ -48,9 +49,11 @@ def bronze_video_ad_spend(spark: SparkSession, folder: str) -> DataFrame:
     return _loaded(spark, folder, video_platform)
 
 
-def ad_cost_log(spark: SparkSession, folder: str) -> DataFrame:
+def ad_cost_log(
+    spark: SparkSession, folder: str, feed_since: date | None = None, video_since: date | None = None
+) -> DataFrame:
     """Rebuild the cost log: both platforms' bronze spend in one layout of text columns."""
-    return new_warehouse(spark).cost_log.rebuild(Marts.of(spark, folder).cost_log())
+    return new_warehouse(spark).cost_log.rebuild(Marts.of(spark, folder).cost_log(feed_since, video_since))
 
 
 def campaign_name_attributes(spark: SparkSession, folder: str) -> DataFrame:

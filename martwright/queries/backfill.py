@@ -24,9 +24,14 @@ class Run(NamedTuple):
     previous_time: datetime | None
     marts: Marts
 
+    @property
+    def cutoff(self) -> datetime | None:
+        """The time from which arrivals are not seen yet."""
+        return self.marts.inputs.cutoff
+
     def start_day(self, lookback: Lookback) -> date | None:
         """The first day to cover so that nothing since the previous run is missed; None on the first run."""
-        return lookback.first_day(self.previous_time.date()) if self.previous_time else None
+        return lookback.first_day(self.previous_time)
 
 
 def runs(spark: SparkSession, folder: str, count: int = len(RUN_TIMES)) -> Iterator[Run]:

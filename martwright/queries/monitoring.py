@@ -11,25 +11,23 @@ from martwright.queries.ads import fact_ad_spend
 from martwright.queries.backfill import RUN_TIMES
 from martwright.reports import feeds
 from martwright.reports.spend import stale_spend
-from martwright.settings import Lookbacks, Settings
+from martwright.settings import Settings
 from martwright.sources.inputs import Inputs
 from martwright.sources.scratch import scratch_folder
 
-_ALL_HISTORY = Settings(lookbacks=Lookbacks.unlimited())
-
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Fill a whole warehouse in one run that stops before the gold layer and resumes, and count its rows."""
     root = scratch_folder(spark, "warehouse")
-    refresh(spark, folder, root, RUN_TIMES[-1], _ALL_HISTORY, last_layer="silver")
-    return row_counts(refresh(spark, folder, root, RUN_TIMES[-1], _ALL_HISTORY))
+    refresh(spark, folder, root, RUN_TIMES[-1], last_layer="silver")
+    return row_counts(refresh(spark, folder, root, RUN_TIMES[-1]))
 
 
 def warehouse_audit(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Check keys, versions and links of the gold tables, of the named warehouse or else of a freshly filled one."""
     if warehouse:
         return audit(Warehouse(spark, warehouse))
-    return audit(refresh(spark, folder, scratch_folder(spark, "warehouse"), RUN_TIMES[-1], _ALL_HISTORY))
+    return audit(refresh(spark, folder, scratch_folder(spark, "warehouse"), RUN_TIMES[-1]))
 
 
 def stale_fact_spend(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:

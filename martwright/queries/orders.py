@@ -1,5 +1,7 @@
 """Exchange rates, the four order channels and the order facts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from martwright.plans.marts import Marts
 from martwright.plans.orders import by_precedence, fill_from_subscriptions, with_order_dollars
 from martwright.plans.rates import mark_current
 from martwright.queries.backfill import AS_OF_DAY, new_warehouse, runs
+from martwright.settings import Lookbacks
 from martwright.sources.inputs import Inputs
 
 
@@ -80,10 +83,12 @@ def marketing_orders(spark: SparkSession, folder: str) -> DataFrame:
     return Marts.of(spark, folder).marketing_orders()
 
 
-def recent_orders_lookback(spark: SparkSession, folder: str) -> DataFrame:
+def recent_orders_lookback(
+    spark: SparkSession, folder: str, as_of: date = AS_OF_DAY, lookbacks: Lookbacks = Lookbacks()
+) -> DataFrame:
     """Compute a routine run's batch of orders from recent events only, with each channel's own look-back."""
     marts = Marts.of(spark, folder)
-    recent = marts.channel_orders(since=start_days(marts.settings.lookbacks, AS_OF_DAY))
+    recent = marts.channel_orders(since=start_days(lookbacks, as_of))
     return by_precedence(fill_from_subscriptions(recent, marts.channel_orders(["subscription"])))
 
 
@@ -99,7 +104,7 @@ def fact_marketing_order(spark: SparkSession, folder: str) -> DataFrame:
     """Fill the order fact in three loads of the whole order job."""
     warehouse = new_warehouse(spark)
     for run in runs(spark, folder):
-        load_order_facts(warehouse, run.marts, run.number)
+        load_order_facts(warehouse, folder, run.number, run.cutoff)
     return warehouse.fact_marketing_order.read()
 
 

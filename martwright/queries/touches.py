@@ -36,16 +36,15 @@ def bronze_touch_log(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     archive_events(warehouse, Inputs(spark, folder).read("touch_events"))
     for run in runs(spark, folder, 2):
-        cutoff = run.marts.inputs.cutoff
-        last_day = cutoff.date() - timedelta(days=1) if cutoff else None
+        last_day = run.cutoff.date() - timedelta(days=1) if run.cutoff else None
         first_day = run.start_day(warehouse.settings.lookbacks.touch_log)
         load_touch_log(warehouse, archived_events(warehouse, first_day, last_day))
     return warehouse.bronze_touch_log.read()
 
 
-def classified_touches(spark: SparkSession, folder: str) -> DataFrame:
+def classified_touches(spark: SparkSession, folder: str, since: date | None = None) -> DataFrame:
     """Rebuild the touches with their resolved user, event name, funnel, source and platform."""
-    return new_warehouse(spark).classified_touches.rebuild(Marts.of(spark, folder).classified_touches())
+    return new_warehouse(spark).classified_touches.rebuild(Marts.of(spark, folder).classified_touches(since))
 
 
 def fact_user_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +52,7 @@ def fact_user_log(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     classified = warehouse.classified_touches.rebuild(Marts.of(spark, folder).classified_touches(keep_copies=True))
     for run in runs(spark, folder, 2):
-        arrived = within("event_created_at", run.previous_time, run.marts.inputs.cutoff)
+        arrived = within("event_created_at", run.previous_time, run.cutoff)
         load_visit_fact(warehouse, classified.where(arrived), run.time)
     return warehouse.fact_user_log.read()
 

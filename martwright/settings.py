@@ -2,7 +2,7 @@
 
 import json
 from dataclasses import dataclass, is_dataclass, replace
-from datetime import date, timedelta
+from datetime import date
 from pathlib import Path
 
 from martwright.sources.schemas import CONTACT_COLUMNS, USER_COLUMNS, names
@@ -15,11 +15,11 @@ class Lookback:
     days: int | None = None
     start: date | None = None
 
-    def first_day(self, as_of: date) -> date | None:
-        """The first day that a run on ``as_of`` covers, or None for all days."""
-        if self.start is not None or self.days is None:
+    def first_day(self, as_of: date | None) -> date | None:
+        """The first day to cover, counting back from ``as_of``. None, for either, stands for all history."""
+        if self.start is not None or self.days is None or as_of is None:
             return self.start
-        return as_of - timedelta(days=self.days)
+        return date.fromordinal(as_of.toordinal() - self.days)
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ class Lookbacks:
 
     @classmethod
     def unlimited(cls) -> "Lookbacks":
-        """Look-backs for filling an empty warehouse from all input."""
+        """Look-backs for going over all history again."""
         return cls(**dict.fromkeys(cls.__dataclass_fields__, Lookback()))
 
 

@@ -1,6 +1,7 @@
 """Stored tables: plain, optionally partitioned Parquet folders that any reader can use."""
 
 import json
+import secrets
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -76,7 +77,7 @@ class Table:
         return self._scan([self._folder(day) for day in sorted(self.partitions()) if first <= day <= last])
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that the rows belong in; at most one per calendar day or hash bucket."""
+        """The partitions that the rows belong in; at most one per calendar day."""
         values = rows.selectExpr(f"CAST({self.partitioning.expression} AS string)").distinct()
         return {value for (value,) in values.collect()}
 
@@ -87,7 +88,9 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows."""
-        self._writer(rows).mode("append").parquet(self.path)
+        # Hadoop commits every finished task that it finds under the attempt number, even those of a killed writer.
+        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.mode("append").parquet(self.path)
 
     def append_unseen(self, batch: DataFrame, keys: Sequence[str], near: DataFrame | None = None) -> None:
         """Add the batch rows whose key is not stored. After a stop, running again adds what is missing.

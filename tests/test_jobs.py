@@ -13,7 +13,6 @@ from martwright.plans.lookups import Mappings
 from martwright.plans.marts import Marts
 from martwright.plans.rates import mark_current
 from martwright.settings import ExtractLayout
-from martwright.sources.inputs import Inputs
 from tests.support.faults import stop_after, stop_while_overwriting
 from tests.support.inputs import at, card_event, frame, quotes, store_event, subscription_event, touch, write_inputs
 from tests.support.rows import tuples_of
@@ -83,7 +82,7 @@ def test_a_revised_rate_adds_a_row_and_a_repeated_one_does_not(spark, warehouse)
     assert stored == [(at("03-01"), 0.5, False), (at("03-03"), 0.8, True)]
 
 
-def test_booked_orders_never_change_and_survive_a_stop_between_the_facts(spark, tmp_path, warehouse):
+def test_booked_orders_never_change_and_survive_a_stop_between_the_facts(tmp_path, warehouse):
     folder = write_inputs(
         tmp_path / "inputs",
         fx_quotes=quotes("03-01", 40.0) + quotes("03-05", 25.0),
@@ -91,11 +90,11 @@ def test_booked_orders_never_change_and_survive_a_stop_between_the_facts(spark,
         gateway_events=[card_event("g1", "03-06", "first"), card_event("g2", "03-06", "second")],
         store_events=[store_event("a1", "03-06", "second", "income")],
     )
-    orders.load_order_facts(warehouse, Marts(Inputs(spark, folder, at("03-03"))), 1)
+    orders.load_order_facts(warehouse, folder, 1, cutoff=at("03-03"))
     with stop_after("append", warehouse.fact_subscription_order):
-        orders.load_order_facts(warehouse, Marts.of(spark, folder), 2)
+        orders.load_order_facts(warehouse, folder, 2)
     for _ in range(2):
-        orders.load_order_facts(warehouse, Marts.of(spark, folder), 2)
+        orders.load_order_facts(warehouse, folder, 2)
 
     assert tuples_of(warehouse.fact_subscription_order.read(), "order_id") == [("first",), ("second",)]
     shown = ("order_id", "channel", "load_number", "order_original_amt", "order_converted_amt", "product_name")

@@ -11,7 +11,7 @@ from martwright.jobs.refresh import refresh, row_counts
 from martwright.jobs.warehouse import Warehouse
 from martwright.plans.users import changed_rows
 from martwright.queries.catalog import QUERIES
-from martwright.settings import Lookbacks, Settings
+from martwright.settings import Settings
 from martwright.sources.database import Database
 from martwright.streaming.inbox import Inbox
 from martwright.streaming.touches import live_events
@@ -33,9 +33,9 @@ def filled(spark, inputs, tmp_path_factory) -> Warehouse:
     """A warehouse whose first run failed in one job and was then resumed."""
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
     with stop_after("append", warehouse.fact_user_log, "Job fact_user_log failed"):
-        refresh(spark, inputs, warehouse.root, at("05-01"), Settings(lookbacks=Lookbacks.unlimited()))
+        refresh(spark, inputs, warehouse.root, at("05-01"))
     bronze_files = set(Path(warehouse.path("bronze")).rglob("*"))
-    main(["refresh", "--inputs", inputs, "--warehouse", warehouse.root, "--run-time", "2025-05-01", "--full"])
+    main(["refresh", "--inputs", inputs, "--warehouse", warehouse.root, "--run-time", "2025-05-01"])
     assert set(Path(warehouse.path("bronze")).rglob("*")) == bronze_files
     return warehouse
 
@@ -46,6 +46,18 @@ def test_a_resumed_run_and_a_routine_run_after_it_store_every_row_once(spark, in
     assert tuples_of(row_counts(refresh(spark, inputs, filled.root, at("05-30")))) == counts
 
 
+def test_look_backs_count_from_the_last_complete_run_unless_a_full_run_is_asked_for(tmp_path, warehouse):
+    def stored_after(run_time: str, events: list[dict], *flags: str) -> list[tuple]:
+        inputs = write_inputs(tmp_path / run_time, touch_events=events)
+        main(["refresh", "--inputs", inputs, "--warehouse", warehouse.root, "--run-time", run_time, *flags])
+        return tuples_of(warehouse.fact_user_log.read(), "event_id")
+
+    assert stored_after("2025-03-10", [touch("first", "01-01")]) == [("first",)]
+    events = [touch("backdated", "03-06"), touch("in outage", "03-11")]
+    assert stored_after("2025-05-01", events) == [("first",), ("in outage",)]
+    assert stored_after("2025-05-02", events, "--full") == [("backdated",), ("first",), ("in outage",)]
+
+
 @pytest.mark.parametrize("name", ["campaign_daily_roas", "user_acquisition", "top_ads_per_country", "fx_revaluation"])
 def test_reports_from_stored_tables_equal_those_from_raw_inputs(spark, tmp_path, inputs, filled, name):
     output = str(tmp_path / "result")

@@ -65,6 +65,15 @@ def test_the_next_writer_finishes_an_interrupted_upsert(spark, table):
     assert tuples_of(table.read(), "key", "value") == [("a", 1), ("b", 5), ("c", 2), ("d", 5)]
 
 
+def test_an_append_ignores_the_finished_tasks_of_a_killed_one(spark, table):
+    (file,) = _files(Path(table.path, f"day={FIRST}"), ".parquet")
+    left_behind = Path(table.path, "_temporary", "0", "task_1_0001_m_000000", f"day={FIRST}")
+    left_behind.mkdir(parents=True)
+    (left_behind / "part-left-behind.parquet").write_bytes(file.read_bytes())
+    table.append(frame(spark, LAYOUT, [(THIRD, "d", 5)]))
+    assert tuples_of(table.read(), "key") == [("a",), ("b",), ("c",), ("d",)]
+
+
 def test_a_partly_stored_sighting_is_completed_but_later_ones_stay_out(spark, table):
     batch = frame(spark, LAYOUT, [(FIRST, "a", 1), (FIRST, "a", 2), (THIRD, "b", 3), (THIRD, "d", 4)])
     table.append_sightings(batch, ["key"], "dated", ["value"], near=batch)
