@@ -1,9 +1,12 @@
 """Attribution by removal effect in a Markov chain of traffic sources.
 
-Removing a source loses exactly the conversions that pass through it: the chance of ever reaching
-it, times the chance of converting from there. So one solution of the chain serves all sources. With
-N[a, b] the expected number of visits to b on a walk from a, the chance of reaching s is
-N[start, s] / N[s, s].
+Removing a source s loses exactly the conversions that pass through it. With N[a, b] the expected
+number of visits to b on a walk from a, their chance is N[start, s] / N[s, s] * N[s, conversion], so
+one solution of the chain serves all sources.
+
+Sources are free text: a few *hubs* carry the traffic, and a long tail is seen now and then. Spark folds
+the detours through the tail into direct moves between hubs, which is exact, and only the hubs' small
+matrix is inverted. Matrices are frames of ``origin``, ``target`` and ``weight``.
 """
 
 import numpy as np
@@ -14,23 +17,22 @@ from martwright.functions.money import ratio
 from martwright.operators.joins import join_on, union_all
 from martwright.sources.scratch import materialize
 
-# Up to this many sources the chain is a matrix of a few megabytes, inverted directly.
-DENSE_SOURCES = 1000
+_START, _CONVERSION, _LOSS, _SOURCE = "start", "conversion", "loss", "source "
+_NEGLIGIBLE_CHANCE = 1e-15
 
 
-def markov_attribution(steps: DataFrame, dense_sources: int = DENSE_SOURCES) -> DataFrame:
+def markov_attribution(steps: DataFrame, hub_count: int = 200) -> DataFrame:
     """Each source's removal effect, and the conversions shared out in proportion to it."""
     steps = materialize(steps)
-    moves = materialize(_moves(steps))
+    chances = materialize(_chances(steps))
+    lost = materialize(_lost_chances(chances, _hubs(chances, hub_count)))
     sources = steps.groupBy("visit.media_source").agg(F.count_distinct("user_id").alias("user_count"))
-    is_small = moves.select("origin").dropna().distinct().count() <= dense_sources
-    lost = _lost_by_inversion(moves) if is_small else materialize(_lost_by_walking(moves))
 
     # Every journey ends, so the chain converts with just the chance that was observed.
-    conversions = moves.where("converts").agg(F.sum("count")).scalar()
-    journeys = moves.where(F.col("origin").isNull()).agg(F.sum("count")).scalar()
+    conversions = chances.where(F.col("target") == _CONVERSION).agg(F.sum("count")).scalar()
+    journeys = chances.where(F.col("origin") == _START).agg(F.sum("count")).scalar()
     all_lost = lost.agg(F.sum("lost")).scalar()
-    return sources.join(lost, "media_source").select(
+    return sources.join(lost, F.col("state") == F.concat(F.lit(_SOURCE), "media_source")).select(
         "media_source",
         "user_count",
         F.coalesce(ratio(F.col("lost") * journeys, conversions), F.lit(0.0)).alias("removal_effect"),
@@ -38,61 +40,72 @@ def markov_attribution(steps: DataFrame, dense_sources: int = DENSE_SOURCES) ->
     )
 
 
-def _moves(steps: DataFrame) -> DataFrame:
-    """How often each move was made. A null origin is the start, and a null target the end."""
-    onward = steps.select(
-        F.col("previous_source").alias("origin"),
-        F.col("visit.media_source").alias("target"),
-        F.lit(False).alias("converts"),
-    )
-    final = steps.groupBy("user_id", F.col("converted").alias("converts")).agg(
-        F.max("visit")["media_source"].alias("origin")
-    )
-    return union_all(onward, final).groupBy("origin", "target", "converts").count()
-
-
-def _lost_by_inversion(moves: DataFrame) -> DataFrame:
-    """The chance of converting by way of each source, from the inverse of the chain's small matrix."""
-    counted = moves.collect()
-    sources = sorted({move.target for move in counted} - {None})
-    place = {state: index for index, state in enumerate([None, *sources])}
-    onward, converting, leaving = np.zeros((len(place), len(place))), np.zeros(len(place)), np.zeros(len(place))
-    for origin, target, converts, count in counted:
-        leaving[place[origin]] += count
-        if converts:
-            converting[place[origin]] = count
-        elif target is not None:
-            onward[place[origin], place[target]] = count
-    leaving = np.maximum(leaving, 1)
-    visits = np.linalg.inv(np.eye(len(place)) - onward / leaving[:, None])
-    lost = visits[0] / visits.diagonal() * (visits @ (converting / leaving))
-    return moves.sparkSession.createDataFrame(list(zip(sources, lost[1:].tolist())), "media_source string, lost double")
-
-
-def _lost_by_walking(moves: DataFrame, tolerance: float = 1e-12) -> DataFrame:
-    """The same for any number of sources, summing walks of doubling length with distributed sparse products."""
+def _chances(steps: DataFrame) -> DataFrame:
+    """Each move with its ``count``, weighted by its share of all moves from its origin."""
+    state, previous = (F.concat(F.lit(_SOURCE), name) for name in ("visit.media_source", "previous_source"))
+    onward = steps.select(F.coalesce(previous, F.lit(_START)).alias("origin"), state.alias("target"))
+    ending = F.when(F.col("converted"), _CONVERSION).otherwise(_LOSS)
+    final = steps.groupBy("user_id", ending.alias("target")).agg(F.max_by(state, "visit").alias("origin"))
+    moves = materialize(union_all(onward, final).groupBy("origin", "target").count())
     leaving = moves.groupBy("origin").agg(F.sum("count").alias("leaving"))
-    chances = join_on(moves, leaving, ["origin"]).withColumn("weight", F.col("count") / F.col("leaving"))
+    return join_on(moves, leaving, ["origin"]).withColumn("weight", F.col("count") / F.col("leaving"))
+
 
-    def summed(matrix: DataFrame) -> DataFrame:
-        return materialize(matrix.groupBy("origin", "target").agg(F.sum("weight").alias("weight")))
+def _hubs(chances: DataFrame, count: int) -> list[str]:
+    busiest = chances.select("origin", "leaving").distinct().orderBy(F.desc("leaving"), "origin").take(count)
+    return sorted({_START, _CONVERSION, *(row.origin for row in busiest)})
 
-    def product(first: DataFrame, second: DataFrame) -> DataFrame:
-        paths = join_on(first.toDF("origin", "via", "to_via"), second.toDF("via", "target", "from_via"), ["via"])
-        return paths.select("origin", "target", (F.col("to_via") * F.col("from_via")).alias("weight"))
 
-    visits = leaving.select("origin", F.col("origin").alias("target"), F.lit(1.0).alias("weight"))
-    stride = summed(chances.dropna(subset="target"))
-    while not stride.groupBy("origin").agg(F.sum("weight").alias("left")).where(F.col("left") > tolerance).isEmpty():
-        visits = summed(union_all(visits, product(visits, stride)))
-        stride = summed(product(stride, stride))
+def _lost_chances(chances: DataFrame, hubs: list[str]) -> DataFrame:
+    """For each ``state``, the chance of converting by way of it."""
+    origin, target = F.col("origin"), F.col("target")
+    from_hub, to_hub = origin.isin(hubs), target.isin(hubs)
+    states = chances.select(F.explode(F.array(origin, target)).alias("origin")).distinct()
+    staying = states.withColumns({"target": origin, "weight": F.lit(1.0)})
 
-    origin, target, weight = F.col("origin"), F.col("target"), F.col("weight")
-    converting = product(visits, chances.where("converts").select("origin", "target", "weight"))
+    within_tail = _all_walks(staying.where(~from_hub), chances.where(~from_hub & ~to_hub))
+    to_next_hub = _sum(staying.where(from_hub), _product(within_tail, chances.where(~from_hub & to_hub)))
+    since_last_hub = _sum(staying.where(from_hub), _product(chances.where(from_hub & ~to_hub), within_tail))
+    hub_visits = _visits_by_inversion(_product(chances.where(from_hub), to_next_hub), hubs)
+    to_hubs = _sum(_product(to_next_hub, hub_visits))
+
+    returning = join_on(to_hubs, since_last_hub.toDF("target", "origin", "back"), ["origin", "target"])
     factors = union_all(
-        visits.where(origin.isNull()).select(target.alias("media_source"), weight.alias("from_start")),
-        visits.where(origin == target).select(origin.alias("media_source"), weight.alias("from_itself")),
-        converting.select(origin.alias("media_source"), weight.alias("to_conversion")),
+        _product(to_hubs.where(origin == _START), since_last_hub).selectExpr("target AS state", "weight AS from_start"),
+        within_tail.where(origin == target).selectExpr("origin AS state", "weight AS from_itself"),
+        returning.selectExpr("origin AS state", "weight * back AS from_itself"),
+        to_hubs.where(target == _CONVERSION).selectExpr("origin AS state", "weight AS to_conversion"),
+    )
+    lost = F.sum("from_start") / F.sum("from_itself") * F.sum("to_conversion")
+    return factors.where(F.col("state").startswith(_SOURCE)).groupBy("state").agg(lost.alias("lost"))
+
+
+def _product(first: DataFrame, second: DataFrame) -> DataFrame:
+    paths = join_on(
+        first.selectExpr("origin", "target AS via", "weight AS to_via"),
+        second.selectExpr("origin AS via", "target", "weight AS from_via"),
+        ["via"],
     )
-    lost = F.sum("from_start") / F.sum("from_itself") * F.coalesce(F.sum("to_conversion"), F.lit(0.0))
-    return factors.dropna(subset="media_source").groupBy("media_source").agg(lost.alias("lost"))
+    return paths.groupBy("origin", "target").agg(F.sum(F.col("to_via") * F.col("from_via")).alias("weight"))
+
+
+def _sum(*matrices: DataFrame) -> DataFrame:
+    return materialize(union_all(*matrices).groupBy("origin", "target").agg(F.sum("weight").alias("weight")))
+
+
+def _all_walks(staying: DataFrame, moves: DataFrame) -> DataFrame:
+    """The summed chances of walks of any length, doubling the length until longer ones no longer count."""
+    walks, stride = staying, moves
+    while not stride.where(F.col("weight") > _NEGLIGIBLE_CHANCE).isEmpty():
+        walks = _sum(walks, _product(walks, stride))
+        stride = _sum(_product(stride, stride))
+    return walks
+
+
+def _visits_by_inversion(moves: DataFrame, hubs: list[str]) -> DataFrame:
+    place = {hub: index for index, hub in enumerate(hubs)}
+    matrix = np.eye(len(hubs))
+    for origin, target, weight in moves.collect():
+        matrix[place[origin], place[target]] -= weight
+    visits = [(hubs[row], hubs[column], float(value)) for (row, column), value in np.ndenumerate(np.linalg.inv(matrix))]
+    return moves.sparkSession.createDataFrame(visits, "origin string, target string, weight double")

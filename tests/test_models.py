@@ -29,8 +29,8 @@ ORDERS = "order_status string, order_country string, order_created_at timestamp_
 STEPS = "user_id string, visit struct<place int, media_source string>, previous_source string, converted boolean"
 
 
-@pytest.mark.parametrize(("dense_sources", "conversion_rate"), [(10, 0.4), (0, 0.4), (10, 0.0)])
-def test_removal_effects_equal_solving_the_chain_without_each_source(spark, dense_sources, conversion_rate):
+@pytest.mark.parametrize(("hub_count", "conversion_rate"), [(10, 0.4), (3, 0.4), (0, 0.4), (10, 0.0)])
+def test_removal_effects_equal_solving_the_chain_without_each_source(spark, hub_count, conversion_rate):
     draw = random.Random(5)
     journeys = [
         {
@@ -44,7 +44,7 @@ def test_removal_effects_equal_solving_the_chain_without_each_source(spark, dens
         for user, row in enumerate(journeys)
         for place, (previous, source) in enumerate(pairwise([None, *row["journey"]]))
     ]
-    assert_same_rows(rows_of(markov_attribution(frame(spark, STEPS, steps), dense_sources)), removal_effects(journeys))
+    assert_same_rows(rows_of(markov_attribution(frame(spark, STEPS, steps), hub_count)), removal_effects(journeys))
 
 
 def test_chances_are_learned_and_unseen_values_get_a_middling_one(spark):
