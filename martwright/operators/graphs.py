@@ -58,10 +58,12 @@ def find_roots(links: DataFrame) -> DataFrame:
     a loop get no row. Each pass doubles how far the unsettled nodes have looked ahead (pointer
     jumping). Depths have no gaps, so once a pass settles nobody, only loops are left.
     """
-    known = links.select(F.col("node").alias("parent"), F.lit(True).alias("has_parent"))
-    is_root = F.col("has_parent").isNull()
+    known = links.select(F.col("node").alias("ancestor"), F.lit(True).alias("is_known"))
+    # Nodes without a parent look themselves up, so that they don't all share the null key.
+    looking = links.withColumn("ancestor", F.coalesce("parent", "node"))
+    is_root = F.col("parent").isNull() | F.col("is_known").isNull()
     step = materialize(
-        join_on(links, known, ["parent"], "left").select(
+        join_on(looking, known, ["ancestor"], "left").select(
             "node",
             F.when(is_root, F.col("node")).otherwise(F.col("parent")).alias("ancestor"),
             (~is_root).cast("int").alias("depth"),

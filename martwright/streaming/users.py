@@ -26,6 +26,10 @@ def user_history(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.spark, warehouse.path("live/user_history"), _VERSION, "user_id")
 
 
+def _last_extracted(updates: DataFrame) -> DataFrame:
+    return first_per_key(updates, ["user_id", "updated_at"], [descending("extracted_at")])
+
+
 def history_of(updates: DataFrame) -> DataFrame:
     """The versions that updates, one per user and ``updated_at``, amount to."""
     day = period_number("updated_at", DAY)
@@ -53,9 +57,9 @@ def stream_user_history(inbox: Inbox, warehouse: Warehouse) -> list[DataStreamWr
     staging = warehouse.table("staging/user_updates", _UPDATE)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch)
+        log.append(_last_extracted(batch))
         logged = join_on(log.read(), batch.select("user_id").distinct(), ["user_id"], "left_semi")
-        updates = staging.rebuild(first_per_key(logged, ["user_id", "updated_at"], [descending("extracted_at")]))
+        updates = staging.rebuild(_last_extracted(logged))
         user_history(warehouse).upsert(history_of(updates), batch_id)
 
     updates = inbox.stream("user_extracts").dropna(subset="updated_at").withColumnRenamed("id", "user_id")
