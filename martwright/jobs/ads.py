@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from martwright.functions.times import instant
+from martwright.functions.times import instant, within
 from martwright.jobs.dimensions import update_dimension
 from martwright.jobs.parallel import run_together
 from martwright.jobs.warehouse import Warehouse
@@ -25,7 +26,7 @@ class AdPlatform:
     warehouse: Warehouse
     input_name: str
     is_valid: Callable[[], Column]
-    conform: Callable[[DataFrame, Mappings, date | None], DataFrame]
+    conform: Callable[[DataFrame, Mappings], DataFrame]
     to_bronze: Callable[[DataFrame], DataFrame]
     key: tuple[str, ...]
     day_column: str
@@ -37,9 +38,9 @@ class AdPlatform:
         """The folder that holds the year/month/day folders."""
         return self.warehouse.path(f"landing/{self.input_name}")
 
-    def land(self, reports: DataFrame, mappings: Mappings, since: date | None = None) -> None:
-        """Land valid reports on the days from ``since`` on, replacing those days' files; quarantine the invalid."""
-        conformed = self.conform(reports, mappings, since)
+    def land(self, reports: DataFrame, mappings: Mappings) -> None:
+        """Land valid raw reports in the folders of their days, replacing those, and quarantine the others."""
+        conformed = self.conform(reports, mappings)
         run_together(
             self.warehouse.spark,
             lambda: write_json_days(conformed, self.landing_path, self.day_column),
@@ -62,19 +63,27 @@ class AdPlatform:
 
         self.bronze.rewrite(self.bronze.partitions_of(staged), with_batch)
 
+    def ingest(self, reports: DataFrame, mappings: Mappings) -> None:
+        """Land raw reports and load them, reading back no folder before the first day that they report on."""
+        self.land(reports, mappings)
+        earliest = self.conform(reports, mappings).agg(F.min(self.day_column).cast("date"), F.min("pulled_at"))
+        first_day, first_pull = earliest.first()
+        if first_day is not None:
+            self.load(self.landed(first_day).where(within("pulled_at", first_pull)))
+
 
 def feed_platform(warehouse: Warehouse) -> AdPlatform:
     """The feed ad platform, whose figures stay text in bronze."""
     return AdPlatform(
         warehouse,
-        "feed_ad_reports",
-        ad_reports.is_valid_feed_report,
-        ad_reports.conform_feed_reports,
-        ad_reports.feed_spend,
-        ad_reports.FEED_KEY,
-        "date_stop",
-        warehouse.staged_feed_ad_spend,
-        warehouse.bronze_feed_ad_spend,
+        input_name="feed_ad_reports",
+        is_valid=ad_reports.is_valid_feed_report,
+        conform=ad_reports.conform_feed_reports,
+        to_bronze=ad_reports.feed_spend,
+        key=ad_reports.FEED_KEY,
+        day_column="date_stop",
+        staging=warehouse.staged_feed_ad_spend,
+        bronze=warehouse.bronze_feed_ad_spend,
     )
 
 
@@ -82,14 +91,14 @@ def video_platform(warehouse: Warehouse) -> AdPlatform:
     """The video ad platform, whose figures are typed on landing."""
     return AdPlatform(
         warehouse,
-        "video_ad_reports",
-        ad_reports.is_valid_video_report,
-        ad_reports.conform_video_reports,
-        ad_reports.video_spend,
-        ad_reports.VIDEO_KEY,
-        "ad_spend_time",
-        warehouse.staged_video_ad_spend,
-        warehouse.bronze_video_ad_spend,
+        input_name="video_ad_reports",
+        is_valid=ad_reports.is_valid_video_report,
+        conform=ad_reports.conform_video_reports,
+        to_bronze=ad_reports.video_spend,
+        key=ad_reports.VIDEO_KEY,
+        day_column="ad_spend_time",
+        staging=warehouse.staged_video_ad_spend,
+        bronze=warehouse.bronze_video_ad_spend,
     )
 
 

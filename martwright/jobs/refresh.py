@@ -140,9 +140,8 @@ class _Run:
         return lookback.first_day(self.previous_time)
 
     def _load_ad_reports(self, platform: ads.AdPlatform) -> None:
-        since = self._since(self.lookbacks.ads)
-        platform.land(self.inputs.read(platform.input_name, since), self.marts.mappings, since)
-        platform.load(platform.landed(since))
+        reports = self.inputs.read(platform.input_name, self._since(self.lookbacks.ad_reports))
+        platform.ingest(reports, self.marts.mappings)
 
     def _load_payment_reports(self, layout: ReportLayout) -> None:
         reports = self.inputs.read("payment_reports", self._since(self.lookbacks.payment_reports))
@@ -162,7 +161,7 @@ class _Run:
 
     def _rebuild_cost_log(self) -> None:
         since = self._since(self.lookbacks.ads)
-        self.warehouse.cost_log.rebuild(self.marts.cost_log(since, since))
+        self.warehouse.cost_log.rebuild(self.marts.cost_log(feed_since=since, video_since=since))
 
     def _load_ad_dimension(self) -> None:
         described = self.warehouse.unique_ads.rebuild(unique_ads(self.warehouse.cost_log.read(), self.marts.mappings))

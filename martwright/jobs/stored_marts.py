@@ -31,14 +31,14 @@ class StoredMarts(Marts):
         """The stored dollar rates."""
         return Rates(self.warehouse.exchange_rates.read())
 
-    def cost_log(self, feed_since: date | None = None, video_since: date | None = None) -> DataFrame:
+    def cost_log(self, *, feed_since: date | None = None, video_since: date | None = None) -> DataFrame:
         """The bronze spend of both platforms, each from its own first reported day on."""
         feed, video = self.warehouse.bronze_feed_ad_spend, self.warehouse.bronze_video_ad_spend
         return ads.cost_log(feed.read_days(feed_since), video.read_days(video_since))
 
     def unique_ads(self, since: date | None = None) -> DataFrame:
         """The latest description of every ad in bronze."""
-        return ads.unique_ads(self.cost_log(since, since), self.mappings)
+        return ads.unique_ads(self.cost_log(feed_since=since, video_since=since), self.mappings)
 
     def ad_spend(self, since: date | None = None) -> DataFrame:
         """The spend fact, with each ad's present media source."""

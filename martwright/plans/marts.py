@@ -46,7 +46,7 @@ class Marts:
         """The dollar rates."""
         return Rates(cross_rates(self.inputs.read("fx_quotes")))
 
-    def cost_log(self, feed_since: date | None = None, video_since: date | None = None) -> DataFrame:
+    def cost_log(self, *, feed_since: date | None = None, video_since: date | None = None) -> DataFrame:
         """Both platforms' latest figures, each from its own first reported day on."""
         return ads.settled(self._all_pulls(feed_since, video_since))
 

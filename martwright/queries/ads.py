@@ -53,7 +53,8 @@ def ad_cost_log(
     spark: SparkSession, folder: str, feed_since: date | None = None, video_since: date | None = None
 ) -> DataFrame:
     """Rebuild the cost log: both platforms' bronze spend in one layout of text columns."""
-    return new_warehouse(spark).cost_log.rebuild(Marts.of(spark, folder).cost_log(feed_since, video_since))
+    log = Marts.of(spark, folder).cost_log(feed_since=feed_since, video_since=video_since)
+    return new_warehouse(spark).cost_log.rebuild(log)
 
 
 def campaign_name_attributes(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,7 +80,8 @@ def spend_by_ad_version(spark: SparkSession, folder: str) -> DataFrame:
     """Report weekly spend and video completion by manager, funnel and creative, as each ad was described then."""
     warehouse = new_warehouse(spark)
     for run in runs(spark, folder):
-        log = warehouse.cost_log.rebuild(run.marts.cost_log(run.start_day(warehouse.settings.lookbacks.ads)))
+        since = run.start_day(warehouse.settings.lookbacks.ads)
+        log = warehouse.cost_log.rebuild(run.marts.cost_log(feed_since=since, video_since=since))
         run_together(
             spark,
             partial(load_ad_dimension, warehouse, ads.unique_ads(log, run.marts.mappings), run.time),

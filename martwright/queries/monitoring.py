@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.jobs.audit import audit
 from martwright.jobs.refresh import refresh, row_counts
-from martwright.jobs.stored_marts import open_marts
 from martwright.jobs.warehouse import Warehouse
-from martwright.plans.ads import ad_spend
+from martwright.plans.marts import Marts
 from martwright.queries.ads import fact_ad_spend
 from martwright.queries.backfill import RUN_TIMES
 from martwright.reports import feeds
@@ -33,7 +32,7 @@ def warehouse_audit(spark: SparkSession, folder: str, warehouse: str | None = No
 def stale_fact_spend(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Show the spend that platforms restated too late for the look-back, so that the spend fact lacks it."""
     fact = Warehouse(spark, warehouse).fact_ad_spend.read() if warehouse else fact_ad_spend(spark, folder)
-    return stale_spend(fact, ad_spend(open_marts(spark, folder, warehouse).cost_log()))
+    return stale_spend(fact, Marts.of(spark, folder).ad_spend())
 
 
 def source_quality_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,7 @@ class Lookback:
 class Lookbacks:
     """The look-back of each load. ``ads`` counts reported days; the others count days of arrival."""
 
+    ad_reports: Lookback = Lookback(1)
     ads: Lookback = Lookback(15)
     users: Lookback = Lookback(15)
     touch_log: Lookback = Lookback(3)

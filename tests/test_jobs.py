@@ -27,8 +27,7 @@ def test_ad_pulls_replace_earlier_figures_across_stops_and_in_any_order(spark, w
     platform, mappings = ads.feed_platform(warehouse), Mappings(frame(spark, "ref_mappings", []))
 
     def load(reports: list[dict]) -> None:
-        platform.land(frame(spark, "feed_ad_reports", reports), mappings)
-        platform.load(platform.landed())
+        platform.ingest(frame(spark, "feed_ad_reports", reports), mappings)
 
     first = _pull("03-01", a="1", b="1") + _pull("03-01", day="01/03/2025", a="9") * 2
     second = _pull("03-02", a="2") * 2 + _pull("03-02", a="3")

@@ -64,7 +64,7 @@ def test_visits_read_only_the_payload_fields_they_need(spark, marts):
 def test_look_backs_reach_the_parquet_scan(spark, marts):
     since = date(2025, 4, 1)
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
-        assert "GreaterThanOrEqual(date_stop,2025-04-01)" in plan_of(marts.cost_log(since))
+        assert "GreaterThanOrEqual(date_stop,2025-04-01)" in plan_of(marts.ad_spend(since))
         assert "GreaterThanOrEqual(event_created_at,2025-04-01" in plan_of(marts.order_states(["apm"], {"apm": since}))
 
 
