@@ -68,6 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=[*_STREAMS, *_STREAMS_WITH_LOOKUPS])
     command.add_argument("--inbox", required=True, help="the folder in which files arrive, in a subfolder per input")
     command.add_argument("--inputs", help="the folder of raw inputs, for the streams that need its lookups")
+    command.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
     command.add_argument("--partitions", type=int, help="partitions of the stream's state; by default one per core")
     command.set_defaults(run=_stream)
 
@@ -105,7 +106,8 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    inbox, warehouse = Inbox(spark, options.inbox), Warehouse(spark, options.warehouse, options.settings)
+    inbox = Inbox(spark, options.inbox, options.files_per_batch)
+    warehouse = Warehouse(spark, options.warehouse, options.settings)
     if options.name in _STREAMS:
         streams = _STREAMS[options.name](inbox, warehouse)
     elif options.inputs:

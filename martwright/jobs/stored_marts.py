@@ -49,8 +49,8 @@ class StoredMarts(Marts):
         """The order fact."""
         return self.warehouse.fact_marketing_order.read().where(F.col("channel").isin(*channels))
 
-    def classified_touches(self, since: date | None = None, keep_copies: bool = False) -> DataFrame:
-        """The bronze touches, which have no copies, classified."""
+    def classified_touches(self, since: date | None = None, countable: bool = True) -> DataFrame:
+        """The bronze touches from a day on, classified. They are always countable."""
         return touches.classify_touches(self.warehouse.bronze_touch_log.read(), self.mappings, self.id_map, since)
 
     def visits(self) -> DataFrame:

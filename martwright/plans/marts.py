@@ -102,17 +102,16 @@ class Marts:
             versions(contacts.where(F.col("kind") == "email"), self.settings.emails),
         )
 
-    def classified_touches(self, since: date | None = None, keep_copies: bool = False) -> DataFrame:
+    def classified_touches(self, since: date | None = None, countable: bool = True) -> DataFrame:
         """The classified touches from a day on.
 
-        A reader that picks or sketches touches and doesn't count them can ``keep_copies``. That saves
-        a shuffle, and reading the payload fields that only tell copies apart.
+        A reader that only picks or sketches touches doesn't need them ``countable``. Deliveries that
+        differ only in fields that classification ignores then give one row, and those fields aren't read.
         """
-        rows = touches.flatten_touches(self.inputs.read("touch_events"))
-        if not keep_copies:
-            rows = rows.select("fingerprint", *touches.CLASSIFIED_SOURCES).distinct()
+        kept = ("fingerprint", *touches.CLASSIFIED_SOURCES) if countable else touches.CLASSIFIED_SOURCES
+        rows = touches.flatten_touches(self.inputs.read("touch_events")).select(*kept)
         return touches.classify_touches(touches.first_day_deliveries(rows), self.mappings, self.id_map, since)
 
     def visits(self) -> DataFrame:
         """One row per visit, as in the visit fact."""
-        return touches.visits(self.classified_touches(keep_copies=True))
+        return touches.visits(self.classified_touches(countable=False))

@@ -16,7 +16,7 @@ from martwright.sources.scratch import materialize
 
 
 def _first_visits(marts: Marts) -> DataFrame:
-    return acquisition.first_visits(marts.classified_touches(keep_copies=True))
+    return acquisition.first_visits(marts.classified_touches(countable=False))
 
 
 def last_touch_attribution(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -132,7 +132,7 @@ def approx_rolling_reach(spark: SparkSession, folder: str, warehouse: str | None
 def approx_audience_overlap(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Estimate how many users each two paid traffic sources have in common."""
     marts = open_marts(spark, folder, warehouse)
-    return reach.audience_overlap(marts.classified_touches(keep_copies=True), marts.mappings)
+    return reach.audience_overlap(marts.classified_touches(countable=False), marts.mappings)
 
 
 def approx_heavy_ips(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,7 +50,7 @@ def classified_touches(spark: SparkSession, folder: str, since: date | None = No
 def fact_user_log(spark: SparkSession, folder: str) -> DataFrame:
     """Append each user's unseen visits to the visit fact, in two loads by time of arrival."""
     warehouse = new_warehouse(spark)
-    classified = warehouse.classified_touches.rebuild(Marts.of(spark, folder).classified_touches(keep_copies=True))
+    classified = warehouse.classified_touches.rebuild(Marts.of(spark, folder).classified_touches(countable=False))
     for run in runs(spark, folder, 2):
         arrived = within("event_created_at", run.previous_time, run.cutoff)
         load_visit_fact(warehouse, classified.where(arrived), run.time)

@@ -22,15 +22,20 @@ from martwright.sources.schemas import INPUT_SCHEMAS
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder with one subfolder per raw input, to which Parquet files are added as they arrive."""
+    """A folder with one subfolder per raw input, to which Parquet files are added as they arrive.
+
+    With ``files_per_batch``, a backlog is worked off in several batches, oldest files first.
+    """
 
     spark: SparkSession
     folder: str
+    files_per_batch: int | None = None
 
     def stream(self, name: str) -> DataFrame:
         """An input as a stream, under its declared schema."""
         files.make_folder(self.spark, f"{self.folder}/{name}")
-        return self.spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(f"{self.folder}/{name}")
+        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+        return self.spark.readStream.schema(INPUT_SCHEMAS[name]).options(**limit).parquet(f"{self.folder}/{name}")
 
     def deliver(self, name: str, rows: DataFrame) -> None:
         """Add rows to an input."""

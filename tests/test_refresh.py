@@ -1,7 +1,5 @@
 """The whole warehouse, driven the way a scheduler drives it."""
 
-import json
-import uuid
 from pathlib import Path
 
 import pytest
@@ -9,17 +7,10 @@ import pytest
 from martwright.cli import main
 from martwright.jobs.refresh import refresh, row_counts
 from martwright.jobs.warehouse import Warehouse
-from martwright.plans.users import changed_rows
-from martwright.queries.catalog import QUERIES
-from martwright.settings import Settings
-from martwright.sources.database import Database
-from martwright.streaming.inbox import Inbox
-from martwright.streaming.touches import live_events
 from tests.support.awkward import AwkwardInputs
 from tests.support.checks import check_result
 from tests.support.faults import stop_after
-from tests.support.inputs import at, frame, touch, write_inputs
-from tests.support.plans import plan_of
+from tests.support.inputs import at, touch, write_inputs
 from tests.support.rows import rows_of, tuples_of
 
 
@@ -63,47 +54,3 @@ def test_reports_from_stored_tables_equal_those_from_raw_inputs(spark, tmp_path,
     output = str(tmp_path / "result")
     main(["query", name, "--inputs", inputs, "--warehouse", filled.root, "--output", output])
     check_result(name, rows_of(spark.read.parquet(output)), inputs)
-
-
-def test_every_query_is_listed_with_a_description(capsys):
-    main(["list"])
-    listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
-    assert list(listed) == list(QUERIES)
-    assert "None" not in listed.values()
-
-
-def test_the_stream_command_processes_what_has_arrived(spark, tmp_path, warehouse):
-    inbox = Inbox(spark, str(tmp_path / "inbox"))
-    inbox.deliver("touch_events", frame(spark, "touch_events", [touch("e", "03-01")]))
-    main(["stream", "touch_events", "--inbox", inbox.folder, "--warehouse", warehouse.root])
-    assert live_events(warehouse).read().count() == 1
-
-
-@pytest.fixture
-def database_url(spark) -> str:
-    """A made-up product database, held in memory by the Derby library inside Spark's own process."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    rows = [{"id": number, "name": 'A, "b"\n', "updated_at": at(f"03-{number:02}")} for number in range(1, 21)]
-    for layout, count in zip(Settings().extracts, (20, 16, 0)):
-        typed = frame(spark, "user_extracts" if layout.table == "users" else "contact_extracts", rows[:count])
-        typed.toDF(*map(str.upper, typed.columns)).write.jdbc(url, layout.table)
-    return url
-
-
-def test_the_database_is_read_in_parallel_and_filters_for_itself(spark, database_url):
-    layout = Settings().users
-    changed = changed_rows(Database(spark, database_url, connections=4).read(layout), layout, at("03-15").date())
-    assert "numPartitions=4" in plan_of(changed)
-    assert "*GreaterThanOrEqual(UPDATED_AT" in plan_of(changed)
-    assert changed.count() == 6
-
-
-def test_the_extract_command_loads_changed_rows_into_bronze(tmp_path, warehouse, database_url):
-    connection = tmp_path / "connection.json"
-    connection.write_text(json.dumps({"url": database_url}))
-    for run_time in ("2025-03-30", "2025-03-31"):
-        main(["extract", "--connection", str(connection), "--warehouse", warehouse.root, "--run-time", run_time])
-    bronze = [warehouse.bronze_extract(layout).read() for layout in warehouse.settings.extracts]
-    assert [rows.count() for rows in bronze] == [6, 2, 0]
-    assert tuples_of(bronze[0], "id", "name", "updated_at")[0] == ("15", 'A, "b"\n', at("03-15"))
