@@ -41,9 +41,11 @@ class AdPlatform:
     def land(self, reports: DataFrame, mappings: Mappings) -> None:
         """Land valid raw reports in the folders of their days, replacing those, and quarantine the others."""
         conformed = self.conform(reports, mappings)
+        # With the pull first in each record, a reader of some pulls can skip the rest of the others.
+        records = conformed.select("pulled_at", *conformed.drop("pulled_at").columns)
         run_together(
             self.warehouse.spark,
-            lambda: write_json_days(conformed, self.landing_path, self.day_column),
+            lambda: write_json_days(records, self.landing_path, self.day_column),
             lambda: self.warehouse.quarantine(self.input_name, reports.where(~self.is_valid()), "unreadable"),
         )
 

@@ -11,7 +11,7 @@ from martwright.jobs.warehouse import Warehouse
 from martwright.plans.ads import text_keys
 from martwright.plans.campaigns import with_campaign_attributes
 from martwright.plans.marts import Marts
-from martwright.queries.backfill import new_warehouse, runs
+from martwright.queries.backfill import FILL_AND_INCREMENT, RUN_TIMES, RunTimes, new_warehouse, runs
 from martwright.sources.inputs import Inputs
 
 
@@ -24,7 +24,7 @@ def _landed(spark: SparkSession, folder: str, platform_of: Callable[[Warehouse],
 def _loaded(spark: SparkSession, folder: str, platform_of: Callable[[Warehouse], AdPlatform]) -> DataFrame:
     platform = _landed(spark, folder, platform_of)
     landed = platform.landed()
-    for run in runs(spark, folder, 2):
+    for run in runs(spark, folder, FILL_AND_INCREMENT):
         platform.load(landed.where(within("pulled_at", run.previous_time, run.cutoff)))
     return platform.bronze.read().drop("pulled_at")
 
@@ -70,10 +70,10 @@ def unique_ads(spark: SparkSession, folder: str) -> DataFrame:
     return new_warehouse(spark).unique_ads.rebuild(Marts.of(spark, folder).unique_ads())
 
 
-def dim_ad(spark: SparkSession, folder: str) -> DataFrame:
+def dim_ad(spark: SparkSession, folder: str, run_times: RunTimes = RUN_TIMES) -> DataFrame:
     """Fill the ad dimension in three runs, keeping every version of an ad's description."""
     warehouse = new_warehouse(spark)
-    for run in runs(spark, folder):
+    for run in runs(spark, folder, run_times):
         load_ad_dimension(warehouse, run.marts.unique_ads(run.start_day(warehouse.settings.lookbacks.ads)), run.time)
     return warehouse.dim_ad.read().drop("version")
 
@@ -83,10 +83,10 @@ def ad_spend_enriched(spark: SparkSession, folder: str) -> DataFrame:
     return new_warehouse(spark).ad_spend.rebuild(Marts.of(spark, folder).ad_spend())
 
 
-def fact_ad_spend(spark: SparkSession, folder: str) -> DataFrame:
+def fact_ad_spend(spark: SparkSession, folder: str, run_times: RunTimes = RUN_TIMES) -> DataFrame:
     """Fill the spend fact in three runs, each upserting the days within its look-back."""
     warehouse = new_warehouse(spark)
-    for run in runs(spark, folder):
+    for run in runs(spark, folder, run_times):
         load_spend_fact(warehouse, run.marts.ad_spend(run.start_day(warehouse.settings.lookbacks.ads)), run.time)
     return warehouse.fact_ad_spend.read()
 

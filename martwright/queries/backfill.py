@@ -1,6 +1,6 @@
-"""The calendar on which the ready-made queries backfill the spring of 2025, and the warehouse they fill."""
+"""The default calendar on which ready-made queries backfill history, and the warehouse that they fill."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import date, datetime
 from typing import NamedTuple
 
@@ -12,7 +12,11 @@ from martwright.settings import Lookback
 from martwright.sources.inputs import Inputs
 from martwright.sources.scratch import scratch_folder
 
+RunTimes = Sequence[datetime]
+
 RUN_TIMES = (datetime(2025, 3, 21), datetime(2025, 4, 11), datetime(2025, 5, 1))
+# For tables whose content doesn't depend on when they were loaded: a first fill and one increment.
+FILL_AND_INCREMENT = RUN_TIMES[1:]
 AS_OF_DAY = date(2025, 4, 30)
 
 
@@ -34,9 +38,8 @@ class Run(NamedTuple):
         return lookback.first_day(self.previous_time)
 
 
-def runs(spark: SparkSession, folder: str, count: int = len(RUN_TIMES)) -> Iterator[Run]:
-    """The last ``count`` runs of the calendar. Each sees what arrived before it, and the last sees everything."""
-    times = RUN_TIMES[-count:]
+def runs(spark: SparkSession, folder: str, times: RunTimes) -> Iterator[Run]:
+    """Runs at the given times. Each sees what arrived before it, and the last sees everything."""
     for index, time in enumerate(times):
         cutoff = None if time == times[-1] else time
         yield Run(index + 1, time, times[index - 1] if index else None, Marts(Inputs(spark, folder, cutoff)))

@@ -9,7 +9,7 @@ from martwright.jobs.parallel import run_together
 from martwright.jobs.stored_marts import open_marts
 from martwright.plans import ads
 from martwright.plans.marts import Marts
-from martwright.queries.backfill import new_warehouse, runs
+from martwright.queries.backfill import RUN_TIMES, RunTimes, new_warehouse, runs
 from martwright.reports import acquisition, attribution, campaigns, journeys, reach, spend
 from martwright.sources.inputs import Inputs
 from martwright.sources.scratch import materialize
@@ -76,10 +76,10 @@ def campaign_payback(spark: SparkSession, folder: str, warehouse: str | None = N
     return campaigns.payback(costs, _first_visits(marts), marts.marketing_orders())
 
 
-def spend_by_ad_version(spark: SparkSession, folder: str) -> DataFrame:
+def spend_by_ad_version(spark: SparkSession, folder: str, run_times: RunTimes = RUN_TIMES) -> DataFrame:
     """Report weekly spend and video completion by manager, funnel and creative, as each ad was described then."""
     warehouse = new_warehouse(spark)
-    for run in runs(spark, folder):
+    for run in runs(spark, folder, run_times):
         since = run.start_day(warehouse.settings.lookbacks.ads)
         log = warehouse.cost_log.rebuild(run.marts.cost_log(feed_since=since, video_since=since))
         run_together(

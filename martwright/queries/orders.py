@@ -11,7 +11,7 @@ from martwright.plans import order_events
 from martwright.plans.marts import Marts
 from martwright.plans.orders import by_precedence, fill_from_subscriptions, with_order_dollars
 from martwright.plans.rates import mark_current
-from martwright.queries.backfill import AS_OF_DAY, new_warehouse, runs
+from martwright.queries.backfill import AS_OF_DAY, FILL_AND_INCREMENT, RUN_TIMES, RunTimes, new_warehouse, runs
 from martwright.settings import Lookbacks
 from martwright.sources.inputs import Inputs
 
@@ -24,7 +24,7 @@ def _gateway_orders(spark: SparkSession, folder: str, channel: str) -> DataFrame
 def exchange_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Append dollar cross rates to the rate table in two overlapping loads, and mark each day's latest revision."""
     warehouse = new_warehouse(spark)
-    for run in runs(spark, folder, 2):
+    for run in runs(spark, folder, FILL_AND_INCREMENT):
         load_exchange_rates(warehouse, run.marts.inputs.read("fx_quotes"))
     return mark_current(warehouse.exchange_rates.read())
 
@@ -92,18 +92,18 @@ def recent_orders_lookback(
     return by_precedence(fill_from_subscriptions(recent, marts.channel_orders(["subscription"])))
 
 
-def fact_subscription_order(spark: SparkSession, folder: str) -> DataFrame:
+def fact_subscription_order(spark: SparkSession, folder: str, run_times: RunTimes = RUN_TIMES) -> DataFrame:
     """Fill the subscription fact in three loads, each appending the orders not stored yet."""
     warehouse = new_warehouse(spark)
-    for run in runs(spark, folder):
+    for run in runs(spark, folder, run_times):
         load_subscription_fact(warehouse, run.marts, run.number)
     return warehouse.fact_subscription_order.read()
 
 
-def fact_marketing_order(spark: SparkSession, folder: str) -> DataFrame:
+def fact_marketing_order(spark: SparkSession, folder: str, run_times: RunTimes = RUN_TIMES) -> DataFrame:
     """Fill the order fact in three loads of the whole order job."""
     warehouse = new_warehouse(spark)
-    for run in runs(spark, folder):
+    for run in runs(spark, folder, run_times):
         load_order_facts(warehouse, folder, run.number, run.cutoff)
     return warehouse.fact_marketing_order.read()
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.jobs.parallel import run_together
 from martwright.jobs.payment_reports import land_reports, load_reports
 from martwright.plans.payment_reports import report_records
-from martwright.queries.backfill import new_warehouse, runs
+from martwright.queries.backfill import FILL_AND_INCREMENT, new_warehouse, runs
 from martwright.reports.feeds import landing_account
 from martwright.settings import ReportLayout, Settings
 from martwright.sources.inputs import Inputs
@@ -15,7 +15,7 @@ from martwright.sources.inputs import Inputs
 
 def _bronze_report(spark: SparkSession, folder: str, layout: ReportLayout) -> DataFrame:
     warehouse = new_warehouse(spark)
-    for run in runs(spark, folder, 2):
+    for run in runs(spark, folder, FILL_AND_INCREMENT):
         reports = run.marts.inputs.read("payment_reports", run.start_day(warehouse.settings.lookbacks.payment_reports))
         load_reports(warehouse, report_records(reports, layout), layout)
     return warehouse.bronze_reports(layout).read()

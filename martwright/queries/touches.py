@@ -9,7 +9,7 @@ from martwright.jobs.stored_marts import open_marts
 from martwright.jobs.touches import archive_events, archived_events, load_touch_log, load_visit_fact, stage_events
 from martwright.plans.marts import Marts
 from martwright.plans.touches import non_paid_sources
-from martwright.queries.backfill import AS_OF_DAY, new_warehouse, runs
+from martwright.queries.backfill import AS_OF_DAY, FILL_AND_INCREMENT, new_warehouse, runs
 from martwright.reports.feeds import daily_arrivals, staged_payloads
 from martwright.reports.journeys import sessions
 from martwright.settings import Lookback, Lookbacks
@@ -35,7 +35,7 @@ def bronze_touch_log(spark: SparkSession, folder: str) -> DataFrame:
     """Load day folders of nested events into flat bronze in two overlapping loads, skipping ids of earlier days."""
     warehouse = new_warehouse(spark)
     archive_events(warehouse, Inputs(spark, folder).read("touch_events"))
-    for run in runs(spark, folder, 2):
+    for run in runs(spark, folder, FILL_AND_INCREMENT):
         last_day = run.cutoff.date() - timedelta(days=1) if run.cutoff else None
         first_day = run.start_day(warehouse.settings.lookbacks.touch_log)
         load_touch_log(warehouse, archived_events(warehouse, first_day, last_day))
@@ -51,7 +51,7 @@ def fact_user_log(spark: SparkSession, folder: str) -> DataFrame:
     """Append each user's unseen visits to the visit fact, in two loads by time of arrival."""
     warehouse = new_warehouse(spark)
     classified = warehouse.classified_touches.rebuild(Marts.of(spark, folder).classified_touches(countable=False))
-    for run in runs(spark, folder, 2):
+    for run in runs(spark, folder, FILL_AND_INCREMENT):
         arrived = within("event_created_at", run.previous_time, run.cutoff)
         load_visit_fact(warehouse, classified.where(arrived), run.time)
     return warehouse.fact_user_log.read()

@@ -9,15 +9,15 @@ from martwright.jobs.users import extract_to_staging, load_contact_versions, loa
 from martwright.operators.joins import union_all
 from martwright.plans.marts import Marts
 from martwright.plans.users import changed_users, latest_extracted, profiles
-from martwright.queries.backfill import AS_OF_DAY, RUN_TIMES, new_warehouse, runs
+from martwright.queries.backfill import AS_OF_DAY, FILL_AND_INCREMENT, RUN_TIMES, RunTimes, new_warehouse, runs
 from martwright.reports import acquisition, identities
 from martwright.settings import Lookback, Lookbacks
 from martwright.sources.inputs import Inputs
 
 
-def _user_dimension(spark: SparkSession, folder: str) -> DataFrame:
+def _user_dimension(spark: SparkSession, folder: str, run_times: RunTimes) -> DataFrame:
     warehouse = new_warehouse(spark)
-    for run in runs(spark, folder):
+    for run in runs(spark, folder, run_times):
         load_user_dimension(warehouse, profiles(run.marts.assembled_users()), run.time)
     return warehouse.dim_user.read()
 
@@ -36,7 +36,7 @@ def bronze_users(spark: SparkSession, folder: str) -> DataFrame:
     """Append every version of a user row to bronze once, over two overlapping loads."""
     warehouse = new_warehouse(spark)
     settings = warehouse.settings
-    for run in runs(spark, folder, 2):
+    for run in runs(spark, folder, FILL_AND_INCREMENT):
         extracts = run.marts.inputs.read("user_extracts", run.start_day(settings.lookbacks.users))
         load_versions(warehouse, extracts, settings.users)
     return warehouse.bronze_extract(settings.users).read()
@@ -46,7 +46,7 @@ def bronze_user_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """Append every version of a phone or e-mail row to its bronze table once, and return both tables."""
     warehouse = new_warehouse(spark)
     settings = warehouse.settings
-    for run in runs(spark, folder, 2):
+    for run in runs(spark, folder, FILL_AND_INCREMENT):
         extracts = run.marts.inputs.read("contact_extracts", run.start_day(settings.lookbacks.users))
         load_contact_versions(warehouse, extracts)
     tables = ((kind, warehouse.bronze_extract(layout)) for kind, layout in settings.contacts.items())
@@ -67,15 +67,15 @@ def changed_users_lookback(
     return changed_users(Marts.of(spark, folder).assembled_users(), lookback.first_day(as_of))
 
 
-def dim_user(spark: SparkSession, folder: str) -> DataFrame:
+def dim_user(spark: SparkSession, folder: str, run_times: RunTimes = RUN_TIMES) -> DataFrame:
     """Fill the user dimension in three runs, keeping every version of a profile and flagging staff."""
-    return _user_dimension(spark, folder).drop("version")
+    return _user_dimension(spark, folder, run_times).drop("version")
 
 
-def orders_with_user_version(spark: SparkSession, folder: str) -> DataFrame:
+def orders_with_user_version(spark: SparkSession, folder: str, run_times: RunTimes = RUN_TIMES) -> DataFrame:
     """Join each order to its user's profile as it stood at the time, leaving out test users."""
     orders = Marts.of(spark, folder).marketing_orders()
-    return acquisition.orders_with_user_version(orders, _user_dimension(spark, folder))
+    return acquisition.orders_with_user_version(orders, _user_dimension(spark, folder, run_times))
 
 
 def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
