@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from martwright.functions.money import cents, ratio
 from martwright.functions.times import day_of
 from martwright.operators.joins import join_on
-from martwright.operators.slices import each_day
 from martwright.plans.orders import is_approved, usd_or_zero
 from martwright.sources.scratch import materialize
 
@@ -56,7 +55,7 @@ def media_mix(spend: DataFrame, orders: DataFrame, most_sources: int = 30) -> Da
     modelled together as one.
     """
     daily, sources = _daily_spend(spend, most_sources)
-    revenue = (
+    revenue = materialize(
         orders.where(is_approved())
         .groupBy(F.col("order_country").alias("country"), day_of("order_created_at").alias("day"))
         .agg(F.sum(usd_or_zero()).cast("double").alias("revenue"))
@@ -81,25 +80,29 @@ def _daily_spend(spend: DataFrame, most_sources: int) -> tuple[DataFrame, list[s
 
 
 def _carried_spend(daily: DataFrame) -> DataFrame:
-    """Each source and country on every day of the period, with its ``carried`` spend under each carry-over."""
+    """Each source and country on every reported day, with its ``carried`` spend under each carry-over.
+
+    Days are numbered as they occur, so one stray date doesn't stretch the period over empty years.
+    """
     series = ["media_source", "country"]
-    period = daily.agg(F.struct(F.min("day").alias("first"), F.max("day").alias("last"))).scalar()
+    days = daily.agg(F.sort_array(F.collect_set("day"))).scalar()
     typical = daily.groupBy(*series).agg(F.percentile_approx("spend", 0.5).alias("typical_spend"))
-    calendar = each_day(typical.withColumn("period", period), "period.first", "period.last", "day")
+    calendar = typical.withColumn("days", days).select(
+        *typical.columns, F.size("days").alias("day_count"), F.posexplode("days").alias("day_number", "day")
+    )
     recent_days = Window.partitionBy(*series).orderBy("day").rowsBetween(1 - _CARRY_DAYS, 0)
 
     carry_over = F.col("carry_over")
     remains = F.transform("recent", lambda spend, age: spend * F.pow(carry_over, age))
     carried = F.aggregate(remains, F.lit(0.0), lambda so_far, spend: so_far + spend)
-    held_out_days = F.datediff("period.last", "period.first") * _HELD_OUT_SHARE
     return (
         join_on(calendar, daily, [*series, "day"], "left")
         .fillna(0.0, ["spend"])
         .withColumn("recent", F.reverse(F.collect_list("spend").over(recent_days)))
         .withColumn("carry_over", F.explode(F.lit(list(CARRY_OVERS))))
         .withColumn("carried", carried * (1 - carry_over) / (1 - F.pow(carry_over, _CARRY_DAYS)))
-        .withColumn("is_held_out", F.datediff("period.last", "day") < held_out_days)
-        .drop("period", "recent")
+        .withColumn("is_held_out", F.col("day_number") >= F.col("day_count") * (1 - _HELD_OUT_SHARE))
+        .drop("day_count", "recent")
     )
 
 
@@ -111,15 +114,17 @@ def _products(carried: DataFrame, revenue: DataFrame, sources: Sequence[str]) ->
     """For each shape and part of the period, the summed products of the pressures, the trend and the revenue.
 
     Values are taken relative to their country's mean on the training days, which removes the baselines.
-    Noise grows with a country's revenue, so its days weigh less accordingly.
+    Noise grows with a country's revenue, so its days weigh less accordingly. A day without orders
+    in any country lies outside the recorded period and is left out.
     """
     shape = ["carry_over", "half_saturation"]
     pressure = _pressure(F.col("carried"), F.col("half_saturation"))
     columns = {f"pressure_{index}": F.col("media_source") == source for index, source in enumerate(sources)}
     panel = (
         carried.dropna(subset="country")
+        .join(revenue.select("day").distinct(), "day", "left_semi")
         .withColumn("half_saturation", F.explode(F.lit(list(HALF_SATURATIONS))))
-        .groupBy(*shape, "country", "day", "is_held_out")
+        .groupBy(*shape, "country", "day", "day_number", "is_held_out")
         .agg(*(F.sum(F.when(is_source, pressure).otherwise(0.0)).alias(name) for name, is_source in columns.items()))
         .join(revenue, ["country", "day"], "left")
         .fillna(0.0, ["revenue"])
@@ -130,7 +135,7 @@ def _products(carried: DataFrame, revenue: DataFrame, sources: Sequence[str]) ->
 
     names = [*columns, "trend", "revenue"]
     noise = F.sqrt(baseline("revenue"))
-    growing = panel.withColumn("trend", F.unix_date("day") * baseline("revenue"))
+    growing = panel.withColumn("trend", F.col("day_number") * baseline("revenue"))
     centred = growing.withColumns({name: ratio(F.col(name) - baseline(name), noise) for name in names})
     sums = (F.expr(f"sum({left} * {right})") for left, right in combinations_with_replacement(names, 2))
     products = {}

@@ -35,6 +35,7 @@ SPEND_KEY = ("ad_spend_time", *AD_KEY, "country_iso_code")
 
 # Words in a lower-cased ad name that mark a video creative.
 VIDEO_WORDS = (".mp4", ".mov", "video")
+# The business unit of ads whose funnel and advertiser are both unlisted.
 DEFAULT_UNIT = "web_app"
 
 # What a pull restates. Each platform spells its days differently, so the two never share such a key.

@@ -30,6 +30,7 @@ PLATFORM_WORDS = {"ios": ("iPhone", "iPad", "iOS"), "android": ("Android",)}
 # Paid sources whose links carry no usable ad id.
 SOURCES_WITHOUT_AD_IDS = ("google", "bing", "aqgoogle")
 
+# The width of the funnel, locale and source labels, in characters.
 _LABEL_WIDTH = 254
 
 

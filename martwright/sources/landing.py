@@ -41,7 +41,7 @@ def read_json_days(spark: SparkSession, path: str, ddl: str, since: date | None
     """Read year/month/day folders of JSON records; folders before ``since`` are not opened."""
     rows = read_json_records(spark, path, f"{ddl}, year int, month int, day int")
     if since is not None:
-        rows = rows.where(F.make_date(*_DAY_FOLDERS) >= F.lit(since))
+        rows = rows.where(F.make_date(*_DAY_FOLDERS) >= F.lit(since.isoformat()).cast("date"))
     return rows.drop(*_DAY_FOLDERS)
 
 

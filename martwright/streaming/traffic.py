@@ -58,7 +58,8 @@ def _new_visits(events: DataFrame, name: str, value: Column) -> DataFrame:
     """
     timely = events.where(_is_timely()).select(
         "event_id",
-        F.timestamp_seconds(epoch_seconds(read_epoch("event_time"))).alias("moment"),
+        # Watermarks need a zoned timestamp, and one after their starting value, the first instant of 1970.
+        F.timestamp_millis(epoch_seconds(read_epoch("event_time")) * 1000 + 1).alias("moment"),
         value.alias(name),
         F.current_timestamp().alias("batch_time"),
     )

@@ -2,7 +2,7 @@
 
 import math
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import groupby, pairwise
 
@@ -88,6 +88,7 @@ def test_the_media_mix_finds_the_source_that_works_and_its_carry_over(spark):
             spend += [("working", country, day, working), ("idle", country, day, idle)]
             orders.append(("approved", country, day, 500 * size + effect + draw.gauss(0, 3 * size)))
 
+    spend.append(("idle", "US", datetime(1970, 1, 1), 1.0))
     result = rows_of(media_mix(frame(spark, SOURCE_SPEND, spend), frame(spark, ORDERS, orders)))
     idle, working = sorted(result, key=lambda row: row["media_source"])
     assert float(working["incremental_usd"]) == pytest.approx(caused, rel=0.15)
