@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from martwright.operators.joins import join_on, union_all
 from martwright.sources.scratch import materialize
 
+# Under one draw a star of any size collapses in two passes. New draws keep every other shape shrinking.
+_PASSES_PER_DRAW = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges ``(a, b)`` with one node of its ``component``.
@@ -22,8 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     edges = materialize(edges.select("a", "b").distinct())
-    for seed in count():
-        merges.append(materialize(_merge_into_neighbours(edges, seed)))
+    for done in count():
+        merges.append(materialize(_merge_into_neighbours(edges, seed=done // _PASSES_PER_DRAW)))
         edges = materialize(_contract(edges, merges[-1]))
         if edges.isEmpty():
             break

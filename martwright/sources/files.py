@@ -32,16 +32,21 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
-def write_note(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a short text file, such as a marker of progress."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, hadoop_path = _resolve(spark, path)
     stream = file_system.create(hadoop_path, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a short text file, such as a marker of progress."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The content of a short text file; empty if the file is missing."""
     file_system, hadoop_path = _resolve(spark, path)
