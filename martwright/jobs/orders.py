@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.jobs.parallel import run_together
+from martwright.jobs.stored_marts import StoredMarts
 from martwright.jobs.warehouse import Warehouse
-from martwright.operators.joins import union_all
+from martwright.operators.joins import narrowed_to, union_all
 from martwright.plans.marts import Marts, StartDays
 from martwright.plans.order_events import CHANNELS, GATEWAY_CHANNELS
 from martwright.plans.orders import ORDER_KEY, by_precedence, fill_from_subscriptions
 from martwright.settings import Lookbacks
 from martwright.sources.inputs import Inputs
+from martwright.sources.scratch import materialize, materialized, release
 
 
 def start_days(lookbacks: Lookbacks, as_of: date | None) -> StartDays:
@@ -40,19 +42,31 @@ def load_subscription_fact(warehouse: Warehouse, marts: Marts, load_number: int,
 def load_order_facts(
     warehouse: Warehouse, input_folder: str, load_number: int, cutoff: date | None = None, since: StartDays = None
 ) -> None:
-    """Run the whole order job over the events and quotes that arrived before the cut-off.
+    """Run the whole order job over the events that arrived, and the rates that were stored, before the cut-off.
 
     Stored rows are bookings and never change, whatever arrives later. Rerun a stopped load under the
     same number: an order stored by that load under one channel doesn't hide its row from another.
     """
-    marts = Marts(Inputs(warehouse.spark, input_folder, cutoff))
-    load_subscription_fact(warehouse, marts, load_number, since)
-    subscriptions = warehouse.fact_subscription_order.read()
-    others = [channel for channel in CHANNELS if channel != "subscription"]
-    run_together(
+    marts = StoredMarts(Inputs(warehouse.spark, input_folder, cutoff), warehouse)
+    gateway_orders, *_ = run_together(
         warehouse.spark,
-        *(partial(rebuild_channel, warehouse, marts, channel, since, subscriptions) for channel in others),
+        lambda: materialize(marts.channel_orders(GATEWAY_CHANNELS, since)),
+        partial(load_subscription_fact, warehouse, marts, load_number, since),
+        partial(rebuild_channel, warehouse, marts, "store", since),
     )
-    silver = (warehouse.channel_orders(channel).read().withColumn("channel", F.lit(channel)) for channel in CHANNELS)
-    batch = by_precedence(union_all(*silver)).withColumn("load_number", F.lit(load_number))
-    warehouse.fact_marketing_order.append_sightings(batch, ORDER_KEY, "load_number", ["channel"])
+    _rebuild_gateway_channels(warehouse, gateway_orders)
+    release(gateway_orders)
+
+    tables = ((channel, warehouse.channel_orders(channel)) for channel in CHANNELS)
+    silver = union_all(*(table.read().withColumn("channel", F.lit(channel)) for channel, table in tables))
+    batch = by_precedence(silver).withColumn("load_number", F.lit(load_number))
+    warehouse.fact_marketing_order.append_sightings(batch, ORDER_KEY, "load_number", ["channel"], staged=silver)
+
+
+def _rebuild_gateway_channels(warehouse: Warehouse, orders: DataFrame) -> None:
+    """Fill both channels' orders from one scan of the subscription fact."""
+    with materialized(narrowed_to(warehouse.fact_subscription_order.read(), orders, ORDER_KEY)) as subscriptions:
+        filled = fill_from_subscriptions(orders, subscriptions)
+        parts = {channel: filled.where(F.col("channel") == channel) for channel in GATEWAY_CHANNELS}
+        rebuilds = (partial(warehouse.channel_orders(channel).rebuild, rows) for channel, rows in parts.items())
+        run_together(warehouse.spark, *rebuilds)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.jobs.parallel import run_together
 from martwright.jobs.warehouse import Warehouse
-from martwright.plans.payment_reports import first_reported, report_records, version_key
+from martwright.plans.payment_reports import first_reported, report_records, reported_versions, version_key
 from martwright.settings import ReportLayout
 from martwright.sources.landing import read_json_records, write_json_records
 
@@ -30,10 +30,10 @@ def load_reports(warehouse: Warehouse, records: DataFrame, layout: ReportLayout)
     """Stage one report type's records, append unseen versions to bronze and quarantine the unusable."""
     staged = warehouse.staged_reports(layout).rebuild(records)
     bronze = warehouse.bronze_reports(layout)
-    batch = first_reported(staged, layout)
+    batch, versions = first_reported(staged, layout), reported_versions(staged, layout)
     unusable = staged.where(F.col("problem").isNotNull())
     run_together(
         warehouse.spark,
-        lambda: bronze.append_sightings(batch, version_key(layout), "pulled_at", layout.unversioned),
+        lambda: bronze.append_sightings(batch, version_key(layout), "pulled_at", layout.unversioned, versions),
         lambda: warehouse.quarantine(f"{layout.report_type}_report", unusable, F.col("problem")),
     )

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.times import within
 from martwright.jobs.warehouse import Warehouse
 from martwright.operators.joins import join_on
 from martwright.plans import ads, touches
@@ -28,8 +29,8 @@ class StoredMarts(Marts):
 
     @cached_property
     def rates(self) -> Rates:
-        """The stored dollar rates."""
-        return Rates(self.warehouse.exchange_rates.read())
+        """The stored dollar rates that were fetched before the inputs' cut-off."""
+        return Rates(self.warehouse.exchange_rates.read().where(within("first_fetched_at", before=self.inputs.cutoff)))
 
     def cost_log(self, *, feed_since: date | None = None, video_since: date | None = None) -> DataFrame:
         """The bronze spend of both platforms, each from its own first reported day on."""

@@ -38,7 +38,7 @@ def load_touch_log(warehouse: Warehouse, events: DataFrame) -> None:
     run_together(
         warehouse.spark,
         lambda: warehouse.bronze_touch_log.append_sightings(
-            batch, ["event_id"], day_of("event_created_at"), ["fingerprint"], near=events
+            batch, ["event_id"], day_of("event_created_at"), ["fingerprint"], staged=events
         ),
         lambda: quarantine_unidentified(warehouse, events),
     )
@@ -47,4 +47,4 @@ def load_touch_log(warehouse: Warehouse, events: DataFrame) -> None:
 def load_visit_fact(warehouse: Warehouse, silver: DataFrame, run_time: datetime) -> None:
     """Append the unseen visits among stored, classified touches. Only the days they fall on are searched."""
     batch = touches.visits(silver).withColumn("insertion_time", instant(run_time))
-    warehouse.fact_user_log.append_unseen(batch, touches.VISIT_KEY, near=silver)
+    warehouse.fact_user_log.append_unseen(batch, touches.VISIT_KEY, staged=silver)

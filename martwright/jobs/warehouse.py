@@ -178,7 +178,6 @@ class Warehouse:
     def quarantine(self, source: str, rows: DataFrame, problem: Column | str) -> None:
         """Set rows aside for inspection. A row that is there already is not added again."""
         record = F.to_json(F.struct(*rows.columns))
-        counted = rows.groupBy(F.lit(problem).alias("problem"), record.alias("record")).agg(
-            F.count("*").alias("copies")
-        )
-        self.quarantined(source).append_unseen(counted, ["record"])
+        records = rows.select(F.lit(problem).alias("problem"), record.alias("record"))
+        counted = records.groupBy("problem", "record").agg(F.count("*").alias("copies"))
+        self.quarantined(source).append_unseen(counted, ["record"], staged=records)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import join_on, union_all
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import materialize, release
 
 # Under one draw a star of any size collapses in two passes. New draws keep every other shape shrinking.
 _PASSES_PER_DRAW = 3
@@ -27,7 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.select("a", "b").distinct())
     for done in count():
         merges.append(materialize(_merge_into_neighbours(edges, seed=done // _PASSES_PER_DRAW)))
-        edges = materialize(_contract(edges, merges[-1]))
+        edges, spent = materialize(_contract(edges, merges[-1])), edges
+        release(spent)
         if edges.isEmpty():
             break
 

@@ -1,10 +1,13 @@
-"""The equi-join that loads and reports share."""
+"""The joins that loads and reports share."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key filter has at most this many rows of two bigints. With 20 million keys, about 1 in 100 others passes.
+_FILTER_WORDS = 1 << 22
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", where: Column | None = None
@@ -22,6 +25,21 @@ def join_on(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is among the wanted rows' keys, null equal to null, and perhaps a few others.
+
+    Put it before a join of long history with a short batch: history is then scanned, but not shuffled.
+    The wanted keys become a blocked Bloom filter, whose size is bounded however many they are.
+    """
+    types = dict(rows.dtypes)
+    key_hash = "xxhash64({})".format(", ".join(f"CAST(`{key}` AS {types[key]})" for key in keys))
+    word = F.expr(f"pmod({key_hash}, {_FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {skip}) & 63))" for skip in (32, 38, 44, 50)))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def union_all(first: DataFrame, *others: DataFrame) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     for other in others:

@@ -3,9 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from martwright.functions.columns import ColumnOrName, as_column
 from martwright.operators.joins import join_on
 
 
@@ -14,14 +12,6 @@ def unseen(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     return join_on(batch, stored.select(*keys), keys, "left_anti")
 
 
-def without_other_sightings(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], seen_at: ColumnOrName
-) -> DataFrame:
-    """The batch rows whose key is not stored, or was first stored with the same ``seen_at``."""
-    first_sightings = stored.groupBy(*keys).agg(F.min(seen_at).alias("_first_seen_at"))
-    return join_on(batch, first_sightings, keys, "left_anti", where=as_column(seen_at) != F.col("_first_seen_at"))
-
-
 def replace_by_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The batch, together with the stored rows whose key it doesn't hold."""
     return unseen(batch, stored, keys).unionByName(batch)

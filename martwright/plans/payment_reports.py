@@ -90,9 +90,13 @@ def version_key(layout: ReportLayout) -> list[str]:
     return [layout.id_field, "fingerprint"]
 
 
-def first_reported(records: DataFrame, layout: ReportLayout) -> DataFrame:
-    """For each version among the usable records, the distinct records of the earliest pull that shows it."""
-    versions = records.where(F.col("problem").isNull()).select(
+def reported_versions(records: DataFrame, layout: ReportLayout) -> DataFrame:
+    """The usable records in the bronze layout."""
+    return records.where(F.col("problem").isNull()).select(
         row_hash(*layout.versioned).alias("fingerprint"), *layout.fields, "pulled_at"
     )
-    return earliest_rows(versions.distinct(), version_key(layout), "pulled_at")
+
+
+def first_reported(records: DataFrame, layout: ReportLayout) -> DataFrame:
+    """For each version among the usable records, the distinct records of the earliest pull that shows it."""
+    return earliest_rows(reported_versions(records, layout).distinct(), version_key(layout), "pulled_at")

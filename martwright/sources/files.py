@@ -68,6 +68,13 @@ def make_session_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(hadoop_path)
 
 
+def drop_session_folder(spark: SparkSession, path: str) -> None:
+    """Remove early a folder that ``make_session_folder`` created in this application. Any other path is left alone."""
+    file_system, hadoop_path = _resolve(spark, path)
+    if file_system.cancelDeleteOnExit(hadoop_path):
+        file_system.delete(hadoop_path, True)
+
+
 def fits_broadcast(lookup: DataFrame, limit: int = BROADCAST_FILE_BYTES) -> bool:
     """Whether a frame that only filters or aggregates its files is provably small.
 

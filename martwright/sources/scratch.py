@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.sources.files import make_session_folder
+from martwright.sources.files import drop_session_folder, make_session_folder
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FOLDERS_OF_FRAMES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -36,4 +41,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _FOLDERS_OF_FRAMES[stored] = path
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the files behind results of ``materialize``, once nothing will read them again."""
+    for frame in frames:
+        drop_session_folder(frame.sparkSession, _FOLDERS_OF_FRAMES.pop(frame))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize a frame for the length of a block."""
+    stored = materialize(rows)
+    try:
+        yield stored
+    finally:
+        release(stored)

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.functions.columns import ColumnOrName
-from martwright.operators.merges import unseen, without_other_sightings
+from martwright.functions.columns import ColumnOrName, as_column
+from martwright.operators.joins import join_on, narrowed_to
+from martwright.operators.merges import unseen
 from martwright.sources import files
+from martwright.sources.scratch import materialized
 
 
 @dataclass(frozen=True)
@@ -92,13 +94,17 @@ class Table:
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.mode("append").parquet(self.path)
 
-    def append_unseen(self, batch: DataFrame, keys: Sequence[str], near: DataFrame | None = None) -> None:
+    def append_unseen(self, batch: DataFrame, keys: Sequence[str], staged: DataFrame | None = None) -> None:
         """Add the batch rows whose key is not stored. After a stop, running again adds what is missing.
 
-        Where equal keys always share a partition, pass the staged rows behind the batch as ``near``,
-        and only their partitions are searched.
+        Stored keys are scanned, and only those that the batch may hold are shuffled. Where equal keys
+        always share a partition, pass the cheaper rows behind the batch as ``staged``. The keys are then
+        taken from those, and only their partitions are scanned.
         """
-        self.append(unseen(self._read_near(near), batch, keys) if self.exists() else batch)
+        if self.exists():
+            stored = self.read(self.partitions_of(staged) if self.partitioning and staged is not None else None)
+            batch = unseen(narrowed_to(stored, batch if staged is None else staged, keys), batch, keys)
+        self.append(batch)
 
     def append_sightings(
         self,
@@ -106,16 +112,23 @@ class Table:
         keys: Sequence[str],
         seen_at: ColumnOrName,
         told_apart_by: Sequence[str],
-        near: DataFrame | None = None,
+        staged: DataFrame,
     ) -> None:
         """Add to a table that keeps all distinct rows of each key's first sighting.
 
         A stored key shuts out its other sightings, but not further rows of the same one. So a sighting
-        that was split over two loads, or stored only in part before a stop, gets completed.
+        that was split over two loads, or stored only in part before a stop, gets completed. The table
+        is scanned once, for the keys of the ``staged`` rows behind the batch.
         """
-        if self.exists():
-            batch = without_other_sightings(self.read(), batch, keys, seen_at)
-        self.append_unseen(batch, [*keys, *told_apart_by], near)
+        if not self.exists():
+            self.append(batch)
+            return
+        identity = [*keys, *told_apart_by]
+        sightings = narrowed_to(self.read(), staged, keys).select(*identity, as_column(seen_at).alias("_seen_at"))
+        with materialized(sightings) as stored:
+            firsts = stored.groupBy(*keys).agg(F.min("_seen_at").alias("_seen_at"))
+            admitted = join_on(batch, firsts, keys, "left_anti", where=as_column(seen_at) != F.col("_seen_at"))
+            self.append(unseen(stored, admitted, identity))
 
     def upsert(self, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> set[str]:
         """Replace the batch's partitions by ``merge(stored, batch)``, and tell which these are.
@@ -170,9 +183,6 @@ class Table:
     def _pending_path(self) -> str:
         return f"{self.path}/_journal/pending"
 
-    def _read_near(self, rows: DataFrame | None) -> DataFrame:
-        return self.read(None if rows is None else self.partitions_of(rows))
-
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.partitioning.name}={partition}"
 

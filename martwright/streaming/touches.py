@@ -35,9 +35,10 @@ def stream_events(inbox: Inbox, warehouse: Warehouse) -> list[DataStreamWriter]:
 
     def apply(events: DataFrame, _: int) -> None:
         flat = flatten_touches(events).withColumn("event_time", read_epoch("event_time")).select(*table.columns)
+        firsts = first_per_key(flat, ["event_id"], table.columns[1:])
         run_together(
             warehouse.spark,
-            lambda: table.append_unseen(first_per_key(flat, ["event_id"], table.columns[1:]), ["event_id"]),
+            lambda: table.append_unseen(firsts, ["event_id"], staged=events),
             lambda: quarantine_unidentified(warehouse, events, "live_touch_events"),
         )
 

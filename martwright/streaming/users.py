@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from martwright.functions.times import DAY, add_seconds, instant, period_number
 from martwright.jobs.warehouse import Warehouse
-from martwright.operators.joins import join_on
+from martwright.operators.joins import join_on, narrowed_to
 from martwright.operators.picks import descending, first_per_key
 from martwright.operators.sequences import fold_along, greatest, least
 from martwright.operators.versions import OPEN_END
@@ -58,7 +58,8 @@ def stream_user_history(inbox: Inbox, warehouse: Warehouse) -> list[DataStreamWr
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         log.append(_last_extracted(batch))
-        logged = join_on(log.read(), batch.select("user_id").distinct(), ["user_id"], "left_semi")
+        named = batch.select("user_id").distinct()
+        logged = join_on(narrowed_to(log.read(), batch, ["user_id"]), named, ["user_id"], "left_semi")
         updates = staging.rebuild(_last_extracted(logged))
         user_history(warehouse).upsert(history_of(updates), batch_id)
 

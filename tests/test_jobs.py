@@ -81,10 +81,10 @@ def test_a_revised_rate_adds_a_row_and_a_repeated_one_does_not(spark, warehouse)
     assert stored == [(at("03-01"), 0.5, False), (at("03-03"), 0.8, True)]
 
 
-def test_booked_orders_never_change_and_survive_a_stop_between_the_facts(tmp_path, warehouse):
+def test_booked_orders_never_change_and_survive_a_stop_between_the_facts(spark, tmp_path, warehouse):
+    rates.load_exchange_rates(warehouse, frame(spark, "fx_quotes", quotes("03-01", 40.0) + quotes("03-05", 25.0)))
     folder = write_inputs(
         tmp_path / "inputs",
-        fx_quotes=quotes("03-01", 40.0) + quotes("03-05", 25.0),
         subscription_events=[subscription_event("s1", "03-02", "first"), subscription_event("s2", "03-06", "second")],
         gateway_events=[card_event("g1", "03-06", "first"), card_event("g2", "03-06", "second")],
         store_events=[store_event("a1", "03-06", "second", "income")],

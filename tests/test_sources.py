@@ -76,7 +76,7 @@ def test_an_append_ignores_the_finished_tasks_of_a_killed_one(spark, table):
 
 def test_a_partly_stored_sighting_is_completed_but_later_ones_stay_out(spark, table):
     batch = frame(spark, LAYOUT, [(FIRST, "a", 1), (FIRST, "a", 2), (THIRD, "b", 3), (THIRD, "d", 4)])
-    table.append_sightings(batch, ["key"], "dated", ["value"], near=batch)
+    table.append_sightings(batch, ["key"], "dated", ["value"], staged=batch)
     assert tuples_of(table.read(), "key", "value") == [("a", 1), ("a", 2), ("b", 9), ("c", 2), ("d", 4)]
 
 
