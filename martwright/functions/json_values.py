@@ -30,6 +30,11 @@ def json_text(value: ColumnOrName) -> Column:
     return empty_as_null(F.try_variant_get(value, "$", "string"))
 
 
+def json_document(value: ColumnOrName) -> Column:
+    """Any value as JSON, so text keeps its quotes; null if JSON null."""
+    return F.when(~F.is_variant_null(value), F.to_json(value))
+
+
 def json_whole(value: ColumnOrName, data_type: str = "bigint") -> Column:
     """A whole number, quoted or not. A number written with a fraction is unreadable, even 5.0."""
     is_spelled_whole = F.schema_of_variant(value).isin("BIGINT", "STRING")

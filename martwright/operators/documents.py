@@ -1,12 +1,20 @@
 """Turning JSON text into nested columns, and nested columns into JSON text."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from martwright.operators.evaluation import with_costly_columns
 
-_END_MARK = "end of document"
+# No document can hold a mark that is drawn after it was written.
+_END_MARK = secrets.token_hex(8)
+
+# The numbers that a parser spells differently: fractions, exponents, minus zero and whole numbers beyond 38 digits.
+_RESPELLED = r"-?\d++[.eE]|-0|-?\d{39}"
+_UP_TO_RESPELLED = rf'(?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{_RESPELLED})-?\d++)*+'
+_NUMBER_VALUE = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?(?=\s*+[,\]}])"
 
 
 def parse_objects(rows: DataFrame, **types: str) -> DataFrame:
@@ -31,6 +39,15 @@ def _unframe(name: str, data_type: str) -> Column:
     return F.when(is_whole, F.try_variant_get(name, "$[0]", data_type))
 
 
+def with_numbers_as_written(text: Column) -> Column:
+    """A copy of a JSON text in which numbers such as 12.50 are quoted, so that parsing keeps their spelling.
+
+    It is null if no field has such a number, as in most documents, which then need no second parse.
+    """
+    quoted = F.regexp_replace(text, rf"\G({_UP_TO_RESPELLED})({_NUMBER_VALUE})", '$1"$2"')
+    return F.when(text.rlike(rf'"\s*+:\s*+(?:{_RESPELLED})'), quoted)
+
+
 def serialize_nested(rows: DataFrame) -> DataFrame:
     """Replace every struct, list and map column by its JSON text; plain columns stay."""
     nested = [field.name for field in rows.schema if isinstance(field.dataType, (StructType, ArrayType, MapType))]

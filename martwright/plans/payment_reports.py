@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.json_values import OBJECT, json_entries, json_text
+from martwright.functions.json_values import OBJECT, json_document, json_entries, json_text
 from martwright.functions.keys import row_hash
 from martwright.functions.parsing import read_time
 from martwright.functions.text import empty_as_null
 from martwright.functions.times import MINUTE, period_start
-from martwright.operators.documents import parse_objects
+from martwright.operators.documents import parse_objects, with_numbers_as_written
+from martwright.operators.evaluation import with_costly_columns
 from martwright.operators.picks import earliest_rows
 from martwright.settings import ReportLayout
 from martwright.sources.schemas import text_columns
@@ -20,6 +21,7 @@ INCOMPLETE_ORDER = "incomplete_order"
 REQUIRED_ORDER_KEYS = ("id", "status", "created_at", "processed_at", "amount", "retry_attempt")
 
 _SUBSCRIPTION_PARTS = ("customer", "product", "pause")
+_WRITTEN_ORDERS = f"struct<invoices map<string, struct<orders map<string, {OBJECT}>>>>"
 
 
 def report_records(reports: DataFrame, layout: ReportLayout) -> DataFrame:
@@ -28,61 +30,59 @@ def report_records(reports: DataFrame, layout: ReportLayout) -> DataFrame:
     ``problem`` is null on usable records. A broken payload gives one record that keeps its text in
     ``broken_text``. ``slice_start`` is the request slice in which the payload was last updated.
     """
-    of_type = reports.where(F.col("report_type") == layout.report_type).withColumn("text", F.col("payload"))
+    payload = F.col("payload")
+    texts = reports.withColumns({"text": payload, "written": with_numbers_as_written(payload)})
     flatten = _subscription_orders if layout.report_type == "subscription" else _single_orders
-    return flatten(of_type, layout).select(
-        "merchant",
-        "pulled_at",
-        period_start(read_time("reported_at"), layout.slice_minutes * MINUTE).alias("slice_start"),
-        "problem",
-        F.when(F.col("problem") == BROKEN_PAYLOAD, F.col("text")).alias("broken_text"),
-        "record.*",
-    )
+    orders, fields = flatten(texts.where(F.col("report_type") == layout.report_type), layout)
+    record = {
+        "slice_start": period_start(read_time("reported_at"), layout.slice_minutes * MINUTE),
+        "problem": F.col("problem"),
+        "broken_text": F.when(F.col("problem") == BROKEN_PAYLOAD, F.col("text")),
+        **fields,
+    }
+    # Projected plainly, the fields would give the optimizer exponentially many constraints to derive in a later join.
+    return with_costly_columns(orders, record).select("merchant", "pulled_at", *record)
+
+
+def _single_orders(reports: DataFrame, layout: ReportLayout) -> tuple[DataFrame, dict[str, Column]]:
+    read_fields = f"struct<{text_columns(dict.fromkeys((*layout.fields, 'updated_at')))}>"
+    payload = F.col("payload")
 
+    def field(name: str) -> Column:
+        is_nested = payload[name].substr(1, 1).isin("{", "[")
+        return F.when(F.col("written").isNull() | is_nested, payload[name]).otherwise(F.col("written")[name])
 
-def _single_orders(reports: DataFrame, layout: ReportLayout) -> DataFrame:
-    read_fields = dict.fromkeys((*layout.fields, "updated_at"))
-    payload = F.col("payload")
-    return parse_objects(reports, payload=f"struct<{text_columns(read_fields)}>").withColumns(
-        {
-            "reported_at": payload["updated_at"],
-            "problem": F.when(payload.isNull(), BROKEN_PAYLOAD),
-            "record": F.struct(*(empty_as_null(payload[name]).alias(name) for name in layout.fields)),
-        }
+    orders = parse_objects(reports, payload=read_fields, written=read_fields).withColumns(
+        {"reported_at": payload["updated_at"], "problem": F.when(payload.isNull(), BROKEN_PAYLOAD)}
     )
+    return orders, {name: empty_as_null(field(name)) for name in layout.fields}
 
 
-def _subscription_orders(reports: DataFrame, layout: ReportLayout) -> DataFrame:
+def _subscription_orders(reports: DataFrame, layout: ReportLayout) -> tuple[DataFrame, dict[str, Column]]:
     payload, invoice, order = F.col("payload"), F.col("invoice"), F.col("order")
-    subscriptions = parse_objects(reports, payload=OBJECT).withColumns(
+    subscriptions = parse_objects(reports, payload=OBJECT, written=_WRITTEN_ORDERS).withColumns(
         {
             "reported_at": json_text(payload["updated_at"]),
             "is_broken": payload.isNull(),
             "subscription": F.to_json(F.map_filter(payload, lambda _, value: json_entries(value).isNull())),
-            **{name: json_text(payload[name]) for name in _SUBSCRIPTION_PARTS},
+            **{name: json_document(payload[name]) for name in _SUBSCRIPTION_PARTS},
         }
     )
+    is_complete = F.size(F.array_except(F.lit(list(REQUIRED_ORDER_KEYS)), F.map_keys(order))).eqNullSafe(0)
     orders = (
-        subscriptions.withColumn("invoice", _each_entry(payload["invoices"]))
+        subscriptions.select("*", F.explode_outer(json_entries(payload["invoices"])).alias("invoice_key", "invoice"))
         .withColumn("invoice", json_entries(invoice))
         .withColumn("invoice_text", F.to_json(F.map_filter(invoice, lambda name, _: name != "orders")))
         .select("*", F.explode_outer(json_entries(invoice["orders"])).alias("order_key", "order"))
         .where(F.col("order_key").isNotNull() | F.col("is_broken"))
         .withColumn("order", json_entries(order))
+        .withColumn("written", F.expr("written.invoices[invoice_key].orders[order_key]"))
+        .withColumn("problem", F.when(F.col("is_broken"), BROKEN_PAYLOAD).when(~is_complete, INCOMPLETE_ORDER))
     )
-    inherited = {name: F.col(name) for name in ("subscription", *_SUBSCRIPTION_PARTS)}
-    inherited["invoice"] = F.col("invoice_text")
-    is_complete = F.size(F.array_except(F.lit(list(REQUIRED_ORDER_KEYS)), F.map_keys(order))).eqNullSafe(0)
-    return orders.withColumns(
-        {
-            "problem": F.when(F.col("is_broken"), BROKEN_PAYLOAD).when(~is_complete, INCOMPLETE_ORDER),
-            "record": F.struct(*(inherited.get(name, json_text(order[name])).alias(name) for name in layout.fields)),
-        }
-    )
-
-
-def _each_entry(value: Column) -> Column:
-    return F.explode_outer(F.map_values(json_entries(value)))
+    documents = {name: F.col(name) for name in ("subscription", *_SUBSCRIPTION_PARTS)}
+    documents |= {"invoice": F.col("invoice_text"), "payment_details": json_document(order["payment_details"])}
+    scalars = F.coalesce("written", order)
+    return orders, {name: documents.get(name, json_text(scalars[name])) for name in layout.fields}
 
 
 def version_key(layout: ReportLayout) -> list[str]:

@@ -155,8 +155,17 @@ def _stale_fact_spend(folder: str) -> Rows:
     return run_sql("stale_fact_spend", folder, fact_ad_spend=spend).to_pylist()
 
 
-def _text(value) -> str | None:
-    return (value if value is None or isinstance(value, str) else canonical_json(value)) or None
+class _Written(float):
+    """A fractional number that remembers how it was written."""
+
+    def __init__(self, text: str):
+        self.text = text
+
+
+def _text(value, as_json: bool) -> str | None:
+    if as_json or value is None:
+        return None if value is None else canonical_json(value)
+    return (value if isinstance(value, str) else getattr(value, "text", canonical_json(value))) or None
 
 
 def _entries(value) -> dict:
@@ -178,16 +187,17 @@ def _subscription_records(payload: dict):
 
 def _bronze_report(folder: str, report_type: str, is_versioned) -> Rows:
     fields = getattr(Settings(), f"{report_type}_report").fields
+    documents = JSON_COLUMNS["bronze_subscription_report"] if report_type == "subscription" else ()
     sightings = defaultdict(lambda: defaultdict(set))
     for report in input_rows(folder, "payment_reports"):
         try:
-            payload = json.loads(report["payload"] or "")
+            payload = json.loads(report["payload"] or "", parse_float=_Written)
         except ValueError:
             continue
         if report["report_type"] != report_type or not isinstance(payload, dict):
             continue
         for record in _subscription_records(payload) if report_type == "subscription" else [payload]:
-            texts = {name: _text(record.get(name)) for name in fields}
+            texts = {name: _text(record.get(name), name in documents) for name in fields}
             version = _key(texts, *filter(is_versioned, fields))
             sightings[version][report["pulled_at"]].add(tuple(texts.items()))
     return [dict(row, pulled_at=min(pulls)) for pulls in sightings.values() for row in pulls[min(pulls)]]
