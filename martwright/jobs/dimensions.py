@@ -6,8 +6,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.versions import OPEN_END, apply_versions, closing_time
-from martwright.sources.tables import Table
+from martwright.operators.joins import narrowed_to
+from martwright.operators.merges import replace_by_key
+from martwright.operators.versions import changed_versions
+from martwright.sources.scratch import materialized
+from martwright.sources.tables import ACTIVE_BUCKET, Table
 
 
 def update_dimension(
@@ -15,13 +18,17 @@ def update_dimension(
 ) -> None:
     """Open and close versions in one journalled rewrite, so no stop leaves a key with two active ones.
 
+    Active versions are scanned, but only those of the batch's keys are shuffled, and only folders in
+    which a version opens or closes are written. The batch is read twice, so pass a stored one.
     ``derived`` gives further columns of the table as expressions over a version that this run opens.
     """
-
-    def after_run(stored: DataFrame) -> DataFrame:
-        blank = batch.withColumns({name: F.lit(None).cast(stored.schema[name].dataType) for name in derived})
-        versions = apply_versions(stored.where("is_active"), blank, keys, tracked, run_time)
-        filled = versions.withColumns({name: F.coalesce(name, value) for name, value in derived.items()})
-        return filled.unionByName(stored.where("NOT is_active"))
-
-    table.rewrite([str(OPEN_END.date()), str(closing_time(run_time).date())], after_run)
+    table.recover()
+    active = table.read(name for name in table.partitions() if name.startswith(ACTIVE_BUCKET))
+    blank = batch.withColumns({name: F.lit(None).cast(active.schema[name].dataType) for name in derived})
+    versions = changed_versions(narrowed_to(active, batch, keys), blank, keys, tracked, run_time)
+    versions = versions.withColumns({name: F.coalesce(name, value) for name, value in derived.items()})
+    if not table.exists():
+        table.append(versions)
+        return
+    with materialized(versions) as changes:
+        table.upsert(changes, lambda stored, new: replace_by_key(stored, new, [*keys, "version"]))

@@ -7,7 +7,7 @@ reads and rewrites only the days of its batch.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.plans.ads import AD_COLUMNS, COST_LOG_COLUMNS
+from martwright.plans.ads import AD_COLUMNS, AD_KEY, COST_LOG_COLUMNS
 from martwright.settings import ExtractLayout, ReportLayout, Settings
 from martwright.sources.schemas import (
     FEED_PLAIN_COLUMNS,
@@ -18,7 +18,7 @@ from martwright.sources.schemas import (
     names,
     text_columns,
 )
-from martwright.sources.tables import Partitioning, Table, by_day, by_month
+from martwright.sources.tables import Partitioning, Table, by_day, by_month, by_validity
 
 _FEED_REPORT = (*FEED_PLAIN_COLUMNS, *FEED_VIDEO_COLUMNS, "media_source")
 _VIDEO_ADS = f"""
@@ -71,8 +71,6 @@ _NON_PAID_SOURCE = """
 _VALIDITY = "version int, valid_from timestamp_ntz, valid_to timestamp_ntz, is_active boolean"
 _INSERTED = "insertion_time timestamp_ntz"
 
-# Active versions share one folder, so a run never rewrites the history closed on earlier days.
-_BY_CLOSING_DAY = by_day("valid_to", "valid_to_day")
 _BY_ARRIVAL_DAY = by_day("event_created_at", "arrival_day")
 _BY_ORDER_MONTH = by_month("order_created_at", "order_month")
 
@@ -107,7 +105,7 @@ class Warehouse:
         self.cost_log = table("silver/cost_log", text_columns(COST_LOG_COLUMNS))
         self.unique_ads = table("silver/unique_ads", f"{_AD}, event_time date")
         self.ad_spend = table("silver/ad_spend", _AD_SPEND)
-        self.dim_ad = table("gold/dim_ad", f"{_AD}, {_VALIDITY}", _BY_CLOSING_DAY)
+        self.dim_ad = table("gold/dim_ad", f"{_AD}, {_VALIDITY}", by_validity(AD_KEY, settings.dimension_buckets))
         self.fact_ad_spend = table(
             "gold/fact_ad_spend", f"{_AD_SPEND}, {_INSERTED}", by_day("ad_spend_time", "spend_day")
         )
@@ -120,7 +118,8 @@ class Warehouse:
         )
 
         self.current_users = table("silver/users", _USER)
-        self.dim_user = table("gold/dim_user", f"{_USER}, {_VALIDITY}, is_test boolean", _BY_CLOSING_DAY)
+        by_user = by_validity(["user_id"], settings.dimension_buckets)
+        self.dim_user = table("gold/dim_user", f"{_USER}, {_VALIDITY}, is_test boolean", by_user)
 
         self.touch_archive = table("landing/touch_events", INPUT_SCHEMAS["touch_events"], _BY_ARRIVAL_DAY)
         self.staged_touches = table("staging/touch_events", f"{_TOUCH_ENVELOPE}, event_data string")

@@ -22,24 +22,24 @@ def closing_time(run_time: datetime) -> datetime:
     return run_time - timedelta(seconds=1)
 
 
-def apply_versions(
+def changed_versions(
     active: DataFrame, batch: DataFrame, keys: Sequence[str], tracked: Sequence[str], run_time: datetime
 ) -> DataFrame:
-    """What becomes of the active versions in a run: those kept, those closed and those opened.
+    """The versions that a run opens, and the active ones that it closes.
 
     ``batch`` has one row per key. It opens a version where its key is unseen or a tracked column
     differs; keys that it lacks stay as they are. A version that started at or after ``run_time`` is
     never replaced, so repeating a run, even an old one, changes nothing.
     """
     pairs = join_on(
-        active.select(*keys, F.struct(*active.columns).alias("old")),
         batch.select(*keys, F.struct(*batch.columns).alias("new")),
+        active.select(*keys, F.struct(*active.columns).alias("old")),
         keys,
-        "full",
+        "left",
     )
     old, new = F.col("old"), F.col("new")
     unchanged = F.expr(" AND ".join(f"old.`{name}` <=> new.`{name}`" for name in tracked))
-    opens = new.isNotNull() & (old.isNull() | (~unchanged & (old["valid_from"] < instant(run_time))))
+    opens = old.isNull() | (~unchanged & (old["valid_from"] < instant(run_time)))
 
     validity = {
         "version": F.coalesce(old["version"], F.lit(0)) + 1,
@@ -49,8 +49,8 @@ def apply_versions(
     }
     opened = F.struct(*(validity.get(name, new[name]).alias(name) for name in active.columns))
     closed = old.withField("valid_to", instant(closing_time(run_time))).withField("is_active", F.lit(False))
-    versions = F.when(~opens, F.array(old)).when(old.isNull(), F.array(opened)).otherwise(F.array(closed, opened))
-    return pairs.select(F.inline(versions))
+    versions = F.when(old.isNull(), F.array(opened)).otherwise(F.array(closed, opened))
+    return pairs.where(opens).select(F.inline(versions))
 
 
 def join_version_at(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], time: str) -> DataFrame:

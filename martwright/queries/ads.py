@@ -74,7 +74,8 @@ def dim_ad(spark: SparkSession, folder: str, run_times: RunTimes = RUN_TIMES) ->
     """Fill the ad dimension in three runs, keeping every version of an ad's description."""
     warehouse = new_warehouse(spark)
     for run in runs(spark, folder, run_times):
-        load_ad_dimension(warehouse, run.marts.unique_ads(run.start_day(warehouse.settings.lookbacks.ads)), run.time)
+        described = run.marts.unique_ads(run.start_day(warehouse.settings.lookbacks.ads))
+        load_ad_dimension(warehouse, warehouse.unique_ads.rebuild(described), run.time)
     return warehouse.dim_ad.read().drop("version")
 
 

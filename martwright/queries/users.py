@@ -18,7 +18,8 @@ from martwright.sources.inputs import Inputs
 def _user_dimension(spark: SparkSession, folder: str, run_times: RunTimes) -> DataFrame:
     warehouse = new_warehouse(spark)
     for run in runs(spark, folder, run_times):
-        load_user_dimension(warehouse, profiles(run.marts.assembled_users()), run.time)
+        batch = warehouse.current_users.rebuild(profiles(run.marts.assembled_users()))
+        load_user_dimension(warehouse, batch, run.time)
     return warehouse.dim_user.read()
 
 

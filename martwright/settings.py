@@ -76,6 +76,8 @@ class Settings:
 
     lookbacks: Lookbacks = Lookbacks()
     staff_domain: str = "staff.example"
+    # A change in a dimension rewrites one of so many folders of active versions. Keep it fixed for a warehouse.
+    dimension_buckets: int = 16
 
     users: ExtractLayout = ExtractLayout("users", USER_COLUMNS)
     phones: ExtractLayout = ExtractLayout("phones", CONTACT_COLUMNS)

@@ -17,6 +17,8 @@ from martwright.operators.merges import unseen
 from martwright.sources import files
 from martwright.sources.scratch import materialized
 
+ACTIVE_BUCKET = "active-"
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -40,6 +42,12 @@ def by_month(column: str, name: str) -> Partitioning:
     return Partitioning(name, f"coalesce(left(CAST(CAST({column} AS date) AS string), 7), 'unknown')")
 
 
+def by_validity(keys: Sequence[str], buckets: int) -> Partitioning:
+    """A dimension's active versions in so many folders by their key's hash, and the others by their last day."""
+    bucket = f"concat('{ACTIVE_BUCKET}', pmod(xxhash64({', '.join(keys)}), {buckets}))"
+    return Partitioning("validity", f"if(is_active, {bucket}, CAST(CAST(valid_to AS date) AS string))")
+
+
 @dataclass(frozen=True)
 class Table:
     """A table with a declared schema and one writer at a time. A missing folder is an empty table.
