@@ -1,8 +1,9 @@
 """Loading ad reports into bronze, and bronze into the ad dimension and the spend fact."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from martwright.functions.times import instant, within
 from martwright.jobs.dimensions import update_dimension
 from martwright.jobs.parallel import run_together
+from martwright.jobs.pulls import land_pulls
 from martwright.jobs.warehouse import Warehouse
-from martwright.operators.merges import replace_by_key
+from martwright.operators.merges import latest_of_both, replace_by_key
 from martwright.plans import ad_reports
 from martwright.plans.ads import AD_COLUMNS, AD_KEY, SPEND_KEY
 from martwright.plans.lookups import Mappings
@@ -30,48 +32,67 @@ class AdPlatform:
     to_bronze: Callable[[DataFrame], DataFrame]
     key: tuple[str, ...]
     day_column: str
+    # What one request for a day covers.
+    pull_unit: tuple[str, ...]
     staging: Table
     bronze: Table
 
     @property
     def landing_path(self) -> str:
-        """The folder that holds the year/month/day folders."""
+        """The folder that holds the year/month/day folders of whole days."""
         return self.warehouse.path(f"landing/{self.input_name}")
 
+    @property
+    def latest_pulls(self) -> Table:
+        """Each unit's records as last pulled, in a folder per reported day."""
+        return self.warehouse.latest_pulls(self.input_name, self.staging.ddl, self.day_column)
+
     def land(self, reports: DataFrame, mappings: Mappings) -> None:
-        """Land valid raw reports in the folders of their days, replacing those, and quarantine the others."""
+        """Land all pulls of whole days, replacing those days' folders, and quarantine the invalid reports."""
         conformed = self.conform(reports, mappings)
         # With the pull first in each record, a reader of some pulls can skip the rest of the others.
         records = conformed.select("pulled_at", *conformed.drop("pulled_at").columns)
+        write = partial(write_json_days, records, self.landing_path, self.day_column)
+        run_together(self.warehouse.spark, write, partial(self._quarantine, reports))
+
+    def landed(self, days: Collection[str] | None = None) -> DataFrame:
+        """The reports of all the whole days that were landed, or of some."""
+        return read_json_days(self.warehouse.spark, self.landing_path, self.staging.ddl, days)
+
+    def days_reported(self, reports: DataFrame, mappings: Mappings) -> set[str]:
+        """The days that some raw reports name."""
+        return self.bronze.partitions_of(self.conform(reports, mappings))
+
+    def load(self, days: Collection[str], pulled_from: datetime | None, pulled_before: datetime | None) -> None:
+        """Stage some pulls from the folders of whole days, and load them into bronze."""
+        pulls = self.landed(days).where(within("pulled_at", pulled_from, pulled_before))
+        self._load_staged(self.staging.rebuild(pulls), days)
+
+    def land_pulls(self, conformed: DataFrame) -> None:
+        """Land conformed reports, replacing only the units that they pull again."""
+        land_pulls(self.latest_pulls, conformed, self.pull_unit)
+
+    def ingest(self, reports: DataFrame, mappings: Mappings) -> None:
+        """Stage one run's raw reports, land them beside the earlier ones and load them into bronze."""
+        staged = self.staging.rebuild(self.conform(reports, mappings))
         run_together(
             self.warehouse.spark,
-            lambda: write_json_days(records, self.landing_path, self.day_column),
-            lambda: self.warehouse.quarantine(self.input_name, reports.where(~self.is_valid()), "unreadable"),
+            lambda: self._load_staged(staged, self.bronze.partitions_of(staged)),
+            partial(self.land_pulls, staged),
+            partial(self._quarantine, reports),
         )
 
-    def landed(self, since: date | None = None) -> DataFrame:
-        """The landed reports of the days from ``since`` on."""
-        return read_json_days(self.warehouse.spark, self.landing_path, self.staging.ddl, since)
-
-    def load(self, landed: DataFrame) -> None:
-        """Stage landed reports and let them replace the stored figures of the same ad, day and country.
-
-        Bronze remembers each row's pull, so loading an old pull again never undoes a newer one.
-        """
-        staged = self.staging.rebuild(landed)
+    def _load_staged(self, staged: DataFrame, days: Collection[str]) -> None:
+        """Replace the stored figures of the same ad, day and country, unless those come from a newer pull."""
 
         def with_batch(stored: DataFrame) -> DataFrame:
-            return ad_reports.latest_pulls(stored.unionByName(self.to_bronze(staged)), self.key)
+            staying, entering = latest_of_both(stored, self.to_bronze(staged), self.key, "pulled_at")
+            return staying.unionByName(entering.distinct())
 
-        self.bronze.rewrite(self.bronze.partitions_of(staged), with_batch)
+        self.bronze.rewrite(days, with_batch)
 
-    def ingest(self, reports: DataFrame, mappings: Mappings) -> None:
-        """Land raw reports and load them, reading back no folder before the first day that they report on."""
-        self.land(reports, mappings)
-        earliest = self.conform(reports, mappings).agg(F.min(self.day_column).cast("date"), F.min("pulled_at"))
-        first_day, first_pull = earliest.first()
-        if first_day is not None:
-            self.load(self.landed(first_day).where(within("pulled_at", first_pull)))
+    def _quarantine(self, reports: DataFrame) -> None:
+        self.warehouse.quarantine(self.input_name, reports.where(~self.is_valid()), "unreadable")
 
 
 def feed_platform(warehouse: Warehouse) -> AdPlatform:
@@ -84,6 +105,7 @@ def feed_platform(warehouse: Warehouse) -> AdPlatform:
         to_bronze=ad_reports.feed_spend,
         key=ad_reports.FEED_KEY,
         day_column="date_stop",
+        pull_unit=("account_id", "campaign_id"),
         staging=warehouse.staged_feed_ad_spend,
         bronze=warehouse.bronze_feed_ad_spend,
     )
@@ -99,6 +121,7 @@ def video_platform(warehouse: Warehouse) -> AdPlatform:
         to_bronze=ad_reports.video_spend,
         key=ad_reports.VIDEO_KEY,
         day_column="ad_spend_time",
+        pull_unit=("advertiser_id", "campaign_id"),
         staging=warehouse.staged_video_ad_spend,
         bronze=warehouse.bronze_video_ad_spend,
     )

@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.jobs.parallel import run_together
+from martwright.jobs.pulls import land_pulls
 from martwright.jobs.warehouse import Warehouse
 from martwright.plans.payment_reports import first_reported, report_records, reported_versions, version_key
 from martwright.settings import ReportLayout
 from martwright.sources.landing import read_json_records, write_json_records
 
+# What one request for a report covers.
+PULL_UNIT = ("merchant", "slice_start")
+
 
 def _landing_path(warehouse: Warehouse, layout: ReportLayout) -> str:
     return warehouse.path(f"landing/payment_reports/{layout.report_type}")
@@ -26,6 +30,17 @@ def land_reports(warehouse: Warehouse, reports: DataFrame, layout: ReportLayout)
     return read_json_records(warehouse.spark, path, f"{warehouse.staged_reports(layout).ddl}, zone string").drop("zone")
 
 
+def land_report_pulls(warehouse: Warehouse, records: DataFrame, layout: ReportLayout) -> None:
+    """Land usable records, replacing only the merchant slices that were pulled before on the same day."""
+    land_pulls(warehouse.latest_reports(layout), records.where(F.col("problem").isNull()), PULL_UNIT)
+
+
+def ingest_reports(warehouse: Warehouse, reports: DataFrame, layout: ReportLayout) -> None:
+    """Load one run's raw reports of one type into bronze, and land them beside the earlier ones."""
+    load_reports(warehouse, report_records(reports, layout), layout)
+    land_report_pulls(warehouse, warehouse.staged_reports(layout).read(), layout)
+
+
 def load_reports(warehouse: Warehouse, records: DataFrame, layout: ReportLayout) -> None:
     """Stage one report type's records, append unseen versions to bronze and quarantine the unusable."""
     staged = warehouse.staged_reports(layout).rebuild(records)

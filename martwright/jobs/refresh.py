@@ -8,20 +8,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.money import sum_or_zero
 from martwright.jobs import ads, orders, payment_reports, rates, touches, users
 from martwright.jobs.parallel import run_together
 from martwright.jobs.stored_marts import StoredMarts
 from martwright.jobs.warehouse import Warehouse
 from martwright.operators.joins import union_all
 from martwright.plans.ads import ad_spend, unique_ads
+from martwright.plans.orders import usd_or_zero
 from martwright.plans.touches import classify_touches
-from martwright.settings import Lookback, ReportLayout, Settings
+from martwright.settings import ExtractLayout, Lookback, ReportLayout, Settings
 from martwright.sources import files
 from martwright.sources.inputs import Inputs
+from martwright.sources.schemas import names
 
 logger = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "silver", "gold")
+GOLD_TABLES = names("dim_ad fact_ad_spend dim_user fact_subscription_order fact_marketing_order fact_user_log")
 
 _LAST_COMPLETE_RUN = "runs/last_complete"
 
@@ -41,6 +45,8 @@ def refresh(
     run_time: datetime,
     settings: Settings = Settings(),
     last_layer: str = "gold",
+    cutoff: datetime | None = None,
+    load_rates: bool = True,
 ) -> Warehouse:
     """Run every job that this run hasn't finished yet, layer by layer, up to ``last_layer``.
 
@@ -48,11 +54,14 @@ def refresh(
     failed run again skips the finished jobs. The jobs of one layer don't read from each other and run
     side by side.
 
-    Look-backs count from the last complete run, so the first run loads all history and one after an
-    outage catches up.
+    The first run loads all history, and bronze always reaches back to the last complete run. A run sees
+    what arrived before the ``cutoff``, if there is one. With ``load_rates`` off it reads no quotes, and
+    orders are booked at the rates already stored.
     """
-    run = _Run(Inputs(spark, input_folder), Warehouse(spark, warehouse_folder, settings), run_time)
+    run = _Run(Inputs(spark, input_folder, cutoff), Warehouse(spark, warehouse_folder, settings), run_time)
     jobs = run.jobs()
+    if not load_rates:
+        del jobs["bronze"]["exchange_rates"]
     for layer in LAYERS[: LAYERS.index(last_layer) + 1]:
         run_together(spark, *(partial(run.run_once, name, job) for name, job in jobs[layer].items()))
     if last_layer == LAYERS[-1]:
@@ -63,7 +72,6 @@ def refresh(
 def row_counts(warehouse: Warehouse) -> DataFrame:
     """The number of stored rows in each table that a refresh maintains for readers."""
     settings = warehouse.settings
-    gold = "dim_ad fact_ad_spend dim_user fact_subscription_order fact_marketing_order fact_user_log".split()
     tables = [
         ("exchange_rates", "reference", warehouse.exchange_rates),
         ("bronze_feed_ad_spend", "bronze", warehouse.bronze_feed_ad_spend),
@@ -72,7 +80,7 @@ def row_counts(warehouse: Warehouse) -> DataFrame:
         ("bronze_users", "bronze", warehouse.bronze_extract(settings.users)),
         *(("bronze_user_contacts", "bronze", warehouse.bronze_extract(each)) for each in settings.contacts.values()),
         ("bronze_touch_log", "bronze", warehouse.bronze_touch_log),
-        *((name, "gold", getattr(warehouse, name)) for name in gold),
+        *((name, "gold", getattr(warehouse, name)) for name in GOLD_TABLES),
     ]
     counts = (
         table.read().select(F.lit(name).alias("table_name"), F.lit(layer).alias("layer"), F.count("*").alias("rows"))
@@ -81,6 +89,19 @@ def row_counts(warehouse: Warehouse) -> DataFrame:
     return union_all(*counts).groupBy("table_name", "layer").agg(F.sum("rows").alias("row_count"))
 
 
+def gold_totals(warehouse: Warehouse) -> DataFrame:
+    """Each gold table's stored rows, and the ``amount`` of spend or of order dollars in those that hold money."""
+    amounts = {"fact_ad_spend": F.col("spend_amt")}
+    amounts |= dict.fromkeys(("fact_subscription_order", "fact_marketing_order"), usd_or_zero())
+
+    def totals(name: str) -> DataFrame:
+        amount = [sum_or_zero(amounts[name], "decimal(38,10)").alias("amount")] if name in amounts else []
+        rows = getattr(warehouse, name).read()
+        return rows.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), *amount)
+
+    return union_all(*map(totals, GOLD_TABLES))
+
+
 class _Run:
     """The jobs of one refresh."""
 
@@ -92,10 +113,12 @@ class _Run:
         self.lookbacks = warehouse.settings.lookbacks
         noted = files.read_note(warehouse.spark, warehouse.path(_LAST_COMPLETE_RUN))
         self.previous_time = datetime.fromisoformat(noted) if noted else None
+        self.is_strict = warehouse.settings.strict_windows
+        self.counted_from = run_time if self.is_strict and self.previous_time else self.previous_time
 
     def jobs(self) -> dict[str, dict[str, Callable[[], object]]]:
         warehouse = self.warehouse
-        reports = warehouse.settings.reports
+        reports, tables = warehouse.settings.reports, warehouse.settings.further_tables
         return {
             "bronze": {
                 "exchange_rates": lambda: rates.load_exchange_rates(warehouse, self.inputs.read("fx_quotes")),
@@ -105,10 +128,11 @@ class _Run:
                 "bronze_users": self._load_users,
                 "bronze_user_contacts": self._load_contacts,
                 "bronze_touch_log": self._load_touch_log,
+                **{f"bronze_{each.table}": partial(self._load_further_table, each) for each in tables},
             },
             "silver": {
                 "cost_log": self._rebuild_cost_log,
-                "current_users": partial(users.rebuild_current_users, warehouse),
+                "current_users": lambda: users.rebuild_current_users(warehouse, self._since(self.lookbacks.users)),
             },
             "gold": {
                 "order_facts": self._load_order_facts,
@@ -137,27 +161,37 @@ class _Run:
         files.write_note(self.warehouse.spark, self.warehouse.path(_LAST_COMPLETE_RUN), latest.isoformat())
 
     def _since(self, lookback: Lookback) -> date | None:
-        return lookback.first_day(self.previous_time)
+        return lookback.first_day(self.counted_from)
+
+    def _arrivals_since(self, lookback: Lookback) -> date | None:
+        """As ``_since``, but a number of days is stretched so that nothing since the last complete run is skipped."""
+        since = self._since(lookback)
+        return since if since is None or lookback.start else min(since, self.previous_time.date())
+
+    def _arrivals(self, name: str, lookback: Lookback) -> DataFrame:
+        return self.inputs.read(name, self._arrivals_since(lookback))
 
     def _load_ad_reports(self, platform: ads.AdPlatform) -> None:
-        reports = self.inputs.read(platform.input_name, self._since(self.lookbacks.ad_reports))
-        platform.ingest(reports, self.marts.mappings)
+        platform.ingest(self._arrivals(platform.input_name, self.lookbacks.ad_reports), self.marts.mappings)
 
     def _load_payment_reports(self, layout: ReportLayout) -> None:
-        reports = self.inputs.read("payment_reports", self._since(self.lookbacks.payment_reports))
-        records = payment_reports.land_reports(self.warehouse, reports, layout)
-        payment_reports.load_reports(self.warehouse, records, layout)
+        reports = self._arrivals("payment_reports", self.lookbacks.payment_reports)
+        payment_reports.ingest_reports(self.warehouse, reports, layout)
 
     def _load_users(self) -> None:
-        extracts = self.inputs.read("user_extracts", self._since(self.lookbacks.users))
+        extracts = self._arrivals("user_extracts", self.lookbacks.users)
         users.load_versions(self.warehouse, extracts, self.warehouse.settings.users)
 
     def _load_contacts(self) -> None:
-        extracts = self.inputs.read("contact_extracts", self._since(self.lookbacks.users))
-        users.load_contact_versions(self.warehouse, extracts)
+        users.load_contact_versions(self.warehouse, self._arrivals("contact_extracts", self.lookbacks.users))
 
     def _load_touch_log(self) -> None:
-        touches.load_touch_log(self.warehouse, self.inputs.read("touch_events", self._since(self.lookbacks.touch_log)))
+        touches.load_touch_log(self.warehouse, self._arrivals("touch_events", self.lookbacks.touch_log))
+
+    def _load_further_table(self, layout: ExtractLayout) -> None:
+        since = self._arrivals_since(self.warehouse.settings.lookback_of(layout))
+        source = self.inputs.read_other(layout.table, layout.change_column)
+        users.ingest_table(self.warehouse, source, layout, since, self.run_time)
 
     def _rebuild_cost_log(self) -> None:
         since = self._since(self.lookbacks.ads)
@@ -174,12 +208,13 @@ class _Run:
         users.load_user_dimension(self.warehouse, self.warehouse.current_users.read(), self.run_time)
 
     def _load_visit_fact(self) -> None:
-        log = self.warehouse.bronze_touch_log.read_days(self._since(self.lookbacks.user_log))
-        classified = classify_touches(log, self.marts.mappings, self.marts.id_map)
+        log = self.warehouse.bronze_touch_log.read_days(self._arrivals_since(self.lookbacks.user_log))
+        visited_from = self._since(self.lookbacks.user_log) if self.is_strict else None
+        classified = classify_touches(log, self.marts.mappings, self.marts.id_map, visited_from)
         touches.load_visit_fact(self.warehouse, self.warehouse.classified_touches.rebuild(classified), self.run_time)
 
     def _load_order_facts(self) -> None:
         # The run's minute since 1970 rises from run to run and is the same when a run is resumed.
         load_number = (self.run_time - datetime(1970, 1, 1)) // timedelta(minutes=1)
-        since = orders.start_days(self.lookbacks, self.previous_time)
-        orders.load_order_facts(self.warehouse, self.inputs.folder, load_number, since=since)
+        since = orders.start_days(self.lookbacks, self.counted_from)
+        orders.load_order_facts(self.warehouse, self.inputs.folder, load_number, self.inputs.cutoff, since)

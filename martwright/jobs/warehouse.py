@@ -18,7 +18,7 @@ from martwright.sources.schemas import (
     names,
     text_columns,
 )
-from martwright.sources.tables import Partitioning, Table, by_day, by_month, by_validity
+from martwright.sources.tables import JsonTable, Partitioning, Table, by_day, by_month, by_validity
 
 _FEED_REPORT = (*FEED_PLAIN_COLUMNS, *FEED_VIDEO_COLUMNS, "media_source")
 _VIDEO_ADS = f"""
@@ -158,17 +158,28 @@ class Warehouse:
     def bronze_reports(self, layout: ReportLayout) -> Table:
         """Every version of the orders in a payment report."""
         ddl = f"fingerprint bigint, {text_columns(layout.fields)}, {_PULLED}"
-        return self.table(f"bronze/{layout.report_type}_report", ddl, None, layout.sort_field)
+        by_pull = by_month("pulled_at", "pull_month")
+        return self.table(f"bronze/{layout.report_type}_report", ddl, by_pull, layout.sort_field)
+
+    def latest_pulls(self, report: str, ddl: str, day_column: str) -> Table:
+        """Landed JSON records of a report that is pulled again in parts, in a folder per day."""
+        return JsonTable(self.spark, self.path(f"landing/latest_pulls/{report}"), ddl, by_day(day_column, "day"))
+
+    def latest_reports(self, layout: ReportLayout) -> Table:
+        """The records of a payment report, from each day's last pull of each merchant and slice."""
+        ddl = f"merchant string, {_PULLED}, slice_start timestamp_ntz, {text_columns(layout.fields)}"
+        return self.latest_pulls(f"{layout.report_type}_report", ddl, "pulled_at")
 
     def staged_extract(self, layout: ExtractLayout) -> Table:
         """One load's rows of a product table, as text."""
-        return self.table(f"staging/{layout.table}", f"{text_columns(layout.columns)}, extracted_at timestamp_ntz")
+        return self.table(f"staging/{layout.table}", f"{text_columns(layout.extracted)}, extracted_at timestamp_ntz")
 
     def bronze_extract(self, layout: ExtractLayout) -> Table:
         """Every version of the rows of a product table."""
-        content = columns(layout.columns, updated_at="timestamp_ntz")
+        changed = layout.change_column
+        content = columns(layout.extracted, **({changed: "timestamp_ntz"} if changed else {}))
         ddl = f"fingerprint bigint, {content}, first_extracted_at timestamp_ntz"
-        return self.table(f"bronze/{layout.table}", ddl, by_month("updated_at", "update_month"))
+        return self.table(f"bronze/{layout.table}", ddl, by_month(changed, "update_month") if changed else None)
 
     def quarantined(self, source: str) -> Table:
         """The rows of a source that were set aside, as JSON, with why and how many copies came."""

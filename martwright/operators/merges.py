@@ -3,7 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from martwright.functions.times import epoch_seconds
 from martwright.operators.joins import join_on
 
 
@@ -15,3 +17,18 @@ def unseen(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
 def replace_by_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The batch, together with the stored rows whose key it doesn't hold."""
     return unseen(batch, stored, keys).unionByName(batch)
+
+
+def latest_of_both(stored: DataFrame, batch: DataFrame, keys: Sequence[str], time: str) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that stay and the batch rows that enter, if each key keeps the rows of its greatest ``time``.
+
+    At equal times the batch replaces what is stored. Copies within either side all count.
+    """
+
+    def versioned(rows: DataFrame, is_new: bool) -> DataFrame:
+        return rows.withColumn("_version", 2 * epoch_seconds(time) + int(is_new))
+
+    sides = versioned(stored, False), versioned(batch, True)
+    # The winners have a row per key, which Spark underestimates from compressed files, so they are never broadcast.
+    winners = sides[0].unionByName(sides[1]).groupBy(*keys).agg(F.max("_version").alias("_version")).hint("merge")
+    return tuple(join_on(side, winners, ["_version", *keys], "left_semi").drop("_version") for side in sides)

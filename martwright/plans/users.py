@@ -10,6 +10,7 @@ from martwright.functions.keys import row_hash
 from martwright.functions.parsing import read_day, read_whole
 from martwright.functions.text import TEXT_WIDTH, bounded_text, utc_offset_label
 from martwright.functions.times import within
+from martwright.operators.joins import narrowed_to, union_all
 from martwright.operators.picks import descending, first_per_key
 from martwright.settings import ExtractLayout
 from martwright.sources.schemas import names
@@ -41,18 +42,19 @@ def changed_rows(source: DataFrame, layout: ExtractLayout, since: date | None) -
     """The rows changed on or after a day, as text; all rows if the table has no change column."""
     if layout.change_column is not None:
         source = source.where(within(layout.change_column, since))
-    return source.select(*_as_text(source, layout.columns))
+    return source.select(*_as_text(source, layout.extracted))
 
 
 def extracts_as_text(extracts: DataFrame, layout: ExtractLayout) -> DataFrame:
     """Typed extracts as they are staged: the layout's columns as text, and the time of the extract."""
-    return extracts.select(*_as_text(extracts, layout.columns), "extracted_at")
+    return extracts.select(*_as_text(extracts, layout.extracted), "extracted_at")
 
 
 def fingerprinted(staged: DataFrame, layout: ExtractLayout) -> DataFrame:
-    """Staged rows with ``updated_at`` as a timestamp again and a hash of their content."""
-    typed = staged.withColumn("updated_at", F.col("updated_at").try_cast("timestamp_ntz"))
-    return typed.withColumn("fingerprint", row_hash(*layout.columns))
+    """Staged rows with their change column, if any, as a timestamp again and a hash of their content."""
+    if layout.change_column is not None:
+        staged = staged.withColumn(layout.change_column, F.col(layout.change_column).try_cast("timestamp_ntz"))
+    return staged.withColumn("fingerprint", row_hash(*layout.extracted))
 
 
 def row_versions(rows: DataFrame) -> DataFrame:
@@ -88,6 +90,15 @@ def assemble_users(users: DataFrame, phones: DataFrame, emails: DataFrame) -> Da
     return profile.join(phone, "user_id", "left").join(email, "user_id", "left")
 
 
+def assemble_some_users(users: DataFrame, phones: DataFrame, emails: DataFrame, chosen: Column) -> DataFrame:
+    """As ``assemble_users``, for the users who have a ``chosen`` version. Other users' rows are not shuffled."""
+    owners = zip((users, phones, emails), ("id", "user_id", "user_id"))
+    owned = [versions.withColumn("user_id", F.col(owner).try_cast("bigint")) for versions, owner in owners]
+    wanted = union_all(*(versions.where(chosen).select("user_id") for versions in owned))
+    assembled = assemble_users(*(narrowed_to(versions, wanted, ["user_id"]) for versions in owned))
+    return assembled.join(wanted.distinct(), "user_id", "left_semi")
+
+
 def profiles(assembled: DataFrame) -> DataFrame:
     """The columns whose history the user dimension keeps."""
     return assembled.select("user_id", *PROFILE_COLUMNS, row_hash("user_id", *PROFILE_COLUMNS).alias("fingerprint"))

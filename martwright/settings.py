@@ -45,12 +45,21 @@ class Lookbacks:
 
 @dataclass(frozen=True)
 class ExtractLayout:
-    """A table of the product database. Without a change column every extract is a full one."""
+    """A table of the product database. Without a change column every extract is a full one.
+
+    ``lookback`` is the window of a routine extract; without one, that of the users holds.
+    """
 
     table: str
     columns: tuple[str, ...]
     change_column: str | None = "updated_at"
     id_column: str = "id"
+    lookback: Lookback | None = None
+
+    @property
+    def extracted(self) -> tuple[str, ...]:
+        """The listed columns, then the id and change columns if the list lacks them."""
+        return tuple(dict.fromkeys(filter(None, (*self.columns, self.id_column, self.change_column))))
 
 
 @dataclass(frozen=True)
@@ -75,6 +84,9 @@ class Settings:
     """All settings of the warehouse, with the defaults of a routine run."""
 
     lookbacks: Lookbacks = Lookbacks()
+    # By default look-backs count from the last complete run, and users and visits are chosen by their arrival, so
+    # nothing is missed. Strict windows count from the run time, and go by when a user changed or a visit took place.
+    strict_windows: bool = False
     staff_domain: str = "staff.example"
     # A change in a dimension rewrites one of so many folders of active versions. Keep it fixed for a warehouse.
     dimension_buckets: int = 16
@@ -82,6 +94,8 @@ class Settings:
     users: ExtractLayout = ExtractLayout("users", USER_COLUMNS)
     phones: ExtractLayout = ExtractLayout("phones", CONTACT_COLUMNS)
     emails: ExtractLayout = ExtractLayout("emails", CONTACT_COLUMNS)
+    # Any other tables to carry from extract to bronze.
+    further_tables: tuple[ExtractLayout, ...] = ()
 
     card_report: ReportLayout = ReportLayout(
         "card",
@@ -137,6 +151,10 @@ class Settings:
         """The layout of each kind of contact."""
         return {"phone": self.phones, "email": self.emails}
 
+    def lookback_of(self, layout: ExtractLayout) -> Lookback:
+        """The window of a table's routine extract."""
+        return layout.lookback or self.lookbacks.users
+
     @classmethod
     def from_file(cls, path: str) -> "Settings":
         """The defaults, overridden by a JSON file that nests like these classes. Unknown names fail."""
@@ -150,6 +168,10 @@ def _overridden(defaults, overrides: dict):
             raise ValueError(f"{type(defaults).__name__} has no setting {name!r}")
         if is_dataclass(getattr(defaults, name)):
             value = _overridden(getattr(defaults, name), value)
+        elif name == "further_tables":
+            value = tuple(_overridden(ExtractLayout(entry["table"], (), None), entry) for entry in value)
+        elif name == "lookback" and value is not None:
+            value = _overridden(Lookback(), value)
         elif isinstance(value, list):
             value = tuple(value)
         elif name == "start" and value is not None:

@@ -52,3 +52,8 @@ class Inputs:
         if name not in _ARRIVAL_COLUMNS or (since is None and self.cutoff is None):
             return rows
         return rows.where(within(arrival_time(name), since, self.cutoff))
+
+    def read_other(self, name: str, change_column: str | None = None) -> DataFrame:
+        """A table that has no declared schema. The cut-off applies to its change column, if it has one."""
+        rows = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        return rows.where(within(change_column, before=self.cutoff)) if change_column else rows

@@ -1,6 +1,6 @@
 """Landed files: JSON records and CSV extracts, always read back under a declared schema."""
 
-from datetime import date
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 CSV_ROWS_PER_FILE = 50_000
 
 # A blank line separates records, so a record may be indented over several lines.
-_JSON_OPTIONS = {"lineSep": "\n\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+JSON_OPTIONS = {"lineSep": "\n\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
 # Quotes are escaped by doubling. Naming the line separator keeps carriage returns inside values.
 _CSV_OPTIONS = {"encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
@@ -17,7 +17,7 @@ _DAY_FOLDERS = ("year", "month", "day")
 
 
 def _json_writer(rows: DataFrame, overwrite: str) -> DataFrameWriter:
-    return rows.write.format("json").mode("overwrite").options(partitionOverwriteMode=overwrite, **_JSON_OPTIONS)
+    return rows.write.format("json").mode("overwrite").options(partitionOverwriteMode=overwrite, **JSON_OPTIONS)
 
 
 def write_json_records(rows: DataFrame, path: str, *folder_columns: str) -> None:
@@ -27,7 +27,7 @@ def write_json_records(rows: DataFrame, path: str, *folder_columns: str) -> None
 
 def read_json_records(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """Read JSON records by field name. A damaged record fails the read rather than turning into nulls."""
-    return spark.read.schema(ddl).options(mode="FAILFAST", **_JSON_OPTIONS).json(path)
+    return spark.read.schema(ddl).options(mode="FAILFAST", **JSON_OPTIONS).json(path)
 
 
 def write_json_days(rows: DataFrame, path: str, day: str) -> None:
@@ -37,11 +37,11 @@ def write_json_days(rows: DataFrame, path: str, day: str) -> None:
     _json_writer(dated.hint("rebalance", *_DAY_FOLDERS), "dynamic").partitionBy(*_DAY_FOLDERS).save(path)
 
 
-def read_json_days(spark: SparkSession, path: str, ddl: str, since: date | None = None) -> DataFrame:
-    """Read year/month/day folders of JSON records; folders before ``since`` are not opened."""
+def read_json_days(spark: SparkSession, path: str, ddl: str, days: Collection[str] | None = None) -> DataFrame:
+    """Read year/month/day folders of JSON records. If some ``days`` are named, no other folder is opened."""
     rows = read_json_records(spark, path, f"{ddl}, year int, month int, day int")
-    if since is not None:
-        rows = rows.where(F.make_date(*_DAY_FOLDERS) >= F.lit(since.isoformat()).cast("date"))
+    if days is not None:
+        rows = rows.where(F.make_date(*_DAY_FOLDERS).cast("string").isin(*days))
     return rows.drop(*_DAY_FOLDERS)
 
 

@@ -1,13 +1,15 @@
-"""Stored tables: plain, optionally partitioned Parquet folders that any reader can use."""
+"""Stored tables: plain, optionally partitioned folders of Parquet or JSON that any reader can use."""
 
 import json
 import secrets
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from itertools import accumulate
+from typing import ClassVar
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +17,7 @@ from martwright.functions.columns import ColumnOrName, as_column
 from martwright.operators.joins import join_on, narrowed_to
 from martwright.operators.merges import unseen
 from martwright.sources import files
+from martwright.sources.landing import JSON_OPTIONS
 from martwright.sources.scratch import materialized
 
 ACTIVE_BUCKET = "active-"
@@ -31,6 +34,11 @@ class Partitioning:
     expression: str
     one_per_write: bool = False
 
+    @property
+    def text(self) -> Column:
+        """The name of a row's partition."""
+        return F.expr(self.expression).cast("string")
+
 
 def by_day(column: str, name: str) -> Partitioning:
     """One folder per day of a column that is never null."""
@@ -61,6 +69,9 @@ class Table:
     partitioning: Partitioning | None = None
     sort_by: Sequence[str] = ()
 
+    _format: ClassVar[str] = "parquet"
+    _options: ClassVar[Mapping[str, str]] = {}
+
     @cached_property
     def columns(self) -> list[str]:
         """The declared columns; the folder column is not among them."""
@@ -88,19 +99,24 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows belong in; at most one per calendar day."""
-        values = rows.selectExpr(f"CAST({self.partitioning.expression} AS string)").distinct()
-        return {value for (value,) in values.collect()}
+        return {value for (value,) in rows.select(self.partitioning.text).distinct().collect()}
+
+    def file_counts(self) -> DataFrame:
+        """Each ``partition`` with its number of data ``files`` and their ``bytes``, found without opening them."""
+        listed = self.spark.read.format("binaryFile").load([self._folder(name) for name in self.partitions()])
+        partition = F.regexp_extract("path", "=([^/]*)/[^/]*$", 1).alias("partition")
+        return listed.groupBy(partition).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
     def rebuild(self, rows: DataFrame) -> DataFrame:
         """Empty the table, fill it with the rows and return them as stored."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
         return self.read()
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows."""
         # Hadoop commits every finished task that it finds under the attempt number, even those of a killed writer.
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.mode("append").parquet(self.path)
+        writer.mode("append").save(self.path)
 
     def append_unseen(self, batch: DataFrame, keys: Sequence[str], staged: DataFrame | None = None) -> None:
         """Add the batch rows whose key is not stored. After a stop, running again adds what is missing.
@@ -164,24 +180,59 @@ class Table:
         if not self.exists():
             self.append(rows)
             return
-        rows.select(*self.columns).write.mode("overwrite").parquet(self._journal_path)
-        emptied = set(partitions) - self.partitions_of(self._scan([self._journal_path])) if may_empty else ()
-        files.write_note(self.spark, self._pending_path, json.dumps({"emptied": sorted(emptied)}))
+        self._write_journal(rows)
+        emptied = set(partitions) - self.partitions_of(self._read_journal()) if may_empty else ()
+        self._apply_journal(emptied=sorted(emptied))
+
+    def compact(self, target_bytes: int) -> set[str]:
+        """Merge the files of each partition that has more than its size calls for, and tell which these were.
+
+        The rows stay the same, across a stop as in ``rewrite``. Other partitions are not touched.
+        """
         self.recover()
+        compacted = set()
+        needed = F.ceil(F.col("bytes") / target_bytes)
+        # Merged rows compress better, so a partition may turn out to need still fewer files.
+        while wanted := dict(self.file_counts().where(needed < F.col("files")).select("partition", needed).collect()):
+            self._write_journal(self.read(wanted))
+            emptied = wanted.keys() - self.partitions_of(self._read_journal())
+            self._apply_journal(emptied=sorted(emptied), file_counts=wanted)
+            compacted |= wanted.keys()
+        self.clear_journal()
+        return compacted
 
     def recover(self) -> None:
         """Finish a pending rewrite, if there is one."""
-        pending = files.read_note(self.spark, self._pending_path)
+        pending = json.loads(files.read_note(self.spark, self._pending_path) or "{}")
         if not pending:
             return
-        self.overwrite_partitions(self._scan([self._journal_path]))
-        for partition in json.loads(pending)["emptied"]:
-            self._scan([]).write.mode("overwrite").parquet(self._folder(partition))
+        self.overwrite_partitions(self._read_journal(), pending.get("file_counts"))
+        for partition in pending["emptied"]:
+            self._scan([]).write.format(self._format).mode("overwrite").save(self._folder(partition))
         files.write_note(self.spark, self._pending_path)
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows belong in; for rows that can be derived again after a stop."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+    def clear_journal(self) -> None:
+        """Give up the journal's copy of the rows that were last rewritten."""
+        self.recover()
+        if files.exists(self.spark, self._journal_path) and not self._read_journal().isEmpty():
+            self._write_journal(self._scan([]))
+
+    def overwrite_partitions(self, rows: DataFrame, file_counts: Mapping[str, int] | None = None) -> None:
+        """Replace the partitions that the rows belong in; for rows that can be derived again after a stop.
+
+        ``file_counts`` may give each of them a greatest number of files.
+        """
+        self._writer(rows, file_counts).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+
+    def _write_journal(self, rows: DataFrame) -> None:
+        rows.select(*self.columns).write.mode("overwrite").parquet(self._journal_path)
+
+    def _read_journal(self) -> DataFrame:
+        return self.spark.read.schema(self.ddl).parquet(self._journal_path)
+
+    def _apply_journal(self, **pending: object) -> None:
+        files.write_note(self.spark, self._pending_path, json.dumps(pending))
+        self.recover()
 
     @property
     def _journal_path(self) -> str:
@@ -195,19 +246,35 @@ class Table:
         return f"{self.path}/{self.partitioning.name}={partition}"
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
-        rows = self.spark.read.schema(self.ddl).parquet(*paths)
+        rows = self.spark.read.schema(self.ddl).format(self._format).options(**self._options).load(list(paths))
         if not paths:
             # Saying outright that there are no rows lets Catalyst remove joins with them.
             return rows.limit(0)
         return rows.drop(self.partitioning.name) if self.partitioning else rows
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.select(*self.columns)
-        if self.partitioning is None:
-            return (rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows).write
-        name = self.partitioning.name
-        rows = rows.withColumn(name, F.expr(self.partitioning.expression))
-        if not self.partitioning.one_per_write:
-            # Rebalancing gathers small partitions into few files and splits a large one over many tasks.
-            rows = rows.hint("rebalance", name)
-        return rows.sortWithinPartitions(name, *self.sort_by).write.partitionBy(name)
+    def _writer(self, rows: DataFrame, file_counts: Mapping[str, int] | None = None) -> DataFrameWriter:
+        rows, folders = rows.select(*self.columns), []
+        if self.partitioning is not None:
+            folders = [self.partitioning.name]
+            rows = rows.withColumn(self.partitioning.name, F.expr(self.partitioning.expression))
+            if file_counts:
+                rows = rows.repartitionById(sum(file_counts.values()), self._file_number(file_counts))
+            elif not self.partitioning.one_per_write:
+                # Rebalancing gathers small partitions into few files and splits a large one over many tasks.
+                rows = rows.hint("rebalance", *folders)
+        if order := [*folders, *self.sort_by]:
+            rows = rows.sortWithinPartitions(*order)
+        return rows.write.format(self._format).options(**self._options).partitionBy(*folders)
+
+    def _file_number(self, file_counts: Mapping[str, int]) -> Column:
+        """Which of all the files a row goes to; each partition has a run of numbers."""
+        runs = dict(zip(file_counts, zip(accumulate(file_counts.values(), initial=0), file_counts.values())))
+        run = F.from_json(F.lit(json.dumps(runs)), "map<string, array<int>>")[self.partitioning.text]
+        return run[0] + F.pmod(F.hash(*self.columns), run[1])
+
+
+class JsonTable(Table):
+    """A table of landed JSON records. A damaged record fails the read rather than turning into nulls."""
+
+    _format = "json"
+    _options = {**JSON_OPTIONS, "mode": "FAILFAST"}

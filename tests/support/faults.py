@@ -16,9 +16,9 @@ def stop_while_overwriting(table: Table):
     """Stop at the worst moment: the old partitions are gone and the new ones aren't there yet."""
     overwrite = Table.overwrite_partitions
 
-    def remove_and_stop(self: Table, rows) -> None:
+    def remove_and_stop(self: Table, rows, *layout) -> None:
         if self.path != table.path:
-            return overwrite(self, rows)
+            return overwrite(self, rows, *layout)
         for partition in self.partitions_of(rows) & self.partitions():
             shutil.rmtree(Path(self.path, f"{self.partitioning.name}={partition}"))
         raise RuntimeError(STOP)

@@ -106,7 +106,7 @@ def test_landing_a_day_again_replaces_only_that_day(spark, tmp_path):
     (file,) = _files(tmp_path / "year=2025" / "month=03" / "day=01", ".json")
     assert file.read_text().endswith("}\n\n")
     file.write_text("made unreadable for the test")
-    assert tuples_of(landing.read_json_days(spark, str(tmp_path), LAYOUT, since=SECOND)) == second
+    assert tuples_of(landing.read_json_days(spark, str(tmp_path), LAYOUT, [str(SECOND)])) == second
 
 
 def test_json_records_may_span_lines(spark, tmp_path):
