@@ -19,6 +19,15 @@ from martwright.sources import files
 from martwright.sources.inputs import Inputs, arrival_time
 from martwright.sources.schemas import INPUT_SCHEMAS
 
+# State lies on the executors' disks instead of their heap, and a batch uploads only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": True,
+}
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -50,24 +59,31 @@ def batch_sink(
     return stream.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", progress)
 
 
-def catch_up(spark: SparkSession, streams: Sequence[DataStreamWriter], partitions: int | None = None) -> None:
+def catch_up(
+    spark: SparkSession, streams: Sequence[DataStreamWriter], partitions: int | None = None, every: str | None = None
+) -> None:
     """Resume the streams from their saved progress, process everything that has arrived, and stop them.
 
+    With an interval ``every``, such as ``'1 minute'``, they keep running until one fails or is stopped.
+
     Every partition of a stream's state writes files in every batch, and their number is fixed at the
     first start. So it is ``partitions``, by default one per core, and not the session's number, which
     suits large batch jobs. No stream here has output that waits for an empty batch.
     """
     settings = {
+        **STATE_SETTINGS,
         "spark.sql.shuffle.partitions": partitions or spark.sparkContext.defaultParallelism,
         "spark.sql.streaming.noDataMicroBatches.enabled": False,
     }
+    trigger = {"processingTime": every} if every else {"availableNow": True}
     running = []
     try:
         with session_settings(spark, settings):
             for stream in streams:
-                running.append(stream.trigger(availableNow=True).start())
-        for query in running:
-            query.awaitTermination()
+                running.append(stream.trigger(**trigger).start())
+        ended = any if every else all
+        while not ended(query.awaitTermination(timeout=1) for query in running):
+            pass
     finally:
         for query in running:
             query.stop()

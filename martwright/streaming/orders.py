@@ -23,6 +23,8 @@ from martwright.streaming.inbox import Inbox, batch_sink
 
 MATCH_SECONDS = WEEK
 
+_MATCH_LANES = 32
+
 # The gateway statuses, of either channel, that signal an approval or a refund.
 _SIGNAL_STATUSES = {APPROVED: ("auth_ok", "approved"), REFUNDED: ("refunded", "void_ok")}
 
@@ -58,8 +60,9 @@ def _winners_so_far(candidates: DataFrame) -> DataFrame:
 def stream_orders(inbox: Inbox, warehouse: Warehouse, lookups: Marts) -> list[DataStreamWriter]:
     """Keep the live order table, correcting a row when a stronger channel or a better event arrives.
 
-    Spark's state holds each order's few winning candidates. The best of old and new is the same in any
-    order of arrival, so no event is too late, and a batch handles only the orders that it names.
+    Spark's state, which ``catch_up`` keeps on disk, holds each order's few winning candidates. The best of
+    old and new is the same in any order of arrival, so no event is too late, and a batch handles only
+    the orders that it names.
     """
 
     def apply(winners: DataFrame, batch_id: int) -> None:
@@ -101,7 +104,8 @@ def match_refunds(signals: DataFrame) -> DataFrame:
     """Each approval with each refund of its order that arrived at most a week before or after it.
 
     The week is part of the join key, so an approval meets only the refunds of its own and the two
-    neighbouring weeks.
+    neighbouring weeks. A busy order's matches far outnumber its events, which skew handling can't see,
+    so approvals are also dealt into lanes, and each refund goes to all of them.
     """
     week = period_number("event_created_at", MATCH_SECONDS)
     approvals = signals.where(is_approved()).select(
@@ -109,6 +113,7 @@ def match_refunds(signals: DataFrame) -> DataFrame:
         "order_id",
         F.col("event_created_at").alias("approved_at"),
         week.alias("week"),
+        F.pmod(F.hash("event_id"), F.lit(_MATCH_LANES)).alias("lane"),
     )
     refunds = signals.where(is_refunded()).select(
         F.col("event_id").alias("refund_event_id"),
@@ -118,9 +123,10 @@ def match_refunds(signals: DataFrame) -> DataFrame:
         "currency",
         F.explode(F.sequence(week - 1, week + 1)).alias("week"),
     )
+    refunds = refunds.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_MATCH_LANES - 1))))
     wait = seconds_between("approved_at", "refunded_at")
-    matched = join_on(approvals, refunds, ["order_id", "week"], where=F.abs(wait) <= MATCH_SECONDS)
-    return matched.withColumn("seconds_between", wait).drop("week")
+    matched = join_on(approvals, refunds, ["order_id", "week", "lane"], where=F.abs(wait) <= MATCH_SECONDS)
+    return matched.withColumn("seconds_between", wait).drop("week", "lane")
 
 
 def stream_refund_matches(inbox: Inbox, warehouse: Warehouse) -> list[DataStreamWriter]:

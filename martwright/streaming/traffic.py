@@ -1,7 +1,8 @@
 """Live traffic figures: visits per hour, and browser sessions.
 
 Both count a visit once however often it is delivered, and both give up on events that arrive more
-than three days late. That limit is what lets Spark forget old visits, so the state stays bounded.
+than three days late. Visits are remembered in a table by their day and not behind a watermark, so
+files may be read in any order, and a batch looks only at the days of its own visits.
 """
 
 from collections.abc import Sequence
@@ -13,17 +14,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from martwright.functions.money import sum_or_zero
 from martwright.functions.parsing import read_epoch
 from martwright.functions.text import empty_as_null
-from martwright.functions.times import (
-    HOUR,
-    add_seconds,
-    epoch_seconds,
-    from_epoch_seconds,
-    period_number,
-    period_start,
-    seconds_between,
-)
+from martwright.functions.times import HOUR, add_seconds, period_number, period_start, seconds_between
 from martwright.jobs.warehouse import Warehouse
-from martwright.operators.joins import union_all
+from martwright.operators.joins import narrowed_to, union_all
+from martwright.operators.merges import unseen
 from martwright.operators.sessions import SESSION_GAP_SECONDS, number_sessions
 from martwright.plans.touches import ORGANIC
 from martwright.sources.tables import Table, by_day
@@ -50,27 +44,21 @@ def _is_timely() -> Column:
     return F.col("event_id").isNotNull() & delay.between(0, LATENESS_SECONDS).eqNullSafe(True)
 
 
-def _new_visits(events: DataFrame, name: str, value: Column) -> DataFrame:
-    """In each batch, the visits (event id, time and one more value) that no earlier batch had.
+def _timely_visits(events: DataFrame, name: str, value: Column) -> DataFrame:
+    """A visit is an event id, a time and one more value."""
+    visits = events.where(_is_timely()).select("event_id", read_epoch("event_time").alias("event_time"), value)
+    return visits.toDF("event_id", "event_time", name).dropna(subset=name)
 
-    ``dropDuplicates`` would send every copy of a visit to one task. An aggregation merges copies before
-    the shuffle, and remembering the batch that first had a visit tells new ones from redelivered ones.
-    """
-    timely = events.where(_is_timely()).select(
-        "event_id",
-        # Watermarks need a zoned timestamp, and one after their starting value, the first instant of 1970.
-        F.timestamp_millis(epoch_seconds(read_epoch("event_time")) * 1000 + 1).alias("moment"),
-        value.alias(name),
-        F.current_timestamp().alias("batch_time"),
-    )
-    return (
-        timely.dropna(subset=name)
-        .withWatermark("moment", f"{LATENESS_SECONDS + 1} seconds")
-        .groupBy("event_id", "moment", name)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .select(name, from_epoch_seconds(F.unix_seconds("moment")).alias("event_time"))
-    )
+
+def _new_visits(warehouse: Warehouse, stream: str, visits: DataFrame, batch_id: int) -> DataFrame:
+    """Remember a batch's visits, and return those that no earlier batch had; the same ones if it is replayed."""
+    ddl = f"{visits.schema.toNullable().toDDL()}, first_batch bigint"
+    seen = warehouse.table(f"live/{stream}_visits", ddl, by_day("event_time", "day"))
+    days = seen.partitions_of(visits)
+    stored = narrowed_to(seen.read(days), visits, visits.columns)
+    numbered = visits.distinct().withColumn("first_batch", F.lit(batch_id).cast("bigint"))
+    seen.append(unseen(stored, numbered, visits.columns))
+    return seen.read(days).where(F.col("first_batch") == batch_id)
 
 
 def _touches_after(batch_id: int) -> Sequence[Column]:
@@ -85,7 +73,8 @@ def stream_hourly_touches(inbox: Inbox, warehouse: Warehouse) -> list[DataStream
     table, staging = hourly_touches(warehouse), warehouse.table("staging/hourly_touches", _HOUR)
     key = ["window_start", "window_end", "media_source"]
 
-    def apply(visits: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        visits = _new_visits(warehouse, "hourly_touches", batch, batch_id)
         start = period_start("event_time", HOUR)
         hours = visits.withColumns({"window_start": start, "window_end": add_seconds(start, HOUR)})
         counts = staging.rebuild(hours.groupBy(*key).agg(F.count("*").alias("touches")))
@@ -97,7 +86,7 @@ def stream_hourly_touches(inbox: Inbox, warehouse: Warehouse) -> list[DataStream
     events = inbox.stream("touch_events")
     source = F.coalesce(empty_as_null("event_data.media_source"), F.lit(ORGANIC))
     return [
-        batch_sink(_new_visits(events, "media_source", source), warehouse, "hourly_touches", apply),
+        batch_sink(_timely_visits(events, "media_source", source), warehouse, "hourly_touches", apply),
         batch_sink(events.where(~_is_timely()), warehouse, "hourly_touches_set_aside", set_aside),
     ]
 
@@ -111,7 +100,8 @@ def stream_sessions(inbox: Inbox, warehouse: Warehouse) -> list[DataStreamWriter
     table, staging = browser_sessions(warehouse), warehouse.table("staging/browser_sessions", _SESSION)
     start, end = F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end")
 
-    def apply(visits: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        visits = _new_visits(warehouse, "browser_sessions", batch, batch_id)
         points = visits.withColumns({"session_start": F.col("event_time"), "session_end": F.col("event_time")})
         slots = points.groupBy("web_id", period_number("event_time", SESSION_GAP_SECONDS))
         spans = staging.rebuild(slots.agg(start, end, F.count("*").alias("touches")))
@@ -129,5 +119,5 @@ def stream_sessions(inbox: Inbox, warehouse: Warehouse) -> list[DataStreamWriter
         days = {day for day in table.partitions() if day >= str(reach.date())} | table.partitions_of(spans)
         table.rewrite(days, merged, may_empty=True)
 
-    visits = _new_visits(inbox.stream("touch_events"), "web_id", empty_as_null("event_data.user_id"))
+    visits = _timely_visits(inbox.stream("touch_events"), "web_id", empty_as_null("event_data.user_id"))
     return [batch_sink(visits, warehouse, "browser_sessions", apply)]

@@ -1,5 +1,7 @@
 """Streams fed batch by batch, in orders and with stops that a replay of history doesn't produce."""
 
+from pathlib import Path
+
 from martwright.operators.versions import OPEN_END
 from martwright.plans.marts import Marts
 from martwright.streaming import orders, spend, touches, traffic, users
@@ -48,6 +50,17 @@ def test_hourly_counts_ignore_redeliveries_and_replayed_batches(warehouse):
     assert "too late" in warehouse.quarantined("hourly_touches").read().first().record
 
 
+def test_traffic_streams_lose_nothing_when_files_are_read_one_by_one_and_out_of_order(spark, warehouse):
+    inbox = Inbox(spark, warehouse.path("inbox"), files_per_batch=1)
+    for times in (["04-20 09:00"], ["03-01 09:00"], ["03-01 09:20", "04-20 09:00"]):
+        events = [touch(time, time, user_id="w") for time in times]
+        inbox.deliver("touch_events", frame(spark, "touch_events", events).coalesce(1))
+    catch_up(spark, traffic.stream_hourly_touches(inbox, warehouse) + traffic.stream_sessions(inbox, warehouse))
+    expected = [(at("03-01 09:00"), 2), (at("04-20 09:00"), 1)]
+    assert tuples_of(traffic.hourly_touches(warehouse).read(), "window_start", "touches") == expected
+    assert tuples_of(traffic.browser_sessions(warehouse).read(), "session_start", "touches") == expected
+
+
 def test_a_late_visit_joins_two_sessions_across_midnight(warehouse):
     feed, table = _feeder(warehouse, traffic.stream_sessions), traffic.browser_sessions(warehouse)
     feed(touch_events=[touch("e1", "03-01 23:30", user_id="w"), touch("e2", "03-02 00:30", user_id="w")])
@@ -96,6 +109,7 @@ def test_live_orders_are_corrected_by_stronger_channels_and_later_events(spark,
     assert stored() == [("store", "approved"), ("store", "refunded"), ("subscription", "approved")]
     feed(gateway_events=[card_event("g", "03-01", "web")], store_events=[store_event("a2", "03-06", "app", "income")])
     assert stored() == [("card", "approved"), ("store", "approved")]
+    assert list(Path(warehouse.path("progress/orders/state")).rglob("*.changelog"))
 
 
 def test_refunds_match_approvals_up_to_a_week_away_in_either_direction(warehouse):
