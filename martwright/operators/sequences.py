@@ -1,7 +1,7 @@
 """Running aggregates over each key's ordered rows, without gathering a key in one task.
 
 A window partitioned by user puts all rows of the busiest user into one task. Here each key's rows
-are cut into consecutive buckets, usually hours. One window runs inside the buckets, another over
+are cut into consecutive buckets, usually minutes. One window runs inside the buckets, another over
 one summary row per bucket, and a join puts the two together. Previous and next values, running
 totals and as-of lookups are all cases of this.
 """

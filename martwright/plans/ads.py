@@ -103,13 +103,12 @@ def unique_ads(log: DataFrame, mappings: Mappings) -> DataFrame:
     order = [descending("event_time"), *described_by, "media_source", *rarely_filled]
     identified = log.where(has_ad | cleaned["campaign_id"].isNotNull())
     latest = first_per_key(_contenders(identified, columns, order), AD_KEY, order)
-    return _classify_ads(latest, mappings).select(
+    return _classify_ads(with_campaign_attributes(latest, mappings, names_from=log), mappings).select(
         ad_surrogate_key(), *AD_COLUMNS, row_hash(*AD_COLUMNS).alias("fingerprint"), "event_time"
     )
 
 
 def _classify_ads(ads: DataFrame, mappings: Mappings) -> DataFrame:
-    ads = with_campaign_attributes(ads, mappings)
     ads = mappings.with_entry(ads, "funnel_unit", "funnel", "by_funnel")
     ads = mappings.with_entry(ads, "advertiser_unit", "advertiser_name", "by_advertiser")
     return ads.withColumns(

@@ -30,8 +30,13 @@ def campaign_tag(name: Column, suffix: str, skip_spacer: bool = True) -> Column:
     return empty_as_null(F.regexp_extract(name, f"{start}([^@]+)_{suffix}@", 1))
 
 
-def with_campaign_attributes(rows: DataFrame, mappings: Mappings, skip_spacer: bool = True) -> DataFrame:
-    """Add the locale, funnel, manager, budget mode and goal that ``campaign_name`` spells out, in any case."""
+def with_campaign_attributes(
+    rows: DataFrame, mappings: Mappings, skip_spacer: bool = True, names_from: DataFrame | None = None
+) -> DataFrame:
+    """Add the locale, funnel, manager, budget mode and goal that ``campaign_name`` spells out, in any case.
+
+    The rows are read twice, unless ``names_from`` gives cheaper ones that hold all their names.
+    """
     name = F.lower("campaign_name")
 
     def tag(suffix: str) -> Column:
@@ -44,5 +49,5 @@ def with_campaign_attributes(rows: DataFrame, mappings: Mappings, skip_spacer: b
         "budget_optimisation": tag("bo"),
         "campaign_goal": tag("pg"),
     }
-    ruled = mappings.with_first_rule(rows, "funnel_rule", name, "ruled_funnel")
+    ruled = mappings.with_first_rule(rows, "funnel_rule", name, "ruled_funnel", names_from)
     return ruled.withColumns(attributes).drop("ruled_funnel")

@@ -27,7 +27,7 @@ class Mappings:
         table = entries.groupBy(_lookup_key(F.col("kind"), F.col("term")).alias("_term")).agg(
             F.min(F.struct("entry_id", "meaning")).alias("_entry")
         )
-        self._table = F.broadcast(table) if self._is_small else table
+        self._table = self._hinted(table)
 
     def with_entry(self, rows: DataFrame, kind: str, value: ColumnOrName, name: str) -> DataFrame:
         """Add the value's entry: a struct with a ``meaning`` that may be null, or null if it isn't listed."""
@@ -38,33 +38,30 @@ class Mappings:
         """Add the value's meaning, or null if it isn't listed."""
         return self.with_entry(rows, kind, value, name).withColumn(name, F.col(f"{name}.meaning"))
 
-    def with_first_rule(self, rows: DataFrame, kind: str, text: Column, name: str) -> DataFrame:
-        """Add the meaning of the first entry whose term occurs literally in the text, or null."""
+    def with_first_rule(
+        self, rows: DataFrame, kind: str, text: Column, name: str, texts_from: DataFrame | None = None
+    ) -> DataFrame:
+        """Add the meaning of the first entry whose term occurs literally in the text, or null.
+
+        The rules are joined to each distinct text's substrings of the lengths that terms have. If the rows
+        are costly, name cheaper ones that hold all their texts as ``texts_from``.
+        """
         rules = self._entries.where(F.col("kind") == kind).select("entry_id", "term", "meaning")
-        match = _match_listed_rules if self._is_small else _match_joined_rules
-        return match(rows.withColumn("_text", text), rules, name).drop("_text")
-
-
-def _match_listed_rules(rows: DataFrame, rules: DataFrame, name: str) -> DataFrame:
-    """Hand every task the short list of rules, in order."""
-    ordered = rules.agg(F.sort_array(F.collect_list(F.struct("entry_id", "term", "meaning")))).scalar()
-    matching = F.filter("_rules", lambda rule: F.col("_text").contains(rule["term"]))
-    return rows.withColumn("_rules", ordered).withColumn(name, F.get(matching, 0)["meaning"]).drop("_rules")
-
-
-def _match_joined_rules(rows: DataFrame, rules: DataFrame, name: str) -> DataFrame:
-    """Join a long list of rules to each distinct text's substrings of the lengths that terms have."""
-    lengths = rules.agg(F.collect_set(F.length("term"))).scalar()
-    pieces = (
-        rows.select("_text")
-        .distinct()
-        .withColumn("lengths", lengths)
-        .withColumn("length", F.explode("lengths"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("_text") + 1)))
-        .select("_text", F.substring("_text", F.col("start"), F.col("length")).alias("term"))
-    )
-    matches = join_on(pieces, rules, ["term"]).groupBy("_text").agg(F.min_by("meaning", "entry_id").alias(name))
-    return join_on(rows, matches, ["_text"], "left")
+        pieces = (
+            (rows if texts_from is None else texts_from)
+            .select(text.alias("_text"))
+            .distinct()
+            .withColumn("lengths", rules.agg(F.collect_set(F.length("term"))).scalar())
+            .withColumn("length", F.explode("lengths"))
+            .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("_text") + 1)))
+            .select("_text", F.substring("_text", F.col("start"), F.col("length")).alias("term"))
+        )
+        matches = join_on(pieces, self._hinted(rules), ["term"])
+        firsts = matches.groupBy("_text").agg(F.min_by("meaning", "entry_id").alias(name))
+        return join_on(rows.withColumn("_text", text), firsts, ["_text"], "left").drop("_text")
+
+    def _hinted(self, entries: DataFrame) -> DataFrame:
+        return F.broadcast(entries) if self._is_small else entries
 
 
 def meaning_or(entry: str, otherwise: Column | str) -> Column:

@@ -76,7 +76,8 @@ class Rates:
         """Add the currency's latest ``rate`` dated on or before ``time``, and its ``rate_date``.
 
         Carrying each rate over the following days without quotes turns the as-of lookup into an
-        equi-join with a calendar.
+        equi-join with a calendar. One stray date can make that long
+        whatever its files' size, so it is never broadcast.
         """
         pairs = (part for code, column in RATE_COLUMNS.items() for part in (F.lit(code), F.col(f"_rates.{column}")))
         quoted = self._days.select("_rates.rate_date", F.explode(F.create_map(*pairs)).alias(currency, "rate"))
@@ -86,4 +87,4 @@ class Rates:
 
         calendar_day = F.when(F.col(time).isNotNull(), F.least(day_of(time), self._latest["rate_date"]))
         dated = rows.withColumn("_day", calendar_day)
-        return dated.join(broadcast_if_small(calendar), [currency, "_day"], "left").drop("_day")
+        return dated.join(calendar.hint("merge"), [currency, "_day"], "left").drop("_day")

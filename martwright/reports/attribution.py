@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.money import sum_or_zero
-from martwright.functions.times import DAY, HOUR, WEEK, epoch_seconds, seconds_between
+from martwright.functions.times import DAY, MINUTE, WEEK, epoch_seconds, seconds_between
 from martwright.operators.joins import join_on, union_all
 from martwright.operators.sequences import Fold, fold_along, greatest, least, total
 from martwright.plans.orders import is_approved, usd_or_zero
@@ -47,7 +47,7 @@ def _buyer_visits(visits: DataFrame, purchases: DataFrame) -> DataFrame:
 
 
 def _sweep(timeline: DataFrame, keys: list[str], **folds: dict[str, Fold]) -> DataFrame:
-    return fold_along(timeline, keys, ["second", "phase"], F.floor(F.col("second") / HOUR), **folds)
+    return fold_along(timeline, keys, ["second", "phase"], F.floor(F.col("second") / MINUTE), **folds)
 
 
 def last_touch(orders: DataFrame, visits: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.times import HOUR, period_number
+from martwright.functions.times import MINUTE, period_number
 from martwright.operators.joins import join_on
 from martwright.operators.picks import descending, top_per_key
 from martwright.operators.sequences import fold_along, greatest
@@ -53,8 +53,8 @@ def journey_steps(visits: DataFrame, orders: DataFrame) -> DataFrame:
     acquired = ordered.groupBy("user_id").agg(F.min("visit.event_time").alias("acquired_at"))
     buyers = counted_orders(acquired, orders).groupBy("user_id").agg(F.min("purchased_at").alias("purchased_at"))
 
-    hour = period_number("visit.event_time", HOUR)
-    changes = fold_along(ordered, ["user_id"], ["visit"], hour, before={"previous": greatest("visit")}).where(
+    minute = period_number("visit.event_time", MINUTE)
+    changes = fold_along(ordered, ["user_id"], ["visit"], minute, before={"previous": greatest("visit")}).where(
         ~F.col("visit.media_source").eqNullSafe(F.col("previous.media_source"))
     )
     converted = F.col("purchased_at").isNotNull()

@@ -7,7 +7,7 @@ from martwright.functions.json_values import json_whole
 from martwright.functions.money import CENTS, cents, from_minor_units, sum_or_zero
 from martwright.functions.parsing import read_time
 from martwright.functions.text import empty_as_null, label_by_value
-from martwright.functions.times import DAY, HOUR, period_number, seconds_between, week_of
+from martwright.functions.times import DAY, HOUR, MINUTE, period_number, seconds_between, week_of
 from martwright.operators.documents import parse_objects
 from martwright.operators.joins import join_on
 from martwright.operators.picks import descending, first_per_key
@@ -103,22 +103,32 @@ def revenue_cube(orders: DataFrame) -> DataFrame:
 
     ``rolled_up`` has one bit for each dimension that is summed over, the week's being the highest.
     """
-    gross = sum_or_zero(F.when(is_approved(), usd_or_zero()), CENTS)
-    refunded = sum_or_zero(F.when(is_refunded(), usd_or_zero()), CENTS)
     dimensions = ("order_week", "channel", "product_type", "order_country")
+    # The cube repeats its input sixteen times, so that is first reduced to one row per cell and buyer.
+    by_buyer = (
+        orders.dropna(subset="order_created_at")
+        .withColumn("order_week", week_of("order_created_at"))
+        .groupBy(*dimensions, F.when(is_approved(), F.col("user_id")).alias("buyer"))
+        .agg(
+            F.count_if(is_approved()).alias("approvals"),
+            F.count_if(is_refunded()).alias("refunds"),
+            F.sum(F.when(is_approved(), usd_or_zero())).alias("gross"),
+            F.sum(F.when(is_refunded(), usd_or_zero())).alias("refunded"),
+            F.count_if(F.col("order_converted_amt").isNull()).alias("unconverted"),
+        )
+    )
+    gross, refunded = sum_or_zero("gross", CENTS), sum_or_zero("refunded", CENTS)
     measures = {
-        "approved_orders": F.count_if(is_approved()),
-        "refunded_orders": F.count_if(is_refunded()),
+        "approved_orders": sum_or_zero("approvals"),
+        "refunded_orders": sum_or_zero("refunds"),
         "gross_usd": gross,
         "refunded_usd": refunded,
         "net_usd": cents(gross - refunded),
-        "unconverted_rows": F.count_if(F.col("order_converted_amt").isNull()),
-        "buyers": F.count_distinct(F.when(is_approved(), F.col("user_id"))),
+        "unconverted_rows": sum_or_zero("unconverted"),
+        "buyers": F.count_distinct("buyer"),
     }
     return (
-        orders.dropna(subset="order_created_at")
-        .withColumn("order_week", week_of("order_created_at"))
-        .cube(*dimensions)
+        by_buyer.cube(*dimensions)
         .agg(F.grouping_id().cast("int").alias("rolled_up"), *(value.alias(name) for name, value in measures.items()))
         .select("rolled_up", *dimensions, *measures)
     )
@@ -160,8 +170,8 @@ def repeated_charges(orders: DataFrame, within_seconds: int = DAY) -> DataFrame:
         .dropna(subset=["user_id", "order_id", "order_created_at"])
         .select(same_purchase.alias("purchase"), F.struct("order_created_at", "order_id", "channel").alias("charge"))
     )
-    hour = period_number("charge.order_created_at", HOUR)
-    paired = fold_along(charges, ["purchase"], ["charge"], hour, before={"previous": greatest("charge")})
+    minute = period_number("charge.order_created_at", MINUTE)
+    paired = fold_along(charges, ["purchase"], ["charge"], minute, before={"previous": greatest("charge")})
     return paired.select(
         "charge.*",
         "purchase.*",
