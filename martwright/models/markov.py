@@ -4,28 +4,35 @@ Removing a source s loses exactly the conversions that pass through it. With N[a
 number of visits to b on a walk from a, their chance is N[start, s] / N[s, s] * N[s, conversion], so
 one solution of the chain serves all sources.
 
-Sources are free text: a few *hubs* carry the traffic, and a long tail is seen now and then. Spark folds
-the detours through the tail into direct moves between hubs, which is exact, and only the hubs' small
-matrix is inverted. Matrices are frames of ``origin``, ``target`` and ``weight``.
+The chain is solved by state elimination. Each pass replaces the walks through the least connected
+states by direct moves, which keeps it sparse, and the passes are then undone in reverse. Only entries
+of N that mirror a move are ever computed (selected inversion; Erisman and Tinney, 1975). Moves are
+frames of ``origin``, ``target`` and ``weight``, and a move's ``visits`` are N[target, origin].
 """
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.money import ratio
 from martwright.operators.joins import join_on, union_all
-from martwright.sources.scratch import materialize
+from martwright.sources.code import ship_library
+from martwright.sources.scratch import materialize, materialized, release
 
 _START, _CONVERSION, _LOSS, _SOURCE = "start", "conversion", "loss", "source "
-_NEGLIGIBLE_CHANCE = 1e-15
+_MOVE = ["origin", "target"]
+_SHORTCUT = "origin string, target string, weight double, block int"
 
 
-def markov_attribution(steps: DataFrame, hub_count: int = 200) -> DataFrame:
-    """Each source's removal effect, and the conversions shared out in proportion to it."""
+def markov_attribution(steps: DataFrame, block_states: int = 512) -> DataFrame:
+    """Each source's removal effect, and the conversions shared out in proportion to it.
+
+    ``block_states`` is how many states one task eliminates. It doesn't affect the result.
+    """
     steps = materialize(steps)
     chances = materialize(_chances(steps))
-    lost = materialize(_lost_chances(chances, _hubs(chances, hub_count)))
+    lost = materialize(_lost_chances(chances, block_states))
     sources = steps.groupBy("visit.media_source").agg(F.count_distinct("user_id").alias("user_count"))
 
     # Every journey ends, so the chain converts with just the chance that was observed.
@@ -51,61 +58,111 @@ def _chances(steps: DataFrame) -> DataFrame:
     return join_on(moves, leaving, ["origin"]).withColumn("weight", F.col("count") / F.col("leaving"))
 
 
-def _hubs(chances: DataFrame, count: int) -> list[str]:
-    busiest = chances.select("origin", "leaving").distinct().orderBy(F.desc("leaving"), "origin").take(count)
-    return sorted({_START, _CONVERSION, *(row.origin for row in busiest)})
-
-
-def _lost_chances(chances: DataFrame, hubs: list[str]) -> DataFrame:
+def _lost_chances(chances: DataFrame, block_states: int) -> DataFrame:
     """For each ``state``, the chance of converting by way of it."""
-    origin, target = F.col("origin"), F.col("target")
-    from_hub, to_hub = origin.isin(hubs), target.isin(hubs)
-    states = chances.select(F.explode(F.array(origin, target)).alias("origin")).distinct()
-    staying = states.withColumns({"target": origin, "weight": F.lit(1.0)})
-
-    within_tail = _all_walks(staying.where(~from_hub), chances.where(~from_hub & ~to_hub))
-    to_next_hub = _sum(staying.where(from_hub), _product(within_tail, chances.where(~from_hub & to_hub)))
-    since_last_hub = _sum(staying.where(from_hub), _product(chances.where(from_hub & ~to_hub), within_tail))
-    hub_visits = _visits_by_inversion(_product(chances.where(from_hub), to_next_hub), hubs)
-    to_hubs = _sum(_product(to_next_hub, hub_visits))
-
-    returning = join_on(to_hubs, since_last_hub.toDF("target", "origin", "back"), ["origin", "target"])
-    factors = union_all(
-        _product(to_hubs.where(origin == _START), since_last_hub).selectExpr("target AS state", "weight AS from_start"),
-        within_tail.where(origin == target).selectExpr("origin AS state", "weight AS from_itself"),
-        returning.selectExpr("origin AS state", "weight * back AS from_itself"),
-        to_hubs.where(target == _CONVERSION).selectExpr("origin AS state", "weight AS to_conversion"),
-    )
-    lost = F.sum("from_start") / F.sum("from_itself") * F.sum("to_conversion")
-    return factors.where(F.col("state").startswith(_SOURCE)).groupBy("state").agg(lost.alias("lost"))
-
-
-def _product(first: DataFrame, second: DataFrame) -> DataFrame:
-    paths = join_on(
-        first.selectExpr("origin", "target AS via", "weight AS to_via"),
-        second.selectExpr("origin AS via", "target", "weight AS from_via"),
-        ["via"],
-    )
-    return paths.groupBy("origin", "target").agg(F.sum(F.col("to_via") * F.col("from_via")).alias("weight"))
-
-
-def _sum(*matrices: DataFrame) -> DataFrame:
-    return materialize(union_all(*matrices).groupBy("origin", "target").agg(F.sum("weight").alias("weight")))
-
-
-def _all_walks(staying: DataFrame, moves: DataFrame) -> DataFrame:
-    """The summed chances of walks of any length, doubling the length until longer ones no longer count."""
-    walks, stride = staying, moves
-    while not stride.where(F.col("weight") > _NEGLIGIBLE_CHANCE).isEmpty():
-        walks = _sum(walks, _product(walks, stride))
-        stride = _sum(_product(stride, stride))
-    return walks
-
-
-def _visits_by_inversion(moves: DataFrame, hubs: list[str]) -> DataFrame:
-    place = {hub: index for index, hub in enumerate(hubs)}
-    matrix = np.eye(len(hubs))
-    for origin, target, weight in moves.collect():
-        matrix[place[origin], place[target]] -= weight
-    visits = [(hubs[row], hubs[column], float(value)) for (row, column), value in np.ndenumerate(np.linalg.inv(matrix))]
-    return moves.sparkSession.createDataFrame(visits, "origin string, target string, weight double")
+    origin, target, start, conversion = F.col("origin"), F.col("target"), F.lit(_START), F.lit(_CONVERSION)
+    # Moves that are never made ask for the entries of N that are needed.
+    needed = ((origin, start), (origin, origin), (conversion, origin))
+    mirrors = (F.struct(first.alias("origin"), second.alias("target")) for first, second in needed)
+    asking = chances.select(F.inline(F.array(*mirrors)), F.lit(0.0).alias("weight"))
+    visits = _expected_visits(_summed(chances.where(target != _LOSS), asking), block_states)
+
+    state = F.when(origin == _CONVERSION, target).otherwise(origin)
+    kinds = (target == start, target == origin, origin == conversion)
+    from_start, from_itself, to_conversion = (F.sum(F.when(kind, F.col("visits"))) for kind in kinds)
+    by_source = visits.where(state.startswith(_SOURCE)).groupBy(state.alias("state"))
+    return by_source.agg((from_start / from_itself * to_conversion).alias("lost"))
+
+
+def _summed(*moves: DataFrame) -> DataFrame:
+    return materialize(union_all(*moves).groupBy(*_MOVE).agg(F.sum("weight").alias("weight")))
+
+
+def _expected_visits(moves: DataFrame, block_states: int) -> DataFrame:
+    """Eliminate all sources, then work back to the ``visits`` of every move."""
+    ship_library(moves.sparkSession)
+    passes = []
+    while remaining := moves.where((F.col("origin") == F.col("target")) & F.col("origin").startswith(_SOURCE)).count():
+        with materialized(_next_blocks(moves, block_states, remaining)) as blocks:
+            placed = join_on(moves, blocks.toDF("origin", "origin_block"), ["origin"], "left")
+            placed = materialize(join_on(placed, blocks.toDF("target", "target_block"), ["target"], "left"))
+        block = F.coalesce("origin_block", "target_block")
+        touching = placed.withColumn("block", block).dropna(subset="block")
+        shortcuts = materialize(touching.groupBy("block").applyInPandas(_shortcuts, _SHORTCUT))
+        passes.append((touching, shortcuts))
+        release(moves)
+        moves = _summed(placed.where(block.isNull()), shortcuts)
+
+    # Only the start and the conversion are left, and no walk returns to either.
+    direct = moves.where((F.col("origin") == _START) & (F.col("target") == _CONVERSION))
+    staying = moves.sparkSession.range(1).select(F.explode(F.lit([_START, _CONVERSION])).alias("origin"))
+    solved = [
+        direct.selectExpr("target AS origin", "origin AS target", "weight AS visits"),
+        staying.selectExpr("origin", "origin AS target", "1D AS visits"),
+    ]
+    for touching, shortcuts in reversed(passes):
+        around = join_on(shortcuts.drop("weight"), union_all(*solved), _MOVE)
+        by_block = union_all(touching, around).groupBy("block")
+        solved.append(materialize(by_block.applyInPandas(_visits, "origin string, target string, visits double")))
+    return union_all(*solved)
+
+
+def _next_blocks(moves: DataFrame, block_states: int, remaining: int) -> DataFrame:
+    """Sources to eliminate, each with its block; no move joins two blocks.
+
+    The least connected sources form one block. Sources less connected than all their neighbours fill the others.
+    """
+    ends = moves.where(F.col("origin").startswith(_SOURCE) & F.col("target").startswith(_SOURCE)).select(*_MOVE)
+    links = ends.union(ends.select("target", "origin")).toDF("state", "neighbour")
+    ranks = links.groupBy("neighbour").agg(F.count("*").alias("degree"))
+    ranks = ranks.select("neighbour", F.struct("degree", F.xxhash64("neighbour"), "neighbour").alias("rank"))
+
+    together = ranks.orderBy("rank").limit(block_states).select(F.col("neighbour").alias("state"), F.lit(-1))
+    # Every state is its own neighbour too.
+    least = join_on(links, ranks, ["neighbour"]).groupBy("state").agg(F.min("rank")["neighbour"].alias("least"))
+    apart = least.where("state = least").select("state", F.pmod(F.hash("state"), F.lit(remaining // block_states + 1)))
+    return together.union(apart).toDF("state", "block").groupBy("state").agg(F.min("block").alias("block"))
+
+
+class _Block:
+    """A block's moves as matrices. Its own states come first in the numbering, then their neighbours."""
+
+    def __init__(self, moves: pd.DataFrame):
+        own = pd.Index(moves.origin[moves.origin_block.notna()]).unique()
+        self.states = own.append([pd.Index(moves.origin), pd.Index(moves.target)]).unique()
+        self.size = size = len(own)
+        origins, targets = self.numbers(moves)
+        leaving, entering = np.zeros((size, len(self.states))), np.zeros((len(self.states), size))
+        leaving[origins[origins < size], targets[origins < size]] = moves.weight[origins < size]
+        entering[origins[targets < size], targets[targets < size]] = moves.weight[targets < size]
+
+        # Visits before a walk first leaves the block, where it then goes, and the visits of a walk that steps in.
+        self.within = np.linalg.inv(np.eye(size) - leaving[:, :size])
+        self.exits = self.within @ leaving[:, size:]
+        self.entries = entering[size:] @ self.within
+        self.through = entering[size:] @ self.exits
+
+    def numbers(self, moves: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        return self.states.get_indexer(moves.origin), self.states.get_indexer(moves.target)
+
+
+def _shortcuts(moves: pd.DataFrame) -> pd.DataFrame:
+    """The direct moves that replace the walks through a block, and those that ask for what undoing it needs."""
+    block = _Block(moves)
+    around = block.states[block.size :]
+    origins, targets = np.nonzero((block.through != 0) | (around == _START) | (around == _CONVERSION)[:, None])
+    shortcuts = {"origin": around[origins], "target": around[targets], "weight": block.through[origins, targets]}
+    return pd.DataFrame(shortcuts).assign(block=moves.block.iloc[0])
+
+
+def _visits(rows: pd.DataFrame) -> pd.DataFrame:
+    """The visits of a block's moves, from those of its shortcuts."""
+    moves, shortcuts = rows[rows.visits.isna()], rows[rows.visits.notna()]
+    block = _Block(moves)
+    own, around = slice(block.size), slice(block.size, None)
+    visits = np.zeros((len(block.states), len(block.states)))
+    visits.T[block.numbers(shortcuts)] = shortcuts.visits
+    visits[own, around] = block.exits @ visits[around, around]
+    visits[around, own] = visits[around, around] @ block.entries
+    visits[own, own] = block.within + visits[own, around] @ block.entries
+    return moves[_MOVE].assign(visits=visits.T[block.numbers(moves)])

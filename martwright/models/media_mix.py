@@ -1,238 +1,255 @@
 """A media mix model: what each ad source adds to revenue, without tracking any user.
 
-A country's daily revenue is its own baseline, a growth trend shared by all countries, and for each
-source a multiple of the source's *pressure* there: spend carried over from earlier days, then
-saturated. The form follows Jin and others, "Bayesian methods for media mix modeling with carryover
-and shape effects" (2017), fitted here by penalised least squares. Spark reduces the data to one small
-matrix of products per candidate shape, and the candidate that best predicts the last days from the
-earlier ones is kept.
+A market's daily revenue is its own baseline, a growth trend and a weekly rhythm shared by all markets,
+and for each source a multiple of the source's *pressure* there: spend carried over from earlier days,
+then saturated. The form follows Jin and others, "Bayesian methods for media mix modeling with carryover
+and shape effects" (2017). It is fitted by Spark's distributed ridge regression on sparse rows, for any
+number of sources, and the candidate shape that best predicts the last days from the earlier ones is kept.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import combinations_with_replacement, product
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.money import cents, ratio
-from martwright.functions.times import day_of
-from martwright.operators.joins import join_on
-from martwright.plans.orders import is_approved, usd_or_zero
-from martwright.sources.scratch import materialize
-
-OTHER_SOURCES = "other sources"
+from martwright.operators.joins import join_on, union_all
+from martwright.operators.sequences import fold_along, total
+from martwright.sources.scratch import materialize, release
 
 # The share of a day's effect that remains the next day.
 CARRY_OVERS = (0.0, 0.3, 0.6, 0.8)
 # The spend, in multiples of a typical day's, at which a dollar has half its unsaturated effect.
 HALF_SATURATIONS = (1.0, 3.0, 10.0)
-# How strongly the sources' returns are drawn toward their common mean, which steadies small sources.
-POOLINGS = (0.001, 0.03, 1.0)
+# How strongly the sources' returns are drawn toward their common one, which steadies small sources.
+POOLINGS = (0.001, 1.0)
 # The budgets that may be proposed, as multiples of the present ones; the data says little beyond them.
-BUDGET_LEVELS = tuple(step / 20 for step in range(10, 41))
+LEVEL_STEP = 0.05
+BUDGET_LEVELS = tuple(step * LEVEL_STEP for step in range(10, 41))
 
-_CARRY_DAYS = 14
 _HELD_OUT_SHARE = 0.2
+_RIDGE = 1e-5
+# A candidate's features: the trend, seven weekdays, all pressure together, and then each source's own.
+_TREND, _ALL_SOURCES, _FIRST_SOURCE = 0, 8, 9
 
 
-@dataclass(frozen=True)
-class Fit:
-    """A fitted shape, each source's revenue per dollar of pressure, and how much of the error spend explains."""
+class _Candidate(NamedTuple):
+    """A shape and a pooling. Without a pooling, spend plays no part."""
 
     carry_over: float
     half_saturation: float
-    returns: dict[str, float]
-    held_out_r_squared: float | None
+    pooling: float | None
+
 
+_WITHOUT_SPEND = _Candidate(CARRY_OVERS[0], HALF_SATURATIONS[0], None)
 
-def media_mix(spend: DataFrame, orders: DataFrame, most_sources: int = 30) -> DataFrame:
-    """Each source's incremental revenue, and the split of the same total budget that should earn most.
 
-    ``spend`` has a ``media_source`` and ``spend_usd``. Sources beyond the ``most_sources`` largest are
-    modelled together as one.
+def media_mix(spend: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Each source's incremental revenue, and a split of the same total budget that should earn more.
+
+    ``spend`` has ``market``, ``day``, ``media_source`` and ``spend``; only amounts above 0 count. ``revenue`` has
+    one row for each ``market`` and ``day`` whose ``revenue`` is known, zeros included. A null market or source is
+    one like any other. Budgets move toward the best split only as far as spend explains the held-out days.
     """
-    daily, sources = _daily_spend(spend, most_sources)
-    revenue = materialize(
-        orders.where(is_approved())
-        .groupBy(F.col("order_country").alias("country"), day_of("order_created_at").alias("day"))
-        .agg(F.sum(usd_or_zero()).cast("double").alias("revenue"))
+    revenue = materialize(revenue)
+    carried = materialize(_carried_spend(spend, revenue))
+    sources = materialize(_numbered(carried.select("media_source").distinct()))
+    carried = join_on(carried, sources, ["media_source"])
+    shape, returns, r_squared = _fit(carried, materialize(_observations(revenue)), sources.count())
+
+    fitted = pa.table({"source_number": np.arange(len(returns)), "unsaturated_return": returns})
+    curves = _response_curves(carried, carried.sparkSession.createDataFrame(fitted), shape)
+    return _recommend(materialize(curves), trust=r_squared or 0.0).withColumns(
+        {
+            "carry_over": F.lit(shape.carry_over),
+            "half_saturation": F.lit(shape.half_saturation),
+            "held_out_r_squared": F.lit(r_squared).cast("double"),
+        }
     )
-    carried = materialize(_carried_spend(daily))
-    return _recommend(carried, _fit(carried, revenue, sources))
 
 
-def _daily_spend(spend: DataFrame, most_sources: int) -> tuple[DataFrame, list[str]]:
-    cell = ("media_source", "country", "day")
-    daily = materialize(
-        spend.withColumns({"country": F.col("country_iso_code"), "day": day_of("ad_spend_time")})
-        .where(F.col("spend_usd") > 0)
-        .groupBy(*cell)
-        .agg(F.sum("spend_usd").cast("double").alias("spend"))
+def _carried_spend(spend: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Each source and market on each day of spend or known revenue, with what each carry-over has ``carried``."""
+    series = ["media_source", "market"]
+    daily = spend.where("spend > 0").groupBy(*series, "day").agg(F.sum("spend").cast("double").alias("spend"))
+    # A list has at most one entry per calendar day.
+    spent = daily.groupBy(*series).agg(
+        F.map_from_entries(F.collect_list(F.struct("day", "spend"))).alias("spent"), F.median("spend").alias("typical")
     )
-    largest = daily.dropna(subset="media_source").groupBy("media_source").agg(F.sum("spend").alias("spend"))
-    named = [row.media_source for row in largest.orderBy(F.desc("spend"), "media_source").take(most_sources)]
-    source = F.when(F.col("media_source").isin(named), F.col("media_source")).otherwise(OTHER_SOURCES)
-    pooled = daily.withColumn("media_source", source).groupBy(*cell).agg(F.sum("spend").alias("spend"))
-    return pooled, sorted({*named, OTHER_SOURCES})
+    known = revenue.groupBy("market").agg(F.collect_list("day").alias("known"))
+    days = F.array_sort(F.array_union(F.map_keys("spent"), F.coalesce("known", F.array())))
 
+    def spend_on(day: Column) -> Column:
+        return F.coalesce(F.try_element_at("spent", day), F.lit(0.0))
 
-def _carried_spend(daily: DataFrame) -> DataFrame:
-    """Each source and country on every reported day, with its ``carried`` spend under each carry-over.
+    def carried(carry_over: float) -> Column:
+        def add_day(so_far: Column, step: Column) -> Column:
+            remains = F.coalesce(F.try_element_at(so_far, F.lit(-1)) * F.pow(carry_over, step["gap"]), F.lit(0.0))
+            return F.concat(so_far, F.array(remains + (1 - carry_over) * step["spend"]))
 
-    Days are numbered as they occur, so one stray date doesn't stretch the period over empty years.
-    """
-    series = ["media_source", "country"]
-    days = daily.agg(F.sort_array(F.collect_set("day"))).scalar()
-    typical = daily.groupBy(*series).agg(F.percentile_approx("spend", 0.5).alias("typical_spend"))
-    calendar = typical.withColumn("days", days).select(
-        *typical.columns, F.size("days").alias("day_count"), F.posexplode("days").alias("day_number", "day")
-    )
-    recent_days = Window.partitionBy(*series).orderBy("day").rowsBetween(1 - _CARRY_DAYS, 0)
-
-    carry_over = F.col("carry_over")
-    remains = F.transform("recent", lambda spend, age: spend * F.pow(carry_over, age))
-    carried = F.aggregate(remains, F.lit(0.0), lambda so_far, spend: so_far + spend)
-    return (
-        join_on(calendar, daily, [*series, "day"], "left")
-        .fillna(0.0, ["spend"])
-        .withColumn("recent", F.reverse(F.collect_list("spend").over(recent_days)))
-        .withColumn("carry_over", F.explode(F.lit(list(CARRY_OVERS))))
-        .withColumn("carried", carried * (1 - carry_over) / (1 - F.pow(carry_over, _CARRY_DAYS)))
-        .withColumn("is_held_out", F.col("day_number") >= F.col("day_count") * (1 - _HELD_OUT_SHARE))
-        .drop("day_count", "recent")
-    )
+        return F.aggregate("steps", F.array().cast("array<double>"), add_day)
+
+    def step(day: Column, index: Column) -> Column:
+        gap = F.datediff(day, F.get("days", index - 1))
+        return F.struct(day.alias("day"), gap.alias("gap"), spend_on(day).alias("spend"))
+
+    stepped = join_on(spent, known, ["market"], "left").withColumn("days", days)
+    stepped = stepped.withColumn("steps", F.transform("days", step))
+    carries = {f"carried_{number}": carried(carry_over) for number, carry_over in enumerate(CARRY_OVERS)}
+    by_day = stepped.withColumns(carries).select(*series, "typical", F.inline(F.arrays_zip("steps", *carries)))
+    return by_day.select(*series, "typical", "steps.day", "steps.spend", F.array(*carries).alias("carried"))
 
 
-def _pressure(carried: Column, half_saturation: Column | float) -> Column:
-    return carried / (1 + carried / (half_saturation * F.col("typical_spend")))
+def _numbered(sources: DataFrame) -> DataFrame:
+    hashed = sources.withColumn("draw", F.hash("media_source"))
+    before = {"source_number": total(F.lit(1))}
+    counted = fold_along(hashed, [], ["draw", "media_source"], F.shiftright("draw", 20), before)
+    return counted.fillna(0, ["source_number"]).drop("draw")
 
 
-def _products(carried: DataFrame, revenue: DataFrame, sources: Sequence[str]) -> dict[tuple, np.ndarray]:
-    """For each shape and part of the period, the summed products of the pressures, the trend and the revenue.
+def _observations(revenue: DataFrame) -> DataFrame:
+    """Revenue and trend relative to their market's means on the training days, which removes the baselines.
 
-    Values are taken relative to their country's mean on the training days, which removes the baselines.
-    Noise grows with a country's revenue, so its days weigh less accordingly. A day without orders
-    in any country lies outside the recorded period and is left out.
+    Noise grows with a market's revenue, so its days get a smaller ``scale`` accordingly.
     """
-    shape = ["carry_over", "half_saturation"]
-    pressure = _pressure(F.col("carried"), F.col("half_saturation"))
-    columns = {f"pressure_{index}": F.col("media_source") == source for index, source in enumerate(sources)}
-    panel = (
-        carried.dropna(subset="country")
-        .join(revenue.select("day").distinct(), "day", "left_semi")
-        .withColumn("half_saturation", F.explode(F.lit(list(HALF_SATURATIONS))))
-        .groupBy(*shape, "country", "day", "day_number", "is_held_out")
-        .agg(*(F.sum(F.when(is_source, pressure).otherwise(0.0)).alias(name) for name, is_source in columns.items()))
-        .join(revenue, ["country", "day"], "left")
-        .fillna(0.0, ["revenue"])
+    number = F.unix_date("day")
+    last_training_day = revenue.select("day").distinct().agg(F.percentile(number, 1 - _HELD_OUT_SHARE)).scalar()
+    dated = revenue.withColumn("is_held_out", number > last_training_day)
+    level = F.avg(F.abs("revenue")).over(Window.partitionBy("market"))
+    scale = 1 / F.sqrt(F.greatest(level, revenue.agg(F.avg(F.abs("revenue")) / 10).scalar(), F.lit(0.01)))
+    return dated.select(
+        "market",
+        "day",
+        "is_held_out",
+        scale.alias("scale"),
+        (scale * level).alias("level"),
+        (scale * _centred(F.col("revenue"), "market")).alias("label"),
+        (scale * level * _centred(number, "market")).alias("trend"),
     )
 
-    def baseline(name: str) -> Column:
-        return F.avg(F.when(~F.col("is_held_out"), F.col(name))).over(Window.partitionBy(*shape, "country"))
 
-    names = [*columns, "trend", "revenue"]
-    noise = F.sqrt(baseline("revenue"))
-    growing = panel.withColumn("trend", F.col("day_number") * baseline("revenue"))
-    centred = growing.withColumns({name: ratio(F.col(name) - baseline(name), noise) for name in names})
-    sums = (F.expr(f"sum({left} * {right})") for left, right in combinations_with_replacement(names, 2))
-    products = {}
-    for *key, upper in centred.dropna().groupBy(*shape, "is_held_out").agg(F.array(*sums).alias("upper")).collect():
-        matrix = np.zeros((len(names), len(names)))
-        matrix[np.triu_indices(len(names))] = upper
-        products[tuple(key)] = matrix + np.triu(matrix, 1).T
-    return products
+def _centred(value: Column, *series: str) -> Column:
+    """The value less its mean on the series' training days, or on all its days if it has none."""
+    days = Window.partitionBy(*series)
+    return value - F.coalesce(F.avg(F.when(~F.col("is_held_out"), value)).over(days), F.avg(value).over(days))
 
 
-def _fit(carried: DataFrame, revenue: DataFrame, sources: Sequence[str]) -> Fit:
-    products = defaultdict(lambda: np.zeros((len(sources) + 2, len(sources) + 2)), _products(carried, revenue, sources))
+def _pressure(shape: _Candidate, level: float = 1.0) -> Column:
+    carried = F.col("carried")[CARRY_OVERS.index(shape.carry_over)] * level
+    return carried / (1 + carried / (shape.half_saturation * F.col("typical")))
 
-    def parts(carry_over: float, half_saturation: float) -> list[np.ndarray]:
-        return [products[carry_over, half_saturation, is_held_out] for is_held_out in (False, True)]
 
-    error, *shape, pooling = min(
-        (_held_out_error(*parts(*shape), pooling), *shape, pooling)
-        for *shape, pooling in product(CARRY_OVERS, HALF_SATURATIONS, POOLINGS)
+def _fit(carried: DataFrame, observed: DataFrame, sources: int) -> tuple[_Candidate, np.ndarray, float | None]:
+    """The best candidate, each source's revenue per dollar of pressure, and the held-out error that spend explains."""
+    needed = ("is_held_out", "NOT is_held_out AND label <> 0")
+    if not sources or any(observed.where(days).isEmpty() for days in needed):
+        return _WITHOUT_SPEND, np.zeros(sources), None
+    candidates = [_WITHOUT_SPEND, *map(_Candidate._make, product(CARRY_OVERS, HALF_SATURATIONS, POOLINGS))]
+    rows = _sparse_rows(carried, observed, candidates, sources)
+    # Candidates have separate features, so one fit serves them all.
+    predicted = _regression(rows.where("NOT is_held_out")).transform(rows.where("is_held_out"))
+    errors = dict(predicted.groupBy("candidate").agg(F.sum(F.pow(F.col("label") - F.col("prediction"), 2))).collect())
+    best = min(sorted(errors), key=errors.get)
+
+    on_all_days = _regression(rows.where(F.col("candidate") == best))
+    weights = on_all_days.coefficients.toArray().reshape(len(candidates), -1)[best]
+    release(rows)
+    returns = weights[_ALL_SOURCES] + _own_scale(candidates[best]) * weights[_FIRST_SOURCE:]
+    return candidates[best], np.maximum(returns, 0), 1 - errors[best] / errors[0] if errors[0] else None
+
+
+def _own_scale(candidate: _Candidate) -> float:
+    """The ridge is the same for all features, so a source's own is shrunk to make its weight cost more."""
+    return (_RIDGE / candidate.pooling) ** 0.5 if candidate.pooling else 0.0
+
+
+def _sparse_rows(carried: DataFrame, observed: DataFrame, candidates: Sequence[_Candidate], sources: int) -> DataFrame:
+    """One row per observation and ``candidate``, with ``features`` only for the sources that its market buys."""
+    values = (
+        F.col("scale") * _centred(_pressure(each), "market", "source_number") if each.pooling else F.lit(0.0)
+        for each in candidates
+    )
+    pressures = (
+        join_on(carried, observed, ["market", "day"])
+        .withColumn("values", F.array(*values))
+        .groupBy("market", "day")
+        .agg(F.array_sort(F.collect_list(F.struct("source_number", "values"))).alias("bought"))
     )
-    error_without_spend = _held_out_error(*(part[-2:, -2:] for part in parts(*shape)), pooling)
-    returns = _coefficients(sum(parts(*shape)), pooling)
-    r_squared = 1 - error / error_without_spend if error_without_spend else None
-    return Fit(*shape, dict(zip(sources, returns.tolist())), r_squared)
-
-
-def _held_out_error(training: np.ndarray, held_out: np.ndarray, pooling: float) -> float:
-    residual = np.append(-_coefficients(training, pooling), 1)
-    return float(residual @ held_out @ residual)
-
-
-def _coefficients(products: np.ndarray, pooling: float, sweeps: int = 200) -> np.ndarray:
-    """The sources' returns, none below zero, and then the trend; by coordinate descent on the summed products."""
-    gram, moments = products[:-1, :-1].copy(), products[:-1, -1]
-    sources = len(gram) - 1
-    if sources:
-        gram[:-1, :-1] += pooling * gram.diagonal()[:-1].mean() * (np.eye(sources) - 1 / sources)
-    coefficients = np.zeros(len(gram))
-    for _, index in product(range(sweeps), np.flatnonzero(gram.diagonal())):
-        best = coefficients[index] + (moments[index] - gram[index] @ coefficients) / gram[index, index]
-        coefficients[index] = max(best, 0.0) if index < sources else best
-    return coefficients
-
-
-def _recommend(carried: DataFrame, fit: Fit) -> DataFrame:
-    """Read each source's response curve off the fit, and move budget to where the curves are steepest."""
-    unsaturated_return = _by_source(fit.returns)
-    responses = (
-        F.sum(unsaturated_return * _pressure(F.col("carried") * level, fit.half_saturation)) for level in BUDGET_LEVELS
+    rows = join_on(observed, pressures, ["market", "day"], "left").withColumn("bought", F.coalesce("bought", F.array()))
+    rows = rows.select("*", F.posexplode(F.lit(list(map(_own_scale, candidates)))).alias("candidate", "own_scale"))
+
+    own = F.transform("bought", lambda source: source["values"][F.col("candidate")])
+    shared = F.array("trend", "level", F.aggregate(own, F.lit(0.0), lambda so_far, value: so_far + value))
+    places = F.concat(
+        F.array(F.lit(_TREND), F.dayofweek("day"), F.lit(_ALL_SOURCES)),
+        F.transform("bought", lambda source: source["source_number"].cast("int") + _FIRST_SOURCE),
     )
-    curves = (
-        carried.where(F.col("carry_over") == fit.carry_over)
-        .groupBy("media_source")
-        .agg(F.sum("spend").alias("spend"), F.array(*responses).alias("revenues"))
+    width = _FIRST_SOURCE + sources
+    vector = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(width * len(candidates)).alias("size"),
+        F.transform(places, lambda place: F.col("candidate") * width + place).alias("indices"),
+        F.concat(shared, F.transform(own, lambda value: value * F.col("own_scale"))).alias("values"),
     )
-    by_source = {source: (spend, revenues) for source, spend, revenues in curves.collect()}
-    proposed = _split_budget(by_source)
-    expected = {
-        source: float(np.interp(proposed[source] / spend, BUDGET_LEVELS, revenues))
-        for source, (spend, revenues) in by_source.items()
-    }
-    now = BUDGET_LEVELS.index(1.0)
-    revenues = F.col("revenues")
-    next_dollars = F.col("spend") * (BUDGET_LEVELS[now + 1] - 1)
-    return curves.select(
+    energy = F.aggregate(own, F.lit(0.0), lambda so_far, value: so_far + value * value) / sources
+    stored = rows.select("candidate", "is_held_out", "label", energy.alias("energy"), vector.alias("features"))
+    # This struct is how Spark stores a sparse vector, so it can be read back as one.
+    return materialize(stored, read_as=stored.drop("features").schema.add("features", VectorUDT()))
+
+
+def _regression(rows: DataFrame) -> LinearRegressionModel:
+    """Least squares with a ridge that is relative to the squared pressure of an average source."""
+    energy, candidates, spread = rows.agg(F.avg("energy"), F.count_distinct("candidate"), F.stddev("label")).first()
+    # Spark divides the ridge by the labels' spread.
+    ridge = _RIDGE * energy / candidates * spread
+    return LinearRegression(solver="l-bfgs", regParam=ridge, fitIntercept=False, standardization=False).fit(rows)
+
+
+def _response_curves(carried: DataFrame, returns: DataFrame, shape: _Candidate) -> DataFrame:
+    """Each source's ``spend``, and its ``revenues`` at each of the budget levels."""
+    pressures = F.array(*(F.sum(_pressure(shape, level)) for level in BUDGET_LEVELS))
+    by_source = carried.groupBy("media_source", "source_number")
+    curves = by_source.agg(F.sum("spend").alias("spend"), pressures.alias("sums"))
+    revenues = F.transform("sums", lambda pressure: pressure * F.col("unsaturated_return"))
+    return curves.join(returns, "source_number").select("media_source", "spend", revenues.alias("revenues"))
+
+
+def _recommend(curves: DataFrame, trust: float) -> DataFrame:
+    spend, revenues, now = F.col("spend"), F.col("revenues"), BUDGET_LEVELS.index(1.0)
+    proposed = spend + trust * (F.col("best_spend") - spend)
+    place = (proposed / spend - BUDGET_LEVELS[0]) / LEVEL_STEP
+    below = F.least(place.cast("int"), F.lit(len(BUDGET_LEVELS) - 2))
+    expected = revenues[below] + (place - below) * (revenues[below + 1] - revenues[below])
+    return join_on(curves, _best_budgets(curves), ["media_source"]).select(
         "media_source",
-        cents("spend").alias("spend_usd"),
+        cents(spend).alias("spend_usd"),
         cents(revenues[now]).alias("incremental_usd"),
-        ratio(revenues[now], "spend").alias("roas"),
-        ratio(revenues[now + 1] - revenues[now], next_dollars).alias("marginal_roas"),
-        cents(_by_source(proposed)).alias("proposed_spend_usd"),
-        ratio(_by_source(proposed), F.lit(sum(proposed.values()))).alias("proposed_share"),
-        cents(_by_source(expected)).alias("proposed_incremental_usd"),
-        F.lit(fit.carry_over).alias("carry_over"),
-        F.lit(fit.half_saturation).alias("half_saturation"),
-        F.lit(fit.held_out_r_squared).cast("double").alias("held_out_r_squared"),
+        ratio(revenues[now], spend).alias("roas"),
+        ratio(revenues[now + 1] - revenues[now], spend * LEVEL_STEP).alias("marginal_roas"),
+        cents(proposed).alias("proposed_spend_usd"),
+        ratio(proposed, curves.agg(F.sum("spend")).scalar()).alias("proposed_share"),
+        cents(expected).alias("proposed_incremental_usd"),
     )
 
 
-def _by_source(values: dict[str, float]) -> Column:
-    choices = (F.when(F.col("media_source") == source, value) for source, value in values.items())
-    return F.coalesce(*choices, F.lit(0.0))
-
-
-def _split_budget(curves: dict[str, tuple[float, list[float]]]) -> dict[str, float]:
+def _best_budgets(curves: DataFrame) -> DataFrame:
     """From the lowest level up, fund the steps with the best return first; for concave curves that is optimal.
 
     Among equally good steps the lower levels go first, so no budget is moved without a reason.
     """
-    steps = [
-        ((revenues[index] - revenues[index + 1]) / (spend * width), index, source, spend * width)
-        for source, (spend, revenues) in curves.items()
-        for index, width in enumerate(np.diff(BUDGET_LEVELS).tolist())
-    ]
-    budgets = {source: spend * BUDGET_LEVELS[0] for source, (spend, _) in curves.items()}
-    free = sum(spend for spend, _ in curves.values()) - sum(budgets.values())
-    for *_, source, cost in sorted(steps):
-        budgets[source] += min(cost, free)
-        free -= min(cost, free)
-    return budgets
+    cost, level = F.col("spend") * LEVEL_STEP, F.col("level")
+    steps = curves.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(len(BUDGET_LEVELS) - 1))))
+    steps = steps.withColumn("loss", (F.col("revenues")[level - 1] - F.col("revenues")[level]) / cost).drop("revenues")
+    bucket = F.floor(1000 * F.atan("loss"))
+    queued = fold_along(steps, [], ["loss", "level", "media_source"], bucket, before={"ahead": total(cost)})
+
+    free = curves.agg(F.sum("spend") * (1 - BUDGET_LEVELS[0])).scalar()
+    funded = F.least(cost, F.greatest(free - F.coalesce("ahead", F.lit(0.0)), F.lit(0.0)))
+    best = F.max("spend") * BUDGET_LEVELS[0] + F.sum("funded")
+    return queued.withColumn("funded", funded).groupBy("media_source").agg(best.alias("best_spend"))

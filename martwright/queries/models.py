@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.jobs.stored_marts import open_marts
 from martwright.models import ad_performance, markov, scoring
 from martwright.models.media_mix import media_mix
+from martwright.plans.markets import country_markets, trial_markets
 from martwright.queries import marketing
 from martwright.reports.campaigns import with_spend_usd
 from martwright.reports.journeys import journey_steps
+from martwright.sources.inputs import Inputs
 
 
 def markov_attribution(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -52,4 +54,10 @@ def spend_elasticity(spark: SparkSession, folder: str, warehouse: str | None = N
 def media_mix_model(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Estimate each ad source's incremental revenue, with carry-over and saturation, and propose a budget split."""
     marts = open_marts(spark, folder, warehouse)
-    return media_mix(with_spend_usd(marts.ad_spend(), marts.rates), marts.marketing_orders())
+    return media_mix(*country_markets(with_spend_usd(marts.ad_spend(), marts.rates), marts.marketing_orders()))
+
+
+def budget_trial_media_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the media mix model to the regional budget trials, in which each source's spend varies by itself."""
+    read = Inputs(spark, folder).read
+    return media_mix(*trial_markets(read("market_spend"), read("market_revenue")))

@@ -10,7 +10,7 @@ from martwright.functions.parsing import read_epoch
 from martwright.functions.times import within
 from martwright.sources.schemas import INPUT_SCHEMAS
 
-# The column that tells when a row reached us. The two lookup tables have none.
+# The column that tells when a row reached us. The other inputs have none.
 _ARRIVAL_COLUMNS = {
     "feed_ad_reports": "pulled_at",
     "video_ad_reports": "pulled_at",

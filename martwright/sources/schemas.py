@@ -91,4 +91,7 @@ INPUT_SCHEMAS = {
     "payment_reports": "merchant string, report_type string, payload string, pulled_at timestamp_ntz",
     "fx_quotes": "currency string, exchangedate string, rate double, fetched_at timestamp_ntz",
     "ref_mappings": "entry_id bigint, kind string, term string, meaning string",
+    "market_spend": "market_id bigint, spend_date string, media_source string, spend_usd string",
+    "market_revenue": "market_id bigint, revenue_date string, country string, revenue_usd string",
+    "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string",
 }

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from martwright.sources.files import drop_session_folder, make_session_folder
 
@@ -32,16 +33,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Compute a frame once, into shared Parquet files, and continue from those.
 
     This cuts the lineage, survives the loss of any executor, and gives later steps a known size and
-    the freedom to read only the columns they need.
+    the freedom to read only the columns they need. ``read_as`` may give another schema for the same files.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
     rows.write.mode("append").parquet(path)
-    stored = spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(read_as or rows.schema).parquet(path)
     _FOLDERS_OF_FRAMES[stored] = path
     return stored
 
