@@ -6,13 +6,15 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from martwright.jobs.erasure import erase_deleted_users
 from martwright.jobs.refresh import refresh, row_counts
-from martwright.jobs.users import extract_database, load_staged_versions
+from martwright.jobs.touches import TARGET_FILE_BYTES
+from martwright.jobs.users import ingest_table
 from martwright.jobs.warehouse import Warehouse
 from martwright.plans.marts import Marts
 from martwright.queries.catalog import QUERIES
@@ -31,6 +33,8 @@ _STREAMS = {
     "refund_matches": orders.stream_refund_matches,
 }
 _STREAMS_WITH_LOOKUPS = {"visit_fact": touches.stream_visit_fact, "orders": orders.stream_orders}
+_APPENDED_TABLES = ("fact_user_log", "bronze_touch_log", "fact_subscription_order", "fact_marketing_order")
+_QUERY_OPTIONS = ("warehouse", "settings", "run_times", "as_of", "since", "score_from")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -58,9 +62,19 @@ def _parser() -> argparse.ArgumentParser:
 
     command = commands.add_parser("refresh", parents=[timed], help="load raw inputs through to the gold tables")
     command.add_argument("--inputs", required=True, help="the folder of raw inputs")
+    command.add_argument("--stored-rates", action="store_true", help="read no quotes; book at the rates already stored")
     command.set_defaults(run=_refresh)
 
-    command = commands.add_parser("extract", parents=[timed], help="load the product database's users into bronze")
+    command = commands.add_parser("erase", parents=[writing], help="erase deleted users from bronze and gold")
+    command.add_argument("--inputs", required=True, help="the folder of raw inputs, which tells who is deleted")
+    command.set_defaults(run=_erase)
+
+    command = commands.add_parser("compact", parents=[writing], help="merge a table's small files")
+    command.add_argument("table", choices=_APPENDED_TABLES)
+    command.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="the size of a merged file")
+    command.set_defaults(run=_compact)
+
+    command = commands.add_parser("extract", parents=[timed], help="load the product database's tables into bronze")
     command.add_argument("--connection", type=Path, required=True, help="a JSON file with the JDBC url and options")
     command.set_defaults(run=_extract)
 
@@ -70,12 +84,18 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--inputs", help="the folder of raw inputs, for the streams that need its lookups")
     command.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
     command.add_argument("--partitions", type=int, help="partitions of the stream's state; by default one per core")
+    command.add_argument("--every", help="keep running, and look for new files this often, as in '1 minute'")
     command.set_defaults(run=_stream)
 
     command = commands.add_parser("query", help="run a ready-made query")
     command.add_argument("name", choices=QUERIES, metavar="name")
     command.add_argument("--inputs", required=True, help="the folder of raw inputs")
     command.add_argument("--warehouse", help="answer a report from this warehouse's stored tables")
+    command.add_argument("--settings", type=Settings.from_file, help="a JSON file of settings")
+    command.add_argument("--run-times", type=_utc_time, nargs="+", help="when a load's successive runs take place")
+    command.add_argument("--as-of", type=date.fromisoformat, help="the day from which look-backs count")
+    command.add_argument("--since", type=date.fromisoformat, help="the first day to cover")
+    command.add_argument("--score-from", type=date.fromisoformat, help="the first day that a model scores")
     command.add_argument("--output", help="a new folder for the result as Parquet; without it, some rows are shown")
     command.set_defaults(run=_query)
     return parser
@@ -87,22 +107,36 @@ def _utc_time(text: str) -> datetime:
 
 
 def _run_settings(options: argparse.Namespace) -> Settings:
-    return replace(options.settings, lookbacks=Lookbacks.unlimited()) if options.full else options.settings
+    if not options.full:
+        return options.settings
+    tables = tuple(replace(layout, lookback=None) for layout in options.settings.further_tables)
+    return replace(options.settings, lookbacks=Lookbacks.unlimited(), further_tables=tables)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse = refresh(spark, options.inputs, options.warehouse, options.run_time, _run_settings(options))
+    settings, load_rates = _run_settings(options), not options.stored_rates
+    warehouse = refresh(spark, options.inputs, options.warehouse, options.run_time, settings, load_rates=load_rates)
     row_counts(warehouse).orderBy("layer", "table_name").show(truncate=False)
 
 
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    counts = erase_deleted_users(spark, options.inputs, options.warehouse, options.settings)
+    counts.orderBy("table_name").show(truncate=False)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    table = getattr(Warehouse(spark, options.warehouse, options.settings), options.table)
+    print(f"Merged the files of {len(table.compact(options.target_bytes))} partitions")
+
+
 def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = _run_settings(options)
     warehouse = Warehouse(spark, options.warehouse, settings)
     connection = json.loads(options.connection.read_text(encoding="utf-8"))
-    since = settings.lookbacks.users.first_day(options.run_time.date())
-    extract_database(warehouse, Database(spark, connection.pop("url"), connection), since, options.run_time)
-    for layout in settings.extracts:
-        load_staged_versions(warehouse, layout)
+    database = Database(spark, connection.pop("url"), connection)
+    for layout in (*settings.extracts, *settings.further_tables):
+        since = settings.lookback_of(layout).first_day(options.run_time.date())
+        ingest_table(warehouse, database.read(layout), layout, since, options.run_time)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -114,15 +148,15 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         streams = _STREAMS_WITH_LOOKUPS[options.name](inbox, warehouse, Marts.of(spark, options.inputs))
     else:
         raise SystemExit(f"The stream {options.name} needs --inputs for its lookups")
-    catch_up(spark, streams, options.partitions)
+    catch_up(spark, streams, options.partitions, options.every)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = QUERIES[options.name]
-    stored = {"warehouse": options.warehouse} if options.warehouse else {}
-    if not stored.keys() <= inspect.signature(query).parameters.keys():
-        raise SystemExit(f"The query {options.name} works on raw inputs and takes no --warehouse")
-    result = query(spark, options.inputs, **stored)
+    given = {name: value for name in _QUERY_OPTIONS if (value := getattr(options, name))}
+    if unfit := sorted(given.keys() - inspect.signature(query).parameters.keys()):
+        raise SystemExit(f"The query {options.name} takes no --{unfit[0].replace('_', '-')}")
+    result = query(spark, options.inputs, **given)
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -14,6 +14,7 @@ from martwright.plans import ads, touches
 from martwright.plans.marts import Marts
 from martwright.plans.order_events import CHANNELS
 from martwright.plans.rates import Rates
+from martwright.settings import Settings
 from martwright.sources.inputs import Inputs
 
 
@@ -59,7 +60,11 @@ class StoredMarts(Marts):
         return self.warehouse.fact_user_log.read()
 
 
-def open_marts(spark: SparkSession, input_folder: str, warehouse_folder: str | None = None) -> Marts:
+def open_marts(
+    spark: SparkSession, input_folder: str, warehouse_folder: str | None = None, settings: Settings = Settings()
+) -> Marts:
     """The stored tables of a warehouse if one is named, else views of the raw inputs."""
     inputs = Inputs(spark, input_folder)
-    return StoredMarts(inputs, Warehouse(spark, warehouse_folder)) if warehouse_folder else Marts(inputs)
+    if warehouse_folder:
+        return StoredMarts(inputs, Warehouse(spark, warehouse_folder, settings))
+    return Marts(inputs, settings)

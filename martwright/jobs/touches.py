@@ -10,6 +10,10 @@ from martwright.jobs.parallel import run_together
 from martwright.jobs.warehouse import Warehouse
 from martwright.operators.documents import serialize_nested
 from martwright.plans import touches
+from martwright.sources.scratch import materialize
+from martwright.sources.tables import Table
+
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def archive_events(warehouse: Warehouse, events: DataFrame) -> None:
@@ -48,3 +52,22 @@ def load_visit_fact(warehouse: Warehouse, silver: DataFrame, run_time: datetime)
     """Append the unseen visits among stored, classified touches. Only the days they fall on are searched."""
     batch = touches.visits(silver).withColumn("insertion_time", instant(run_time))
     warehouse.fact_user_log.append_unseen(batch, touches.VISIT_KEY, staged=silver)
+
+
+def compact_visits(fact: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Merge a stored visit fact's small files, and give each day's visits and its files before and after."""
+
+    def files(name: str) -> DataFrame:
+        return fact.file_counts().select(day_of("partition"), F.col("files").cast("int")).toDF("event_date", name)
+
+    fact.recover()
+    before = materialize(files("files_before"))
+    fact.compact(target_bytes)
+    days = fact.read().groupBy(day_of("event_time").alias("event_date"))
+    contents = days.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("user_id").alias("user_count"),
+        F.min("event_time").alias("first_event_time"),
+        F.max("event_time").alias("last_event_time"),
+    )
+    return contents.join(before, "event_date").join(files("files_after"), "event_date")

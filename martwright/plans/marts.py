@@ -27,9 +27,9 @@ class Marts:
         self.settings = settings
 
     @classmethod
-    def of(cls, spark: SparkSession, folder: str) -> "Marts":
-        """The views of an input folder under the default settings."""
-        return cls(Inputs(spark, folder))
+    def of(cls, spark: SparkSession, folder: str, settings: Settings = Settings()) -> "Marts":
+        """The views of an input folder."""
+        return cls(Inputs(spark, folder), settings)
 
     @cached_property
     def mappings(self) -> Mappings:

@@ -60,6 +60,7 @@ _CANDIDATE_TYPES = {
     "user_id": "string",
     "subscription_id": "string",
     "product_renewal_number": "int",
+    "period_days": "int",
 }
 
 GATEWAY_ORDER = """struct<
@@ -90,7 +91,7 @@ def subscription_lines(events: DataFrame) -> DataFrame:
     parsed = parse_objects(
         events,
         subscription_json="struct<id string, payment_type string>",
-        product_json="struct<name string, currency string>",
+        product_json="struct<name string, currency string, period_days variant>",
         customer_json="struct<customer_account_id string>",
         invoices_json=_INVOICES,
     )
@@ -109,6 +110,7 @@ def subscription_lines(events: DataFrame) -> DataFrame:
         empty_as_null("product_json.name").alias("product_name"),
         empty_as_null("product_json.currency").alias("currency"),
         empty_as_null("customer_json.customer_account_id").alias("customer_account_id"),
+        json_whole("product_json.period_days", "int").alias("period_days"),
     )
 
 

@@ -5,13 +5,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.functions.times import within
 from martwright.jobs.ads import AdPlatform, feed_platform, load_ad_dimension, load_spend_fact, video_platform
 from martwright.jobs.warehouse import Warehouse
 from martwright.plans.ads import text_keys
 from martwright.plans.campaigns import with_campaign_attributes
 from martwright.plans.marts import Marts
 from martwright.queries.backfill import FILL_AND_INCREMENT, RUN_TIMES, RunTimes, new_warehouse, runs
+from martwright.settings import Settings
 from martwright.sources.inputs import Inputs
 
 
@@ -21,11 +21,13 @@ def _landed(spark: SparkSession, folder: str, platform_of: Callable[[Warehouse],
     return platform
 
 
-def _loaded(spark: SparkSession, folder: str, platform_of: Callable[[Warehouse], AdPlatform]) -> DataFrame:
+def _loaded(
+    spark: SparkSession, folder: str, platform_of: Callable[[Warehouse], AdPlatform], run_times: RunTimes
+) -> DataFrame:
     platform = _landed(spark, folder, platform_of)
-    landed = platform.landed()
-    for run in runs(spark, folder, FILL_AND_INCREMENT):
-        platform.load(landed.where(within("pulled_at", run.previous_time, run.cutoff)))
+    for run in runs(spark, folder, run_times):
+        pulls = run.marts.inputs.read(platform.input_name, run.previous_time)
+        platform.load(platform.days_reported(pulls, run.marts.mappings), run.previous_time, run.cutoff)
     return platform.bronze.read().drop("pulled_at")
 
 
@@ -39,14 +41,14 @@ def video_report_landing(spark: SparkSession, folder: str) -> DataFrame:
     return _landed(spark, folder, video_platform).landed()
 
 
-def bronze_feed_ad_spend(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_feed_ad_spend(spark: SparkSession, folder: str, run_times: RunTimes = FILL_AND_INCREMENT) -> DataFrame:
     """Load landed feed reports into bronze, each pull replacing earlier figures of its ads, days and countries."""
-    return _loaded(spark, folder, feed_platform)
+    return _loaded(spark, folder, feed_platform, run_times)
 
 
-def bronze_video_ad_spend(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_video_ad_spend(spark: SparkSession, folder: str, run_times: RunTimes = FILL_AND_INCREMENT) -> DataFrame:
     """Load landed video reports into bronze, each pull replacing earlier figures of its ads, days and countries."""
-    return _loaded(spark, folder, video_platform)
+    return _loaded(spark, folder, video_platform, run_times)
 
 
 def ad_cost_log(
@@ -70,11 +72,13 @@ def unique_ads(spark: SparkSession, folder: str) -> DataFrame:
     return new_warehouse(spark).unique_ads.rebuild(Marts.of(spark, folder).unique_ads())
 
 
-def dim_ad(spark: SparkSession, folder: str, run_times: RunTimes = RUN_TIMES) -> DataFrame:
+def dim_ad(
+    spark: SparkSession, folder: str, run_times: RunTimes = RUN_TIMES, settings: Settings = Settings()
+) -> DataFrame:
     """Fill the ad dimension in three runs, keeping every version of an ad's description."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, settings)
     for run in runs(spark, folder, run_times):
-        described = run.marts.unique_ads(run.start_day(warehouse.settings.lookbacks.ads))
+        described = run.marts.unique_ads(run.start_day(settings.lookbacks.ads))
         load_ad_dimension(warehouse, warehouse.unique_ads.rebuild(described), run.time)
     return warehouse.dim_ad.read().drop("version")
 
@@ -84,11 +88,13 @@ def ad_spend_enriched(spark: SparkSession, folder: str) -> DataFrame:
     return new_warehouse(spark).ad_spend.rebuild(Marts.of(spark, folder).ad_spend())
 
 
-def fact_ad_spend(spark: SparkSession, folder: str, run_times: RunTimes = RUN_TIMES) -> DataFrame:
+def fact_ad_spend(
+    spark: SparkSession, folder: str, run_times: RunTimes = RUN_TIMES, settings: Settings = Settings()
+) -> DataFrame:
     """Fill the spend fact in three runs, each upserting the days within its look-back."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, settings)
     for run in runs(spark, folder, run_times):
-        load_spend_fact(warehouse, run.marts.ad_spend(run.start_day(warehouse.settings.lookbacks.ads)), run.time)
+        load_spend_fact(warehouse, run.marts.ad_spend(run.start_day(settings.lookbacks.ads)), run.time)
     return warehouse.fact_ad_spend.read()
 
 

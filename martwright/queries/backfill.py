@@ -6,11 +6,14 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from martwright.functions.times import within
+from martwright.jobs.touches import load_visit_fact
 from martwright.jobs.warehouse import Warehouse
 from martwright.plans.marts import Marts
-from martwright.settings import Lookback
+from martwright.settings import Lookback, Settings
 from martwright.sources.inputs import Inputs
 from martwright.sources.scratch import scratch_folder
+from martwright.sources.tables import Table
 
 RunTimes = Sequence[datetime]
 
@@ -38,13 +41,23 @@ class Run(NamedTuple):
         return lookback.first_day(self.previous_time)
 
 
-def runs(spark: SparkSession, folder: str, times: RunTimes) -> Iterator[Run]:
+def runs(spark: SparkSession, folder: str, times: RunTimes, settings: Settings = Settings()) -> Iterator[Run]:
     """Runs at the given times. Each sees what arrived before it, and the last sees everything."""
     for index, time in enumerate(times):
         cutoff = None if time == times[-1] else time
-        yield Run(index + 1, time, times[index - 1] if index else None, Marts(Inputs(spark, folder, cutoff)))
+        yield Run(index + 1, time, times[index - 1] if index else None, Marts(Inputs(spark, folder, cutoff), settings))
 
 
-def new_warehouse(spark: SparkSession) -> Warehouse:
+def new_warehouse(spark: SparkSession, settings: Settings = Settings()) -> Warehouse:
     """An empty warehouse that lasts as long as the Spark application."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse"))
+    return Warehouse(spark, scratch_folder(spark, "warehouse"), settings)
+
+
+def stored_visits(spark: SparkSession, folder: str, times: RunTimes) -> Table:
+    """The visit fact of a new warehouse, filled in one load per run, by time of arrival."""
+    warehouse = new_warehouse(spark)
+    classified = warehouse.classified_touches.rebuild(Marts.of(spark, folder).classified_touches(countable=False))
+    for run in runs(spark, folder, times):
+        arrived = within("event_created_at", run.previous_time, run.cutoff)
+        load_visit_fact(warehouse, classified.where(arrived), run.time)
+    return warehouse.fact_user_log

@@ -15,10 +15,11 @@ from martwright.queries import (
     revenue,
     streams,
     touches,
+    upkeep,
     users,
 )
 
-_MODULES = (ads, orders, payment_reports, users, touches, monitoring, revenue, marketing, models, streams)
+_MODULES = (ads, orders, payment_reports, users, touches, monitoring, upkeep, revenue, marketing, models, streams)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function

@@ -11,6 +11,7 @@ from martwright.plans import ads
 from martwright.plans.marts import Marts
 from martwright.queries.backfill import RUN_TIMES, RunTimes, new_warehouse, runs
 from martwright.reports import acquisition, attribution, campaigns, journeys, reach, spend
+from martwright.settings import Settings
 from martwright.sources.inputs import Inputs
 from martwright.sources.scratch import materialize
 
@@ -76,15 +77,18 @@ def campaign_payback(spark: SparkSession, folder: str, warehouse: str | None = N
     return campaigns.payback(costs, _first_visits(marts), marts.marketing_orders())
 
 
-def spend_by_ad_version(spark: SparkSession, folder: str, run_times: RunTimes = RUN_TIMES) -> DataFrame:
+def spend_by_ad_version(
+    spark: SparkSession, folder: str, run_times: RunTimes = RUN_TIMES, settings: Settings = Settings()
+) -> DataFrame:
     """Report weekly spend and video completion by manager, funnel and creative, as each ad was described then."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, settings)
     for run in runs(spark, folder, run_times):
-        since = run.start_day(warehouse.settings.lookbacks.ads)
+        since = run.start_day(settings.lookbacks.ads)
         log = warehouse.cost_log.rebuild(run.marts.cost_log(feed_since=since, video_since=since))
+        described = warehouse.unique_ads.rebuild(ads.unique_ads(log, run.marts.mappings))
         run_together(
             spark,
-            partial(load_ad_dimension, warehouse, ads.unique_ads(log, run.marts.mappings), run.time),
+            partial(load_ad_dimension, warehouse, described, run.time),
             partial(load_spend_fact, warehouse, ads.ad_spend(log), run.time),
         )
     return spend.spend_by_ad_version(warehouse.fact_ad_spend.read(), warehouse.dim_ad.read())

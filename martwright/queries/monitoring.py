@@ -7,7 +7,7 @@ from martwright.jobs.refresh import refresh, row_counts
 from martwright.jobs.warehouse import Warehouse
 from martwright.plans.marts import Marts
 from martwright.queries.ads import fact_ad_spend
-from martwright.queries.backfill import RUN_TIMES
+from martwright.queries.backfill import RUN_TIMES, RunTimes
 from martwright.reports import feeds
 from martwright.reports.spend import stale_spend
 from martwright.settings import Settings
@@ -15,11 +15,13 @@ from martwright.sources.inputs import Inputs
 from martwright.sources.scratch import scratch_folder
 
 
-def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def warehouse_refresh(
+    spark: SparkSession, folder: str, run_times: RunTimes = RUN_TIMES, settings: Settings = Settings()
+) -> DataFrame:
     """Fill a whole warehouse in one run that stops before the gold layer and resumes, and count its rows."""
     root = scratch_folder(spark, "warehouse")
-    refresh(spark, folder, root, RUN_TIMES[-1], last_layer="silver")
-    return row_counts(refresh(spark, folder, root, RUN_TIMES[-1]))
+    refresh(spark, folder, root, run_times[-1], settings, last_layer="silver")
+    return row_counts(refresh(spark, folder, root, run_times[-1], settings))
 
 
 def warehouse_audit(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -29,9 +31,18 @@ def warehouse_audit(spark: SparkSession, folder: str, warehouse: str | None = No
     return audit(refresh(spark, folder, scratch_folder(spark, "warehouse"), RUN_TIMES[-1]))
 
 
-def stale_fact_spend(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+def stale_fact_spend(
+    spark: SparkSession,
+    folder: str,
+    warehouse: str | None = None,
+    run_times: RunTimes = RUN_TIMES,
+    settings: Settings = Settings(),
+) -> DataFrame:
     """Show the spend that platforms restated too late for the look-back, so that the spend fact lacks it."""
-    fact = Warehouse(spark, warehouse).fact_ad_spend.read() if warehouse else fact_ad_spend(spark, folder)
+    if warehouse:
+        fact = Warehouse(spark, warehouse, settings).fact_ad_spend.read()
+    else:
+        fact = fact_ad_spend(spark, folder, run_times, settings)
     return stale_spend(fact, Marts.of(spark, folder).ad_spend())
 
 
@@ -50,9 +61,9 @@ def report_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.schema_drift(Inputs(spark, folder).read("payment_reports"))
 
 
-def report_time_slices(spark: SparkSession, folder: str) -> DataFrame:
+def report_time_slices(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Cut each merchant's reporting period into request slices, and show which of them brought nothing."""
-    return feeds.request_slices(Inputs(spark, folder).read("payment_reports"), Settings().reports)
+    return feeds.request_slices(Inputs(spark, folder).read("payment_reports"), settings.reports)
 
 
 def ad_report_day_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from martwright.plans.marts import Marts
 from martwright.plans.orders import by_precedence, fill_from_subscriptions, with_order_dollars
 from martwright.plans.rates import mark_current
 from martwright.queries.backfill import AS_OF_DAY, FILL_AND_INCREMENT, RUN_TIMES, RunTimes, new_warehouse, runs
-from martwright.settings import Lookbacks
+from martwright.settings import Settings
 from martwright.sources.inputs import Inputs
 
 
@@ -21,10 +21,10 @@ def _gateway_orders(spark: SparkSession, folder: str, channel: str) -> DataFrame
     return rebuild_channel(new_warehouse(spark), marts, channel, subscriptions=marts.channel_orders(["subscription"]))
 
 
-def exchange_rates(spark: SparkSession, folder: str) -> DataFrame:
+def exchange_rates(spark: SparkSession, folder: str, run_times: RunTimes = FILL_AND_INCREMENT) -> DataFrame:
     """Append dollar cross rates to the rate table in two overlapping loads, and mark each day's latest revision."""
     warehouse = new_warehouse(spark)
-    for run in runs(spark, folder, FILL_AND_INCREMENT):
+    for run in runs(spark, folder, run_times):
         load_exchange_rates(warehouse, run.marts.inputs.read("fx_quotes"))
     return mark_current(warehouse.exchange_rates.read())
 
@@ -37,7 +37,8 @@ def gateway_usd_amounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def subscription_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten subscription webhooks through their invoices into one line per event and order."""
-    return order_events.subscription_lines(Inputs(spark, folder).read("subscription_events")).distinct()
+    lines = order_events.subscription_lines(Inputs(spark, folder).read("subscription_events"))
+    return lines.drop("period_days").distinct()
 
 
 def subscription_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,11 +85,11 @@ def marketing_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recent_orders_lookback(
-    spark: SparkSession, folder: str, as_of: date = AS_OF_DAY, lookbacks: Lookbacks = Lookbacks()
+    spark: SparkSession, folder: str, as_of: date = AS_OF_DAY, settings: Settings = Settings()
 ) -> DataFrame:
     """Compute a routine run's batch of orders from recent events only, with each channel's own look-back."""
     marts = Marts.of(spark, folder)
-    recent = marts.channel_orders(since=start_days(lookbacks, as_of))
+    recent = marts.channel_orders(since=start_days(settings.lookbacks, as_of))
     return by_precedence(fill_from_subscriptions(recent, marts.channel_orders(["subscription"])))
 
 
@@ -103,6 +104,7 @@ def fact_subscription_order(spark: SparkSession, folder: str, run_times: RunTime
 def fact_marketing_order(spark: SparkSession, folder: str, run_times: RunTimes = RUN_TIMES) -> DataFrame:
     """Fill the order fact in three loads of the whole order job."""
     warehouse = new_warehouse(spark)
+    load_exchange_rates(warehouse, Inputs(spark, folder).read("fx_quotes"))
     for run in runs(spark, folder, run_times):
         load_order_facts(warehouse, folder, run.number, run.cutoff)
     return warehouse.fact_marketing_order.read()

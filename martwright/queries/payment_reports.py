@@ -7,38 +7,46 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.jobs.parallel import run_together
 from martwright.jobs.payment_reports import land_reports, load_reports
 from martwright.plans.payment_reports import report_records
-from martwright.queries.backfill import FILL_AND_INCREMENT, new_warehouse, runs
+from martwright.queries.backfill import FILL_AND_INCREMENT, RunTimes, new_warehouse, runs
 from martwright.reports.feeds import landing_account
 from martwright.settings import ReportLayout, Settings
 from martwright.sources.inputs import Inputs
 
 
-def _bronze_report(spark: SparkSession, folder: str, layout: ReportLayout) -> DataFrame:
-    warehouse = new_warehouse(spark)
-    for run in runs(spark, folder, FILL_AND_INCREMENT):
-        reports = run.marts.inputs.read("payment_reports", run.start_day(warehouse.settings.lookbacks.payment_reports))
+def _bronze_report(
+    spark: SparkSession, folder: str, layout: ReportLayout, run_times: RunTimes, settings: Settings
+) -> DataFrame:
+    warehouse = new_warehouse(spark, settings)
+    for run in runs(spark, folder, run_times):
+        reports = run.marts.inputs.read("payment_reports", run.start_day(settings.lookbacks.payment_reports))
         load_reports(warehouse, report_records(reports, layout), layout)
     return warehouse.bronze_reports(layout).read()
 
 
-def payment_report_landing(spark: SparkSession, folder: str) -> DataFrame:
+def payment_report_landing(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Land the reports as flat JSON records, and account for them per merchant and time slice."""
-    warehouse, reports = new_warehouse(spark), Inputs(spark, folder).read("payment_reports")
-    layouts = warehouse.settings.reports
+    warehouse, reports = new_warehouse(spark, settings), Inputs(spark, folder).read("payment_reports")
+    layouts = settings.reports
     landed = run_together(spark, *(partial(land_reports, warehouse, reports, layout) for layout in layouts))
     return landing_account(reports, dict(zip(layouts, landed)))
 
 
-def bronze_card_report(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_card_report(
+    spark: SparkSession, folder: str, run_times: RunTimes = FILL_AND_INCREMENT, settings: Settings = Settings()
+) -> DataFrame:
     """Append unseen versions of reported card orders to bronze, ignoring changes in the secured flag alone."""
-    return _bronze_report(spark, folder, Settings().card_report)
+    return _bronze_report(spark, folder, settings.card_report, run_times, settings)
 
 
-def bronze_apm_report(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_apm_report(
+    spark: SparkSession, folder: str, run_times: RunTimes = FILL_AND_INCREMENT, settings: Settings = Settings()
+) -> DataFrame:
     """Append unseen versions of reported alternative-payment orders to bronze."""
-    return _bronze_report(spark, folder, Settings().apm_report)
+    return _bronze_report(spark, folder, settings.apm_report, run_times, settings)
 
 
-def bronze_subscription_report(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_subscription_report(
+    spark: SparkSession, folder: str, run_times: RunTimes = FILL_AND_INCREMENT, settings: Settings = Settings()
+) -> DataFrame:
     """Append to bronze the first sighting of each reported subscription order in each status."""
-    return _bronze_report(spark, folder, Settings().subscription_report)
+    return _bronze_report(spark, folder, settings.subscription_report, run_times, settings)

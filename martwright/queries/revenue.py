@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.jobs.stored_marts import open_marts
 from martwright.plans.marts import Marts
 from martwright.plans.order_events import GATEWAY_CHANNELS, WEB_CHANNELS, card_transactions, subscription_lines
-from martwright.plans.orders import fill_from_subscriptions
+from martwright.plans.orders import fill_from_subscriptions, with_order_dollars
 from martwright.reports import payments, subscriptions
+from martwright.reports.recurring_revenue import weekly_movements
 from martwright.sources.inputs import Inputs
 
 
@@ -42,6 +43,12 @@ def subscription_retention(spark: SparkSession, folder: str) -> DataFrame:
     return subscriptions.retention(Marts.of(spark, folder).order_states(["subscription"]))
 
 
+def recurring_revenue_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Split each week's change in monthly recurring revenue into new, expanded, contracted, churned and returning."""
+    marts = Marts.of(spark, folder)
+    return weekly_movements(with_order_dollars(marts.order_states(["subscription"]), marts.rates))
+
+
 def subscription_status_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Count subscriptions by product and status at the end of every day."""
     return subscriptions.daily_status(Inputs(spark, folder).read("subscription_events"))

@@ -4,15 +4,14 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.functions.times import within
 from martwright.jobs.stored_marts import open_marts
-from martwright.jobs.touches import archive_events, archived_events, load_touch_log, load_visit_fact, stage_events
+from martwright.jobs.touches import archive_events, archived_events, load_touch_log, stage_events
 from martwright.plans.marts import Marts
 from martwright.plans.touches import non_paid_sources
-from martwright.queries.backfill import AS_OF_DAY, FILL_AND_INCREMENT, new_warehouse, runs
+from martwright.queries.backfill import AS_OF_DAY, FILL_AND_INCREMENT, RunTimes, new_warehouse, runs, stored_visits
 from martwright.reports.feeds import daily_arrivals, staged_payloads
 from martwright.reports.journeys import sessions
-from martwright.settings import Lookback, Lookbacks
+from martwright.settings import Settings
 from martwright.sources.inputs import Inputs
 
 
@@ -23,21 +22,23 @@ def touch_payload_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def touch_day_folder_scan(
-    spark: SparkSession, folder: str, as_of: date = AS_OF_DAY, lookback: Lookback = Lookbacks.touch_log
+    spark: SparkSession, folder: str, as_of: date = AS_OF_DAY, settings: Settings = Settings()
 ) -> DataFrame:
     """Archive visit events in day folders, then summarise the last few days without opening the others."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, settings)
     archive_events(warehouse, Inputs(spark, folder).read("touch_events"))
-    return daily_arrivals(archived_events(warehouse, lookback.first_day(as_of), as_of))
+    return daily_arrivals(archived_events(warehouse, settings.lookbacks.touch_log.first_day(as_of), as_of))
 
 
-def bronze_touch_log(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_touch_log(
+    spark: SparkSession, folder: str, run_times: RunTimes = FILL_AND_INCREMENT, settings: Settings = Settings()
+) -> DataFrame:
     """Load day folders of nested events into flat bronze in two overlapping loads, skipping ids of earlier days."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, settings)
     archive_events(warehouse, Inputs(spark, folder).read("touch_events"))
-    for run in runs(spark, folder, FILL_AND_INCREMENT):
+    for run in runs(spark, folder, run_times):
         last_day = run.cutoff.date() - timedelta(days=1) if run.cutoff else None
-        first_day = run.start_day(warehouse.settings.lookbacks.touch_log)
+        first_day = run.start_day(settings.lookbacks.touch_log)
         load_touch_log(warehouse, archived_events(warehouse, first_day, last_day))
     return warehouse.bronze_touch_log.read()
 
@@ -47,14 +48,9 @@ def classified_touches(spark: SparkSession, folder: str, since: date | None = No
     return new_warehouse(spark).classified_touches.rebuild(Marts.of(spark, folder).classified_touches(since))
 
 
-def fact_user_log(spark: SparkSession, folder: str) -> DataFrame:
+def fact_user_log(spark: SparkSession, folder: str, run_times: RunTimes = FILL_AND_INCREMENT) -> DataFrame:
     """Append each user's unseen visits to the visit fact, in two loads by time of arrival."""
-    warehouse = new_warehouse(spark)
-    classified = warehouse.classified_touches.rebuild(Marts.of(spark, folder).classified_touches(countable=False))
-    for run in runs(spark, folder, FILL_AND_INCREMENT):
-        arrived = within("event_created_at", run.previous_time, run.cutoff)
-        load_visit_fact(warehouse, classified.where(arrived), run.time)
-    return warehouse.fact_user_log.read()
+    return stored_visits(spark, folder, run_times).read()
 
 
 def dim_non_paid_source(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,43 +11,45 @@ from martwright.plans.marts import Marts
 from martwright.plans.users import changed_users, latest_extracted, profiles
 from martwright.queries.backfill import AS_OF_DAY, FILL_AND_INCREMENT, RUN_TIMES, RunTimes, new_warehouse, runs
 from martwright.reports import acquisition, identities
-from martwright.settings import Lookback, Lookbacks
+from martwright.settings import Settings
 from martwright.sources.inputs import Inputs
 
 
-def _user_dimension(spark: SparkSession, folder: str, run_times: RunTimes) -> DataFrame:
-    warehouse = new_warehouse(spark)
-    for run in runs(spark, folder, run_times):
+def _user_dimension(spark: SparkSession, folder: str, run_times: RunTimes, settings: Settings) -> DataFrame:
+    warehouse = new_warehouse(spark, settings)
+    for run in runs(spark, folder, run_times, settings):
         batch = warehouse.current_users.rebuild(profiles(run.marts.assembled_users()))
         load_user_dimension(warehouse, batch, run.time)
     return warehouse.dim_user.read()
 
 
 def user_incremental_extract(
-    spark: SparkSession, folder: str, as_of: date = AS_OF_DAY, lookback: Lookback = Lookbacks.users
+    spark: SparkSession, folder: str, as_of: date = AS_OF_DAY, settings: Settings = Settings()
 ) -> DataFrame:
     """Extract recently changed users as bounded text into CSV files, and stage them from there."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, settings)
     source = latest_extracted(Inputs(spark, folder).read("user_extracts"))
-    staged = extract_to_staging(warehouse, source, warehouse.settings.users, lookback.first_day(as_of), RUN_TIMES[-1])
-    return staged.drop("extracted_at")
+    since = settings.lookback_of(settings.users).first_day(as_of)
+    return extract_to_staging(warehouse, source, settings.users, since, as_of).drop("extracted_at")
 
 
-def bronze_users(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_users(
+    spark: SparkSession, folder: str, run_times: RunTimes = FILL_AND_INCREMENT, settings: Settings = Settings()
+) -> DataFrame:
     """Append every version of a user row to bronze once, over two overlapping loads."""
-    warehouse = new_warehouse(spark)
-    settings = warehouse.settings
-    for run in runs(spark, folder, FILL_AND_INCREMENT):
+    warehouse = new_warehouse(spark, settings)
+    for run in runs(spark, folder, run_times):
         extracts = run.marts.inputs.read("user_extracts", run.start_day(settings.lookbacks.users))
         load_versions(warehouse, extracts, settings.users)
     return warehouse.bronze_extract(settings.users).read()
 
 
-def bronze_user_contacts(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_user_contacts(
+    spark: SparkSession, folder: str, run_times: RunTimes = FILL_AND_INCREMENT, settings: Settings = Settings()
+) -> DataFrame:
     """Append every version of a phone or e-mail row to its bronze table once, and return both tables."""
-    warehouse = new_warehouse(spark)
-    settings = warehouse.settings
-    for run in runs(spark, folder, FILL_AND_INCREMENT):
+    warehouse = new_warehouse(spark, settings)
+    for run in runs(spark, folder, run_times):
         extracts = run.marts.inputs.read("contact_extracts", run.start_day(settings.lookbacks.users))
         load_contact_versions(warehouse, extracts)
     tables = ((kind, warehouse.bronze_extract(layout)) for kind, layout in settings.contacts.items())
@@ -62,21 +64,25 @@ def current_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def changed_users_lookback(
-    spark: SparkSession, folder: str, as_of: date = AS_OF_DAY, lookback: Lookback = Lookbacks.users
+    spark: SparkSession, folder: str, as_of: date = AS_OF_DAY, settings: Settings = Settings()
 ) -> DataFrame:
     """Select the users whose profile, phone or e-mail changed within the look-back."""
-    return changed_users(Marts.of(spark, folder).assembled_users(), lookback.first_day(as_of))
+    return changed_users(Marts.of(spark, folder, settings).assembled_users(), settings.lookbacks.users.first_day(as_of))
 
 
-def dim_user(spark: SparkSession, folder: str, run_times: RunTimes = RUN_TIMES) -> DataFrame:
+def dim_user(
+    spark: SparkSession, folder: str, run_times: RunTimes = RUN_TIMES, settings: Settings = Settings()
+) -> DataFrame:
     """Fill the user dimension in three runs, keeping every version of a profile and flagging staff."""
-    return _user_dimension(spark, folder, run_times).drop("version")
+    return _user_dimension(spark, folder, run_times, settings).drop("version")
 
 
-def orders_with_user_version(spark: SparkSession, folder: str, run_times: RunTimes = RUN_TIMES) -> DataFrame:
+def orders_with_user_version(
+    spark: SparkSession, folder: str, run_times: RunTimes = RUN_TIMES, settings: Settings = Settings()
+) -> DataFrame:
     """Join each order to its user's profile as it stood at the time, leaving out test users."""
     orders = Marts.of(spark, folder).marketing_orders()
-    return acquisition.orders_with_user_version(orders, _user_dimension(spark, folder, run_times))
+    return acquisition.orders_with_user_version(orders, _user_dimension(spark, folder, run_times, settings))
 
 
 def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:

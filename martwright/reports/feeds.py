@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.json_values import OBJECT, json_type
-from martwright.functions.money import sum_or_zero
-from martwright.functions.parsing import read_day, read_epoch, read_time
+from martwright.functions.money import AMOUNT_TOTAL, sum_or_zero
+from martwright.functions.parsing import read_day, read_decimal, read_epoch, read_time
 from martwright.functions.times import DAY, MINUTE, add_seconds, day_of, midnight, period_start, seconds_between
 from martwright.operators.documents import parse_objects
 from martwright.operators.joins import join_on, union_all
@@ -138,6 +138,25 @@ def request_slices(reports: DataFrame, layouts: Sequence[ReportLayout]) -> DataF
     return slices.join(filled, [*key, "slice_start"], "left").fillna(0, ["row_count"])
 
 
+def landed_units(feed: DataFrame, payments: Mapping[ReportLayout, DataFrame]) -> DataFrame:
+    """The landed records and their money for each campaign day of the feed platform and each merchant slice."""
+    of_feed = feed.select(
+        F.lit("feed").alias("report_type"),
+        F.col("account_id").alias("owner_id"),
+        "campaign_id",
+        midnight("date_stop").alias("slice_start"),
+        "pulled_at",
+        F.col("spend").alias("amount"),
+    )
+    of_payments = (
+        records.withColumns({"report_type": F.lit(layout.report_type), "owner_id": F.col("merchant")})
+        for layout, records in payments.items()
+    )
+    amount = sum_or_zero(read_decimal("amount", AMOUNT_TOTAL), "decimal(38,10)")
+    units = union_all(of_feed, *of_payments).groupBy(*of_feed.drop("amount").columns)
+    return units.agg(F.count("*").alias("records"), amount.alias("amount"))
+
+
 def landing_account(reports: DataFrame, landed: Mapping[ReportLayout, DataFrame]) -> DataFrame:
     """Per merchant and time slice, the payloads that came in beside the records found in the landed files."""
     key, layouts = ["report_type", "merchant", "slice_start"], list(landed)
