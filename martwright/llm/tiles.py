@@ -6,7 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.batches import arrow_schema, ship_library
+from martwright.llm.batches import arrow_schema
+from martwright.sources.code import ship_library
 
 
 def compare_in_tiles(

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.batches import BATCH_BYTES, arrow_schema, ship_library
+from martwright.llm.batches import BATCH_BYTES, arrow_schema
+from martwright.sources.code import ship_library
 
 RECORD_END = b"\r\n\r\n"
 
