@@ -21,7 +21,7 @@ from martwright.llm.batches import map_batches, texts_of
 from martwright.llm.bpe.lexicon import MAX_WORD_BYTES, Lexicon, compile_lexicon, fits_lexicon
 from martwright.llm.bpe.vocabulary import Vocabulary
 from martwright.sources.files import write_bytes
-from martwright.sources.scratch import scratch_folder
+from martwright.sources.scratch import materialized, scratch_folder
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -48,7 +48,7 @@ class CorpusTokenizer:
 
     @classmethod
     def for_corpus(cls, documents: DataFrame, path: str, lexicon_words: int = 100_000) -> "CorpusTokenizer":
-        """A tokenizer whose lexicon holds the ``lexicon_words`` most frequent words of all the documents."""
+        """A tokenizer whose lexicon holds the ``lexicon_words`` words that all the documents repeat most."""
         spark = documents.sparkSession
         vocabulary = spark.sparkContext.broadcast(Vocabulary(path))
 
@@ -57,9 +57,8 @@ class CorpusTokenizer:
             return counts.filter(pc.less_equal(pc.binary_length(counts.field("values")), MAX_WORD_BYTES)).flatten()
 
         counts = map_batches(texts_of(documents).select("text"), count_words, "word binary, uses bigint")
-        totals = counts.groupBy("word").agg(F.sum("uses").alias("uses"))
-        frequent = totals.orderBy(F.desc("uses"), "word").limit(lexicon_words).toArrow()
-        return cls._with_lexicon(spark, vocabulary, frequent["word"].to_pylist())
+        with materialized(counts.groupBy("word").agg(F.sum("uses").alias("uses")).where("uses > 1")) as totals:
+            return cls._with_lexicon(spark, vocabulary, _most_used(totals, lexicon_words))
 
     @classmethod
     def _with_lexicon(cls, spark: SparkSession, vocabulary: Broadcast, words: list[bytes]) -> "CorpusTokenizer":
@@ -101,3 +100,13 @@ class CorpusTokenizer:
         places = np.where(known, np.cumsum(known), len(known_ids) + np.cumsum(~known)) - 1
         in_order = word_ids.take(places[uses.indices.to_numpy()])
         return lists(in_order.offsets.to_numpy()[words.offsets.to_numpy()], in_order.values)
+
+
+def _most_used(totals: DataFrame, count: int) -> list[bytes]:
+    """A histogram of magnitudes first rules out the rare words, or every partition would offer ``count`` of its own."""
+    magnitude = F.floor(F.log2("uses"))
+    least = words = 0
+    for least, more in sorted(totals.groupBy(magnitude).count().collect(), reverse=True):
+        if (words := words + more) >= count:
+            break
+    return totals.where(magnitude >= least).orderBy(F.desc("uses"), "word").limit(count).toArrow()["word"].to_pylist()
