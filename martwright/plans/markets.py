@@ -10,14 +10,14 @@ from martwright.operators.slices import each_day
 from martwright.plans.orders import is_approved, usd_or_zero
 from martwright.sources.scratch import materialize
 
-# So many days without any spend or order are a hole in the record, as before a stray date, and not days without sales.
+# More days than this without any order are a hole in the record, as after a stray date, and not days without sales.
 _RECORD_GAP_DAYS = 28
 
 
 def country_markets(ad_spend: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The warehouse's spend in dollars and its approved orders, with each country, or none, as a market.
 
-    Every market has a revenue, 0 if need be, on every day of the record.
+    Every market has a revenue, 0 if need be, on every day of the orders' record. Earlier spend carries over into it.
     """
     spend = materialize(
         ad_spend.where(F.col("spend_usd") > 0)
@@ -29,12 +29,12 @@ def country_markets(ad_spend: DataFrame, orders: DataFrame) -> tuple[DataFrame,
         .groupBy(F.col("order_country").alias("market"), day_of("order_created_at").alias("day"))
         .agg(F.sum(usd_or_zero()).cast("double").alias("revenue"))
     )
-    activity = spend.select("market", "day").union(sales.select("market", "day"))
     gap = F.datediff(F.lead("day").over(Window.orderBy("day")), "day")
     last_quiet_day = F.when(gap <= _RECORD_GAP_DAYS, F.date_add("day", gap - 1)).otherwise(F.col("day"))
-    recorded = each_day(activity.select("day").distinct().withColumn("until", last_quiet_day), "day", "until", "day")
+    recorded = each_day(sales.select("day").distinct().withColumn("until", last_quiet_day), "day", "until", "day")
 
-    markets = activity.select("market").distinct().withColumn("days", recorded.agg(F.collect_list("day")).scalar())
+    markets = spend.select("market").union(sales.select("market")).distinct()
+    markets = markets.withColumn("days", recorded.agg(F.collect_list("day")).scalar())
     calendar = markets.select("market", F.explode("days").alias("day"))
     return spend, join_on(calendar, sales, ["market", "day"], "left").fillna(0.0, ["revenue"])
 

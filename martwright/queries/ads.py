@@ -10,7 +10,7 @@ from martwright.jobs.warehouse import Warehouse
 from martwright.plans.ads import text_keys
 from martwright.plans.campaigns import with_campaign_attributes
 from martwright.plans.marts import Marts
-from martwright.queries.backfill import FILL_AND_INCREMENT, RUN_TIMES, RunTimes, new_warehouse, runs
+from martwright.queries.backfill import FILL_AND_INCREMENT, RUN_TIMES, Run, RunTimes, batches, new_warehouse, runs
 from martwright.settings import Settings
 from martwright.sources.inputs import Inputs
 
@@ -77,9 +77,12 @@ def dim_ad(
 ) -> DataFrame:
     """Fill the ad dimension in three runs, keeping every version of an ad's description."""
     warehouse = new_warehouse(spark, settings)
-    for run in runs(spark, folder, run_times):
-        described = run.marts.unique_ads(run.start_day(settings.lookbacks.ads))
-        load_ad_dimension(warehouse, warehouse.unique_ads.rebuild(described), run.time)
+
+    def described(run: Run) -> DataFrame:
+        return run.marts.unique_ads(run.start_day(settings.lookbacks.ads))
+
+    for run, batch in batches(spark, runs(spark, folder, run_times), described):
+        load_ad_dimension(warehouse, batch, run.time)
     return warehouse.dim_ad.read().drop("version")
 
 

@@ -1,18 +1,19 @@
 """The default calendar on which ready-made queries backfill history, and the warehouse that they fill."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from martwright.functions.times import within
+from martwright.jobs.parallel import run_together
 from martwright.jobs.touches import load_visit_fact
 from martwright.jobs.warehouse import Warehouse
 from martwright.plans.marts import Marts
 from martwright.settings import Lookback, Settings
 from martwright.sources.inputs import Inputs
-from martwright.sources.scratch import scratch_folder
+from martwright.sources.scratch import materialize, scratch_folder
 from martwright.sources.tables import Table
 
 RunTimes = Sequence[datetime]
@@ -48,6 +49,11 @@ def runs(spark: SparkSession, folder: str, times: RunTimes, settings: Settings =
         yield Run(index + 1, time, times[index - 1] if index else None, Marts(Inputs(spark, folder, cutoff), settings))
 
 
+def batches(spark: SparkSession, all_runs: Iterable[Run], batch_of: Callable[[Run], DataFrame]) -> list[tuple]:
+    """Each run with its stored batch. Batches come from the inputs alone, so they are computed side by side."""
+    return run_together(spark, *(lambda run=run: (run, materialize(batch_of(run))) for run in all_runs))
+
+
 def new_warehouse(spark: SparkSession, settings: Settings = Settings()) -> Warehouse:
     """An empty warehouse that lasts as long as the Spark application."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"), settings)

@@ -9,7 +9,7 @@ from martwright.jobs.users import extract_to_staging, load_contact_versions, loa
 from martwright.operators.joins import union_all
 from martwright.plans.marts import Marts
 from martwright.plans.users import changed_users, latest_extracted, profiles
-from martwright.queries.backfill import AS_OF_DAY, FILL_AND_INCREMENT, RUN_TIMES, RunTimes, new_warehouse, runs
+from martwright.queries.backfill import AS_OF_DAY, FILL_AND_INCREMENT, RUN_TIMES, RunTimes, batches, new_warehouse, runs
 from martwright.reports import acquisition, identities
 from martwright.settings import Settings
 from martwright.sources.inputs import Inputs
@@ -17,8 +17,8 @@ from martwright.sources.inputs import Inputs
 
 def _user_dimension(spark: SparkSession, folder: str, run_times: RunTimes, settings: Settings) -> DataFrame:
     warehouse = new_warehouse(spark, settings)
-    for run in runs(spark, folder, run_times, settings):
-        batch = warehouse.current_users.rebuild(profiles(run.marts.assembled_users()))
+    all_runs = runs(spark, folder, run_times, settings)
+    for run, batch in batches(spark, all_runs, lambda run: profiles(run.marts.assembled_users())):
         load_user_dimension(warehouse, batch, run.time)
     return warehouse.dim_user.read()
 

@@ -66,6 +66,9 @@ class AwkwardInputs:
                 dict(zip(("entry_id", "kind", "term", "meaning"), (number, *entry)))
                 for number, entry in reversed(list(enumerate(entries)))
             ],
+            "market_spend": self._rows(self._market_spend, 150, "market_id", "media_source", "spend_date"),
+            "market_revenue": self._rows(self._market_revenue, 80, "market_id", "revenue_date"),
+            "events": self._rows(self._product_event, 100),
         }
 
     def _rows(self, make, count: int, *unique: str) -> Rows:
@@ -189,6 +192,7 @@ class AwkwardInputs:
         return {
             **self._extract(),
             "created_by_id": self._one(None, *range(1, 18)),
+            "deleted_at": self._one(None, at("04-01")),
             "birth_day": self._word("1990-02-28", "1990-02-30", "1990-2-3"),
             "utc": self._number("0", "-19800", "-30", "7259", "360000"),
             "short_info": self._one(*_TEXTS, '"', '""', "\\", "#", "\r", " padded\t"),
@@ -261,7 +265,11 @@ class AwkwardInputs:
             "subscription_json": self._document(
                 id=self._mostly(self._id("s", 9)), status=self._word("active", "paused"), payment_type="card"
             ),
-            "product_json": self._document(name=self._word(*_PRODUCTS), currency=self._currency()),
+            "product_json": self._document(
+                name=self._word(*_PRODUCTS),
+                currency=self._currency(),
+                period_days=self._mostly(self._one(1, 7, "7", 30), (None, 0, -7, 7.5, 2**31 - 1, 2**31)),
+            ),
             "customer_json": self._document(customer_account_id=self._word(*_WEB_IDS)),
             "invoices_json": self._document(**self._invoices()),
         }
@@ -291,10 +299,12 @@ class AwkwardInputs:
             "amount": self._one(999, "999", self._amount()),
             "updated_at": self._mostly("2025-03-09 02:45:00", (*_TIMES, self._time_text())),
             "is_secured": self._one(True, False),
+            "customer_account_id": self._one("w1", 2, "10"),
             "routing": self._object(a=1, b="é"),
         }
         if report_type == "subscription":
-            fields.update(tags=[{"a": 1}], note=None, customer=self._object(id=1), invoices=self._invoices())
+            customer = self._object(customer_account_id=fields["customer_account_id"])
+            fields.update(tags=[{"a": 1}], note=None, customer=customer, invoices=self._invoices())
         return {
             "pulled_at": at(self._one("04-01 10:00", "04-09 00:29", "04-11", "04-12 23:59")),
             "merchant": self._one("north", "south"),
@@ -310,3 +320,28 @@ class AwkwardInputs:
             "rate": self._mostly(self._one(26.37, 31.19, 31.19), (None, 0.0, -1.0, float("nan"), float("inf"))),
             "fetched_at": at(self._one("03-06", "03-21", "04-01", "04-20")),
         }
+
+    def _day_text(self) -> str:
+        return self._mostly(str(self._time().date()), ("", "2025-02-30", "0001-01-01", "9999-12-31"), 0.05)
+
+    def _market_spend(self) -> dict:
+        return {
+            "market_id": self._one(1, 2, 3),
+            "spend_date": self._day_text(),
+            "media_source": self._one(*_SOURCES),
+            "spend_usd": self._number("0", "12.5", "80"),
+        }
+
+    def _market_revenue(self) -> dict:
+        revenue = self._number("0", "90")
+        return {"market_id": self._one(2, 3, 4), "revenue_date": self._day_text(), "revenue_usd": revenue}
+
+    def _product_event(self) -> dict:
+        moment = datetime(2024, 1, self._one(1, 16, 21)) + timedelta(milliseconds=self._one(-1, 0, 500))
+        return {
+            "event_id": self.random.randrange(9),
+            "ts": self._mostly(moment, (None,)),
+            "user_id": self._one(None, 1),
+            "event_type": self._word("view"),
+            "props": self._word("{}"),
+        }

@@ -2,28 +2,39 @@
 
 import json
 import math
+import tomllib
 from collections import Counter
+from collections.abc import Iterable
 from datetime import datetime
+from functools import partial
+from pathlib import Path
 
 import numpy as np
 
 from tests.support.expected import JSON_COLUMNS, canonical_json, expected_rows, input_rows
 from tests.support.rows import Rows, assert_same_rows
 
-# Columns whose values are the warehouse's own choice, and what each one must be a function of.
+COLUMNS = tomllib.loads(Path(__file__).with_name("columns.toml").read_text(encoding="utf-8"))
+
+# Columns whose values are the warehouse's own choice, and what each one must correspond to, one to one.
 _OPEN_COLUMNS = {
-    "fingerprint": None,
-    "ad_spend_sk": None,
+    "ad_spend_sk": ("ad_id", "campaign_id", "ad_spend_time", "country_iso_code"),
     "order_sk": ("order_id", "order_status"),
     "ad_sk": ("ad_id", "campaign_id"),
     "user_log_sk": ("event_time", "app_name", "event_name", "user_id"),
 }
 _MORE_OPEN_COLUMNS = {
+    "bronze_feed_ad_spend": {"ad_spend_sk": ("ad_id", "campaign_id", "date_stop", "country")},
+    "bronze_video_ad_spend": {"ad_spend_sk": ("ad_id", "campaign_id", "ad_spend_time", "country_code")},
     "fact_user_log": {"insertion_time": None},
     "stream_fact_user_log": {"insertion_time": None},
+    "visit_fact_compaction": {"files_before": None},
     "dim_non_paid_source": {"non_paid_source_sk": ("media_source", "placement")},
-    "ad_key_fingerprints": {"ad_sk": ("ad_key_text",)},
+    "ad_key_fingerprints": {"ad_spend_sk": None, "ad_sk": ("ad_key_text",)},
 }
+# A fingerprint corresponds to all other columns but these.
+_BOOKKEEPING = {"pulled_at", "first_extracted_at", "first_fetched_at", "is_current", "load_number", "kind"}
+_BOOKKEEPING |= {"valid_from", "valid_to", "is_active", "is_test", "is_secured", "fingerprint"}
 
 
 def check_result(name: str, actual: Rows, folder: str) -> None:
@@ -31,9 +42,15 @@ def check_result(name: str, actual: Rows, folder: str) -> None:
     if name in _ESTIMATES:
         _ESTIMATES[name](actual, folder)
         return
+    if name == "ad_key_fingerprints":
+        parts = ((row[column] for column in ("ad_sk", "date_stop", "country")) for row in actual)
+        texts = ["".join("NULL" if part is None else str(part) for part in each) for each in parts]
+        _check_one_to_one(texts, [row["ad_spend_sk"] for row in actual])
     for column, key in {**_OPEN_COLUMNS, **_MORE_OPEN_COLUMNS.get(name, {})}.items():
         if actual and column in actual[0]:
             _check_and_remove_hash(actual, column, key)
+    if actual and "fingerprint" in actual[0]:
+        _check_and_remove_fingerprint(name, actual)
     expected = expected_rows(name, folder)
     for row in actual + expected:
         for column in JSON_COLUMNS.get(name, ()):
@@ -42,12 +59,23 @@ def check_result(name: str, actual: Rows, folder: str) -> None:
     assert_same_rows(actual, expected)
 
 
-def _check_and_remove_hash(rows: Rows, column: str, key: tuple[str, ...] | None) -> None:
+def _check_one_to_one(keys: list, hashes: list) -> None:
+    assert len(set(keys)) == len(set(hashes)) == len(set(zip(keys, hashes)))
+
+
+def _check_and_remove_hash(rows: Rows, column: str, key: Iterable[str] | None) -> None:
     hashes = [row.pop(column) for row in rows]
     assert None not in hashes
     if key:
-        keys = [tuple(row[name] for name in key) for row in rows]
-        assert len(set(keys)) == len(set(hashes)) == len(set(zip(keys, hashes)))
+        _check_one_to_one([tuple(row[name] for name in key) for row in rows], hashes)
+
+
+def _check_and_remove_fingerprint(name: str, rows: Rows) -> None:
+    if name == "bronze_touch_log":
+        # It hashes the raw delivery, which may differ where the flattened row doesn't, so every row has its own.
+        assert len({row.pop("fingerprint") for row in rows} - {None}) == len(rows)
+    else:
+        _check_and_remove_hash(rows, "fingerprint", sorted(rows[0].keys() - _BOOKKEEPING))
 
 
 def _paired(actual: Rows, exact: Rows, *key: str) -> list[tuple[dict, dict]]:
@@ -155,7 +183,10 @@ def _ad_segments(actual: Rows, folder: str) -> None:
         assert np.square(own).mean() <= 0.33 * np.var(points, axis=0).sum()
 
 
-def _media_mix(actual: Rows, _: str) -> None:
+def _media_mix(spend_statement: str, actual: Rows, folder: str) -> None:
+    for row, exact in _paired(actual, expected_rows(spend_statement, folder), "media_source"):
+        assert abs(row["spend_usd"] - exact["spend_usd"]) <= 0.01
+
     def total(column: str) -> float:
         return float(sum(row[column] for row in actual))
 
@@ -170,7 +201,8 @@ _ESTIMATES = {
     "refund_risk": _refund_risk,
     "customer_value_forecast": _value_forecast,
     "ad_segments": _ad_segments,
-    "media_mix_model": _media_mix,
+    "media_mix_model": partial(_media_mix, "spend_by_source"),
+    "budget_trial_media_mix": partial(_media_mix, "trial_spend_by_source"),
     "approx_campaign_reach": _campaign_reach,
     "approx_rolling_reach": _rolling_reach,
     "approx_audience_overlap": _audience_overlap,

@@ -3,6 +3,7 @@
 import json
 from collections import defaultdict
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 import duckdb
 import numpy as np
@@ -29,12 +30,21 @@ JSON_COLUMNS = {
 
 _ARRIVALS = {
     **dict.fromkeys(("feed_ad_reports", "video_ad_reports"), "pulled_at"),
-    **dict.fromkeys(("gateway_events", "subscription_events"), "event_created_at"),
+    **dict.fromkeys(("gateway_events", "subscription_events", "touch_events"), "event_created_at"),
     **dict.fromkeys(("user_extracts", "contact_extracts"), "extracted_at"),
     "store_events": r"epoch_ms(try_cast(regexp_extract(event_created_at, '^\d{1,13}$') AS BIGINT))",
     "fx_quotes": "fetched_at",
 }
 _REPORTED_DAYS = {"feed_ad_reports": "date_stop", "video_ad_reports": "dimensions.stat_time_day"}
+# The statement that fills each gold table, and the table's key.
+_GOLD = {
+    "dim_ad": ("unique_ads", "ad_id", "campaign_id"),
+    "fact_ad_spend": ("ad_spend_enriched", "ad_id", "campaign_id", "ad_spend_time", "country_iso_code"),
+    "dim_user": ("current_users", "user_id"),
+    "fact_subscription_order": ("subscription_orders", "order_id", "order_status"),
+    "fact_marketing_order": ("marketing_orders", "order_id", "order_status"),
+    "fact_user_log": ("fact_user_log", "event_time", "app_name", "event_name", "user_id"),
+}
 
 
 def expected_rows(name: str, folder: str) -> Rows:
@@ -270,14 +280,7 @@ def removal_effects(journeys: Rows) -> Rows:
 
 def _row_counts(folder: str) -> Rows:
     bronze = "feed_ad_spend video_ad_spend card_report apm_report subscription_report users user_contacts touch_log"
-    gold = {
-        "dim_ad": "unique_ads",
-        "fact_ad_spend": "ad_spend_enriched",
-        "dim_user": "current_users",
-        "fact_subscription_order": "subscription_orders",
-        "fact_marketing_order": "marketing_orders",
-        "fact_user_log": "fact_user_log",
-    }
+    gold = {name: source for name, (source, *_) in _GOLD.items()}
     layers = {"exchange_rates": "reference", **{f"bronze_{name}": "bronze" for name in bronze.split()}}
     return [
         {"table_name": name, "layer": layer, "row_count": len(expected_rows(gold.get(name, name), folder))}
@@ -301,7 +304,83 @@ def _clean_audit(folder: str) -> Rows:
     ]
 
 
+def _routine_batches(folder: str) -> list[dict[str, Rows]]:
+    """What the filling run and the routine run each bring to the gold tables."""
+    sources = {name: source for name, (source, *_) in _GOLD.items()}
+    filling = {name: run_sql(source, folder, _as_seen("2025-04-28")).to_pylist() for name, source in sources.items()}
+
+    starts = {"subscription_events": "2025-04-28", "gateway_events": "2025-04-24", "store_events": "2025-04-24"}
+    filters = [(table, f"{_ARRIVALS[table]} >= '{day}'") for table, day in starts.items()]
+    filters += [("fx_quotes", "fetched_at < '2025-04-28'"), *_as_seen(None, "2025-04-16")]
+    routine = {name: run_sql(source, folder, filters).to_pylist() for name, source in sources.items()}
+
+    start = datetime(2025, 4, 16)
+    users = run_sql("assembled_users", folder).to_pylist()
+    times = {row["user_id"]: filter(None, _key(row, "profile_at", "phone_at", "email_at")) for row in users}
+    routine["dim_user"] = [row for row in routine["dim_user"] if any(time >= start for time in times[row["user_id"]])]
+    routine["fact_user_log"] = [row for row in routine["fact_user_log"] if row["event_time"] >= start]
+    return [filling, routine]
+
+
+def _routine_run(folder: str) -> Rows:
+    filling, routine = _routine_batches(folder)
+    totals = []
+    for name, (_, *key) in _GOLD.items():
+        first, batch = filling[name], routine[name]
+        stored = {_key(row, *key): {**row, "event_time": None} for row in first}
+        if name == "fact_ad_spend":
+            second = list((stored | {_key(row, *key): row for row in batch}).values())
+        elif name.startswith("dim"):
+            second = first + [row for row in batch if stored.get(_key(row, *key)) != {**row, "event_time": None}]
+        else:
+            second = first + [row for row in batch if _key(row, *key) not in stored]
+        money = "spend_amt" if name == "fact_ad_spend" else "order_converted_amt" if name.endswith("order") else None
+        for number, rows in enumerate((first, second), start=1):
+            amount = money and sum(Decimal(str(row[money] or 0)) for row in rows)
+            totals.append({"run_number": number, "table_name": name, "row_count": len(rows), "amount": amount})
+    return totals
+
+
+def _erasure(folder: str) -> Rows:
+    identifiers = set(run_sql("deleted_identifiers", folder)["identifier"].to_pylist())
+    holders = {
+        "bronze_users": ["id"],
+        "bronze_touch_log": ["user_id", "member_id"],
+        **{f"bronze_{kind}_report": ["customer_account_id"] for kind in ("card", "apm", "subscription")},
+        **{name: ["user_id"] for name in ("bronze_user_contacts", *_GOLD) if "_ad" not in name},
+    }
+    counts = []
+    for name, columns in holders.items():
+        rows = expected_rows(_GOLD.get(name, [name])[0], folder)
+        if name == "bronze_subscription_report":
+            rows = [_entries(json.loads(row["customer"] or "null")) for row in rows]
+        erased = sum(any(_text(row.get(column), False) in identifiers for column in columns) for row in rows)
+        after = len(rows) if name.endswith("order") else len(rows) - erased
+        counts.append({"table_name": name, "rows_before": len(rows), "erased_rows": erased, "rows_after": after})
+    return counts
+
+
+def _compacted_days(folder: str) -> Rows:
+    days = defaultdict(list)
+    for visit in expected_rows("fact_user_log", folder):
+        days[visit["event_time"].date()].append(visit)
+    return [
+        {
+            "event_date": day,
+            "row_count": len(visits),
+            "user_count": len({visit["user_id"] for visit in visits} - {None}),
+            "first_event_time": min(visit["event_time"] for visit in visits),
+            "last_event_time": max(visit["event_time"] for visit in visits),
+            "files_after": 1,
+        }
+        for day, visits in days.items()
+    ]
+
+
 _WORKED_OUT = {
+    "warehouse_routine_run": _routine_run,
+    "deleted_user_erasure": _erasure,
+    "visit_fact_compaction": _compacted_days,
     "warehouse_audit": _clean_audit,
     "stale_fact_spend": _stale_fact_spend,
     "warehouse_refresh": _row_counts,

@@ -1,8 +1,34 @@
-"""Looking at physical plans."""
+"""Looking at physical plans and at what running them costs."""
 
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Callable
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan; after the frame was collected, as adaptive execution left it."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffle_bytes(spark: SparkSession, work: Callable[[], object], log_folder: Path) -> int:
+    """How many bytes some work writes to shuffles, by an event log that is kept in a new folder while it runs."""
+    log_folder.mkdir()
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(log_folder.as_uri()), plain, context.hadoopConfiguration()
+    )
+    logger.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(logger)
+    try:
+        work()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(logger)
+        logger.stop()
+    events = map(json.loads, (log_folder / "events").read_bytes().splitlines())
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)

@@ -1,4 +1,6 @@
+from datetime import datetime
 from pathlib import Path
+from tempfile import mkdtemp
 
 import pytest
 
@@ -6,7 +8,7 @@ from martwright.cli import main
 from martwright.queries.catalog import QUERIES
 from martwright.streaming.inbox import Inbox
 from martwright.streaming.touches import live_events
-from tests.support.inputs import frame, touch
+from tests.support.inputs import frame, touch, write_inputs
 
 
 def test_every_query_is_listed_with_a_description(capsys):
@@ -25,11 +27,27 @@ def test_the_stream_command_works_off_a_backlog_in_batches(spark, tmp_path, ware
     assert Path(warehouse.path("progress/touch_events/commits/1")).exists()
 
 
+def test_a_query_takes_its_day_run_times_and_settings(spark, tmp_path):
+    day = datetime(2031, 7, 1)
+    inputs = write_inputs(tmp_path / "inputs", user_extracts=[{"id": 1, "updated_at": day, "extracted_at": day}])
+    (tmp_path / "short.json").write_text('{"lookbacks": {"users": {"days": 2}}}')
+
+    def result(name: str, *options: str):
+        output = mkdtemp(dir=tmp_path) + "/result"
+        main(["query", name, "--inputs", inputs, "--output", output, *options])
+        return spark.read.parquet(output)
+
+    assert result("changed_users_lookback", "--as-of", "2031-07-10").count() == 1
+    assert result("changed_users_lookback", "--as-of", "2031-07-10", "--settings", f"{tmp_path}/short.json").isEmpty()
+    assert result("dim_user", "--run-times", "2031-06-30", "2031-07-02").first().valid_from == datetime(2031, 7, 2)
+
+
 @pytest.mark.usefixtures("spark")
 @pytest.mark.parametrize(
     ("command", "complaint"),
     [
         ("query dim_ad --inputs raw --warehouse stored", "takes no --warehouse"),
+        ("query revenue_cube --inputs raw --as-of 2025-03-01", "takes no --as-of"),
         ("stream orders --inbox arriving --warehouse stored", "needs --inputs"),
     ],
 )

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import groupby, pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,11 +15,12 @@ from martwright.models.markov import markov_attribution
 from martwright.models.media_mix import media_mix
 from martwright.models.scoring import with_chance
 from martwright.plans.lookups import Mappings
+from martwright.plans.markets import country_markets
 from martwright.reports import reach
 from tests.support.checks import area_under_roc
 from tests.support.expected import removal_effects
 from tests.support.inputs import at, frame
-from tests.support.rows import assert_same_rows, rows_of, tuples_of
+from tests.support.rows import Rows, assert_same_rows, rows_of, tuples_of
 
 SPEND = """
     ad_id string, campaign_id string, currency_iso_code string, ad_spend_time timestamp_ntz,
@@ -29,22 +31,42 @@ ORDERS = "order_status string, order_country string, order_created_at timestamp_
 STEPS = "user_id string, visit struct<place int, media_source string>, previous_source string, converted boolean"
 
 
-@pytest.mark.parametrize(("hub_count", "conversion_rate"), [(10, 0.4), (3, 0.4), (0, 0.4), (10, 0.0)])
-def test_removal_effects_equal_solving_the_chain_without_each_source(spark, hub_count, conversion_rate):
+def _steps(spark, journeys: Rows):
+    steps = [
+        (str(user), {"place": place, "media_source": source}, previous, row["converted"])
+        for user, row in enumerate(journeys)
+        for place, (previous, source) in enumerate(pairwise([None, *row["journey"]]))
+    ]
+    return frame(spark, STEPS, steps)
+
+
+@pytest.mark.parametrize(("block_states", "conversion_rate"), [(10, 0.4), (2, 0.4), (10, 0.0)])
+def test_removal_effects_equal_solving_the_chain_without_each_source(spark, block_states, conversion_rate):
     draw = random.Random(5)
     journeys = [
         {
-            "journey": [source for source, _ in groupby(draw.choices("abcd", k=draw.randint(1, 3)))],
+            "journey": [source for source, _ in groupby(draw.choices("abcde", k=draw.randint(1, 3)))],
             "converted": draw.random() < conversion_rate,
         }
         for _ in range(40)
     ]
-    steps = [
-        (str(user), {"place": place, "media_source": source}, previous, row["converted"])
-        for user, row in enumerate(journeys)
-        for place, (previous, source) in enumerate(pairwise([None, *row["journey"]]))
-    ]
-    assert_same_rows(rows_of(markov_attribution(frame(spark, STEPS, steps), hub_count)), removal_effects(journeys))
+    assert_same_rows(rows_of(markov_attribution(_steps(spark, journeys), block_states)), removal_effects(journeys))
+
+
+def test_removal_effects_of_two_thousand_sparsely_linked_sources_equal_a_direct_solution(spark):
+    draw, count = random.Random(6), 2000
+    paths = [[first, draw.randrange(count), draw.randrange(10)][: draw.randint(2, 3)] for first in range(count)] * 2
+    journeys = [{"journey": [str(key) for key, _ in groupby(path)], "converted": draw.random() < 0.3} for path in paths]
+    start, conversion, loss = count, count + 1, count + 2
+    moves = np.zeros((count + 3, count + 3))
+    for row in journeys:
+        states = [start, *map(int, row["journey"]), conversion if row["converted"] else loss]
+        np.add.at(moves, (states[:-1], states[1:]), 1)
+    visits = np.linalg.inv(np.eye(len(moves)) - moves / np.maximum(moves.sum(axis=1, keepdims=True), 1))
+    expected = visits[start] / visits.diagonal() * visits[:, conversion] / visits[start, conversion]
+
+    found = dict(tuples_of(markov_attribution(_steps(spark, journeys)), "media_source", "removal_effect"))
+    assert [found[str(source)] for source in range(count)] == pytest.approx(expected[:count], rel=1e-9, abs=1e-14)
 
 
 def test_chances_are_learned_and_unseen_values_get_a_middling_one(spark):
@@ -76,27 +98,53 @@ def test_elasticity_recovers_a_power_law(spark):
     assert spend_elasticity(frame(spark, SPEND, days[1:])).isEmpty()
 
 
-def test_the_media_mix_finds_the_source_that_works_and_its_carry_over(spark):
+def _media_mix(spark, spend: list[tuple], orders: list[tuple]) -> Rows:
+    result = media_mix(*country_markets(frame(spark, SOURCE_SPEND, spend), frame(spark, ORDERS, orders)))
+    return sorted(rows_of(result), key=lambda row: row["media_source"])
+
+
+@pytest.mark.parametrize("sizes", [{"US": 10.0, "DE": 3.0, "MX": 1.0}, {None: 1.0}], ids=["countries", "no country"])
+def test_the_media_mix_finds_the_source_that_works_and_its_carry_over(spark, sizes):
     draw, spend, orders, caused = random.Random(3), [], [], 0.0
-    for country, size in {"US": 10.0, "DE": 3.0, "MX": 1.0}.items():
+    for country, size in sizes.items():
         carried = 0.0
-        for day in (at("03-01") + timedelta(days) for days in range(80)):
-            working, idle = (size * draw.uniform(0, 200) for _ in range(2))
+        for number in range(120):
+            # Nothing at all is spent on some days, and the effect fades through them.
+            day, is_pause = at("03-01") + timedelta(number), number % 10 > 6
+            working, idle = (0 if is_pause else size * draw.uniform(0, 200) for _ in range(2))
             carried = 0.6 * carried + 0.4 * working
             effect = 2 * carried / (1 + carried / (300 * size))
             caused += effect
-            spend += [("working", country, day, working), ("idle", country, day, idle)]
-            orders.append(("approved", country, day, 500 * size + effect + draw.gauss(0, 3 * size)))
+            spend += [] if is_pause else [("working", country, day, working), ("idle", country, day, idle)]
+            orders.append(("approved", country, day, 500 * size + effect + draw.gauss(0, 2 * size)))
 
     spend.append(("idle", "US", datetime(1970, 1, 1), 1.0))
-    result = rows_of(media_mix(frame(spark, SOURCE_SPEND, spend), frame(spark, ORDERS, orders)))
-    idle, working = sorted(result, key=lambda row: row["media_source"])
+    idle, working = _media_mix(spark, spend, orders)
     assert float(working["incremental_usd"]) == pytest.approx(caused, rel=0.15)
     assert (working["carry_over"], idle["roas"]) == pytest.approx((0.6, 0), abs=0.05)
     assert working["held_out_r_squared"] > 0.9
     assert working["proposed_spend_usd"] > working["spend_usd"]
 
 
+def test_each_of_a_hundred_sources_gets_an_estimate_and_noise_moves_no_budget(spark):
+    draw, days = random.Random(4), [at("03-01") + timedelta(number) for number in range(80)]
+    spend = [(str(source), str(source % 20), day, draw.uniform(1, 99)) for source in range(100) for day in days]
+    orders = [("approved", str(market), day, draw.uniform(0, 999)) for market in range(20) for day in days]
+    result = _media_mix(spark, spend, orders)
+    assert len(result) == 100
+    assert all(abs(row["proposed_spend_usd"] / row["spend_usd"] - 1) < 0.03 for row in result)
+
+
+def test_days_without_orders_count_as_zero_inside_the_record_only(spark):
+    spend = frame(spark, SOURCE_SPEND, [("feed", "US", at(day), 1.0) for day in ("02-27", "03-02", "08-01")])
+    orders = frame(spark, ORDERS, [("approved", None, at(day), 5.0) for day in ("03-01", "03-04")])
+    _, revenue = country_markets(spend, orders)
+    assert [(market, day.day, usd) for market, day, usd in tuples_of(revenue)] == [
+        *(("US", day, 0) for day in (1, 2, 3, 4)),
+        *((None, day, usd) for day, usd in enumerate((5, 0, 0, 5), start=1)),
+    ]
+
+
 def test_sketches_stay_accurate_far_beyond_their_size(spark):
     touches = spark.range(600_000).selectExpr(
         "CAST(if(id < 300000, id, id - 100000) AS string) AS user_id",

@@ -37,8 +37,8 @@ def test_the_json_columns_of_a_subscription_hold_json_even_for_scalars(spark):
     order = '"id": "o", "status": null, "created_at": "", "processed_at": "", "retry_attempt": 0, "amount": 12.50'
     invoices = '{"i": {"orders": {"o": {' + order + ', "payment_details": 1.5}}}}'
     payload = '{"pause": "none", "customer": "", "product": null, "invoices": ' + invoices + "}"
-    shown = tuples_of(_records(spark, SUBSCRIPTION, payload), "amount", "payment_details", "pause", "customer", "product")
-    assert shown == [("12.50", "1.5", '"none"', '""', None)]
+    shown = ("amount", "payment_details", "pause", "customer", "product")
+    assert tuples_of(_records(spark, SUBSCRIPTION, payload), *shown) == [("12.50", "1.5", '"none"', '""', None)]
 
 
 @pytest.mark.parametrize("layout", Settings().reports, ids=lambda layout: layout.report_type)
