@@ -120,19 +120,15 @@ class _Search:
             cells[lengths == length] = signs.reshape(len(units), self.deals, self.bits) @ (1 << np.arange(self.bits))
         return lists(np.arange(len(vectors) + 1) * self.deals, cells.ravel())
 
-    def link(self, queries: pa.Table, members: pa.Table) -> tuple:
-        """A tile's linked vectors, how many rows each is linked to, and the least id that it reaches in the tile."""
-        if not len(queries) or not len(members):
-            return [], [], []
-        tile = pa.concat_tables([queries, members]).combine_chunks().to_batches()[0]
+    def link(self, tile: pa.RecordBatch, queries: np.ndarray, members: np.ndarray) -> tuple:
+        """A tile's linked vectors, how many rows each is linked to, and one id for all that connect in the tile."""
         ids, copies, units = tile["id"].to_numpy(), tile["copies"].to_numpy(), _unit_vectors(tile["embedding"])
-
         places = units @ _directions(units.shape[1], self.lines, (self.seed, 1))
-        counts = self._count_collisions(places[: len(queries)], places[len(queries) :])
+        counts = self._count_collisions(places[queries], places[members])
+
         # A pair counts once: from its lesser id, and in the first deal that brings it together.
-        passing = (counts >= self.collisions) & (ids[: len(queries), None] < ids[len(queries) :])
-        left, right = passing.nonzero()
-        right += len(queries)
+        left, right = np.nonzero((counts >= self.collisions) & (ids[queries, None] < ids[members]))
+        left, right = queries[left], members[right]
         for cells in tile["cells"].flatten().to_numpy().reshape(len(tile), -1).T[: tile["deal"][0].as_py()]:
             apart = cells[left] != cells[right]
             left, right = left[apart], right[apart]

@@ -1,12 +1,14 @@
 """Near-duplicate documents by ProbMinHash, banding and exact verification.
 
-Documents that share a band's bucket are candidates, but a bucket's pairs are never all listed. Each document is first
-verified against one leader, which settles a large group of near copies in linear work. After that only pairs from
-different classes matter. Each pass tries the most promising of those that are left, until there are none.
+Documents that share a band's bucket are candidates, but a bucket's pairs are never listed. Each document is first
+verified against one central leader, which settles a large group of near copies in linear work. All pairs that this
+leaves apart are then decided inside tiles of their bucket, first by signature and then exactly, and only the links
+that join something new come out.
 """
 
 import hashlib
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,12 +20,11 @@ from pyspark.sql import functions as F
 from martwright.llm.arrays import flat_bytes, lists
 from martwright.llm.batches import map_batches, texts_of
 from martwright.llm.classes import least_reachable, with_ids, without_ids
-from martwright.llm.shingles import mix, probability_jaccard, shingle_bags, signatures
+from martwright.llm.shingles import mix, probability_jaccard, shingle_bags, signatures, similarity_bounds
 from martwright.llm.tiles import compare_in_tiles
 from martwright.operators.joins import join_on
 from martwright.sources.scratch import materialize
 
-_PARTNER_GROWTH = 8
 _ROUNDING_ERROR = 1e-12
 
 
@@ -32,15 +33,14 @@ class Similarity:
     """What counts as a near copy, and how candidates are found.
 
     With the defaults, a pair exactly at the threshold is missed about once in 15,000 times, and closer pairs far less.
-    ``block_rows`` and ``first_partners`` only shape the work.
+    ``block_rows`` only shapes the work.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     bands: int = 32
     band_registers: int = 6
-    block_rows: int = 512
-    first_partners: int = 8
+    block_rows: int = 256
 
     @property
     def registers(self) -> int:
@@ -52,6 +52,10 @@ class Similarity:
         """How many registers must agree for a pair to be verified: five standard deviations below the threshold."""
         return self.registers * self.threshold - 5 * math.sqrt(self.registers * self.threshold * (1 - self.threshold))
 
+    def is_met(self, value: float | np.ndarray) -> bool | np.ndarray:
+        """Whether a computed similarity reaches the threshold."""
+        return value >= self.threshold - _ROUNDING_ERROR
+
 
 def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per input row: ``doc_id``, ``class_id`` and ``kept``.
@@ -68,20 +72,12 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     members = _shared_buckets(originals)
     bags = materialize(_bags(with_ids(texts, members.select("id").distinct()), similarity))
 
-    leaders = members.where("id <> leader").groupBy("id").agg(F.mode("leader", deterministic=True).alias("leader"))
-    tried = _verify(leaders.selectExpr("leader AS a", "id AS b"), bags, similarity)
-    classes = materialize(least_reachable(tried.where("is_link")))
-
-    partners, is_complete = similarity.first_partners, False
-    while not is_complete:
-        members = materialize(_in_mixed_buckets(members, classes))
-        proposed = materialize(_propose(members, originals, similarity, partners))
-        untried = join_on(proposed.select("a", "b").distinct(), tried, ["a", "b"], "left_anti")
-        verified = _verify(untried, bags, similarity)
-        tried = tried.union(verified)
-        if not verified.where("is_link").isEmpty():
-            classes = materialize(_joined(classes, verified.where("is_link")))
-        partners, is_complete = partners * _PARTNER_GROWTH, proposed.where("has_more").isEmpty()
+    followers = _verified_followers(_leaders(members), bags, similarity)
+    starred = join_on(members.drop("size"), followers, ["id"], "left").withColumn("star", F.coalesce("leader", "id"))
+    signed = originals.select("id", "buckets", "signature")
+    contested = _in_tiles(starred, signed, _with_candidates, "bucket bigint, id bigint, star bigint", similarity)
+    links = _in_tiles(contested.distinct(), signed.join(bags, "id"), _new_links, "a bigint, b bigint", similarity)
+    classes = least_reachable(links.union(followers))
 
     ids = join_on(documents.select(F.col("doc_id").cast("bigint").alias("id")), copies, ["id"], "left")
     ids = ids.select(F.col("id").alias("doc_id"), F.coalesce("original", "id").alias("id"))
@@ -121,10 +117,18 @@ def _copies(sketches: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """Each ``id`` in a ``bucket`` with others, and the least of them as the ``leader``."""
+    """Each ``id`` in a ``bucket`` with others, and the bucket's ``size``."""
     entries = sketches.select("id", F.explode("buckets").alias("bucket"))
-    ends = entries.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-    return materialize(join_on(entries, ends.where("leader < last").drop("last"), ["bucket"]))
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return materialize(join_on(entries, sizes, ["bucket"]))
+
+
+def _leaders(members: DataFrame) -> DataFrame:
+    """Each ``id`` with the ``leader`` of most of its buckets: the member that shares most with others."""
+    centrality = members.groupBy("id").agg(F.struct(F.sum("size"), F.bitwise_not("id")).alias("centrality"))
+    leaders = join_on(members, centrality, ["id"]).groupBy("bucket").agg(F.max_by("id", "centrality").alias("leader"))
+    led = join_on(members, leaders, ["bucket"]).groupBy("id")
+    return led.agg(F.mode("leader", deterministic=True).alias("leader")).where("id <> leader")
 
 
 def _bags(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -134,59 +138,68 @@ def _bags(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_batches(texts, transform, "id bigint, bag binary")
 
 
-def _verify(pairs: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """Whether each pair ``(a, b)`` ``is_link`` by its exact similarity."""
+def _unpacked(bags: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(bag, np.uint64) for bag in bags.to_pylist()]
+
 
-    def transform(a: pa.Array, b: pa.Array, left: pa.Array, right: pa.Array) -> tuple:
-        sides = ([np.frombuffer(bag, np.uint64) for bag in side.to_pylist()] for side in (left, right))
-        return a, b, [value >= similarity.threshold - _ROUNDING_ERROR for value in map(probability_jaccard, *sides)]
+def _verified_followers(leaders: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``id`` that is linked to its ``leader``."""
+
+    def transform(ids: pa.Array, leader_ids: pa.Array, own: pa.Array, other: pa.Array) -> tuple:
+        is_link = similarity.is_met(np.array(list(map(probability_jaccard, _unpacked(own), _unpacked(other)))))
+        return ids.filter(is_link), leader_ids.filter(is_link)
 
     # Leaders are joined last, so that a leader's bag is not shuffled once for each of its followers.
-    both = join_on(join_on(pairs, bags.toDF("b", "right"), ["b"]), bags.toDF("a", "left"), ["a"])
-    ddl = "a bigint, b bigint, is_link boolean"
-    return materialize(map_batches(both.select("a", "b", "left", "right"), transform, ddl))
+    both = join_on(join_on(leaders, bags, ["id"]), bags.toDF("leader", "leader_bag"), ["leader"])
+    return materialize(map_batches(both, transform, "id bigint, leader bigint"))
+
 
+def _in_tiles(members: DataFrame, details: DataFrame, compare: Callable, ddl: str, similarity: Similarity) -> DataFrame:
+    """Compare the members of each bucket, with their ``details``, unless they are all of one ``star``.
 
-def _in_mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members of buckets with several classes. All but a bucket's largest class are its queries."""
-    labelled = join_on(members.select("id", "bucket"), classes, ["id"], "left")
-    labelled = labelled.select("id", "bucket", F.coalesce("least", "id").alias("class_id"))
-    buckets = labelled.groupBy("bucket", "class_id").count().groupBy("bucket").agg(
+    A bucket's largest star needs no comparing with itself, so only the other members are queries.
+    """
+    stars = members.groupBy("bucket", "star").count()
+    buckets = stars.groupBy("bucket").agg(
         F.sum("count").alias("members"),
         (F.sum("count") - F.max("count")).alias("queries"),
-        F.max(F.struct("count", "class_id"))["class_id"].alias("largest"),
+        F.max(F.struct("count", "star"))["star"].alias("largest"),
     )
-    mixed = join_on(labelled, buckets.where("queries > 0"), ["bucket"])
-    return mixed.withColumn("is_query", F.col("class_id") != F.col("largest")).drop("largest")
-
-
-def _propose(members: DataFrame, sketches: DataFrame, similarity: Similarity, partners: int) -> DataFrame:
-    signed = join_on(members, sketches.select("id", "signature"), ["id"])
-    compare = partial(_best_partners, least_agreement=similarity.least_agreement, partners=partners)
-    return compare_in_tiles(signed, compare, "a bigint, b bigint, has_more boolean", similarity.block_rows)
-
-
-def _best_partners(queries: pa.Table, members: pa.Table, least_agreement: float, partners: int) -> tuple:
-    """Each query's most alike members of other classes, and whether more of them wait for a later pass."""
-    if not len(queries) or not len(members):
-        return [], [], []
-
-    def columns(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        registers, _ = flat_bytes(rows["signature"].combine_chunks())
-        return rows["id"].to_numpy(), rows["class_id"].to_numpy(), registers.reshape(len(rows), -1)
-
-    ids, classes, registers = columns(members)
-    lesser, greater, has_more = [], [], []
-    for query, query_class, signature in zip(*columns(queries)):
-        agreement = np.count_nonzero(registers == signature, axis=1)
-        alike = np.flatnonzero((agreement >= least_agreement) & (classes != query_class))
-        for partner in ids[alike[np.lexsort((ids[alike], -agreement[alike]))[:partners]]]:
-            lesser.append(min(query, partner))
-            greater.append(max(query, partner))
-            has_more.append(len(alike) > partners)
-    return lesser, greater, has_more
-
-
-def _joined(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """The classes after some more links."""
-    return least_reachable(classes.toDF("a", "b").union(links.select("a", "b")))
+    mixed = join_on(members.select("bucket", "id", "star"), buckets.where("queries > 0"), ["bucket"])
+    rows = join_on(mixed.withColumn("is_query", F.col("star") != F.col("largest")), details, ["id"])
+    return materialize(compare_in_tiles(rows, partial(compare, similarity), ddl, similarity.block_rows))
+
+
+def _candidates(similarity: Similarity, tile: pa.RecordBatch, queries: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """For each query and member, whether they are of different stars, first meet in this bucket, and look alike."""
+    stars, buckets = tile["star"].to_numpy(), tile["buckets"].flatten().to_numpy().reshape(len(tile), -1)
+    is_open = stars[queries, None] != stars[members]
+    for earlier in buckets.T[: (buckets == tile["bucket"][0].as_py()).any(axis=0).argmax()]:
+        is_open &= earlier[queries, None] != earlier[members]
+    registers = flat_bytes(tile["signature"])[0].reshape(len(tile), -1)
+    left, right = is_open.nonzero()
+    agreement = np.count_nonzero(registers[queries[left]] == registers[members[right]], axis=1)
+    is_open[left, right] = agreement >= similarity.least_agreement
+    return is_open
+
+
+def _with_candidates(similarity: Similarity, tile: pa.RecordBatch, queries: np.ndarray, members: np.ndarray) -> list:
+    """The rows of a tile that are in some candidate pair. Only their bags need to be fetched."""
+    is_candidate = _candidates(similarity, tile, queries, members)
+    rows = np.union1d(queries[is_candidate.any(axis=1)], members[is_candidate.any(axis=0)])
+    return [tile[name].to_numpy()[rows] for name in ("bucket", "id", "star")]
+
+
+def _new_links(similarity: Similarity, tile: pa.RecordBatch, queries: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """Each star that verified pairs of a tile connect to a lesser one, with the least of those."""
+    bags, stars = _unpacked(tile["bag"]), tile["star"].to_numpy()
+    may_link = similarity.is_met(similarity_bounds(bags, queries, members))
+    may_link &= _candidates(similarity, tile, queries, members)
+    groups = stars.copy()
+    for query, possible in zip(queries, may_link):
+        for member in members[possible & (groups[members] != groups[query])]:
+            if groups[member] != groups[query] and similarity.is_met(probability_jaccard(bags[query], bags[member])):
+                lesser, greater = sorted(groups[[query, member]])
+                groups[groups == greater] = lesser
+    joined = groups != stars
+    return np.unique([stars[joined], groups[joined]], axis=1)

@@ -11,8 +11,9 @@ import xxhash
 from martwright.llm.arrays import changes, offsets_of
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
-# Bounds the working memory of a signature pass.
+# These bound the working memory.
 _BAGS_AT_ONCE = 128
+_SHINGLES_AT_ONCE = 2048
 
 
 def shingle_bags(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -59,6 +60,30 @@ def probability_jaccard(left: np.ndarray, right: np.ndarray) -> float:
     return float(sum(counts[kind] / (np.maximum(x / x[kind], y / y[kind]) @ counts) for kind in shared))
 
 
+def similarity_bounds(bags: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of some bags with each of some others, a bound that their probability Jaccard similarity can't exceed.
+
+    With s and t the shares of each bag's weight that lie on common shingles, it is ``1 / (1 / s + 1 / t - 1)``, since a
+    harmonic mean is at most the arithmetic one. It is exact where common shingles weigh the same in both.
+    """
+    shingles, weights, owners = _weighted(bags)
+    order = np.argsort(shingles)
+    is_new = changes(shingles[order])
+    is_shared = ~(is_new & np.append(is_new[1:], True))
+    order, columns = order[is_shared], np.cumsum(is_new[is_shared]) - 1
+
+    s, t = np.zeros((2, len(left), len(right)))
+    for first in range(0, columns.max(initial=-1) + 1, _SHINGLES_AT_ONCE):
+        some = slice(*np.searchsorted(columns, [first, first + _SHINGLES_AT_ONCE]))
+        held = np.zeros((len(bags), columns[some][-1] - first + 1))
+        held[owners[order[some]], columns[some] - first] = weights[order[some]]
+        s += held[left] @ np.sign(held[right]).T
+        t += np.sign(held[left]) @ held[right].T
+    sizes = np.array([len(bag) for bag in bags])
+    with np.errstate(divide="ignore"):
+        return np.where(left[:, None] == right, 1, 1 / (sizes[left, None] / s + sizes[right] / t - 1))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers with the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -66,18 +91,22 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def _weighted(bags: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each bag's distinct shingles, end to end, with their weights and the numbers of their bags."""
+    flat, offsets = np.concatenate(bags), offsets_of([len(bag) for bag in bags])
+    is_new = changes(flat)
+    is_new[offsets[:-1]] = True
+    firsts = np.flatnonzero(is_new)
+    owners = np.repeat(np.arange(len(bags)), np.diff(np.searchsorted(firsts, offsets)))
+    return flat[firsts], np.diff(firsts, append=len(flat)), owners
+
+
 def _first_arrivals(bags: list[np.ndarray], registers: int) -> np.ndarray:
     """Each shingle seeds a Poisson process with its weight as the rate, and every arrival goes to a random register.
 
     A shingle stops once its clock has passed the latest of its bag's registers, since it can win no more.
     """
-    flat, bag_offsets = np.concatenate(bags), offsets_of([len(bag) for bag in bags])
-    is_new = changes(flat)
-    is_new[bag_offsets[:-1]] = True
-    firsts = np.flatnonzero(is_new)
-    shingles, weights = flat[firsts], np.diff(firsts, append=len(flat))
-    owners = np.repeat(np.arange(len(bags)), np.diff(np.searchsorted(firsts, bag_offsets)))
-
+    shingles, weights, owners = _weighted(bags)
     earliest = np.full(len(bags) * registers, np.inf)
     winners = np.zeros(len(bags) * registers, np.uint64)
     clocks, drawn = np.zeros(len(shingles)), 0

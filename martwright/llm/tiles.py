@@ -1,19 +1,27 @@
 """Comparing rows that share a bucket, in tiles of bounded size however large the bucket is."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.llm.arrays import changes
 from martwright.llm.batches import arrow_schema
 from martwright.sources.code import ship_library
 
+# From a tile's rows, and the numbers of its queries and of its members, to the output columns.
+Comparison = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Sequence[np.ndarray]]
 
-def compare_in_tiles(
-    rows: DataFrame, compare: Callable[[pa.Table, pa.Table], Sequence], ddl: str, block_rows: int
-) -> DataFrame:
-    """Apply ``compare(queries, members) -> output columns`` so that each query meets each member of its bucket once.
+_ROLES = ("is_query", "is_member")
+_TILES_PER_OUTPUT = 256
+
+
+def compare_in_tiles(rows: DataFrame, compare: Comparison, ddl: str, block_rows: int) -> DataFrame:
+    """Apply a comparison so that each query meets each member of its bucket exactly once.
 
     Every row is a member of its ``bucket``, has an ``id``, and says whether it ``is_query`` and how many ``queries``
     and ``members`` the bucket has. Both are dealt into blocks of about ``block_rows``. A tile is one block of each,
@@ -36,7 +44,24 @@ def compare_in_tiles(
     }
     tiled = rows.withColumn("tile", F.explode(tiles)).withColumns(roles).drop("queries", "members")
 
-    def run(tile: pa.Table) -> pa.Table:
-        return pa.table(list(compare(tile.filter(tile["is_query"]), tile.filter(tile["is_member"]))), schema=schema)
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence[np.ndarray]]:
+        for _, parts in groupby(_runs(batches), itemgetter(0)):
+            tile = pa.concat_batches([part for _, part in parts])
+            queries, members = (np.flatnonzero(tile[role].to_numpy(zero_copy_only=False)) for role in _ROLES)
+            if len(queries) and len(members):
+                yield compare(tile, queries, members)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = compared(batches)
+        while outputs := list(islice(results, _TILES_PER_OUTPUT)):
+            yield pa.record_batch([np.concatenate(column) for column in zip(*outputs)], schema=schema)
+
+    return tiled.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile").mapInArrow(run, ddl)
+
 
-    return tiled.groupBy("bucket", "tile").applyInArrow(run, ddl)
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """The sorted rows, cut wherever a tile or a batch ends. Most tiles are tiny, so they don't travel one by one."""
+    for batch in batches:
+        buckets, tiles = (batch[name].to_numpy(zero_copy_only=False) for name in ("bucket", "tile"))
+        for start, end in pairwise([*np.flatnonzero(changes(buckets) | changes(tiles)).tolist(), len(batch)]):
+            yield (buckets[start], tiles[start]), batch[start:end]

@@ -27,7 +27,8 @@ def test_matching_statistics_equal_those_of_searching_every_stretch(templates, t
 
 def test_every_place_of_every_phrase_is_found_even_where_they_overlap(spark):
     draw, phrases = random.Random(13), ["a a", "a b a", "b a", "b a b a é", "c"]
-    texts = [*ODD_TEXTS, "b", "a", *("".join(draw.choices(["a ", "B-", "é_", "É ", "c", "\n"], k=300)) for _ in range(20))]
+    pieces = ["a ", "B-", "é_", "É ", "c", "\n"]
+    texts = [*ODD_TEXTS, "b", "a", *("".join(draw.choices(pieces, k=300)) for _ in range(20))]
     scanned = scan_licenses(documents_of(spark, texts), [Template(phrase, phrase, True) for phrase in phrases])
     for (_, count, spans), words in zip(tuples_of(scanned), map(_words, texts), strict=True):
         places = ((start, phrase) for start in range(len(words)) for phrase in phrases)

@@ -55,7 +55,8 @@ def test_sequences_hold_every_document_whole(spark):
     assert max(map(len, sequences)) == 64
 
     rebuilt = [[] for _ in texts]
-    for doc_id, start, length, sequence, offset in tuples_of(packed, "doc_id", "start", "length", "sequence_id", "offset"):
+    places = tuples_of(packed, "doc_id", "start", "length", "sequence_id", "offset")
+    for doc_id, start, length, sequence, offset in places:
         assert start == len(rebuilt[doc_id]) and start % 64 == 0
         rebuilt[doc_id] += sequences[sequence][offset : offset + length].tolist()
     library = Tokenizer.from_file(path)

@@ -6,7 +6,7 @@ from tests.support.inputs import frame
 from tests.support.rows import tuples_of
 
 LABELLED = "doc_id bigint, text string, lang string"
-ROWS = [(1, "ka lo", "aa"), (1, "ka lo", "aa"), (2, "kalo", None), (3, "KA LO", "aa"), (4, None, "aa"), (None, "", None)]
+ROWS = [(1, "ka lo", "aa")] * 2 + [(2, "kalo", None), (3, "KA LO", "aa"), (4, None, "aa"), (None, "", None)]
 
 
 @pytest.mark.parametrize(("name", "dropped"), [("language_id", 4), ("exact_dedup", 2), ("near_dedup", 3)])

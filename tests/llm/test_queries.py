@@ -52,8 +52,9 @@ def folder(request, spark, data_root, tmp_path_factory) -> str:
         return str(data_root / request.param)
     texts = [*ODD_TEXTS, "CC-BY-NC, cc by nc; Under the MIT license"] if request.param == "odd" else []
     shared = {"lang": "en", "embedding": [1.0, 2.0]}
+    ids, contents = ("doc_id", "page_id", "vec_id"), ("text", "url", "html")
     rows = [
-        {**shared, **dict.fromkeys(("doc_id", "page_id", "vec_id"), key), **dict.fromkeys(("text", "url", "html"), text)}
+        {**shared, **dict.fromkeys(ids, key), **dict.fromkeys(contents, text)}
         for key, text in enumerate(texts, -2)
     ]
     path = tmp_path_factory.mktemp(request.param)
@@ -107,8 +108,10 @@ def _classes_of_near_copies(texts: dict[int, str]) -> dict[int, int]:
         for shingle, weight in shingles.items():
             shared.update(dict.fromkeys(holders[shingle], weight))
             holders[shingle].append(each)
-        close = (other for other, weight in shared.items() if weight >= 0.79 * shingles.total())
-        links += [(each, other) for other in close if probability_jaccard_by_definition(shingles, counts[other]) > 0.79999]
+        enough = 0.79 * shingles.total()
+        for other, weight in shared.items():
+            if weight >= enough and probability_jaccard_by_definition(shingles, counts[other]) >= 0.8 - 1e-12:
+                links.append((each, other))
     return least_linked(texts, links)
 
 
@@ -166,7 +169,8 @@ def test_document_languages(result, folder, texts):
 
 
 def test_near_vectors(result, folder):
-    units = {row["vec_id"]: row["embedding"] / np.linalg.norm(row["embedding"]) for row in input_rows(folder, "embeddings")}
+    rows = input_rows(folder, "embeddings")
+    units = {row["vec_id"]: row["embedding"] / np.linalg.norm(row["embedding"]) for row in rows}
     links = [(a, b) for a in units for b in units if a != b and units[a] @ units[b] >= 0.95]
     least, counts = least_linked(units, links), Counter(a for a, _ in links)
     assert _tuples(result(queries.near_vectors)) == [(a, counts[a], least[a], least[a] == a) for a in sorted(units)]

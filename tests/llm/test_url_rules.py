@@ -11,7 +11,8 @@ from tests.support.rows import nulls_last, tuples_of
 
 RULES = "verdict string, host string, path string"
 # Made-up addresses, most of them malformed on purpose.
-ODD_URLS = [None, "", "a.b/a", "://", "h://a", "h://a?/a", "h://a:80/a", "h://.a./", "h://É.a/\nb#c", "h://" + "a." * 999 + "b/"]
+ODD_URLS = [None, "", "a.b/a", "://", "h://a", "h://a?/a", "h://a:80/a", "h://.a./", "h://É.a/\nb#c"]
+ODD_URLS.append("h://" + "a." * 999 + "b/")
 
 
 def _judged_rule_by_rule(url: str | None, rules: list[tuple[str, str, str]]) -> tuple:
@@ -40,7 +41,8 @@ def test_deeply_nested_rules_give_the_verdicts_of_trying_each_rule(spark, rule_c
     rows = [*enumerate(urls), (None, urls[-1]), (0, urls[0])]
     judged = judge_urls(with_clashing_columns(frame(spark, PAGES, rows)), frame(spark, RULES, rules))
     assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", plan_of(judged))
-    assert tuples_of(judged) == sorted(((page, *_judged_rule_by_rule(url, rules)) for page, url in rows), key=nulls_last)
+    expected = [(page, *_judged_rule_by_rule(url, rules)) for page, url in rows]
+    assert tuples_of(judged) == sorted(expected, key=nulls_last)
 
 
 def test_an_allow_list_ignores_incomplete_rules(spark):
