@@ -23,7 +23,7 @@ from martwright.llm.classes import least_reachable, with_ids, without_ids
 from martwright.llm.shingles import mix, probability_jaccard, shingle_bags, signatures, similarity_bounds
 from martwright.llm.tiles import compare_in_tiles
 from martwright.operators.joins import join_on
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import materialize, release
 
 _ROUNDING_ERROR = 1e-12
 
@@ -78,6 +78,7 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     contested = _in_tiles(starred, signed, _with_candidates, "bucket bigint, id bigint, star bigint", similarity)
     links = _in_tiles(contested.distinct(), signed.join(bags, "id"), _new_links, "a bigint, b bigint", similarity)
     classes = least_reachable(links.union(followers))
+    release(sketches, members, bags, followers, contested, links)
 
     ids = join_on(documents.select(F.col("doc_id").cast("bigint").alias("id")), copies, ["id"], "left")
     ids = ids.select(F.col("id").alias("doc_id"), F.coalesce("original", "id").alias("id"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.ranges import range_number, shuffle_partitions
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import materialized
 
 ROW_OVERHEAD_BYTES = 16
 
@@ -60,11 +60,12 @@ def assign_shards(
         raise ValueError("There must be at least one shard")
     # The leading zero byte leaves room for a boundary past the greatest key.
     key, width = F.concat(F.lit(b"\0"), *map(_sortable_bytes, order)), 1 + 8 * len(order)
-    keys = materialize(rows.select(key.alias("key"), F.coalesce(size.cast("bigint"), F.lit(0)).alias("size")))
+    keys = rows.select(key.alias("key"), F.coalesce(size.cast("bigint"), F.lit(0)).alias("size"))
 
     # A shard may be far larger than a task, so it is exchanged as several ranges.
     parts = math.ceil(shuffle_partitions(rows.sparkSession) / shards)
-    splitters = _find_splitters(keys, width, shards, parts, tolerance)
+    with materialized(keys) as stored_keys:
+        splitters = _find_splitters(stored_keys, width, shards, parts, tolerance)
     rows_below = [0, *(splitter.rows_below for splitter in splitters)]
     first_slots = [below - rows_below[number - number % parts] for number, below in enumerate(rows_below)]
 
