@@ -49,10 +49,14 @@ def plan_layouts(histogram: Mapping[int, int], capacity: int, classes: int = 64,
 
     Lengths are rounded to at most ``classes`` classes. All patterns of up to ``depth`` classes that fill a sequence
     are enumerated, and their repeats fitted to the histogram by non-negative least squares and rounded down.
-    The pieces that this leaves are packed best-fit, longest first, into the patterns' gaps and new sequences.
+    The pieces that this leaves, or puts in a sequence that exact lengths don't quite fill, are packed best-fit.
     """
     fitted, left_over = fit_patterns(histogram, capacity, min(classes, capacity), depth)
-    return _best_fit(fitted, left_over, capacity)
+    residuals = Counter(left_over)
+    for layout in fitted:
+        if layout.filled < capacity:
+            residuals.update({length: copies * layout.repeats for length, copies in layout.runs})
+    return [layout for layout in fitted if layout.filled == capacity] + _best_fit(residuals, capacity)
 
 
 def fit_patterns(
@@ -134,9 +138,9 @@ def _realise(bounds: list[tuple[int, int]], repeats: int, stock: _Stock, capacit
         yield Layout(tuple(chosen.items()), 1 + more)
 
 
-def _best_fit(layouts: list[Layout], histogram: Mapping[int, int], capacity: int) -> list[Layout]:
+def _best_fit(histogram: Mapping[int, int], capacity: int) -> list[Layout]:
     """Put each piece, longest first, in the fullest sequence that has room; alike sequences are filled together."""
-    by_room = sorted((capacity - layout.filled, layout) for layout in layouts)
+    by_room: list[tuple[int, Layout]] = []
     for length, count in sorted(histogram.items(), reverse=True):
         while count:
             place = bisect_left(by_room, (length,))

@@ -34,7 +34,7 @@ def test_patterns_pack_most_of_a_typical_corpus_and_waste_almost_nothing():
     lengths = np.random.default_rng(16).lognormal(6.5, 0.9, 200_000).astype(int).clip(1, 4096)
     histogram = Counter(lengths.tolist())
     assert sum(fit_patterns(histogram, 4096, 64, 6)[1].values()) < 0.15 * len(lengths)
-    assert sum(layout.repeats for layout in plan_layouts(histogram, 4096)) < 1.003 * lengths.sum() / 4096
+    assert sum(layout.repeats for layout in plan_layouts(histogram, 4096)) < 1.001 * lengths.sum() / 4096
 
 
 def test_the_least_squares_solution_meets_the_conditions_of_an_optimum():
