@@ -1,12 +1,16 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
 
 from martwright.jobs.warehouse import Warehouse
+from martwright.queries.catalog import QUERIES
 from martwright.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support.awkward import AwkwardInputs
+from tests.support.inputs import write_inputs
+from tests.support.rows import rows_of
 
 
 def pytest_addoption(parser):
@@ -41,3 +45,30 @@ def data_root() -> Path:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def query_runs(request, spark, tmp_path_factory):
+    """The selected query cases, run a few at a time in sessions of their own while the other tests go on.
+
+    On small inputs one test alone leaves most cores idle.
+    """
+
+    @cache
+    def folder_of(inputs: str) -> str:
+        if inputs == "empty":
+            return write_inputs(tmp_path_factory.mktemp(inputs))
+        if inputs.startswith("awkward"):
+            seed = int(inputs.removeprefix("awkward") or 0)
+            return write_inputs(tmp_path_factory.mktemp(inputs), **AwkwardInputs(seed).tables())
+        return str(request.getfixturevalue("data_root") / inputs)
+
+    def run(name: str, folder: str) -> tuple:
+        result = QUERIES[name](spark.newSession(), folder)
+        return folder, result.schema, rows_of(result)
+
+    items = (item for item in request.session.items if item.originalname == "test_query_returns_the_expected_rows")
+    cases = [(item.callspec.params["inputs"], item.callspec.params["name"]) for item in items]
+    pool = ThreadPoolExecutor(4)
+    yield {(inputs, name): pool.submit(run, name, folder_of(inputs)) for inputs, name in cases}
+    pool.shutdown(cancel_futures=True)

@@ -6,6 +6,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+_MEASURED = "martwright.measured"
+
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan; after the frame was collected, as adaptive execution left it."""
@@ -21,14 +23,17 @@ def shuffle_bytes(spark: SparkSession, work: Callable[[], object], log_folder: P
         "events", jvm.scala.Option.empty(), jvm.java.net.URI(log_folder.as_uri()), plain, context.hadoopConfiguration()
     )
     logger.start()
-    context.listenerBus().waitUntilEmpty()
     context.addSparkListener(logger)
+    spark.sparkContext.setLocalProperty(_MEASURED, "yes")
     try:
         work()
-        context.listenerBus().waitUntilEmpty()
+        context.listenerBus().waitUntilEmpty(120_000)
     finally:
+        spark.sparkContext.setLocalProperty(_MEASURED, None)
         context.removeSparkListener(logger)
         logger.stop()
-    events = map(json.loads, (log_folder / "events").read_bytes().splitlines())
-    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    events = list(map(json.loads, (log_folder / "events").read_bytes().splitlines()))
+    marked = (event for event in events if "Stage Info" in event and _MEASURED in event.get("Properties", {}))
+    stages = {event["Stage Info"]["Stage ID"] for event in marked}
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event and event["Stage ID"] in stages)
     return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)

@@ -6,6 +6,8 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.operators.joins import union_all
+from martwright.operators.merges import latest_of_both
 from martwright.operators.picks import first_per_key, latest_rows
 from martwright.operators.sequences import fold_along, total
 from martwright.plans.lookups import with_member
@@ -14,6 +16,8 @@ from martwright.session import session_settings
 from tests.support.plans import plan_of
 
 VIEWS = ("unique_ads", "ad_spend", "marketing_orders", "assembled_users", "visits")
+# In the first plan of each view, counting those of the small lookups at every use.
+MOST_SHUFFLES = {"unique_ads": 9, "ad_spend": 14, "marketing_orders": 14, "assembled_users": 6, "visits": 9}
 
 # Spark's thresholds scaled down, so that it treats a few megabytes as it would treat terabytes.
 AS_IF_LARGE = {
@@ -88,3 +92,16 @@ def test_a_hot_key_whose_rows_all_tie_is_spread_over_tasks(skewed):
 def test_a_hot_user_is_spread_over_tasks_in_running_aggregates(skewed):
     folded = fold_along(skewed, ["user_id"], ["time"], F.floor(F.col("time") / 600), before={"sum": total("time")})
     assert _largest_task_share(folded.where("sum IS NOT NULL")) < 0.1
+
+
+@pytest.mark.parametrize(("view", "at_most"), MOST_SHUFFLES.items())
+def test_marts_gain_no_shuffles(marts, view, at_most):
+    assert plan_of(getattr(marts, view)()).count("Exchange hashpartitioning") <= at_most
+
+
+def test_merging_pulls_shuffles_each_side_once_and_the_keys_twice(skewed):
+    pulls = skewed.withColumn("pulled_at", F.timestamp_seconds("time").cast("timestamp_ntz"))
+    stored, batch = pulls.where("time < 900"), pulls.where("time BETWEEN 600 AND 1500")
+    merged = union_all(*latest_of_both(stored, batch, ["user_id"], "pulled_at"))
+    merged.collect()
+    assert plan_of(merged).split("== Initial Plan ==")[0].count("- Exchange hashpartitioning") == 4
