@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,10 +14,14 @@ from martwright.sources.code import ship_library
 BATCH_BYTES = 4 * 1024 * 1024
 
 
+def readable_text() -> Column:
+    """The column ``text``, with null as empty and broken UTF-8 as replacement characters."""
+    return F.make_valid_utf8(F.coalesce("text", F.lit("")))
+
+
 def texts_of(documents: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``, with a null text as empty and broken UTF-8 as replacement characters."""
-    text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
-    return documents.select(F.col("doc_id").cast("bigint"), text.alias("text"))
+    """Only ``doc_id`` and the readable ``text``."""
+    return documents.select(F.col("doc_id").cast("bigint"), readable_text().alias("text"))
 
 
 def map_batches(rows: DataFrame, transform: Callable[..., Sequence], ddl: str) -> DataFrame:
@@ -33,6 +37,19 @@ def map_batches(rows: DataFrame, transform: Callable[..., Sequence], ddl: str) -
     return rows.mapInArrow(run, ddl)
 
 
+def batch_function(spark: SparkSession, transform: Callable[..., Sequence], ddl: str) -> Callable[..., Column]:
+    """As ``map_batches`` for one result per row, but as a function of columns, so that all others stay in the JVM."""
+    ship_library(spark)
+    schema = arrow_schema(ddl)
+
+    def run(*columns: pa.Array) -> pa.Array:
+        batch = pa.record_batch({str(number): column for number, column in enumerate(columns)})
+        parts = [pa.record_batch(list(transform(*part.columns)), schema=schema) for part in _bounded_parts(batch)]
+        return pa.concat_batches(parts).to_struct_array()
+
+    return F.arrow_udf(run, StructType.fromDDL(ddl))
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow schema in which Spark expects these columns."""
     return to_arrow_schema(StructType.fromDDL(ddl))

@@ -8,13 +8,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import enumerate_within, flat_bytes, translate
-from martwright.llm.batches import map_batches, texts_of
+from martwright.llm.batches import batch_function, readable_text
 from martwright.llm.byte_network import WINDOW_STRIDE, ByteNetwork, cut_windows, softmax
-from martwright.llm.classes import without_ids
 
 UNDETERMINED = "und"
 
@@ -52,20 +51,24 @@ class LanguageModel:
         language by name. A text that is null or has no letter is ``und`` with score 0, as is every text if no
         language was learned. Ids may be null or repeated, and other columns are ignored.
         """
-        texts = texts_of(documents).withColumn("has_letter", F.col("text").rlike(_LETTER))
-        return map_batches(texts, self._predict_batch, "doc_id bigint, lang_pred string, score double")
+        predicted = documents.select(F.col("doc_id").cast("bigint"), self._prediction(documents).alias("prediction"))
+        return predicted.select("doc_id", "prediction.*")
 
     def drop_unidentified(self, documents: DataFrame, min_score: float = 0.5) -> DataFrame:
-        """The documents whose language is determined with at least ``min_score``, with all their columns.
+        """The rows whose language is determined with at least ``min_score``, with all their columns.
 
-        Rows without an id always stay, and rows that share an id go together.
+        Every row is judged by its own text, where it lies, so nothing is shuffled.
         """
-        rejected = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)
-        return without_ids(documents, self.predict(documents).where(rejected).select("doc_id"))
+        prediction = self._prediction(documents)
+        return documents.where((prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= min_score))
 
-    def _predict_batch(self, ids: pa.Array, texts: pa.Array, has_letter: pa.Array) -> tuple:
+    def _prediction(self, documents: DataFrame) -> Column:
+        predict = batch_function(documents.sparkSession, self._predict_batch, "lang_pred string, score double")
+        return predict(readable_text(), F.col("text").rlike(_LETTER).eqNullSafe(True))
+
+    def _predict_batch(self, texts: pa.Array, has_letter: pa.Array) -> tuple:
         if self.network is None:
-            return ids, [UNDETERMINED] * len(ids), np.zeros(len(ids))
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         content, offsets = _network_input(texts)
         owners, numbers = enumerate_within(-(-np.diff(offsets) // WINDOW_STRIDE))
         windows = cut_windows(content, offsets[owners] + numbers * WINDOW_STRIDE, offsets[owners + 1])
@@ -74,7 +77,7 @@ class LanguageModel:
         totals = np.add.reduceat(votes * self.network.scores(windows), firsts)
         chances = softmax(totals / np.maximum(np.add.reduceat(votes, firsts), 1))
         best = pa.array(self.languages).take(chances.argmax(axis=1))
-        return ids, pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, chances.max(axis=1), 0.0)
+        return pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, chances.max(axis=1), 0.0)
 
 
 def _network_input(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -8,6 +8,7 @@ from martwright.llm.byte_network import WINDOW_BYTES, ByteNetwork, softmax
 from martwright.llm.language_id import UNDETERMINED, LanguageModel
 from tests.llm.support import documents_of, prose, with_clashing_columns
 from tests.support.inputs import frame
+from tests.support.plans import plan_of
 from tests.support.rows import tuples_of
 
 # Made-up languages. The first two have the same letters and differ only in their order.
@@ -42,7 +43,9 @@ def test_the_whole_text_counts_and_texts_without_letters_are_undetermined(spark,
     predicted = tuples_of(model.predict(documents))
     assert predicted[0][1] == "bb"
     assert predicted[1:] == [(number, UNDETERMINED, 0) for number in (1, 2, 3)]
-    assert tuples_of(model.drop_unidentified(documents), "doc_id", "score") == [(0, "extra")]
+    kept = model.drop_unidentified(documents)
+    assert (plan_of(kept).count("run("), plan_of(kept).count("Exchange")) == (1, 0)
+    assert tuples_of(kept, "doc_id", "score") == [(0, "extra")]
 
 
 def test_partitioning_does_not_change_the_model(labelled, model):

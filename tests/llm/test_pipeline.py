@@ -9,12 +9,12 @@ LABELLED = "doc_id bigint, text string, lang string"
 ROWS = [(1, "ka lo", "aa")] * 2 + [(2, "kalo", None), (3, "KA LO", "aa"), (4, None, "aa"), (None, "", None)]
 
 
-@pytest.mark.parametrize(("name", "dropped"), [("language_id", 4), ("exact_dedup", 2), ("near_dedup", 3)])
+@pytest.mark.parametrize(("name", "dropped"), [("language_id", {4, None}), ("exact_dedup", {2}), ("near_dedup", {3})])
 def test_a_filter_drops_only_what_it_rejects_and_leaves_all_columns_alone(spark, name, dropped):
     docs = with_clashing_columns(frame(spark, LABELLED, ROWS))
     kept = dict(STAGES)[name](spark, docs, "")
     assert kept.schema == docs.schema
-    assert tuples_of(kept) == [row for row in tuples_of(docs) if row[0] != dropped]
+    assert tuples_of(kept) == [row for row in tuples_of(docs) if row[0] not in dropped]
 
 
 def test_documents_without_any_label_pass_the_language_filter(spark):
