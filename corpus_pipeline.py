@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: language filter, exact and near deduplication, packing.
 
 A stage takes a session, the documents that the stage before it kept, and the input folder. All but the last return
-their input's columns, whatever those are. An empty table stays empty. The filters judge by ``doc_id``: rows that share
-one stay or go together, and rows without one stay.
+their input's columns, whatever those are. An empty table stays empty. Deduplication goes by ``doc_id``: rows that
+share one stay or go together, and rows without one stay.
 """
 
 from pyspark.sql import DataFrame, SparkSession
