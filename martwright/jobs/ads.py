@@ -6,7 +6,6 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from martwright.functions.times import instant, within
 from martwright.jobs.dimensions import update_dimension

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martwright.jobs.parallel import run_together
 from martwright.jobs.pulls import land_pulls
 from martwright.jobs.warehouse import Warehouse
-from martwright.plans.payment_reports import first_reported, report_records, reported_versions, version_key
+from martwright.plans.payment_reports import first_sightings, report_records, reported_versions, version_key
 from martwright.settings import ReportLayout
 from martwright.sources.landing import read_json_records, write_json_records
 
@@ -45,7 +45,8 @@ def load_reports(warehouse: Warehouse, records: DataFrame, layout: ReportLayout)
     """Stage one report type's records, append unseen versions to bronze and quarantine the unusable."""
     staged = warehouse.staged_reports(layout).rebuild(records)
     bronze = warehouse.bronze_reports(layout)
-    batch, versions = first_reported(staged, layout), reported_versions(staged, layout)
+    versions = reported_versions(staged, layout)
+    batch = first_sightings(versions, layout)
     unusable = staged.where(F.col("problem").isNotNull())
     run_together(
         warehouse.spark,

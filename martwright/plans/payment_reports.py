@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from martwright.functions.json_values import OBJECT, json_document, json_entries, json_text
 from martwright.functions.keys import row_hash
 from martwright.functions.parsing import read_time
-from martwright.functions.text import empty_as_null
 from martwright.functions.times import MINUTE, period_start
 from martwright.operators.documents import parse_objects, with_numbers_as_written
 from martwright.operators.evaluation import with_costly_columns
@@ -49,13 +48,15 @@ def _single_orders(reports: DataFrame, layout: ReportLayout) -> tuple[DataFrame,
     payload = F.col("payload")
 
     def field(name: str) -> Column:
-        is_nested = payload[name].substr(1, 1).isin("{", "[")
-        return F.when(F.col("written").isNull() | is_nested, payload[name]).otherwise(F.col("written")[name])
+        # Inside objects and lists, numbers stay numbers.
+        parsed, written = f"payload.`{name}`", f"written.`{name}`"
+        is_parsed = f"written IS NULL OR substring({parsed}, 1, 1) IN ('{{', '[')"
+        return F.expr(f"CASE WHEN {parsed} = '' THEN NULL WHEN {is_parsed} THEN {parsed} ELSE {written} END")
 
     orders = parse_objects(reports, payload=read_fields, written=read_fields).withColumns(
         {"reported_at": payload["updated_at"], "problem": F.when(payload.isNull(), BROKEN_PAYLOAD)}
     )
-    return orders, {name: empty_as_null(field(name)) for name in layout.fields}
+    return orders, {name: field(name) for name in layout.fields}
 
 
 def _subscription_orders(reports: DataFrame, layout: ReportLayout) -> tuple[DataFrame, dict[str, Column]]:
@@ -97,6 +98,11 @@ def reported_versions(records: DataFrame, layout: ReportLayout) -> DataFrame:
     )
 
 
+def first_sightings(versions: DataFrame, layout: ReportLayout) -> DataFrame:
+    """For each version, the distinct records of the earliest pull that shows it."""
+    return earliest_rows(versions.distinct(), version_key(layout), "pulled_at")
+
+
 def first_reported(records: DataFrame, layout: ReportLayout) -> DataFrame:
-    """For each version among the usable records, the distinct records of the earliest pull that shows it."""
-    return earliest_rows(reported_versions(records, layout).distinct(), version_key(layout), "pulled_at")
+    """What bronze would hold after loading all the records at once."""
+    return first_sightings(reported_versions(records, layout), layout)

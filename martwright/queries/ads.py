@@ -24,10 +24,16 @@ def _landed(spark: SparkSession, folder: str, platform_of: Callable[[Warehouse],
 def _loaded(
     spark: SparkSession, folder: str, platform_of: Callable[[Warehouse], AdPlatform], run_times: RunTimes
 ) -> DataFrame:
-    platform = _landed(spark, folder, platform_of)
-    for run in runs(spark, folder, run_times):
-        pulls = run.marts.inputs.read(platform.input_name, run.previous_time)
-        platform.load(platform.days_reported(pulls, run.marts.mappings), run.previous_time, run.cutoff)
+    marts, platform = Marts.of(spark, folder), platform_of(new_warehouse(spark))
+
+    def pulls(run: Run) -> tuple:
+        reports = run.marts.inputs.read(platform.input_name, run.previous_time)
+        return platform.days_reported(reports, marts.mappings), run.previous_time, run.cutoff
+
+    land = partial(platform.land, marts.inputs.read(platform.input_name), marts.mappings)
+    _, *loads = run_together(spark, land, *(partial(pulls, run) for run in runs(spark, folder, run_times)))
+    for days, pulled_from, pulled_before in loads:
+        platform.load(days, pulled_from, pulled_before)
     return platform.bronze.read().drop("pulled_at")
 
 
