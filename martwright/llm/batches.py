@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from martwright.sources.code import ship_library
 
 # Array code needs a few dozen bytes of working memory for each byte of its batch.
-BATCH_BYTES = 4 * 1024 * 1024
+BATCH_BYTES = 2 * 1024 * 1024
 
 
 def readable_text() -> Column:
@@ -33,6 +33,8 @@ def map_batches(rows: DataFrame, transform: Callable[..., Sequence], ddl: str) -
         for batch in batches:
             for part in _bounded_parts(batch):
                 yield pa.record_batch(list(transform(*part.columns)), schema=schema)
+        # Workers outlive their task, and would hold on to this memory while the JVM needs it.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, ddl)
 

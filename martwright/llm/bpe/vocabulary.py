@@ -8,7 +8,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
 
 from martwright.llm.arrays import flat_bytes, lists, offsets_of
 from martwright.llm.bpe.words import SPECIAL_BYTES, byte_alphabet, splitter_for
@@ -21,11 +20,10 @@ class Vocabulary:
     """The content of a ``tokenizer.json`` file. Files with options that this class doesn't follow are refused."""
 
     def __init__(self, path: str):
-        content = Path(path).read_text(encoding="utf-8")
-        description = json.loads(content)
+        description = json.loads(Path(path).read_text(encoding="utf-8"))
         _require_plain_byte_level(description)
         model = description["model"]
-        self.splitter = splitter_for(description, Tokenizer.from_str(content))
+        self.splitter = splitter_for(description)
 
         ids, alphabet, word_end = model["vocab"], byte_alphabet(), model["end_of_word_suffix"] or ""
         self._inner_ids = np.array([ids[character] for character in alphabet], np.int32)

@@ -3,6 +3,7 @@
 Words are normalised UTF-8. A special token is a word of one byte that UTF-8 never uses.
 """
 
+import json
 import re
 import unicodedata
 from collections.abc import Callable
@@ -35,13 +36,16 @@ def byte_alphabet() -> str:
     return "".join(chr(byte if chr(byte).isprintable() and byte != 32 else next(stand_ins)) for byte in range(256))
 
 
-def splitter_for(description: dict, tokenizer: Tokenizer) -> "Splitter":
+def splitter_for(description: dict) -> "Splitter":
     """The fastest splitter that follows a tokenizer file."""
     steps = [
         *(description["normalizer"] or {}).get("normalizers", []),
         *description["pre_tokenizer"].get("pretokenizers", []),
     ]
     specials = [token["content"] for token in description["added_tokens"]]
+    # Only the steps before the model are taken from the library.
+    without_model = {**description, "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
+    tokenizer = Tokenizer.from_str(json.dumps(without_model))
     return (LowerCaseSplitter if steps == _LOWER_CASE_STEPS else Splitter)(tokenizer, specials)
 
 

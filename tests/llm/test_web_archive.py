@@ -50,8 +50,8 @@ def test_pages_become_well_formed_records_and_each_payload_is_stored_once(spark,
 def test_small_payloads_repeated_rows_and_null_ids_keep_their_records(spark, archive):
     pages = [(1, None, "a"), (2, None, "a"), (3, None, "long"), (3, None, "long"), (None, None, "long")]
     archive.store_pages(frame(spark, PAGES, pages), min_revisit_bytes=2)
-    record = F.col("record")
-    kinds = archive.records().select(page_id_of(header_field(record, "WARC-Record-ID")), header_field(record, "WARC-Type"))
+    record_id, kind = (header_field(F.col("record"), name) for name in ("WARC-Record-ID", "WARC-Type"))
+    kinds = archive.records().select(page_id_of(record_id), kind)
     assert tuples_of(kinds) == [*((page, "response") for page in (1, 2, 3, 3)), (None, "revisit")]
 
 
