@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A node without neighbours is given as an edge to itself. The method is randomised contraction
     (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour that hashes lowest, and the
     next pass sees only the edges left between the merged nodes. The graph shrinks geometrically, and
-    no component is ever gathered in one task.
+    no component is ever gathered in one task. The result is materialized, and the passes' files are freed.
     """
     merges = []
     edges = materialize(edges.select("a", "b").distinct())
@@ -33,10 +33,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
 
     # Later merges are the smaller ones, so compose from the last back to the first.
-    labels = merges.pop()
-    for merge in reversed(merges):
+    labels = merges[-1]
+    for merge in reversed(merges[:-1]):
         later = join_on(merge, labels.toDF("component", "merged_later"), ["component"], "left")
         labels = later.select("node", F.coalesce("merged_later", "component").alias("component"))
+    labels = materialize(labels)
+    release(*merges)
     return labels
 
 

@@ -32,7 +32,7 @@ def identity_clusters(id_map: DataFrame, contacts: DataFrame, touch_events: Data
         _links(contacts, user_id=_MEMBER, active_email=_EMAIL),
         _links(touch_events.select("event_data.*"), user_id=_WEB, associated_id=_WEB, member_id=_MEMBER, email=_EMAIL),
     )
-    labels = materialize(connected_components(links).withColumnRenamed("node", "identifier"))
+    labels = connected_components(links).withColumnRenamed("node", "identifier")
     clusters = labels.groupBy("component").agg(
         F.min("identifier").alias("cluster_id"),
         F.count("*").alias("cluster_size"),
