@@ -32,6 +32,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that Spark has just written to a folder the ending of their real format."""
+    for name in names_in(spark, folder):
+        if name.endswith(old):
+            file_system, source = _resolve(spark, f"{folder}/{name}")
+            if not file_system.rename(source, _resolve(spark, f"{folder}/{name.removesuffix(old)}{new}")[1]):
+                raise OSError(f"Could not rename {name} in {folder}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file."""
     file_system, hadoop_path = _resolve(spark, path)
