@@ -7,17 +7,23 @@ import gzip
 import io
 import re
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.batches import BATCH_BYTES, arrow_schema
+from martwright.llm.batches import BATCH_BYTES, arrow_schema, map_batches
 from martwright.sources.code import ship_library
+from martwright.sources.files import change_suffix
 
 RECORD_END = b"\r\n\r\n"
 
+_RECORD_START = b"WARC/"
+_LINE_END = b"\0"
+_GZIP_LEVEL = 6
 _HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %s\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Base 32 as ``conv`` writes it, and as RFC 4648 does.
@@ -66,35 +72,70 @@ def header_field(record: Column, name: str) -> Column:
 
 
 def write_warc_files(records: DataFrame, folder: str) -> None:
-    """Write the column ``record`` to a new folder, as one gzipped WARC file per partition."""
-    body = F.substring("record", 1, F.octet_length("record") - len(RECORD_END))
-    records.select(body.cast("string")).write.text(folder, compression="gzip", lineSep=RECORD_END.decode())
+    """Write the column ``record`` to a new folder, as one ``.warc.gz`` file per partition. Nulls are left out.
+
+    Each record is a gzip member of its own, so that indexes and replay tools can seek to it.
+    """
+    present = records.select("record").dropna()
+    lines = map_batches(present, lambda batch: [list(map(_zipped_line, batch.to_pylist()))], "line binary")
+    lines.select(F.col("line").cast("string")).write.text(folder, compression="none", lineSep=_LINE_END.decode())
+    change_suffix(records.sparkSession, folder, ".txt", ".warc.gz")
 
 
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
-    """The exact ``header`` and ``payload`` of every record in plain or gzipped WARC files.
+    """The exact ``header`` and ``payload`` of every record in plain or gzipped WARC files. Damage is an error.
 
-    A task holds a file as stored, which must be under 2 GB, and unpacks it record by record. Damage is an error.
+    Files named ``*.gz`` are streamed and may be of any size. A task holds any other whole, so it must be under 2 GB.
     """
     ship_library(spark)
     ddl = "header binary, payload binary"
     schema = arrow_schema(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch["content"]:
-                stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-                stream = gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(b"\x1f\x8b") else stream
-                while records := list(_next_records(stream)):
-                    yield pa.record_batch([list(column) for column in zip(*records)], schema=schema)
+        rows = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["piece"]))
+        for _, of_file in groupby(rows, itemgetter(0)):
+            stream = io.BufferedReader(_Rejoined(piece.as_buffer() for _, piece in of_file))
+            stream = gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(b"\x1f\x8b") else stream
+            while records := list(_next_records(stream)):
+                yield pa.record_batch([list(column) for column in zip(*records)], schema=schema)
+
+    # Spark never splits a gzipped file, so its pieces reach one task in order, wherever they were cut.
+    file = F.col("_metadata.file_path")
+    zipped = spark.read.text(path, lineSep=_RECORD_START.decode(), pathGlobFilter="*.gz")
+    others = spark.read.format("binaryFile").load(path).where(~file.endswith(".gz"))
+    pieces = zipped.select(file, F.col("value").cast("binary")).union(others.select(file, "content"))
+    return pieces.toDF("file", "piece").mapInArrow(run, ddl)
+
+
+def _zipped_line(record: bytes) -> bytes:
+    """A record's gzip member but for its last byte, which the text writer adds as the end of the line.
+
+    That byte is the highest of the record's size. From 16 MiB on it isn't 0, and an empty member has to follow.
+    """
+    member = gzip.compress(record, _GZIP_LEVEL, mtime=0)
+    return (member if member.endswith(_LINE_END) else member + gzip.compress(b"", mtime=0))[:-1]
+
+
+class _Rejoined(io.RawIOBase):
+    """The bytes of a file that was cut wherever a record might start."""
+
+    def __init__(self, pieces: Iterator[pa.Buffer]):
+        self._part = pa.BufferReader(next(pieces))
+        self._later = (part for piece in pieces for part in (_RECORD_START, piece))
+
+    def readable(self) -> bool:
+        return True
 
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(run, ddl)
+    def readinto(self, buffer: memoryview) -> int:
+        while not (size := self._part.readinto(buffer)) and (part := next(self._later, None)) is not None:
+            self._part = pa.BufferReader(part)
+        return size
 
 
 def _next_records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
     """The stream's next records, until they fill a batch."""
-    start = stream.tell()
-    while stream.tell() - start < BATCH_BYTES and (header := stream.readline()):
+    size = 0
+    while size < BATCH_BYTES and (header := stream.readline()):
         while header.startswith(b"WARC/") and not header.endswith(b"\r\n\r\n") and (line := stream.readline()):
             header += line
         if not (length := _CONTENT_LENGTH.search(header)):
@@ -102,5 +143,6 @@ def _next_records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
         block = stream.read(int(length[1]))
         if stream.read(len(RECORD_END)) != RECORD_END:
             raise ValueError(f"A WARC record doesn't end where its length says: {header[:200]!r}")
+        size += len(header) + len(block)
         payload_start = _BLANK_LINE.search(block).end() if _HOLDS_HTTP.search(header) else 0
         yield header + block[:payload_start], block[payload_start:]

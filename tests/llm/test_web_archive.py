@@ -1,6 +1,8 @@
 import base64
 import gzip
 import hashlib
+import random
+import zlib
 from pathlib import Path
 
 import pytest
@@ -74,8 +76,34 @@ def test_warc_files_come_back_from_the_archive_byte_for_byte(spark, archive, tmp
     assert gzip.decompress(written.read_bytes()) == b"".join(sorted(records))
 
 
-def test_a_truncated_file_is_an_error(spark, tmp_path):
-    (tmp_path / "cut.warc").write_bytes(_record("resource", "text/plain", b"cut off on purpose")[:-9])
+def test_each_written_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    records = [_record("resource", "text/plain", block) for block in (b"", b"\0" * 2**24, b"\xff\n")]
+    rows = frame(spark, "record binary", [(record,) for record in (*records, None)])
+    write_warc_files(rows.coalesce(1), str(tmp_path / "out"))
+    (written,) = (tmp_path / "out").glob("*.warc.gz")
+    rest, members = written.read_bytes(), []
+    while rest:
+        unpacker = zlib.decompressobj(wbits=31)
+        members.append(unpacker.decompress(rest))
+        assert unpacker.eof
+        rest = unpacker.unused_data
+    assert sorted(filter(None, members)) == sorted(records)
+
+
+@pytest.mark.parametrize("count", [0, 300])
+def test_streamed_files_keep_payloads_that_look_like_records(spark, tmp_path, count):
+    # The payloads imitate the starts and ends of records on purpose.
+    draw, crumbs = random.Random(21), [b"WARC/", b"WARC/1.1\r\n", b"WAR", b"W", b"\r\n\r\n", b"\0", b"\xff"]
+    payloads = [b"".join(draw.choices(crumbs, k=draw.randrange(600))) for _ in range(count)]
+    rows = frame(spark, "record binary", [(_record("resource", "text/plain", payload),) for payload in payloads])
+    write_warc_files(rows.repartition(2), str(tmp_path / "out"))
+    read = read_warc_files(spark, str(tmp_path / "out"))
+    assert sorted(row.payload for row in read.collect()) == sorted(payloads)
+
+
+@pytest.mark.parametrize(("name", "pack"), [("cut.warc", bytes), ("cut.warc.gz", gzip.compress)])
+def test_a_truncated_file_is_an_error(spark, tmp_path, name, pack):
+    (tmp_path / name).write_bytes(pack(_record("resource", "text/plain", b"cut off on purpose")[:-9]))
     with pytest.raises(Exception, match="doesn't end where its length says"):
         read_warc_files(spark, str(tmp_path)).collect()
 
