@@ -4,30 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.graphs import connected_components
-from martwright.operators.joins import join_on
-from martwright.sources.files import broadcast_if_small
+from martwright.operators.joins import join_on, narrowed_to
+from martwright.sources.files import broadcast_if_small, fits_broadcast
 from martwright.sources.scratch import materialize
 
 
 def least_reachable(links: DataFrame) -> DataFrame:
     """For each ``id`` in the links ``(a, b)``, the ``least`` id that it reaches, itself included."""
-    components = materialize(connected_components(links))
+    components = connected_components(links)
     least = components.groupBy("component").agg(F.min("node").alias("least"))
     return join_on(components, least, ["component"]).select(F.col("node").alias("id"), "least")
 
 
 def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose id is in the one-column frame ``ids``. A null id is in no list."""
-    return _filter_by_ids(rows, ids, "left_semi")
+    listed = _stored(ids)
+    # Where the list is too long to send, a filter of bounded size keeps most other rows out of the shuffle.
+    likely = rows if fits_broadcast(listed) else narrowed_to(rows, listed, listed.columns)
+    return _filter_by_ids(likely, listed, "left_semi")
 
 
 def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose id is not in the one-column frame ``ids``. A null id is in no list."""
-    return _filter_by_ids(rows, ids, "left_anti")
+    return _filter_by_ids(rows, _stored(ids), "left_anti")
+
+
+def _stored(ids: DataFrame) -> DataFrame:
+    """The ids with a measured size. Repeats would compress to nearly nothing and make a long list look short."""
+    return materialize(ids.distinct())
 
 
 def _filter_by_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    # Storing the ids gives them a measured size. If it is small, the wide rows need no shuffle.
     (name,) = ids.columns
-    listed = broadcast_if_small(materialize(ids))
+    listed = broadcast_if_small(ids)
     return rows.join(listed, rows[name] == listed[name], how)

@@ -70,7 +70,7 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     copies = _copies(sketches)
     originals = without_ids(sketches, copies.select("id"))
     members = _shared_buckets(originals)
-    bags = materialize(_bags(with_ids(texts, members.select("id").distinct()), similarity))
+    bags = materialize(_bags(with_ids(texts, members.select("id")), similarity))
 
     followers = _verified_followers(_leaders(members), bags, similarity)
     starred = join_on(members.drop("size"), followers, ["id"], "left").withColumn("star", F.coalesce("leader", "id"))
