@@ -22,7 +22,7 @@ from martwright.llm.classes import least_reachable
 from martwright.llm.tiles import compare_in_tiles
 from martwright.operators.joins import join_on
 from martwright.sources.files import broadcast_if_small
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import materialize, materialized
 
 # A window reaches this many times the greatest linked distance to either side.
 _WINDOW_REACH = 1.5
@@ -67,7 +67,8 @@ def near_duplicate_vectors(
     search = _Search(threshold, lines, collisions_needed(lines, miss), bits, deals_needed(threshold, bits, miss), seed)
 
     ddl = "id bigint, links bigint, joined_to bigint"
-    found = materialize(compare_in_tiles(_deal(distinct, search), search.link, ddl, 2 * cell_rows))
+    with materialized(_placed(distinct, search)) as placed:
+        found = materialize(compare_in_tiles(_deal(placed), search.link, ddl, 2 * cell_rows))
     link_counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = least_reachable(found.where("id <> joined_to").selectExpr("id AS a", "joined_to AS b"))
 
@@ -87,14 +88,21 @@ def _merge_copies(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     usable = vectors.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0))
     usable = usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
     distinct = materialize(usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-    return join_on(usable, distinct, ["embedding"]).drop("embedding"), distinct
+    single = distinct.where("copies = 1").select(F.col("id").alias("vec_id"), "id", "copies")
+    copied = join_on(usable, distinct.where("copies > 1"), ["embedding"]).drop("embedding")
+    return single.unionByName(copied), distinct
 
 
-def _deal(distinct: DataFrame, search: "_Search") -> DataFrame:
-    """Each vector once per deal, as a query and a member of its cell."""
+def _placed(distinct: DataFrame, search: "_Search") -> DataFrame:
+    """The vectors with their ``cells``, one for each deal."""
     ddl = f"{distinct.schema.toDDL()}, cells array<bigint>"
-    placed = materialize(map_batches(distinct, lambda vectors, *rest: (vectors, *rest, search.cells(vectors)), ddl))
+    return map_batches(distinct, lambda vectors, *rest: (vectors, *rest, search.cells(vectors)), ddl)
+
+
+def _deal(placed: DataFrame) -> DataFrame:
+    """Each vector once per deal, as a query and a member of its cell, with the ``cells`` of the earlier deals."""
     dealt = placed.select("*", F.posexplode("cells").alias("deal", "cell"))
+    dealt = dealt.withColumn("cells", F.slice("cells", 1, "deal"))
     sizes = materialize(dealt.groupBy("deal", "cell").agg(F.count("*").alias("members")).where("members > 1"))
     sized = join_on(dealt, broadcast_if_small(sizes), ["deal", "cell"])
     bucket = F.concat_ws(" ", "deal", "cell", F.size("embedding"))
@@ -129,7 +137,7 @@ class _Search:
         # A pair counts once: from its lesser id, and in the first deal that brings it together.
         left, right = np.nonzero((counts >= self.collisions) & (ids[queries, None] < ids[members]))
         left, right = queries[left], members[right]
-        for cells in tile["cells"].flatten().to_numpy().reshape(len(tile), -1).T[: tile["deal"][0].as_py()]:
+        for cells in tile["cells"].flatten().to_numpy().reshape(len(tile), tile["deal"][0].as_py()).T:
             apart = cells[left] != cells[right]
             left, right = left[apart], right[apart]
 
