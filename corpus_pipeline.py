@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.llm.chunk_dedup import drop_exact_duplicates
 from martwright.llm.minhash_dedup import drop_near_duplicates
 from martwright.llm.queries import learn_languages, packing_manifest, read_table
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import materialize, release
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +46,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored as Parquet and read again by the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's documents.
+
+    Each result is stored as Parquet, read again by the next stage and then freed, so at most two lie on disk at once.
+    """
+    docs = source = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs, spent = materialize(stage(spark, docs, sf_dir)), docs
+        if spent is not source:
+            release(spent)
     return docs

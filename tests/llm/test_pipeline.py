@@ -1,7 +1,11 @@
+import random
+
 import pytest
 
+import corpus_pipeline
 from corpus_pipeline import STAGES
-from tests.llm.support import with_clashing_columns
+from martwright.sources import files
+from tests.llm.support import edited, prose, with_clashing_columns
 from tests.support.inputs import frame
 from tests.support.rows import tuples_of
 
@@ -25,3 +29,29 @@ def test_documents_without_any_label_pass_the_language_filter(spark):
 def test_packing_places_every_row(spark):
     packed = dict(STAGES)["packing"](spark, with_clashing_columns(frame(spark, LABELLED, ROWS)), "")
     assert tuples_of(packed, "doc_id", "sequence_id") == [(doc_id, 0) for doc_id, *_ in ROWS]
+
+
+def test_a_stage_result_is_freed_once_the_next_is_stored_and_the_input_stays(spark, monkeypatch, tmp_path):
+    frame(spark, LABELLED, ROWS).write.parquet(str(tmp_path / "documents.parquet"))
+    read = []
+
+    def stage(spark, docs, sf_dir):
+        read.append(docs.inputFiles()[0])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("unchanged", stage)] * 3)
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(ROWS)
+    assert [files.exists(spark, path) for path in read] == [True, False, False]
+
+
+def test_the_result_does_not_depend_on_how_the_documents_lie_in_files(spark, tmp_path):
+    draw = random.Random(22)
+    texts = [prose(draw, draw.randint(100, 900)) for _ in range(30)]
+    texts += [*texts[:5], *(edited(draw, text, 1) for text in texts[5:10])]
+    docs = frame(spark, LABELLED, [(number, text, "aa") for number, text in enumerate(texts)])
+    results = []
+    for parts in (1, 5):
+        docs.repartition(parts, "text").write.parquet(f"{tmp_path}/{parts}/documents.parquet")
+        results.append(tuples_of(corpus_pipeline.run(spark, f"{tmp_path}/{parts}")))
+    assert results[0] == results[1]
+    assert {doc_id for doc_id, *_ in results[0]} == set(range(30))
