@@ -8,9 +8,9 @@ that join something new come out.
 
 import hashlib
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from martwright.llm.classes import least_reachable, with_ids, without_ids
 from martwright.llm.shingles import mix, probability_jaccard, shingle_bags, signatures, similarity_bounds
 from martwright.llm.tiles import compare_in_tiles
 from martwright.operators.joins import join_on
-from martwright.sources.scratch import materialize, release
+from martwright.sources.scratch import materialize, materialized, release
 
 _ROUNDING_ERROR = 1e-12
 
@@ -72,13 +72,14 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     members = _shared_buckets(originals)
     bags = materialize(_bags(with_ids(texts, members.select("id")), similarity))
 
-    followers = _verified_followers(_leaders(members), bags, similarity)
+    leaders = materialize(_leaders(members))
+    followers = _verified_followers(leaders, bags, similarity)
     starred = join_on(members.drop("size"), followers, ["id"], "left").withColumn("star", F.coalesce("leader", "id"))
-    signed = originals.select("id", "buckets", "signature")
-    contested = _in_tiles(starred, signed, _with_candidates, "bucket bigint, id bigint, star bigint", similarity)
-    links = _in_tiles(contested.distinct(), signed.join(bags, "id"), _new_links, "a bigint, b bigint", similarity)
+    signed = sketches.select("id", "buckets", "signature")
+    contested = _in_tiles(starred, [signed], _with_candidates, "bucket bigint, id bigint, star bigint", similarity)
+    links = _in_tiles(contested.distinct(), [signed, bags], _new_links, "a bigint, b bigint", similarity)
     classes = least_reachable(links.union(followers))
-    release(sketches, members, bags, followers, contested, links)
+    release(sketches, members, bags, leaders, followers, contested, links)
 
     ids = join_on(documents.select(F.col("doc_id").cast("bigint").alias("id")), copies, ["id"], "left")
     ids = ids.select(F.col("id").alias("doc_id"), F.coalesce("original", "id").alias("id"))
@@ -150,15 +151,20 @@ def _verified_followers(leaders: DataFrame, bags: DataFrame, similarity: Similar
         is_link = similarity.is_met(np.array(list(map(probability_jaccard, _unpacked(own), _unpacked(other)))))
         return ids.filter(is_link), leader_ids.filter(is_link)
 
+    following = with_ids(bags, leaders.select("id"))
+    leading = with_ids(bags.toDF("leader", "leader_bag"), leaders.select("leader"))
     # Leaders are joined last, so that a leader's bag is not shuffled once for each of its followers.
-    both = join_on(join_on(leaders, bags, ["id"]), bags.toDF("leader", "leader_bag"), ["leader"])
+    both = join_on(join_on(leaders, following, ["id"]), leading, ["leader"])
     return materialize(map_batches(both, transform, "id bigint, leader bigint"))
 
 
-def _in_tiles(members: DataFrame, details: DataFrame, compare: Callable, ddl: str, similarity: Similarity) -> DataFrame:
+def _in_tiles(
+    members: DataFrame, details: Sequence[DataFrame], compare: Callable, ddl: str, similarity: Similarity
+) -> DataFrame:
     """Compare the members of each bucket, with their ``details``, unless they are all of one ``star``.
 
-    A bucket's largest star needs no comparing with itself, so only the other members are queries.
+    A bucket's largest star needs no comparing with itself, so only the other members are queries. Details are wide,
+    so only those of the members that get compared are shuffled.
     """
     stars = members.groupBy("bucket", "star").count()
     buckets = stars.groupBy("bucket").agg(
@@ -167,8 +173,10 @@ def _in_tiles(members: DataFrame, details: DataFrame, compare: Callable, ddl: st
         F.max(F.struct("count", "star"))["star"].alias("largest"),
     )
     mixed = join_on(members.select("bucket", "id", "star"), buckets.where("queries > 0"), ["bucket"])
-    rows = join_on(mixed.withColumn("is_query", F.col("star") != F.col("largest")), details, ["id"])
-    return materialize(compare_in_tiles(rows, partial(compare, similarity), ddl, similarity.block_rows))
+    with materialized(mixed.withColumn("is_query", F.col("star") != F.col("largest"))) as compared:
+        needed = (with_ids(detail, compared.select("id")) for detail in details)
+        rows = join_on(compared, reduce(lambda left, right: left.join(right, "id"), needed), ["id"])
+        return materialize(compare_in_tiles(rows, partial(compare, similarity), ddl, similarity.block_rows))
 
 
 def _candidates(similarity: Similarity, tile: pa.RecordBatch, queries: np.ndarray, members: np.ndarray) -> np.ndarray:
