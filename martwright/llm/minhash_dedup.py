@@ -26,6 +26,10 @@ from martwright.operators.joins import join_on
 from martwright.sources.scratch import materialize, materialized, release
 
 _ROUNDING_ERROR = 1e-12
+_TEXT_KEY = ["id", "variant"]
+# Copies and leaders are known by id alone, so an id with several texts finds all its links in the tiles.
+_IS_ONLY_TEXT = "variant = 0"
+_MEMBERS = "bucket bigint, id bigint, variant bigint, star bigint"
 
 
 @dataclass(frozen=True)
@@ -63,20 +67,21 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     Two texts are linked if the probability Jaccard similarity of their shingles, weighted by occurrences, reaches the
     threshold. A class is all that links lead to; it is named by its least id, which is kept. Case and white space
     don't matter. A text with fewer words than a shingle links only with the same words, so null, empty and blank texts
-    form one class. Rows with one id share a class. A row without an id has none and is kept. Other columns are ignored.
+    form one class. Rows with one id share a class, which the links of all their texts lead to. A row without an id has
+    none and is kept. Other columns are ignored.
     """
-    texts = texts_of(documents).where("doc_id IS NOT NULL").withColumnRenamed("doc_id", "id")
+    texts = _distinct_texts(documents)
     sketches = materialize(_sketch(texts, similarity))
-    copies = _copies(sketches)
+    copies = _copies(sketches.where(_IS_ONLY_TEXT))
     originals = without_ids(sketches, copies.select("id"))
     members = _shared_buckets(originals)
     bags = materialize(_bags(with_ids(texts, members.select("id")), similarity))
 
-    leaders = materialize(_leaders(members))
-    followers = _verified_followers(leaders, bags, similarity)
+    leaders = materialize(_leaders(members.where(_IS_ONLY_TEXT)))
+    followers = _verified_followers(leaders, bags.drop("variant"), similarity)
     starred = join_on(members.drop("size"), followers, ["id"], "left").withColumn("star", F.coalesce("leader", "id"))
-    signed = sketches.select("id", "buckets", "signature")
-    contested = _in_tiles(starred, [signed], _with_candidates, "bucket bigint, id bigint, star bigint", similarity)
+    signed = sketches.select(*_TEXT_KEY, "buckets", "signature")
+    contested = _in_tiles(starred, [signed], _with_candidates, _MEMBERS, similarity)
     links = _in_tiles(contested.distinct(), [signed, bags], _new_links, "a bigint, b bigint", similarity)
     classes = least_reachable(links.union(followers))
     release(sketches, members, bags, leaders, followers, contested, links)
@@ -94,33 +99,50 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return without_ids(documents, near_duplicates(documents, similarity).where("NOT kept").select("doc_id"))
 
 
+def _distinct_texts(documents: DataFrame) -> DataFrame:
+    """Each ``id`` once with each ``text`` that it has. Several texts of one id differ in a ``variant`` other than 0.
+
+    Later joins would multiply rows that share their key. Only the texts of repeated ids are shuffled to prevent that.
+    """
+    texts = texts_of(documents).where("doc_id IS NOT NULL").selectExpr("doc_id AS id", "0L AS variant", "text")
+    repeated = texts.groupBy("id").count().where("count > 1").select("id")
+    if repeated.isEmpty():
+        return texts
+    once = materialize(with_ids(texts, repeated).distinct())
+    variant = F.when(F.col("count") > 1, F.xxhash64("text").bitwiseOR(1)).otherwise(F.col("variant"))
+    numbered = join_on(once, once.groupBy("id").count(), ["id"]).withColumn("variant", variant)
+    return without_ids(texts, repeated).unionByName(numbered.drop("count"))
+
+
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """A ``digest`` of each text's bag, its ``buckets``, and its ``signature`` cut to a byte per register."""
 
-    def transform(ids: pa.Array, batch: pa.Array) -> tuple:
+    def transform(ids: pa.Array, variants: pa.Array, batch: pa.Array) -> tuple:
         bags = shingle_bags(batch, similarity.shingle_words)
         registers = mix(signatures(bags, similarity.registers) + np.arange(similarity.registers, dtype=np.uint64))
         buckets = registers.reshape(-1, similarity.band_registers).sum(axis=1).view(np.int64)
         return (
             ids,
+            variants,
             [hashlib.sha256(bag).digest() for bag in bags],
             lists(np.arange(len(bags) + 1) * similarity.bands, buckets),
             [row.tobytes() for row in registers.astype(np.uint8)],
         )
 
-    return map_batches(texts, transform, "id bigint, digest binary, buckets array<bigint>, signature binary")
+    ddl = "id bigint, variant bigint, digest binary, buckets array<bigint>, signature binary"
+    return map_batches(texts, transform, ddl)
 
 
 def _copies(sketches: DataFrame) -> DataFrame:
     """Each ``id`` that has the very same bag as a lesser one, with the least such id as its ``original``."""
     firsts = sketches.groupBy("digest").agg(F.min("id").alias("original"), F.max("id").alias("last"))
     copies = join_on(sketches, firsts.where("original < last"), ["digest"]).where("id <> original")
-    return materialize(copies.groupBy("id").agg(F.min("original").alias("original")))
+    return materialize(copies.select("id", "original"))
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """Each ``id`` in a ``bucket`` with others, and the bucket's ``size``."""
-    entries = sketches.select("id", F.explode("buckets").alias("bucket"))
+    """Each text in a ``bucket`` with others, and the bucket's ``size``."""
+    entries = sketches.select(*_TEXT_KEY, F.explode("buckets").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     return materialize(join_on(entries, sizes, ["bucket"]))
 
@@ -134,10 +156,10 @@ def _leaders(members: DataFrame) -> DataFrame:
 
 
 def _bags(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    def transform(ids: pa.Array, batch: pa.Array) -> tuple:
-        return ids, [bag.tobytes() for bag in shingle_bags(batch, similarity.shingle_words)]
+    def transform(ids: pa.Array, variants: pa.Array, batch: pa.Array) -> tuple:
+        return ids, variants, [bag.tobytes() for bag in shingle_bags(batch, similarity.shingle_words)]
 
-    return map_batches(texts, transform, "id bigint, bag binary")
+    return map_batches(texts, transform, "id bigint, variant bigint, bag binary")
 
 
 def _unpacked(bags: pa.Array) -> list[np.ndarray]:
@@ -172,10 +194,10 @@ def _in_tiles(
         (F.sum("count") - F.max("count")).alias("queries"),
         F.max(F.struct("count", "star"))["star"].alias("largest"),
     )
-    mixed = join_on(members.select("bucket", "id", "star"), buckets.where("queries > 0"), ["bucket"])
+    mixed = join_on(members.select("bucket", *_TEXT_KEY, "star"), buckets.where("queries > 0"), ["bucket"])
     with materialized(mixed.withColumn("is_query", F.col("star") != F.col("largest"))) as compared:
         needed = (with_ids(detail, compared.select("id")) for detail in details)
-        rows = join_on(compared, reduce(lambda left, right: left.join(right, "id"), needed), ["id"])
+        rows = join_on(compared, reduce(lambda left, right: left.join(right, _TEXT_KEY), needed), _TEXT_KEY)
         return materialize(compare_in_tiles(rows, partial(compare, similarity), ddl, similarity.block_rows))
 
 
@@ -196,7 +218,7 @@ def _with_candidates(similarity: Similarity, tile: pa.RecordBatch, queries: np.n
     """The rows of a tile that are in some candidate pair. Only their bags need to be fetched."""
     is_candidate = _candidates(similarity, tile, queries, members)
     rows = np.union1d(queries[is_candidate.any(axis=1)], members[is_candidate.any(axis=0)])
-    return [tile[name].to_numpy()[rows] for name in ("bucket", "id", "star")]
+    return [tile[name].to_numpy()[rows] for name in ("bucket", *_TEXT_KEY, "star")]
 
 
 def _new_links(similarity: Similarity, tile: pa.RecordBatch, queries: np.ndarray, members: np.ndarray) -> np.ndarray:

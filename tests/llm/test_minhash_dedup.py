@@ -18,6 +18,7 @@ from tests.llm.support import (
     shingle_counts,
 )
 from tests.support.inputs import frame
+from tests.support.plans import shuffle_bytes
 from tests.support.rows import tuples_of
 
 
@@ -75,3 +76,24 @@ def test_repeated_rows_share_a_class_and_rows_without_id_stay(spark):
     documents = frame(spark, DOCUMENTS, [(1, "a b"), (1, "a b"), (2, "A  b"), (2, "A  b"), (3, "a"), (None, "a b")])
     expected = [(1, 1, True), (1, 1, True), (2, 1, False), (2, 1, False), (3, 3, True), (None, None, True)]
     assert tuples_of(near_duplicates(documents)) == expected
+
+
+def test_an_id_with_several_texts_joins_the_classes_of_all_of_them(spark):
+    draw = random.Random(20)
+    first, second, third, other = (prose(draw, 200) for _ in range(4))
+    rows = [(1, first), (5, first), (5, second), (5, third), (7, second), (8, edited(draw, third, 1)), (9, other)]
+    found = tuples_of(near_duplicates(frame(spark, DOCUMENTS, rows)))
+    assert found == [(1, 1, True), *[(5, 1, False)] * 3, (7, 1, False), (8, 1, False), (9, 9, True)]
+
+
+def test_rows_that_share_an_id_are_not_multiplied(spark, tmp_path):
+    draw = random.Random(21)
+    repeated, *texts = (prose(draw, 100) for _ in range(201))
+    rows = [(0, edited(draw, repeated, 1)), *[(1, repeated)] * 1000, *((2, text) for text in texts)]
+    rows += enumerate((edited(draw, text, 1) for text in texts), 3)
+    found = []
+    shuffled = shuffle_bytes(
+        spark, lambda: found.extend(near_duplicates(frame(spark, DOCUMENTS, rows)).collect()), tmp_path / "events"
+    )
+    assert sorted(found) == [(doc_id, 0 if doc_id < 2 else 2, doc_id in (0, 2)) for doc_id, _ in rows]
+    assert shuffled < 10_000 * len(rows)
