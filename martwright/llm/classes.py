@@ -1,13 +1,15 @@
 """Turning links into classes of duplicates, and verdicts into filtered tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.graphs import connected_components
 from martwright.operators.joins import join_on, narrowed_to
-from martwright.sources.files import broadcast_if_small, fits_broadcast
 from martwright.sources.scratch import materialize
 
+# The most rows of two bigints that are sent to every executor. They cover 134 million consecutive ids.
+BROADCAST_WORDS = 1 << 21
+
 
 def least_reachable(links: DataFrame) -> DataFrame:
     """For each ``id`` in the links ``(a, b)``, the ``least`` id that it reaches, itself included."""
@@ -18,23 +20,37 @@ def least_reachable(links: DataFrame) -> DataFrame:
 
 def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose id is in the one-column frame ``ids``. A null id is in no list."""
-    listed = _stored(ids)
-    # Where the list is too long to send, a filter of bounded size keeps most other rows out of the shuffle.
-    likely = rows if fits_broadcast(listed) else narrowed_to(rows, listed, listed.columns)
-    return _filter_by_ids(likely, listed, "left_semi")
+    bitmap, is_broadcast = _bitmap(ids)
+    # Where the bitmap is too large to send, a filter of bounded size keeps most other rows out of the shuffle.
+    likely = rows if is_broadcast else narrowed_to(rows, ids, ids.columns)
+    return likely.join(bitmap, _is_set(bitmap, likely[ids.columns[0]]), "left_semi")
 
 
 def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose id is not in the one-column frame ``ids``. A null id is in no list."""
-    return _filter_by_ids(rows, _stored(ids), "left_anti")
-
+    bitmap, _ = _bitmap(ids)
+    return rows.join(bitmap, _is_set(bitmap, rows[ids.columns[0]]), "left_anti")
 
-def _stored(ids: DataFrame) -> DataFrame:
-    """The ids with a measured size. Repeats would compress to nearly nothing and make a long list look short."""
-    return materialize(ids.distinct())
 
+def _bitmap(ids: DataFrame) -> tuple[DataFrame, bool]:
+    """The ids as 64 ``bits`` per numbered ``word``, and whether the words are few enough to be broadcast.
 
-def _filter_by_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    Where ids are consecutive, the size is a bit per document however many are listed, so the rows stay where they lie.
+    """
     (name,) = ids.columns
-    listed = broadcast_if_small(ids)
-    return rows.join(listed, rows[name] == listed[name], how)
+    word, bit = _place(ids[name])
+    bitmap = materialize(ids.dropna().groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    is_small = bitmap.count() <= BROADCAST_WORDS
+    return F.broadcast(bitmap) if is_small else bitmap, is_small
+
+
+def _is_set(bitmap: DataFrame, value: Column) -> Column:
+    word, bit = _place(value)
+    return (bitmap["word"] == word) & (bitmap["bits"].bitwiseAND(bit) != 0)
+
+
+def _place(value: Column) -> tuple[Column, Column]:
+    """The number of an id's word, and its bit there."""
+    value = value.cast("bigint")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), value.bitwiseAND(63).cast("int"))
+    return F.shiftright(value, 6), bit

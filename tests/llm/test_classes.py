@@ -2,20 +2,35 @@ import pytest
 
 from martwright.llm import classes
 from martwright.llm.classes import with_ids, without_ids
-from martwright.sources import files
 from tests.llm.support import DOCUMENTS, with_clashing_columns
 from tests.support.inputs import frame
+from tests.support.plans import plan_of
 from tests.support.rows import tuples_of
 
 
-@pytest.mark.parametrize("is_short", [True, False], ids=["broadcast", "shuffled"])
-def test_an_id_list_parts_the_rows_alike_whatever_its_size(spark, monkeypatch, is_short):
-    if not is_short:
-        monkeypatch.setattr(classes, "fits_broadcast", lambda ids: files.fits_broadcast(ids, limit=0))
-        monkeypatch.setattr(classes, "broadcast_if_small", lambda ids: files.broadcast_if_small(ids, limit=0))
+@pytest.fixture(params=[classes.BROADCAST_WORDS, 0], ids=["broadcast", "shuffled"])
+def either_join(request, monkeypatch):
+    monkeypatch.setattr(classes, "BROADCAST_WORDS", request.param)
+
+
+def test_an_id_list_parts_the_rows_alike_whatever_its_size(spark, either_join):
     rows = with_clashing_columns(frame(spark, DOCUMENTS, [(1, "a"), (1, "a"), (2, None), (3, "c"), (None, "d")]))
     ids = frame(spark, "doc_id bigint", [(1,), (1,), (3,), (4,), (None,)])
     listed, others = with_ids(rows, ids), without_ids(rows, ids)
     assert listed.columns == others.columns == rows.columns
     assert tuples_of(listed, "doc_id") == [(1,), (1,), (3,)]
     assert tuples_of(others, "doc_id") == [(2,), (None,)]
+
+
+def test_ids_at_the_edges_of_words_are_told_from_their_neighbours(spark, either_join):
+    listed, others = {-(2**63), -64, -1, 63, 128, 2**63 - 1}, {1 - 2**63, -65, -63, 0, 31, 64, 127, 2**63 - 2}
+    rows = frame(spark, "doc_id bigint, word string, bits string", [(each, "a", "b") for each in listed | others])
+    ids = frame(spark, "doc_id bigint", [(each,) for each in listed])
+    assert {row.doc_id for row in with_ids(rows, ids).collect()} == listed
+    assert {row.doc_id for row in without_ids(rows, ids).collect()} == others
+
+
+def test_millions_of_ids_are_dropped_without_shuffling_the_rows(spark):
+    kept = without_ids(spark.range(15_000_000), spark.range(0, 15_000_000, 3))
+    assert "Exchange hashpartitioning" not in plan_of(kept)
+    assert kept.selectExpr("count(*)", "count_if(id % 3 = 0)").first() == (10_000_000, 0)
