@@ -105,12 +105,13 @@ class Marts:
     def classified_touches(self, since: date | None = None, countable: bool = True) -> DataFrame:
         """The classified touches from a day on.
 
-        A reader that only picks or sketches touches doesn't need them ``countable``. Deliveries that
-        differ only in fields that classification ignores then give one row, and those fields aren't read.
+        A reader that only picks or sketches touches doesn't need them ``countable``. Repeated deliveries
+        then stay, which saves shuffling all rows, and the fields that classification ignores aren't read.
         """
         kept = ("fingerprint", *touches.CLASSIFIED_SOURCES) if countable else touches.CLASSIFIED_SOURCES
         rows = touches.flatten_touches(self.inputs.read("touch_events")).select(*kept)
-        return touches.classify_touches(touches.first_day_deliveries(rows), self.mappings, self.id_map, since)
+        deliveries = touches.first_day_deliveries(rows, distinct=countable)
+        return touches.classify_touches(deliveries, self.mappings, self.id_map, since)
 
     def visits(self) -> DataFrame:
         """One row per visit, as in the visit fact."""

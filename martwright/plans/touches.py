@@ -47,9 +47,9 @@ def flatten_touches(events: DataFrame) -> DataFrame:
     )
 
 
-def first_day_deliveries(touches: DataFrame) -> DataFrame:
-    """For each event id, the distinct rows that arrived on the first day it did."""
-    return earliest_rows(touches.distinct(), ["event_id"], day_of("event_created_at"))
+def first_day_deliveries(touches: DataFrame, distinct: bool = True) -> DataFrame:
+    """For each event id, the rows that arrived on the first day it did; repeats count once if ``distinct``."""
+    return earliest_rows(touches.distinct() if distinct else touches, ["event_id"], day_of("event_created_at"))
 
 
 def with_is_paid(rows: DataFrame, mappings: Mappings) -> DataFrame:

@@ -17,7 +17,7 @@ from tests.support.plans import plan_of
 
 VIEWS = ("unique_ads", "ad_spend", "marketing_orders", "assembled_users", "visits")
 # In the first plan of each view, counting those of the small lookups at every use.
-MOST_SHUFFLES = {"unique_ads": 9, "ad_spend": 14, "marketing_orders": 14, "assembled_users": 6, "visits": 9}
+MOST_SHUFFLES = {"unique_ads": 9, "ad_spend": 14, "marketing_orders": 14, "assembled_users": 6, "visits": 8}
 
 # Spark's thresholds scaled down, so that it treats a few megabytes as it would treat terabytes.
 AS_IF_LARGE = {
