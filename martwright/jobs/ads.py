@@ -12,7 +12,7 @@ from martwright.jobs.dimensions import update_dimension
 from martwright.jobs.parallel import run_together
 from martwright.jobs.pulls import land_pulls
 from martwright.jobs.warehouse import Warehouse
-from martwright.operators.merges import latest_of_both, replace_by_key
+from martwright.operators.merges import replace_by_key
 from martwright.plans import ad_reports
 from martwright.plans.ads import AD_COLUMNS, AD_KEY, SPEND_KEY
 from martwright.plans.lookups import Mappings
@@ -83,12 +83,7 @@ class AdPlatform:
 
     def _load_staged(self, staged: DataFrame, days: Collection[str]) -> None:
         """Replace the stored figures of the same ad, day and country, unless those come from a newer pull."""
-
-        def with_batch(stored: DataFrame) -> DataFrame:
-            staying, entering = latest_of_both(stored, self.to_bronze(staged), self.key, "pulled_at")
-            return staying.unionByName(entering.distinct())
-
-        self.bronze.rewrite(days, with_batch)
+        self.bronze.keep_latest(days, self.to_bronze(staged), self.key, "pulled_at", distinct=True)
 
     def _quarantine(self, reports: DataFrame) -> None:
         self.warehouse.quarantine(self.input_name, reports.where(~self.is_valid()), "unreadable")

@@ -4,8 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from martwright.operators.joins import union_all
-from martwright.operators.merges import latest_of_both
 from martwright.sources.tables import Table
 
 
@@ -15,9 +13,4 @@ def land_pulls(landing: Table, records: DataFrame, unit: Sequence[str]) -> None:
     A unit is what one request covers: the records of one folder that agree in the ``unit`` columns. An
     older pull never replaces a newer one, so runs may be repeated, overlap or come out of order.
     """
-
-    def merge(landed: DataFrame, pulled: DataFrame) -> DataFrame:
-        sides = (rows.withColumn("_folder", landing.partitioning.text) for rows in (landed, pulled))
-        return union_all(*latest_of_both(*sides, ["_folder", *unit], "pulled_at"))
-
-    landing.upsert(records.select(*landing.columns), merge)
+    landing.keep_latest(landing.partitions_of(records), records, unit, "pulled_at")

@@ -87,7 +87,11 @@ class Warehouse:
         self.staged_rates = table("staging/exchange_rates", _RATES)
         self.exchange_rates = table("reference/exchange_rates", _RATES)
 
-        self.staged_feed_ad_spend = table("staging/feed_ad_spend", f"{text_columns(_FEED_REPORT)}, {_PULLED}")
+        # An ad's reports repeat its long names, so they compress far better side by side, in shuffles too.
+        by_ad = ("campaign_id", "ad_id")
+        self.staged_feed_ad_spend = table(
+            "staging/feed_ad_spend", f"{text_columns(_FEED_REPORT)}, {_PULLED}", None, "date_stop", *by_ad, "country"
+        )
         self.bronze_feed_ad_spend = table(
             "bronze/feed_ad_spend",
             f"{_SPEND_HASHES}, {columns(_FEED_REPORT, date_stop='timestamp_ntz')}, {_PULLED}",
@@ -95,7 +99,12 @@ class Warehouse:
             "date_stop",
         )
         self.staged_video_ad_spend = table(
-            "staging/video_ad_spend", f"{_VIDEO_ADS}, spend double, {_VIDEO_FIGURES}, {_PULLED}"
+            "staging/video_ad_spend",
+            f"{_VIDEO_ADS}, spend double, {_VIDEO_FIGURES}, {_PULLED}",
+            None,
+            "ad_spend_time",
+            *by_ad,
+            "country_code",
         )
         self.bronze_video_ad_spend = table(
             "bronze/video_ad_spend",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.times import epoch_seconds
 from martwright.operators.joins import join_on
+from martwright.operators.picks import latest_rows
 
 
 def unseen(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -19,16 +20,24 @@ def replace_by_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     return unseen(batch, stored, keys).unionByName(batch)
 
 
-def latest_of_both(stored: DataFrame, batch: DataFrame, keys: Sequence[str], time: str) -> tuple[DataFrame, DataFrame]:
-    """The stored rows that stay and the batch rows that enter, if each key keeps the rows of its greatest ``time``.
+def latest_of_both(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], time: str, distinct: bool = False, in_ranges: bool = False
+) -> list[DataFrame]:
+    """The parts of what remains of both sides if each key keeps the rows of its greatest ``time``.
 
-    At equal times the batch replaces what is stored. Copies within either side all count.
+    At equal times the batch replaces what is stored. Copies all count, unless the stored rows are to stay
+    ``distinct``. With ``in_ranges`` each row is shuffled once, to the task that holds its range of keys.
+    Without, the sides are joined to their keys' latest times, which costs more but can split a hot key.
     """
 
     def versioned(rows: DataFrame, is_new: bool) -> DataFrame:
         return rows.withColumn("_version", 2 * epoch_seconds(time) + int(is_new))
 
     sides = versioned(stored, False), versioned(batch, True)
+    both = sides[0].unionByName(sides[1])
+    if in_ranges:
+        return [latest_rows(both.repartitionByRange(*keys), keys, "_version", distinct, gathered=True).drop("_version")]
     # The winners have a row per key, which Spark underestimates from compressed files, so they are never broadcast.
-    winners = sides[0].unionByName(sides[1]).groupBy(*keys).agg(F.max("_version").alias("_version")).hint("merge")
-    return tuple(join_on(side, winners, ["_version", *keys], "left_semi").drop("_version") for side in sides)
+    winners = both.groupBy(*keys).agg(F.max("_version").alias("_version")).hint("merge")
+    staying, entering = (join_on(side, winners, ["_version", *keys], "left_semi").drop("_version") for side in sides)
+    return [staying, entering.distinct() if distinct else entering]

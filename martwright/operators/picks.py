@@ -16,6 +16,10 @@ from martwright.operators.joins import join_on
 
 Order = Sequence[ColumnOrName]
 
+# Keys are counted in so many groups, and one task can easily sort so many rows.
+_KEY_GROUPS = 1024
+_TASK_ROWS = 500_000
+
 
 def descending(value: ColumnOrName) -> Column:
     """An order term that puts the greatest value first and nulls last."""
@@ -36,12 +40,31 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def latest_rows(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """All rows, copies included, that have their key's greatest ``time``; for data that is mostly restated.
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some key has more rows than one task should get. This scans the key columns."""
+    groups = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(_KEY_GROUPS))).count()
+    sizes = [size for _, size in groups.collect()]
+    return max(sizes, default=0) > _TASK_ROWS + 2 * sum(sizes) / _KEY_GROUPS
+
+
+def latest_rows(
+    rows: DataFrame, keys: Sequence[str], time: str, distinct: bool = False, gathered: bool = False
+) -> DataFrame:
+    """All rows that have their key's greatest ``time``, copies too unless ``distinct``; for mostly restated data.
 
     Ranking would send all tied rows of a key to one task, whereas a join can split them. The join's other
     side has a row per key, which Spark underestimates from compressed files, so it is never broadcast.
+    Rows that are already ``gathered`` by key are ranked where they are, without any shuffle.
     """
+    if gathered:
+        content = [name for name in rows.columns if distinct and name not in (*keys, time)]
+        ranked = Window.partitionBy(*keys).orderBy(descending(time), *content).rowsBetween(Window.unboundedPreceding, 0)
+        is_kept = F.col(time).eqNullSafe(F.first(time).over(ranked))
+        if distinct:
+            # Copies share the rank of the first of them.
+            is_kept &= F.rank().over(ranked) == F.row_number().over(ranked)
+        return rows.withColumn("_is_kept", is_kept).where("_is_kept").drop("_is_kept")
+    rows = rows.distinct() if distinct else rows
     latest = rows.groupBy(*keys).agg(F.max(time).alias(time))
     return join_on(rows, latest.hint("merge"), [time, *keys], "left_semi")
 

@@ -10,6 +10,9 @@ CSV_ROWS_PER_FILE = 50_000
 # A blank line separates records, so a record may be indented over several lines.
 JSON_OPTIONS = {"lineSep": "\n\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
+# JSON repeats every field name in every record. A gzipped file can't be split, so its records are limited.
+GZIP_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": "500000"}
+
 # Quotes are escaped by doubling. Naming the line separator keeps carriage returns inside values.
 _CSV_OPTIONS = {"encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 

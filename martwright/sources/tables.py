@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.functions.columns import ColumnOrName, as_column
-from martwright.operators.joins import join_on, narrowed_to
-from martwright.operators.merges import unseen
+from martwright.operators.joins import join_on, narrowed_to, union_all
+from martwright.operators.merges import latest_of_both, unseen
+from martwright.operators.picks import has_hot_key
 from martwright.sources import files
-from martwright.sources.landing import JSON_OPTIONS
+from martwright.sources.landing import GZIP_OPTIONS, JSON_OPTIONS
 from martwright.sources.scratch import materialized
 
 ACTIVE_BUCKET = "active-"
 
+_PARQUET_OPTIONS = {"compression": "zstd"}
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -60,7 +63,8 @@ def by_validity(keys: Sequence[str], buckets: int) -> Partitioning:
 class Table:
     """A table with a declared schema and one writer at a time. A missing folder is an empty table.
 
-    Partitions are named by their value as text, such as ``'2025-03-01'``.
+    Partitions are named by their value as text, such as ``'2025-03-01'``. Rows that a writer calls ``grouped``
+    already come with few folders to a task, and are written without being shuffled by folder.
     """
 
     spark: SparkSession
@@ -70,7 +74,7 @@ class Table:
     sort_by: Sequence[str] = ()
 
     _format: ClassVar[str] = "parquet"
-    _options: ClassVar[Mapping[str, str]] = {}
+    _options: ClassVar[Mapping[str, str]] = _PARQUET_OPTIONS
 
     @cached_property
     def columns(self) -> list[str]:
@@ -112,11 +116,11 @@ class Table:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
         return self.read()
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, grouped: bool = False) -> None:
         """Add the rows."""
         # Hadoop commits every finished task that it finds under the attempt number, even those of a killed writer.
-        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.mode("append").save(self.path)
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        self._writer(rows, grouped=grouped).options(**attempt).mode("append").save(self.path)
 
     def append_unseen(self, batch: DataFrame, keys: Sequence[str], staged: DataFrame | None = None) -> None:
         """Add the batch rows whose key is not stored. After a stop, running again adds what is missing.
@@ -163,8 +167,31 @@ class Table:
         self.rewrite(partitions, lambda stored: merge(stored, batch))
         return partitions
 
+    def keep_latest(
+        self, partitions: Collection[str], batch: DataFrame, keys: Sequence[str], time: str, distinct: bool = False
+    ) -> None:
+        """Merge a batch into its partitions, so that in each a key keeps the rows of its greatest ``time``.
+
+        Unless a key is hot, a single shuffle brings together both the rows of a key and those of a folder.
+        """
+
+        def located(rows: DataFrame) -> DataFrame:
+            return rows.select(*self.columns, F.expr(self.partitioning.expression).alias("_folder"))
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return union_all(*latest_of_both(located(stored), located(batch), keys, time, distinct, in_ranges))
+
+        self.recover()
+        keys = ["_folder", *keys]
+        in_ranges = not has_hot_key(located(self.read(partitions)).unionByName(located(batch)), keys)
+        self.rewrite(partitions, merged, grouped=in_ranges)
+
     def rewrite(
-        self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame], may_empty: bool = False
+        self,
+        partitions: Collection[str],
+        change: Callable[[DataFrame], DataFrame],
+        may_empty: bool = False,
+        grouped: bool = False,
     ) -> None:
         """Replace the rows of some partitions by ``change(those rows)``, safely across a stop.
 
@@ -178,11 +205,11 @@ class Table:
             return
         rows = change(self.read(partitions))
         if not self.exists():
-            self.append(rows)
+            self.append(rows, grouped)
             return
         self._write_journal(rows)
         emptied = set(partitions) - self.partitions_of(self._read_journal()) if may_empty else ()
-        self._apply_journal(emptied=sorted(emptied))
+        self._apply_journal(emptied=sorted(emptied), grouped=grouped)
 
     def compact(self, target_bytes: int) -> set[str]:
         """Merge the files of each partition that has more than its size calls for, and tell which these were.
@@ -206,7 +233,7 @@ class Table:
         pending = json.loads(files.read_note(self.spark, self._pending_path) or "{}")
         if not pending:
             return
-        self.overwrite_partitions(self._read_journal(), pending.get("file_counts"))
+        self.overwrite_partitions(self._read_journal(), pending.get("file_counts"), pending.get("grouped", False))
         for partition in pending["emptied"]:
             self._scan([]).write.format(self._format).mode("overwrite").save(self._folder(partition))
         files.write_note(self.spark, self._pending_path)
@@ -217,15 +244,18 @@ class Table:
         if files.exists(self.spark, self._journal_path) and not self._read_journal().isEmpty():
             self._write_journal(self._scan([]))
 
-    def overwrite_partitions(self, rows: DataFrame, file_counts: Mapping[str, int] | None = None) -> None:
+    def overwrite_partitions(
+        self, rows: DataFrame, file_counts: Mapping[str, int] | None = None, grouped: bool = False
+    ) -> None:
         """Replace the partitions that the rows belong in; for rows that can be derived again after a stop.
 
         ``file_counts`` may give each of them a greatest number of files.
         """
-        self._writer(rows, file_counts).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+        writer = self._writer(rows, file_counts, grouped)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
 
     def _write_journal(self, rows: DataFrame) -> None:
-        rows.select(*self.columns).write.mode("overwrite").parquet(self._journal_path)
+        rows.select(*self.columns).write.options(**_PARQUET_OPTIONS).mode("overwrite").parquet(self._journal_path)
 
     def _read_journal(self) -> DataFrame:
         return self.spark.read.schema(self.ddl).parquet(self._journal_path)
@@ -252,14 +282,16 @@ class Table:
             return rows.limit(0)
         return rows.drop(self.partitioning.name) if self.partitioning else rows
 
-    def _writer(self, rows: DataFrame, file_counts: Mapping[str, int] | None = None) -> DataFrameWriter:
+    def _writer(
+        self, rows: DataFrame, file_counts: Mapping[str, int] | None = None, grouped: bool = False
+    ) -> DataFrameWriter:
         rows, folders = rows.select(*self.columns), []
         if self.partitioning is not None:
             folders = [self.partitioning.name]
             rows = rows.withColumn(self.partitioning.name, F.expr(self.partitioning.expression))
             if file_counts:
                 rows = rows.repartitionById(sum(file_counts.values()), self._file_number(file_counts))
-            elif not self.partitioning.one_per_write:
+            elif not (grouped or self.partitioning.one_per_write):
                 # Rebalancing gathers small partitions into few files and splits a large one over many tasks.
                 rows = rows.hint("rebalance", *folders)
         if order := [*folders, *self.sort_by]:
@@ -274,7 +306,7 @@ class Table:
 
 
 class JsonTable(Table):
-    """A table of landed JSON records. A damaged record fails the read rather than turning into nulls."""
+    """A table of landed, gzipped JSON records. A damaged record fails the read rather than turning into nulls."""
 
     _format = "json"
-    _options = {**JSON_OPTIONS, "mode": "FAILFAST"}
+    _options = {**JSON_OPTIONS, **GZIP_OPTIONS, "mode": "FAILFAST"}
