@@ -13,7 +13,7 @@ from martwright.functions.text import empty_as_null
 from martwright.jobs.parallel import run_together
 from martwright.jobs.warehouse import Warehouse
 from martwright.operators.documents import parse_objects
-from martwright.operators.joins import join_on
+from martwright.operators.joins import join_on, split_by_keys, union_all
 from martwright.plans.users import latest_extracted
 from martwright.settings import Settings
 from martwright.sources.files import broadcast_if_small
@@ -58,7 +58,7 @@ def erase_deleted_users(
     """
     inputs, warehouse = Inputs(spark, input_folder), Warehouse(spark, warehouse_folder, settings)
     with materialized(deleted_identifiers(inputs.read("user_extracts"), inputs.read("user_id_map"))) as identifiers:
-        erase = partial(_erase, identifiers=broadcast_if_small(identifiers))
+        erase = partial(_erase, identifiers=identifiers)
         accounts = run_together(spark, *(partial(erase, holding) for holding in _holdings(warehouse)))
     by_table = spark.createDataFrame(pa.Table.from_pylist(accounts)).groupBy("table_name")
     return by_table.agg(*(F.sum(count).alias(count) for count in _COUNTS))
@@ -87,26 +87,39 @@ def _with_customer(reports: DataFrame) -> DataFrame:
     return parsed.withColumn("customer_account_id", empty_as_null("account.customer_account_id"))
 
 
+def _split_suspects(rows: DataFrame, columns: Sequence[str], identifiers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may hold an identifier, and the others, which can go back to their folders without a shuffle."""
+    suspects = []
+    for name in columns:
+        named = rows.withColumn("identifier", F.col(name).cast("string"))
+        suspected, rows = split_by_keys(named, identifiers, ["identifier"])
+        suspects.append(suspected)
+    return union_all(*suspects), rows
+
+
 def _erase(holding: _Holding, identifiers: DataFrame) -> dict:
-    table = holding.table
+    table, listed = holding.table, broadcast_if_small(identifiers)
 
     def marked(rows: DataFrame) -> tuple[DataFrame, Column]:
-        rows = holding.expose(rows)
         for name in holding.columns:
             is_listed = F.col(name).cast("string") == F.col(f"_listed_{name}")
-            rows = rows.join(identifiers.toDF(f"_listed_{name}"), is_listed, "left")
+            rows = rows.join(listed.toDF(f"_listed_{name}"), is_listed, "left")
         return rows, reduce(or_, (F.col(f"_listed_{name}").isNotNull() for name in holding.columns))
 
     def cleaned(stored: DataFrame) -> DataFrame:
-        rows, is_erased = marked(stored)
+        suspects, others = _split_suspects(holding.expose(stored), holding.columns, identifiers)
+        rows, is_erased = marked(suspects)
         if holding.is_booking:
-            return rows.withColumns({name: F.when(~is_erased, F.col(name)) for name in holding.columns})
-        return rows.where(~is_erased)
+            rows = rows.withColumns({name: F.when(~is_erased, F.col(name)) for name in holding.columns})
+        else:
+            rows = rows.where(~is_erased)
+        return others.select(*table.columns).union(table.grouped(rows.select(*table.columns)))
 
     table.recover()
-    rows, is_erased = marked(table.read())
+    rows, is_erased = marked(holding.expose(table.read()))
     counts = rows.groupBy(table.partitioning.text).agg(F.count("*"), F.count_if(is_erased)).collect()
-    table.rewrite([partition for partition, _, erased in counts if erased], cleaned, may_empty=not holding.is_booking)
+    affected = [partition for partition, _, erased in counts if erased]
+    table.rewrite(affected, cleaned, may_empty=not holding.is_booking, grouped=True)
     table.clear_journal()
     figures = sum(held for _, held, _ in counts), sum(erased for *_, erased in counts), table.read().count()
     return {"table_name": holding.name, **dict(zip(_COUNTS, figures))}

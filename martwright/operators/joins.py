@@ -31,13 +31,26 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     Put it before a join of long history with a short batch: history is then scanned, but not shuffled.
     The wanted keys become a blocked Bloom filter, whose size is bounded however many they are.
     """
+    return rows.join(*_key_filter(wanted, _key_hash(rows, keys)), "left_semi")
+
+
+def split_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``narrowed_to`` keeps, and the others, whose key is surely not wanted. Neither are shuffled."""
+    words, passes = _key_filter(wanted, _key_hash(rows, keys))
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
     types = dict(rows.dtypes)
-    key_hash = "xxhash64({})".format(", ".join(f"CAST(`{key}` AS {types[key]})" for key in keys))
+    return "xxhash64({})".format(", ".join(f"CAST(`{key}` AS {types[key]})" for key in keys))
+
+
+def _key_filter(wanted: DataFrame, key_hash: str) -> tuple[DataFrame, Column]:
+    """The words of the wanted hashes' filter, and the condition under which a row joins one."""
     word = F.expr(f"pmod({key_hash}, {_FILTER_WORDS})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {skip}) & 63))" for skip in (32, 38, 44, 50)))
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    return F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
 
 
 def union_all(first: DataFrame, *others: DataFrame) -> DataFrame:

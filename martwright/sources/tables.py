@@ -105,6 +105,11 @@ class Table:
         """The partitions that the rows belong in; at most one per calendar day."""
         return {value for (value,) in rows.select(self.partitioning.text).distinct().collect()}
 
+    def grouped(self, rows: DataFrame) -> DataFrame:
+        """The rows, shuffled so that each task has few folders."""
+        folder = self.partitioning.name
+        return rows.withColumn(folder, F.expr(self.partitioning.expression)).hint("rebalance", folder).drop(folder)
+
     def file_counts(self) -> DataFrame:
         """Each ``partition`` with its number of data ``files`` and their ``bytes``, found without opening them."""
         listed = self.spark.read.format("binaryFile").load([self._folder(name) for name in self.partitions()])

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.jobs import ads
+from martwright.jobs.erasure import erase_deleted_users
 from martwright.operators.joins import union_all
 from martwright.operators.merges import latest_of_both
 from martwright.operators.picks import has_hot_key
 from martwright.plans.lookups import Mappings
 from martwright.sources.scratch import materialize
-from tests.support.inputs import at, frame
+from tests.support.inputs import at, frame, write_inputs
 from tests.support.plans import shuffle_bytes
 from tests.support.rows import tuples_of
 
@@ -80,3 +81,14 @@ def test_both_ways_of_merging_pulls_keep_the_same_rows(spark, distinct, in_range
 def test_a_key_is_hot_only_if_it_would_overload_a_task(spark):
     rows = spark.range(1_800_000).selectExpr("id", "if(id % 3 = 0, NULL, id) AS skewed")
     assert (has_hot_key(rows, ["skewed"]), has_hot_key(rows, ["id"])) == (True, False)
+
+
+def test_an_erasure_does_not_shuffle_the_rows_of_other_users(spark, tmp_path, warehouse):
+    deleted = {"id": 7, "deleted_at": at("03-01"), "extracted_at": at("03-01")}
+    inputs, log = write_inputs(tmp_path / "inputs", user_extracts=[deleted]), warehouse.bronze_touch_log
+    visitors = {"user_id": "id % 1000", "member_id": "id DIV 20", "token": "sha2(string(id), 256)"}
+    rows = _rows(spark, log.ddl, 20_000, event_created_at="date_add('2025-03-01', int(id % 3))", **visitors)
+    log.append(rows)
+    shuffled = shuffle_bytes(spark, lambda: erase_deleted_users(spark, inputs, warehouse.root), tmp_path / "erasure")
+    assert tuples_of(log.read(), "token") == tuples_of(rows.where("user_id <> '7' AND member_id <> '7'"), "token")
+    assert shuffled < 0.1 * _one_shuffle(rows, tmp_path / "once")
