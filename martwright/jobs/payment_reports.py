@@ -1,5 +1,7 @@
 """Landing the gateway's reports and loading them into bronze."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,10 +48,10 @@ def load_reports(warehouse: Warehouse, records: DataFrame, layout: ReportLayout)
     staged = warehouse.staged_reports(layout).rebuild(records)
     bronze = warehouse.bronze_reports(layout)
     versions = reported_versions(staged, layout)
-    batch = first_sightings(versions, layout)
+    key, settle = version_key(layout), partial(first_sightings, layout=layout)
     unusable = staged.where(F.col("problem").isNotNull())
     run_together(
         warehouse.spark,
-        lambda: bronze.append_sightings(batch, version_key(layout), "pulled_at", layout.unversioned, versions),
+        lambda: bronze.append_sightings(versions, key, "pulled_at", layout.unversioned, versions, settle),
         lambda: warehouse.quarantine(f"{layout.report_type}_report", unusable, F.col("problem")),
     )

@@ -38,11 +38,11 @@ def quarantine_unidentified(warehouse: Warehouse, events: DataFrame, source: str
 
 def load_touch_log(warehouse: Warehouse, events: DataFrame) -> None:
     """Append to bronze the rows of each event id's first day that it lacks. Loads may overlap freely."""
-    batch = touches.first_day_deliveries(touches.flatten_touches(events))
+    batch = touches.flatten_touches(events)
     run_together(
         warehouse.spark,
         lambda: warehouse.bronze_touch_log.append_sightings(
-            batch, ["event_id"], day_of("event_created_at"), ["fingerprint"], staged=events
+            batch, ["event_id"], day_of("event_created_at"), ["fingerprint"], events, touches.first_day_deliveries
         ),
         lambda: quarantine_unidentified(warehouse, events),
     )

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # A key filter has at most this many rows of two bigints. With 20 million keys, about 1 in 100 others passes.
 _FILTER_WORDS = 1 << 22
+# Repeated keys are fewer, and several loads look for theirs at the same time.
+_REPEAT_FILTER_WORDS = 1 << 19
 
 
 def join_on(
@@ -40,14 +42,21 @@ def split_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tu
     return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
 
 
+def split_repeated(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their key with another, and those that surely don't. Only key hashes are shuffled."""
+    hashed = rows.withColumn("_hash", F.expr(_key_hash(rows, keys)))
+    words, passes = _key_filter(hashed.groupBy("_hash").count().where("count > 1"), "_hash", _REPEAT_FILTER_WORDS)
+    return tuple(hashed.join(words, passes, how).drop("_hash") for how in ("left_semi", "left_anti"))
+
+
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
     types = dict(rows.dtypes)
     return "xxhash64({})".format(", ".join(f"CAST(`{key}` AS {types[key]})" for key in keys))
 
 
-def _key_filter(wanted: DataFrame, key_hash: str) -> tuple[DataFrame, Column]:
+def _key_filter(wanted: DataFrame, key_hash: str, size: int = _FILTER_WORDS) -> tuple[DataFrame, Column]:
     """The words of the wanted hashes' filter, and the condition under which a row joins one."""
-    word = F.expr(f"pmod({key_hash}, {_FILTER_WORDS})")
+    word = F.expr(f"pmod({key_hash}, {size})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {skip}) & 63))" for skip in (32, 38, 44, 50)))
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     return F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)

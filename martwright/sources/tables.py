@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.functions.columns import ColumnOrName, as_column
-from martwright.operators.joins import join_on, narrowed_to, union_all
+from martwright.operators.joins import join_on, narrowed_to, split_repeated, union_all
 from martwright.operators.merges import latest_of_both, unseen
 from martwright.operators.picks import has_hot_key
 from martwright.sources import files
@@ -24,6 +24,7 @@ from martwright.sources.scratch import materialized
 ACTIVE_BUCKET = "active-"
 
 _PARQUET_OPTIONS = {"compression": "zstd"}
+_FILES_PER_TASK_AND_FOLDER = 3
 
 
 @dataclass(frozen=True)
@@ -146,16 +147,19 @@ class Table:
         seen_at: ColumnOrName,
         told_apart_by: Sequence[str],
         staged: DataFrame,
+        settle: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         """Add to a table that keeps all distinct rows of each key's first sighting.
 
         A stored key shuts out its other sightings, but not further rows of the same one. So a sighting
         that was split over two loads, or stored only in part before a stop, gets completed. The table
-        is scanned once, for the keys of the ``staged`` rows behind the batch.
+        is scanned once, for the keys of the ``staged`` rows behind the batch. ``settle`` may first have to
+        reduce the batch rows of each key; it must leave a key's only row as it is.
         """
         if not self.exists():
-            self.append(batch)
+            self._fill(batch, keys, settle)
             return
+        batch = settle(batch) if settle else batch
         identity = [*keys, *told_apart_by]
         sightings = narrowed_to(self.read(), staged, keys).select(*identity, as_column(seen_at).alias("_seen_at"))
         with materialized(sightings) as stored:
@@ -259,6 +263,23 @@ class Table:
         writer = self._writer(rows, file_counts, grouped)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
 
+    def _fill(self, batch: DataFrame, keys: Sequence[str], settle: Callable[[DataFrame], DataFrame] | None) -> None:
+        """Store a first batch, which holds all history. Only rows whose key may repeat are shuffled to be settled."""
+        if settle is None:
+            self.append(batch)
+            return
+        repeated, single = split_repeated(batch, keys)
+        settled, grouped = settle(repeated), self._is_grouped(batch)
+        self.append(union_all(single, self.grouped(settled) if grouped else settled), grouped)
+
+    def _is_grouped(self, rows: DataFrame) -> bool:
+        """Whether writing the rows from the tasks that hold them would give few files per task and folder."""
+        if self.partitioning is None:
+            return False
+        written = rows.select(F.spark_partition_id().alias("task"), self.partitioning.text.alias("folder")).distinct()
+        needed = F.count_distinct("task") + F.count_distinct("folder")
+        return written.agg(F.count("*") <= _FILES_PER_TASK_AND_FOLDER * needed).first()[0]
+
     def _write_journal(self, rows: DataFrame) -> None:
         rows.select(*self.columns).write.options(**_PARQUET_OPTIONS).mode("overwrite").parquet(self._journal_path)
 

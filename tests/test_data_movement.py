@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.jobs import ads
+from martwright.jobs import ads, touches
 from martwright.jobs.erasure import erase_deleted_users
 from martwright.operators.joins import union_all
 from martwright.operators.merges import latest_of_both
@@ -92,3 +92,19 @@ def test_an_erasure_does_not_shuffle_the_rows_of_other_users(spark, tmp_path, wa
     shuffled = shuffle_bytes(spark, lambda: erase_deleted_users(spark, inputs, warehouse.root), tmp_path / "erasure")
     assert tuples_of(log.read(), "token") == tuples_of(rows.where("user_id <> '7' AND member_id <> '7'"), "token")
     assert shuffled < 0.1 * _one_shuffle(rows, tmp_path / "once")
+
+
+def test_filling_the_touch_log_shuffles_only_the_events_that_came_again(spark, tmp_path, warehouse):
+    arrival = "date_add('2025-03-01', int(id DIV 5000))"
+    events = _rows(spark, "touch_events", 20_200, event_id="sha2(string(id % 20000), 512)", event_created_at=arrival)
+    shuffled = shuffle_bytes(spark, lambda: touches.load_touch_log(warehouse, events), tmp_path / "load")
+    stored = warehouse.bronze_touch_log.read().groupBy("event_created_at").count()
+    assert tuples_of(stored) == [(at(f"03-0{day}"), 5000) for day in (1, 2, 3, 4)]
+    assert shuffled < 0.5 * _one_shuffle(events, tmp_path / "once")
+
+
+def test_events_that_come_in_no_order_still_fill_one_file_a_day(spark, warehouse):
+    arrival = "date_add('2025-03-01', int(id % 20))"
+    events = _rows(spark, "touch_events", 2000, event_id="id", event_created_at=arrival)
+    touches.load_touch_log(warehouse, events.repartition(8, "event_id"))
+    assert tuples_of(warehouse.bronze_touch_log.file_counts(), "files") == [(1,)] * 20
