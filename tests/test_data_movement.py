@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.jobs import ads, touches
+from martwright.jobs import ads, touches, users
 from martwright.jobs.erasure import erase_deleted_users
 from martwright.operators.joins import union_all
 from martwright.operators.merges import latest_of_both
@@ -108,3 +108,13 @@ def test_events_that_come_in_no_order_still_fill_one_file_a_day(spark, warehouse
     events = _rows(spark, "touch_events", 2000, event_id="id", event_created_at=arrival)
     touches.load_touch_log(warehouse, events.repartition(8, "event_id"))
     assert tuples_of(warehouse.bronze_touch_log.file_counts(), "files") == [(1,)] * 20
+
+
+def test_filling_bronze_users_shuffles_only_the_versions_that_were_extracted_again(spark, tmp_path, warehouse):
+    layout, extracted = warehouse.settings.users, "date_add('2025-03-01', int(id DIV 20000))"
+    profile = {"id": "id % 20000", "name": "sha2(string(id % 20000), 512)", "updated_at": "'2025-03-01'"}
+    extracts = _rows(spark, "user_extracts", 20_200, extracted_at=extracted, **profile)
+    shuffled = shuffle_bytes(spark, lambda: users.load_versions(warehouse, extracts, layout), tmp_path / "load")
+    stored = warehouse.bronze_extract(layout).read().groupBy("first_extracted_at").count()
+    assert tuples_of(stored) == [(at("03-01"), 20_000)]
+    assert shuffled < 0.5 * _one_shuffle(extracts, tmp_path / "once")
