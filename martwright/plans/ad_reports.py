@@ -99,6 +99,14 @@ def _with_hashes(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
     return rows.withColumns({"fingerprint": row_hash(*reported), "ad_spend_sk": row_hash(*key)})
 
 
-def latest_pulls(spend: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """For each ad, day and country the distinct rows of its latest pull, which restates the day's totals."""
-    return latest_rows(spend.distinct(), key, "pulled_at")
+def latest_pulls(spend: DataFrame, key: tuple[str, ...], gather_by: tuple[str, ...] = ()) -> DataFrame:
+    """For each ad, day and country the distinct rows of its latest pull, which restates the day's totals.
+
+    If some columns of the key have no hot value, name them as ``gather_by``. The rows are then shuffled only
+    once, and in order, so that the names which they repeat compress away.
+    """
+    if not gather_by:
+        return latest_rows(spend, key, "pulled_at", distinct=True)
+    key = ("_group", *key)
+    gathered = spend.withColumn("_group", F.xxhash64(*gather_by)).sortWithinPartitions(*key).repartition("_group")
+    return latest_rows(gathered, key, "pulled_at", distinct=True, gathered=True).drop("_group")

@@ -74,9 +74,9 @@ def _as_log(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*texts, "pulled_at")
 
 
-def settled(log: DataFrame) -> DataFrame:
-    """The cost log that a log of either kind amounts to."""
-    return latest_pulls(log, _REPORT_KEY).drop("pulled_at") if "pulled_at" in log.columns else log
+def settled(log: DataFrame, gather_by: tuple[str, ...] = ()) -> DataFrame:
+    """The cost log that a log of either kind amounts to. ``gather_by`` is as in ``latest_pulls``."""
+    return latest_pulls(log, _REPORT_KEY, gather_by).drop("pulled_at") if "pulled_at" in log.columns else log
 
 
 def _contenders(log: DataFrame, columns: Sequence[ColumnOrName], order: Order) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import union_all
+from martwright.operators.picks import has_hot_key
 from martwright.plans import ad_reports, ads, order_events, orders, touches, users
 from martwright.plans.lookups import Mappings
 from martwright.plans.order_events import CHANNELS
@@ -47,8 +48,9 @@ class Marts:
         return Rates(cross_rates(self.inputs.read("fx_quotes")))
 
     def cost_log(self, *, feed_since: date | None = None, video_since: date | None = None) -> DataFrame:
-        """Both platforms' latest figures, each from its own first reported day on."""
-        return ads.settled(self._all_pulls(feed_since, video_since))
+        """Both platforms' latest figures, each from its own first reported day on. The ad ids are scanned at once."""
+        pulls = self._all_pulls(feed_since, video_since)
+        return ads.settled(pulls, gather_by=() if has_hot_key(pulls, ads.AD_KEY) else ads.AD_KEY)
 
     def unique_ads(self, since: date | None = None) -> DataFrame:
         """The latest description of every ad reported from a day on."""

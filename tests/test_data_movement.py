@@ -12,6 +12,7 @@ from martwright.operators.joins import union_all
 from martwright.operators.merges import latest_of_both
 from martwright.operators.picks import has_hot_key
 from martwright.plans.lookups import Mappings
+from martwright.plans.marts import Marts
 from martwright.sources.scratch import materialize
 from tests.support.inputs import at, frame, write_inputs
 from tests.support.plans import shuffle_bytes
@@ -118,3 +119,15 @@ def test_filling_bronze_users_shuffles_only_the_versions_that_were_extracted_aga
     stored = warehouse.bronze_extract(layout).read().groupBy("first_extracted_at").count()
     assert tuples_of(stored) == [(at("03-01"), 20_000)]
     assert shuffled < 0.5 * _one_shuffle(extracts, tmp_path / "once")
+
+
+@pytest.fixture
+def ad_inputs(tmp_path, feed_reports) -> str:
+    return write_inputs(tmp_path / "inputs", feed_ad_reports=feed_reports.toArrow().to_pylist())
+
+
+def test_the_cost_log_is_settled_in_one_compact_shuffle(spark, tmp_path, warehouse, feed_reports, ad_inputs):
+    marts = Marts.of(spark, ad_inputs)
+    shuffled = shuffle_bytes(spark, lambda: warehouse.cost_log.rebuild(marts.cost_log()), tmp_path / "rebuild")
+    assert tuples_of(warehouse.cost_log.read().groupBy("clicks").count()) == [("3", 10_000)]
+    assert shuffled < 0.5 * _one_shuffle(feed_reports, tmp_path / "once")
