@@ -51,7 +51,7 @@ class AdPlatform:
         conformed = self.conform(reports, mappings)
         # With the pull first in each record, a reader of some pulls can skip the rest of the others.
         records = conformed.select("pulled_at", *conformed.drop("pulled_at").columns)
-        write = partial(write_json_days, records, self.landing_path, self.day_column)
+        write = partial(write_json_days, records, self.landing_path, self.day_column, gzipped=True)
         run_together(self.warehouse.spark, write, partial(self._quarantine, reports))
 
     def landed(self, days: Collection[str] | None = None) -> DataFrame:

@@ -33,11 +33,12 @@ def read_json_records(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return spark.read.schema(ddl).options(mode="FAILFAST", **JSON_OPTIONS).json(path)
 
 
-def write_json_days(rows: DataFrame, path: str, day: str) -> None:
+def write_json_days(rows: DataFrame, path: str, day: str, gzipped: bool = False) -> None:
     """Write JSON records into year/month/day folders, replacing the files of the days that occur."""
     parts = F.split(F.col(day).cast("string"), "-")
     dated = rows.withColumns({name: parts[index] for index, name in enumerate(_DAY_FOLDERS)})
-    _json_writer(dated.hint("rebalance", *_DAY_FOLDERS), "dynamic").partitionBy(*_DAY_FOLDERS).save(path)
+    writer = _json_writer(dated.hint("rebalance", *_DAY_FOLDERS), "dynamic").partitionBy(*_DAY_FOLDERS)
+    writer.options(**(GZIP_OPTIONS if gzipped else {})).save(path)
 
 
 def read_json_days(spark: SparkSession, path: str, ddl: str, days: Collection[str] | None = None) -> DataFrame:

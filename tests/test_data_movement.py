@@ -131,3 +131,10 @@ def test_the_cost_log_is_settled_in_one_compact_shuffle(spark, tmp_path, warehou
     shuffled = shuffle_bytes(spark, lambda: warehouse.cost_log.rebuild(marts.cost_log()), tmp_path / "rebuild")
     assert tuples_of(warehouse.cost_log.read().groupBy("clicks").count()) == [("3", 10_000)]
     assert shuffled < 0.5 * _one_shuffle(feed_reports, tmp_path / "once")
+
+
+def test_landed_days_take_a_fraction_of_their_text(spark, warehouse, feed_reports):
+    platform = ads.feed_platform(warehouse)
+    platform.land(feed_reports, Mappings(frame(spark, "ref_mappings", [])))
+    assert platform.landed().count() == 30_000
+    assert _file_bytes(platform.landing_path) < _json_bytes(platform.landed()) / 3
