@@ -5,9 +5,11 @@ and for each source a multiple of the source's *pressure* there: spend carried o
 then saturated. The form follows Jin and others, "Bayesian methods for media mix modeling with carryover
 and shape effects" (2017). It is fitted by Spark's distributed ridge regression on sparse rows, for any
 number of sources, and the candidate shape that best predicts the last days from the earlier ones is kept.
+Unless the sources are very many, the rows are first condensed to a few that pose the same least-squares problem.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import product
 from typing import NamedTuple
 
@@ -19,7 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.money import cents, ratio
-from martwright.operators.joins import join_on
+from martwright.models.moments import condensed
+from martwright.operators.joins import join_on, union_all
 from martwright.operators.sequences import fold_along, total
 from martwright.sources.scratch import materialize, release
 
@@ -37,6 +40,8 @@ _HELD_OUT_SHARE = 0.2
 _RIDGE = 1e-5
 # A candidate's features: the trend, seven weekdays, all pressure together, and then each source's own.
 _TREND, _ALL_SOURCES, _FIRST_SOURCE = 0, 8, 9
+# Condensed rows are dense, so with more sources than this the sparse ones are fitted as they are.
+_MOST_CONDENSED_SOURCES = 200
 
 
 class _Candidate(NamedTuple):
@@ -151,10 +156,12 @@ def _fit(carried: DataFrame, observed: DataFrame, sources: int) -> tuple[_Candid
     if not sources or any(observed.where(days).isEmpty() for days in needed):
         return _WITHOUT_SPEND, np.zeros(sources), None
     candidates = [_WITHOUT_SPEND, *map(_Candidate._make, product(CARRY_OVERS, HALF_SATURATIONS, POOLINGS))]
-    rows = _sparse_rows(carried, observed, candidates, sources)
+    rows_of = _condensed_rows if sources <= _MOST_CONDENSED_SOURCES else _sparse_rows
+    rows = rows_of(carried, observed, candidates, sources)
     # Candidates have separate features, so one fit serves them all.
     predicted = _regression(rows.where("NOT is_held_out")).transform(rows.where("is_held_out"))
-    errors = dict(predicted.groupBy("candidate").agg(F.sum(F.pow(F.col("label") - F.col("prediction"), 2))).collect())
+    error = F.col("weight") * F.pow(F.col("label") - F.col("prediction"), 2)
+    errors = dict(predicted.groupBy("candidate").agg(F.sum(error)).collect())
     best = min(sorted(errors), key=errors.get)
 
     on_all_days = _regression(rows.where(F.col("candidate") == best))
@@ -190,25 +197,97 @@ def _sparse_rows(carried: DataFrame, observed: DataFrame, candidates: Sequence[_
         F.array(F.lit(_TREND), F.dayofweek("day"), F.lit(_ALL_SOURCES)),
         F.transform("bought", lambda source: source["source_number"].cast("int") + _FIRST_SOURCE),
     )
+    energy = F.aggregate(own, F.lit(0.0), lambda so_far, value: so_far + value * value) / sources
+    values = F.concat(shared, F.transform(own, lambda value: value * F.col("own_scale")))
+    return _stored(rows.withColumns({"energy": energy, "weight": F.lit(1.0)}), places, values, len(candidates), sources)
+
+
+def _condensed_rows(
+    carried: DataFrame, observed: DataFrame, candidates: Sequence[_Candidate], sources: int
+) -> DataFrame:
+    """Weighted rows that give every fit the errors that ``_sparse_rows`` would, but don't grow with the markets."""
+    days = observed.withColumn("weekday", F.dayofweek("day"))
+    series = carried.select("market", "day", "source_number", "typical", "carried")
+    markets = union_all(days, series).withColumn("day", F.unix_date("day"))
+    width = _FIRST_SOURCE + sources
+    design = partial(_market_design, candidates=candidates, sources=sources)
+    points = condensed(markets, "market", ["source_number", "day"], design, 2 * len(candidates), width + 2)
+    rows = points.withColumns(
+        {
+            "candidate": F.col("sample") % len(candidates),
+            "is_held_out": F.col("sample") >= len(candidates),
+            "label": F.col("point")[width],
+            "energy": F.col("point")[width + 1],
+        }
+    )
+    return _stored(rows, F.sequence(F.lit(0), F.lit(width - 1)), F.slice("point", 1, width), len(candidates), sources)
+
+
+def _market_design(market: pa.Table, candidates: Sequence[_Candidate], sources: int) -> Iterator[tuple]:
+    """Each candidate's features, label and energy on a market's training days, and on its held-out days.
+
+    The market's observations come first, and then the series of each source that it buys, in order of days.
+    """
+    count = market["source_number"].null_count
+    if not count:
+        return
+    days, series = market.slice(0, count), market.slice(count)
+    day, weekday, is_held_out, scale, level, label, trend = (
+        days[name].to_numpy() for name in ("day", "weekday", "is_held_out", "scale", "level", "label", "trend")
+    )
+    numbers = series["source_number"].to_numpy().astype(np.int64)
+    bought = np.unique(numbers)
+    # A series has a row on every day of its market; these are the rows' places, by day and source.
+    at = np.searchsorted((numbers << 32) + series["day"].to_numpy(), (bought << 32) + day[:, None])
+    typical = series["typical"].to_numpy()[at]
+    carries = series["carried"].combine_chunks().flatten().to_numpy().reshape(-1, len(CARRY_OVERS))[at]
+    centred_on = is_held_out if is_held_out.all() else ~is_held_out
+
+    width = _FIRST_SOURCE + sources
+    places = np.r_[:_FIRST_SOURCE, _FIRST_SOURCE + bought, width, width + 1]
+    values = np.zeros((len(candidates), count, len(places)))
+    values[:, :, _TREND], values[:, np.arange(count), weekday], values[:, :, -2] = trend, level, label
+    for rows, each in zip(values, candidates):
+        if each.pooling:
+            carried = carries[:, :, CARRY_OVERS.index(each.carry_over)]
+            pressure = carried / (1 + carried / (each.half_saturation * typical))
+            own = scale[:, None] * (pressure - pressure[centred_on].mean(axis=0))
+            rows[:, _ALL_SOURCES] = own.sum(axis=1)
+            rows[:, _FIRST_SOURCE:-2] = own * _own_scale(each)
+            rows[:, -1] = (own * own).sum(axis=1) / sources
+    yield np.arange(len(candidates)), places, values[:, ~is_held_out]
+    yield np.arange(len(candidates)) + len(candidates), places, values[:, is_held_out]
+
+
+def _stored(rows: DataFrame, places: Column, values: Column, candidates: int, sources: int) -> DataFrame:
+    """The rows with a vector of ``features``, in which each candidate has its own run of places."""
     width = _FIRST_SOURCE + sources
     vector = F.struct(
         F.lit(0).cast("tinyint").alias("type"),
-        F.lit(width * len(candidates)).alias("size"),
+        F.lit(width * candidates).alias("size"),
         F.transform(places, lambda place: F.col("candidate") * width + place).alias("indices"),
-        F.concat(shared, F.transform(own, lambda value: value * F.col("own_scale"))).alias("values"),
+        values.alias("values"),
     )
-    energy = F.aggregate(own, F.lit(0.0), lambda so_far, value: so_far + value * value) / sources
-    stored = rows.select("candidate", "is_held_out", "label", energy.alias("energy"), vector.alias("features"))
+    stored = rows.select("candidate", "is_held_out", "label", "energy", "weight", vector.alias("features"))
     # This struct is how Spark stores a sparse vector, so it can be read back as one.
     return materialize(stored, read_as=stored.drop("features").schema.add("features", VectorUDT()))
 
 
 def _regression(rows: DataFrame) -> LinearRegressionModel:
-    """Least squares with a ridge that is relative to the squared pressure of an average source."""
-    energy, candidates, spread = rows.agg(F.avg("energy"), F.count_distinct("candidate"), F.stddev("label")).first()
-    # Spark divides the ridge by the labels' spread.
+    """Weighted least squares with a ridge that is relative to the squared pressure of an average source."""
+    weight, label = F.col("weight"), F.col("label")
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    # Spark divides the ridge by the labels' spread, which it estimates in this way.
+    variance = (mean(label * label) - mean(label) ** 2) / (1 - mean(weight) / F.sum(weight))
+    figures = rows.agg(mean(F.col("energy")), F.count_distinct("candidate"), F.sqrt(variance))
+    energy, candidates, spread = figures.first()
     ridge = _RIDGE * energy / candidates * spread
-    return LinearRegression(solver="l-bfgs", regParam=ridge, fitIntercept=False, standardization=False).fit(rows)
+    return LinearRegression(
+        solver="l-bfgs", regParam=ridge, fitIntercept=False, standardization=False, weightCol="weight"
+    ).fit(rows)
 
 
 def _response_curves(carried: DataFrame, returns: DataFrame, shape: _Candidate) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.models import media_mix as mix
 from martwright.models.ad_performance import ad_segments, spend_elasticity
 from martwright.models.markov import markov_attribution
 from martwright.models.media_mix import media_mix
@@ -135,6 +136,35 @@ def test_each_of_a_hundred_sources_gets_an_estimate_and_noise_moves_no_budget(sp
     assert all(abs(row["proposed_spend_usd"] / row["spend_usd"] - 1) < 0.03 for row in result)
 
 
+def test_the_media_mix_is_fitted_on_few_rows_that_pose_the_same_problem_as_all(spark):
+    draw, days = random.Random(5), [at("03-01").date() + timedelta(number) for number in range(90)]
+    # One market buys nothing, one has no revenue and one has held-out days only.
+    known = {"US": days, None: days[::2], "unbought": days, "new": days[80:]}
+    bought = [("US", 0), ("US", 2), (None, 1), (None, 2), ("new", 0), ("unknown", 3)]
+    observed = frame(
+        spark,
+        "market string, day date, is_held_out boolean, scale double, level double, label double, trend double",
+        [(name, day, day > days[70], *(draw.random() for _ in range(4))) for name in known for day in known[name]],
+    )
+    carried = frame(
+        spark,
+        "market string, source_number bigint, day date, typical double, carried array<double>",
+        [(*series, day, 1.0 + series[1], [draw.random() for _ in range(4)]) for series in bought for day in days],
+    )
+    candidates = [mix._WITHOUT_SPEND, mix._Candidate(0.3, 3.0, 0.001), mix._Candidate(0.8, 1.0, 1.0)]
+
+    def sums_of_products(rows: list) -> np.ndarray:
+        sums = np.zeros((3, 2, 42, 42))
+        for row in rows:
+            values = np.r_[row.features.toArray(), row.label, row.energy, 1]
+            sums[row.candidate, int(row.is_held_out)] += row.weight * np.outer(values, values)
+        return sums
+
+    few, every = (rows(carried, observed, candidates, 4).collect() for rows in (mix._condensed_rows, mix._sparse_rows))
+    assert (len(few), len(every)) == (3 * 2 * 30, 3 * 235)
+    np.testing.assert_allclose(sums_of_products(few), sums_of_products(every), rtol=1e-9, atol=1e-10)
+
+
 def test_days_without_orders_count_as_zero_inside_the_record_only(spark):
     spend = frame(spark, SOURCE_SPEND, [("feed", "US", at(day), 1.0) for day in ("02-27", "03-02", "08-01")])
     orders = frame(spark, ORDERS, [("approved", None, at(day), 5.0) for day in ("03-01", "03-04")])
