@@ -13,6 +13,7 @@ from martwright.operators.merges import latest_of_both
 from martwright.operators.picks import has_hot_key
 from martwright.plans.lookups import Mappings
 from martwright.plans.marts import Marts
+from martwright.queries.marketing import top_ads_per_country
 from martwright.sources.scratch import materialize
 from tests.support.inputs import at, frame, write_inputs
 from tests.support.plans import shuffle_bytes
@@ -138,3 +139,12 @@ def test_landed_days_take_a_fraction_of_their_text(spark, warehouse, feed_report
     platform.land(feed_reports, Mappings(frame(spark, "ref_mappings", [])))
     assert platform.landed().count() == 30_000
     assert _file_bytes(platform.landing_path) < _json_bytes(platform.landed()) / 3
+
+
+def test_ranking_ads_shuffles_less_than_their_reports_hold(spark, tmp_path, feed_reports, ad_inputs):
+    ranked = []
+    shuffled = shuffle_bytes(
+        spark, lambda: ranked.extend(top_ads_per_country(spark, ad_inputs).collect()), tmp_path / "ranking"
+    )
+    assert sorted((row.ad_rank, row.clicks) for row in ranked) == sorted([(rank, 6) for rank in range(1, 6)] * 10)
+    assert shuffled < _one_shuffle(feed_reports, tmp_path / "once")
