@@ -36,6 +36,24 @@ def bounded_text(value: ColumnOrName, width: int = TEXT_WIDTH) -> Column:
     return empty_as_null(as_column(value).cast("string")).substr(1, width)
 
 
+def pack_texts(*texts: ColumnOrName) -> Column:
+    """Any texts and nulls as one text, from which ``unpack_texts`` restores them exactly.
+
+    Every text column takes at least 16 bytes in Spark's rows, so short ones are shuffled more cheaply together.
+    """
+    escaped = (F.replace(F.replace(text, F.lit("%"), F.lit("%25")), F.lit(","), F.lit("%2C")) for text in texts)
+    return F.concat_ws(",", *(F.coalesce(text, F.lit("%")) for text in escaped))
+
+
+def unpack_texts(packed: ColumnOrName) -> Column:
+    """The array of the values that ``pack_texts`` was given."""
+
+    def restored(part: Column) -> Column:
+        return F.when(part != "%", F.replace(F.replace(part, F.lit("%2C"), F.lit(",")), F.lit("%25"), F.lit("%")))
+
+    return F.transform(F.split(packed, ","), restored)
+
+
 def contains_any(text: ColumnOrName, words: Iterable[str]) -> Column:
     """Whether one of the words occurs literally in the text."""
     text = as_column(text)

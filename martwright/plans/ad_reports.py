@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.keys import row_hash
 from martwright.functions.parsing import read_day, read_double, read_time, read_truncated, read_whole
 from martwright.functions.times import day_of, midnight
 from martwright.operators.evaluation import with_costly_columns
+from martwright.operators.joins import union_all
 from martwright.operators.picks import latest_rows
 from martwright.plans.lookups import Mappings, meaning_or
 from martwright.sources.schemas import FEED_PLAIN_COLUMNS, FEED_VIDEO_COLUMNS
@@ -99,14 +100,31 @@ def _with_hashes(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
     return rows.withColumns({"fingerprint": row_hash(*reported), "ad_spend_sk": row_hash(*key)})
 
 
-def latest_pulls(spend: DataFrame, key: tuple[str, ...], gather_by: tuple[str, ...] = ()) -> DataFrame:
+def latest_pulls(
+    spend: DataFrame, key: tuple[str, ...], gather_by: tuple[str, ...] = (), described_by: tuple[str, ...] = ()
+) -> DataFrame:
     """For each ad, day and country the distinct rows of its latest pull, which restates the day's totals.
 
     If some columns of the key have no hot value, name them as ``gather_by``. The rows are then shuffled only
-    once, and in order, so that the names which they repeat compress away.
+    once, with a fingerprint in place of the ``described_by`` columns, whose values most of them repeat. Each
+    description travels as a row of its own, and meets its figures again by ``gather_by`` and fingerprint.
     """
     if not gather_by:
         return latest_rows(spend, key, "pulled_at", distinct=True)
-    key = ("_group", *key)
-    gathered = spend.withColumn("_group", F.xxhash64(*gather_by)).sortWithinPartitions(*key).repartition("_group")
-    return latest_rows(gathered, key, "pulled_at", distinct=True, gathered=True).drop("_group")
+    fingerprint = row_hash(*gather_by, *described_by).alias("_fingerprint")
+    figures = spend.select("*", fingerprint).drop(*described_by)
+    descriptions = (
+        spend.select(*gather_by, *described_by)
+        .distinct()
+        .select(*gather_by, fingerprint, F.struct(*described_by).alias("_description"))
+    )
+    # Both windows lead with a hash: Spark sorts fastest by the first eight bytes, in which ids hardly differ.
+    gathered = (
+        union_all(figures, descriptions)
+        .repartition(*gather_by)
+        .withColumns({"_group": F.xxhash64(*key), "_has_figures": F.isnull("_description")})
+    )
+    latest = latest_rows(gathered, ("_group", "_has_figures", *key), "pulled_at", distinct=True, gathered=True)
+    description = F.first("_description", ignorenulls=True).over(Window.partitionBy("_fingerprint", *gather_by))
+    described = latest.withColumn("_description", description).where("_has_figures")
+    return described.select("*", "_description.*").select(*spend.columns)

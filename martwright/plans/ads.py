@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from martwright.functions.columns import ColumnOrName
 from martwright.functions.keys import key_text, key_text_hash, row_hash
 from martwright.functions.parsing import read_decimal, read_whole
-from martwright.functions.text import contains_any, plain_digits, token_as_null
+from martwright.functions.text import contains_any, pack_texts, plain_digits, token_as_null, unpack_texts
 from martwright.functions.times import day_of, midnight
-from martwright.operators.joins import join_on, union_all
+from martwright.operators.joins import join_on, split_repeated, union_all
 from martwright.operators.picks import Order, descending, first_per_key
 from martwright.plans.ad_reports import latest_pulls
 from martwright.plans.campaigns import with_campaign_attributes
@@ -40,6 +40,12 @@ DEFAULT_UNIT = "web_app"
 
 # What a pull restates. Each platform spells its days differently, so the two never share such a key.
 _REPORT_KEY = ("event_time", "ad_id", "campaign_id", "country_code")
+# What an ad's reports repeat from day to day and from country to country.
+_DESCRIPTION = names("""
+    media_source advertiser_id advertiser_name campaign_name adset_id adset_name ad_name ad_short_name
+    currency app_name platform
+""")
+_FIGURES = tuple(name for name in COST_LOG_COLUMNS if name not in (*_REPORT_KEY, *_DESCRIPTION))
 _SHARES = (25, 50, 75, 100)
 _FEED_RENAMES = {
     "date_stop": "event_time",
@@ -76,7 +82,15 @@ def _as_log(rows: DataFrame) -> DataFrame:
 
 def settled(log: DataFrame, gather_by: tuple[str, ...] = ()) -> DataFrame:
     """The cost log that a log of either kind amounts to. ``gather_by`` is as in ``latest_pulls``."""
-    return latest_pulls(log, _REPORT_KEY, gather_by).drop("pulled_at") if "pulled_at" in log.columns else log
+    if "pulled_at" not in log.columns:
+        return log
+    packed = log.withColumn("_figures", pack_texts(*_FIGURES)).drop(*_FIGURES)
+    return (
+        latest_pulls(packed, _REPORT_KEY, gather_by, _DESCRIPTION)
+        .withColumn("_figures", unpack_texts("_figures"))
+        .withColumns({name: F.col("_figures")[place] for place, name in enumerate(_FIGURES)})
+        .select(*COST_LOG_COLUMNS)
+    )
 
 
 def _contenders(log: DataFrame, columns: Sequence[ColumnOrName], order: Order) -> DataFrame:
@@ -151,7 +165,9 @@ def ad_spend(log: DataFrame) -> DataFrame:
         .groupBy(*SPEND_KEY, "media_source", "currency_iso_code")
         .agg(*(F.sum(name).alias(name) for name in ("impression_qty", "click_qty", "spend_amt")))
     )
-    kept = first_per_key(union_all(of_ads, of_campaigns), SPEND_KEY, order)
+    # In a cost log nearly every key has one row, which needn't be shuffled. A pull log is too costly to read again.
+    contested, *unrivalled = (of_ads,) if "pulled_at" in log.columns else split_repeated(of_ads, SPEND_KEY)
+    kept = union_all(first_per_key(union_all(contested, of_campaigns), SPEND_KEY, order), *unrivalled)
     return kept.select(row_hash(*SPEND_KEY).alias("ad_spend_sk"), ad_surrogate_key(), "*")
 
 

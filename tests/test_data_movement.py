@@ -1,5 +1,6 @@
 """How much the loads shuffle and write, on reports and events that are made up for the tests."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -11,13 +12,14 @@ from martwright.jobs.erasure import erase_deleted_users
 from martwright.operators.joins import union_all
 from martwright.operators.merges import latest_of_both
 from martwright.operators.picks import has_hot_key
+from martwright.plans.ads import AD_KEY, COST_LOG_COLUMNS, ad_spend, settled
 from martwright.plans.lookups import Mappings
 from martwright.plans.marts import Marts
 from martwright.queries.marketing import top_ads_per_country
 from martwright.sources.scratch import materialize
 from tests.support.inputs import at, frame, write_inputs
-from tests.support.plans import shuffle_bytes
-from tests.support.rows import tuples_of
+from tests.support.plans import plan_of, shuffle_bytes
+from tests.support.rows import assert_same_rows, rows_of, tuples_of
 
 
 def _rows(spark, layout: str, count: int, **columns: str) -> DataFrame:
@@ -148,3 +150,37 @@ def test_ranking_ads_shuffles_less_than_their_reports_hold(spark, tmp_path, feed
     )
     assert sorted((row.ad_rank, row.clicks) for row in ranked) == sorted([(rank, 6) for rank in range(1, 6)] * 10)
     assert shuffled < _one_shuffle(feed_reports, tmp_path / "once")
+
+
+def test_pulls_are_not_sorted_by_the_tasks_that_scan_them(spark, ad_inputs):
+    """A split of compressed reports holds more rows than a task can sort without spilling."""
+    _, below_shuffle = plan_of(Marts.of(spark, ad_inputs).cost_log()).split("REPARTITION_BY_COL")
+    assert not re.search(r"Sort \[.*ad_id", below_shuffle)
+
+
+@pytest.mark.parametrize("gather_by", [(), AD_KEY])
+def test_both_ways_of_settling_keep_each_row_with_its_own_names_and_figures(spark, warehouse, gather_by):
+    report = dict.fromkeys(COST_LOG_COLUMNS) | {"event_time": "2025-03-01", "ad_id": "1", "campaign_id": "2"}
+    # The garbled figures are made up for the test.
+    latest = [
+        report | {"ad_name": "renamed", "clicks": "1,5", "spend": "%"},
+        report | {"ad_name": "renamed", "clicks": "1", "spend": "5,%"},
+        report | {"ad_name": "renamed", "clicks": "1", "spend": "5,%", "currency": "EUR"},
+        report | {"adset_name": "renamed", "clicks": ""},
+        report | {"ad_id": None, "ad_name": "renamed"},
+    ]
+    never_restated = [report | {"country_code": "US", "ad_name": "first"}, dict.fromkeys(COST_LOG_COLUMNS)]
+    superseded = [report | {"ad_name": "first", "clicks": "9"}, report | {"ad_id": None, "ad_name": "forgotten"}]
+    pulls = [row | {"pulled_at": at("03-02")} for row in never_restated + superseded]
+    pulls += [row | {"pulled_at": at("03-03")} for row in latest * 2]
+    log = frame(spark, f"{warehouse.cost_log.ddl}, pulled_at timestamp_ntz", pulls)
+    assert_same_rows(rows_of(settled(log, gather_by)), latest + never_restated)
+
+
+def test_spend_from_a_cost_log_shuffles_only_the_rows_that_share_a_key(spark, tmp_path, warehouse):
+    report = {"event_time": "'2025-03-01'", "campaign_id": "1", "ad_id": "sha2(string(id % 20000), 512)"}
+    log = _rows(spark, warehouse.cost_log.ddl, 20_200, spend="1 + id DIV 20000", **report)
+    kept = []
+    shuffled = shuffle_bytes(spark, lambda: kept.extend(ad_spend(log).collect()), tmp_path / "spend")
+    assert sorted(row.spend_amt for row in kept) == [1] * 19_800 + [2] * 200
+    assert shuffled < 0.5 * _one_shuffle(log, tmp_path / "once")

@@ -1,6 +1,7 @@
 from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,3 +108,9 @@ def test_row_hash_tells_apart_the_keys_that_joined_text_confuses(spark):
     ids = frame(spark, "a string, b string", [("ab", "c"), ("a", "bc"), (None, "x"), ("NULL", "x"), ("x", None)])
     hashes = (keys.row_hash("a", "b"), keys.key_text_hash("a", "b", separator="|"), keys.key_text_hash("a", "b"))
     assert tuple(ids.agg(*map(F.count_distinct, hashes)).first()) == (5, 4, 3)
+
+
+def test_packed_texts_are_restored_exactly(spark):
+    pairs = list(product([None, "", "0.5", ",", "%", "%25", "%2C", "%252C,", "🌙\n"], repeat=2))
+    restored = frame(spark, "a string, b string", pairs).select(text.unpack_texts(text.pack_texts("a", "b")))
+    assert [tuple(values) for (values,) in restored.collect()] == pairs
